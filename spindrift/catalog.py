@@ -1,4 +1,4 @@
-"""Every query by topic and by name. A query takes a session and the folder of the stored tables."""
+"""Every query by topic and by name. It takes a session and the folder of the stored tables."""
 
 from collections.abc import Callable
 
@@ -19,12 +19,14 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     ),
     "Data quality": (
         quality.missing_file_report,
+        quality.station_file_quality,
         quality.readings_standardize,
         quality.missing_code_audit,
         quality.missing_value_profile,
         quality.complete_readings,
         quality.station_coverage,
         quality.station_outages,
+        quality.stuck_sensor_days,
         quality.network_coverage_approx,
         quality.first_readings,
         quality.watched_station_series,
@@ -85,10 +87,12 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         skill.monthly_auc_approx,
         skill.threshold_sweep,
         skill.storm_detection_by_type,
+        skill.storm_warning_lead,
         skill.training_serving_drift,
     ),
     "Live feed": (
         publisher.snapshot_publish_job,
+        publisher.snapshot_poll_log,
         publisher.snapshot_medians,
         replay.readings_json_replay,
         scorer.stream_message_decode,
@@ -104,3 +108,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
 }
 
 QUERIES: dict[str, Query] = {query.__name__: query for topic in TOPICS.values() for query in topic}
+
+
+def summary(function: Callable) -> str:
+    """What a query or command does: the first line of its docstring."""
+    return function.__doc__.splitlines()[0]

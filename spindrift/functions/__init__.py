@@ -1 +1 @@
-"""Column expressions. All of them are Spark built-ins, so no row passes through Python."""
+"""Column expressions for numbers, times, text fields and message payloads."""

@@ -1,19 +1,19 @@
-"""Splitting whitespace-separated lines and comma-separated files that are held in a column.
-
-The patterns use possessive quantifiers, so their time and stack use stay linear and flat on
-lines and fields of any length.
-"""
+"""Splitting whitespace-separated lines and comma-separated files that are held in a column."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fields are separated by runs of spaces, tabs or carriage returns.
-_GAP = r"[ \t\r]"
-_WORD = r"[^ \t\r]++"
+# Fields are separated by runs of spaces, tabs or carriage returns, and by no other white space.
+_WORD = r"[^ \t\r]+"
+_OTHER_WHITE_SPACE = r"[\n\v\f]"
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
-_DECIMAL = r"[+-]?+[0-9]++(?:\.[0-9]++)?+"
+_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_SMALL_WHOLE = r"\A[+-]?0*[0-9]{1,9}\z"
 
 # A quote opens a quoted field only at the field's start; inside one, quotes are doubled.
+# Possessive quantifiers keep the time linear and the stack flat on fields of any length.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
@@ -28,28 +28,45 @@ def first_word(line: Column) -> Column:
     return F.regexp_extract(line, _WORD, 0)
 
 
-def has_more_words(line: Column, count: int) -> Column:
-    """True if the line has more than count fields."""
-    return line.rlike(rf"\A(?:{_GAP}*+{_WORD}){{{count + 1}}}")
-
-
 def number_fields(line: Column) -> Column:
-    """All fields of a line, with '' in place of each that is no plain decimal number.
+    """All fields of a line read as numbers, for field_count, number_at and whole_number_at.
 
-    One pass over the line both splits and validates it.
+    This is the costliest step of loading, and the only one that runs outside the JVM. Stations
+    write the same few thousand values again and again, so reading each distinct field of an Arrow
+    batch once is several times faster than split() and cast() on every row.
     """
-    return F.regexp_extract_all(line, F.lit(rf"({_DECIMAL})(?:{_GAP}++|\z)|{_WORD}{_GAP}*+"), 1)
+
+    # As a local function it is sent by value, so executors need PyArrow but not this package.
+    def read_numbers(lines: pa.Array) -> pa.Array:
+        text = pc.ascii_trim_whitespace(pc.replace_substring_regex(lines, _OTHER_WHITE_SPACE, "?"))
+        fields = pc.ascii_split_whitespace(pc.if_else(pc.equal(text, ""), None, text))
+        encoded = fields.values.dictionary_encode()
+
+        def read(pattern: str, data_type: pa.DataType) -> pa.Array:
+            distinct = encoded.dictionary
+            readable = pc.if_else(pc.match_substring_regex(distinct, pattern), distinct, None)
+            values = readable.cast(pa.float64()).cast(data_type).take(encoded.indices)
+            return pa.ListArray.from_arrays(fields.offsets, values)
+
+        both = [read(_DECIMAL, pa.float64()), read(_SMALL_WHOLE, pa.int32())]
+        return pa.StructArray.from_arrays(both, ["numbers", "wholes"])
+
+    return F.arrow_udf(read_numbers, "numbers array<double>, wholes array<int>")(line)
+
+
+def field_count(fields: Column) -> Column:
+    """The number of fields in number_fields, readable or not."""
+    return F.size(fields.numbers)
 
 
 def number_at(fields: Column, index: Column | int) -> Column:
     """The number at a zero-based index of number_fields; null if absent or unreadable."""
-    field = F.get(fields, index)
-    return F.when(field != "", field.cast("double"))
+    return F.get(fields.numbers, index)
 
 
 def whole_number_at(fields: Column, index: Column | int) -> Column:
-    """Like number_at, for whole numbers only."""
-    return F.get(fields, index).try_cast("int")
+    """Like number_at, for numbers of up to nine digits that are written without a point."""
+    return F.get(fields.wholes, index)
 
 
 def whole_number(text: Column, data_type: str) -> Column:
@@ -75,5 +92,5 @@ def csv_fields(record: Column) -> Column:
 def csv_value(field: Column) -> Column:
     """The text of a CSV field without its quoting; null if it is empty, quoted or not."""
     inside = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
-    text = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))

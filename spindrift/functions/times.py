@@ -64,9 +64,9 @@ def add_hours(time: Column, hours: Column) -> Column:
     return time + hours * F.expr("INTERVAL 1 HOUR")
 
 
-def hour_start(time: Column) -> Column:
-    """The full hour in which the time lies."""
-    return add_hours(F.to_date(time).cast("timestamp_ntz"), F.hour(time))
+def hour_start() -> Column:
+    """The full hour of an observation, from its obs_date and obs_hour."""
+    return add_hours(F.col("obs_date").cast("timestamp_ntz"), F.col("obs_hour"))
 
 
 def month_start(time: Column) -> Column:
@@ -82,3 +82,8 @@ def minutes_between(earlier: Column, later: Column) -> Column:
 def hours_between(earlier: Column, later: Column) -> Column:
     """Whole hours from one time to another."""
     return (later - earlier).cast("interval hour").cast("int")
+
+
+def days_between(earlier: Column, later: Column) -> Column:
+    """Days from one date to another."""
+    return F.datediff(later, earlier)

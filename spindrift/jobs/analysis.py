@@ -4,33 +4,35 @@ All delivered files are read, listed or not. Wanted files that never came are wr
 missing_files, and the job goes on.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.measures import FILE_MEASURES, WAVE_MEASURES, WIND_MEASURES
 from spindrift.operators import series
-from spindrift.operators.cleaning import Cleaned, keep_complete
+from spindrift.operators.cleaning import CleaningRules
 from spindrift.operators.frames import without_noise
 from spindrift.operators.statistics import describe
 from spindrift.session import run_concurrently
-from spindrift.sources.station_files import data_lines, delivery_report, parse_lines
+from spindrift.sources.station_files import cleaned_lines, delivery_report
 from spindrift.sources.tables import read_table
 from spindrift.storage.folders import Folder
 from spindrift.storage.outputs import JobOutput, write_report, write_table
-from spindrift.storage.scratch import scratch_folder, staged
+from spindrift.storage.scratch import scratch_folder
 
 
-def analyse_wind(lines: DataFrame, wanted: DataFrame, output_dir: str) -> JobOutput:
+def analyse_wind(
+    lines: DataFrame, wanted: DataFrame, output_dir: str, rules: CleaningRules = CleaningRules()
+) -> JobOutput:
     """Write the tables daily, hour_by_day, summary, short_stations and missing_files.
 
     Sparse measures are dropped first, then the lines that lack a remaining one or the wind.
     """
     spark = lines.sparkSession
-    cleaned = _cleaned_lines(lines, FILE_MEASURES, required=WIND_MEASURES)
     output = JobOutput(spark, output_dir)
-    with output.publish() as draft:
+    with (
+        cleaned_lines(lines, series.STATION, FILE_MEASURES, WIND_MEASURES, rules) as cleaned,
+        output.publish() as draft,
+    ):
         short_stations, missing_files, *_ = run_concurrently(
             spark,
             lambda: _write_daily_wind(draft, cleaned.rows),
@@ -44,12 +46,16 @@ def analyse_wind(lines: DataFrame, wanted: DataFrame, output_dir: str) -> JobOut
     return output
 
 
-def analyse_waves(lines: DataFrame, wanted: DataFrame, output_dir: str) -> JobOutput:
+def analyse_waves(
+    lines: DataFrame, wanted: DataFrame, output_dir: str, rules: CleaningRules = CleaningRules()
+) -> JobOutput:
     """Write the tables daily, hour_by_day and missing_files of the lines with all wave measures."""
     spark = lines.sparkSession
-    cleaned = _cleaned_lines(lines, WAVE_MEASURES, required=WAVE_MEASURES)
     output = JobOutput(spark, output_dir)
-    with output.publish() as draft:
+    with (
+        cleaned_lines(lines, series.STATION, WAVE_MEASURES, WAVE_MEASURES, rules) as cleaned,
+        output.publish() as draft,
+    ):
         missing_files, *_ = run_concurrently(
             spark,
             lambda: _write_missing_files(draft, wanted, lines),
@@ -61,27 +67,22 @@ def analyse_waves(lines: DataFrame, wanted: DataFrame, output_dir: str) -> JobOu
 
 
 def daily_wind(observations: DataFrame) -> DataFrame:
-    """Each station's calendar of mean wind with its band, anomaly, filled gaps and decomposition."""
+    """Each station's calendar of mean wind, with band, anomaly, filled gaps and decomposition."""
+    means = (*WIND_MEASURES, "band_mean", "band_std")
+    parts = ("filled", "trend", "seasonal", "residual")
     daily = series.fill_calendar(series.resample(observations, WIND_MEASURES))
     filled = series.interpolate(series.with_anomaly(daily, "wspd"), "wspd")
-    means, parts = (*WIND_MEASURES, "band_mean", "band_std"), ("filled", "trend", "seasonal", "residual")
     decomposed = without_noise(series.decompose(filled, "filled"), *means, *parts)
     return decomposed.select("station_id", "obs_date", *means, "anomaly", *parts)
 
 
 def daily_waves(observations: DataFrame) -> DataFrame:
-    """Each station's calendar of mean wave height and periods, with the height's band and anomaly."""
+    """Each station's calendar of mean wave height and periods, with the height's anomalies."""
     daily = series.fill_calendar(series.resample(observations, ["wvht", "dpd", "apd"]))
     judged = without_noise(series.with_anomaly(daily, "wvht"), "band_std")
     return judged.withColumnRenamed("reading_count", "line_count")
 
 
-def _cleaned_lines(lines: DataFrame, measures: Sequence[str], required: Sequence[str]) -> Cleaned:
-    """Parsing is the costly step, so it is done once and staged for the passes that follow."""
-    observations = data_lines(parse_lines(lines)).select("station_id", "observed_at", *measures)
-    return keep_complete(staged(observations), measures, required)
-
-
 def _write_daily_wind(draft: Folder, observations: DataFrame) -> int:
     """Returns the number of stations that are too short to decompose."""
     daily = write_table(draft, "daily", daily_wind(observations))
@@ -95,14 +96,14 @@ def _write_missing_files(draft: Folder, wanted: DataFrame, lines: DataFrame) ->
 
 
 def wind_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the wind analysis on the stored station files and return its daily table."""
+    """The daily table of the wind analysis: means, anomalies, trend, season and residual."""
     lines = read_table(spark, data_dir, "history_lines")
     wanted = read_table(spark, data_dir, "wanted_files")
     return analyse_wind(lines, wanted, scratch_folder(spark, "wind")).table("daily")
 
 
 def wave_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the wave analysis on the stored station files and return its daily table."""
+    """The daily table of the wave analysis: mean height and periods, and anomalous days."""
     lines = read_table(spark, data_dir, "history_lines")
     wanted = read_table(spark, data_dir, "wanted_files")
     return analyse_waves(lines, wanted, scratch_folder(spark, "waves")).table("daily")

@@ -1,21 +1,21 @@
 """The current history: one row per station and time, merged from readings and station files.
 
 Each row remembers where it came from, so a merge is a choice of the newest source per key. It
-can be repeated, or resumed after a stop, without changing the table. Only the months that a
-delivery touches are rewritten.
+can be repeated, or resumed after a stop, without changing the table. The table is partitioned by
+year, as the station files are, and a merge rewrites only the years that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import is_finite
-from spindrift.functions.times import month_start
 from spindrift.measures import MEASURES
+from spindrift.session import run_concurrently
 from spindrift.sources import station_files
-from spindrift.sources.readings import observations, with_time
+from spindrift.sources.readings import observations, timeless
 from spindrift.sources.tables import doubles, read_table
-from spindrift.storage.outputs import JobOutput, UpsertTable, write_table
-from spindrift.storage.scratch import scratch_folder, staged
+from spindrift.storage.outputs import JobOutput, UpsertTable, write_report, write_table
+from spindrift.storage.scratch import scratch_folder, staging
 
 KEY = ("station_id", "observed_at")
 STORED_SCHEMA = (
@@ -32,26 +32,32 @@ class CurrentHistory:
     """The history in an output folder, with what its merges set aside beside it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        month = month_start(F.col("observed_at"))
-        self._table = UpsertTable(spark, f"{output_dir}/history", STORED_SCHEMA, month)
+        self._spark = spark
+        year = F.year("observed_at")
+        self._table = UpsertTable(spark, f"{output_dir}/history", STORED_SCHEMA, year)
         self.rejected_readings = JobOutput(spark, f"{output_dir}/rejected_readings")
         self.rejected_lines = JobOutput(spark, f"{output_dir}/rejected_lines")
 
     def merge_readings(self, readings: DataFrame) -> None:
         """Merge stored readings; of several at one time, the one loaded last counts."""
-        timeless = with_time(readings).where(F.col("observed_at").isNull()).drop("observed_at")
-        with self.rejected_readings.publish() as draft:
-            write_table(draft, "rows", timeless)
         rows = observations(readings).select(*KEY, *MEASURES, "loaded_at", "reading_id")
-        self._merge(rows.withColumn("had_reading", F.lit(True)))
+        marks = {"had_reading": F.lit(True), "incoming_line": F.lit(None).cast("boolean")}
+        run_concurrently(
+            self._spark,
+            lambda: self._merge(rows.withColumns(marks)),
+            lambda: _write_rejects(self.rejected_readings, timeless(readings)),
+        )
 
     def merge_files(self, lines: DataFrame) -> None:
-        """Merge station files. A line replaces the stored row of its time wholly, nulls included."""
-        parsed = staged(station_files.parse_lines(lines))
-        with self.rejected_lines.publish() as draft:
-            write_table(draft, "rows", station_files.rejected_lines(parsed))
-        rows = station_files.data_lines(parsed).select(*KEY, *MEASURES, "file_path", "line_no")
-        self._merge(rows.withColumn("had_reading", F.lit(False)))
+        """Merge station files. A line replaces the stored row of its time wholly, nulls too."""
+        marks = {"had_reading": F.lit(False), "incoming_line": F.lit(True)}
+        with staging(station_files.parse_lines(lines)) as parsed:
+            rows = station_files.data_lines(parsed).select(*KEY, *MEASURES, "file_path", "line_no")
+            run_concurrently(
+                self._spark,
+                lambda: self._merge(rows.withColumns(marks)),
+                lambda: _write_rejects(self.rejected_lines, station_files.rejected_lines(parsed)),
+            )
 
     def read(self) -> DataFrame:
         """The current rows. action tells what the files did to the readings at that key."""
@@ -63,20 +69,26 @@ class CurrentHistory:
         return self._table.read().select(*KEY, *MEASURES, action.alias("action"))
 
     def _merge(self, rows: DataFrame) -> None:
-        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in MEASURES}
-        rows = rows.withColumns({**finite, "incoming_line": F.when(~F.col("had_reading"), True)})
-        months = self._table.partitions_of(rows)
-        candidates = self._table.read(months).unionByName(rows, allowMissingColumns=True)
-        winners = candidates.groupBy(*KEY).agg(
+        """One shuffle, before which each task keeps only its best row of every key."""
+        years = self._table.partitions_of(rows)
+        candidates = self._table.read(years).unionByName(rows, allowMissingColumns=True)
+        # Spark sorts by the keys, and is much faster with the more varied one in front.
+        winners = candidates.groupBy("observed_at", "station_id").agg(
             F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
             F.bool_or("had_reading").alias("had_reading"),
         )
         current = winners.select(*KEY, "winner.*", "had_reading").drop("incoming_line")
-        self._table.replace(self._table.next_number(), months, current)
+        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in MEASURES}
+        self._table.replace(self._table.next_number(), years, current.withColumns(finite))
+
+
+def _write_rejects(output: JobOutput, rows: DataFrame) -> None:
+    with output.publish() as draft:
+        write_report(draft, rows_set_aside=write_table(draft, "rows", rows).count())
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings with all station files merged in: one current row per station and time."""
+    """The stored readings with all station files merged in: one row per station and time."""
     history = CurrentHistory(spark, scratch_folder(spark, "history"))
     history.merge_readings(read_table(spark, data_dir, "readings"))
     history.merge_files(read_table(spark, data_dir, "history_lines"))

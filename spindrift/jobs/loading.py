@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.operators.frames import count_by
+from spindrift.session import run_concurrently
 from spindrift.sources import station_files
 from spindrift.sources.snapshots import feed_problems, parse_reports
 from spindrift.sources.storms import parse_storm_files
 from spindrift.sources.tables import read_table
 from spindrift.storage.folders import Folder
-from spindrift.storage.outputs import JobOutput, write_report, write_table, write_tables
+from spindrift.storage.outputs import JobOutput, write_report, write_table
 from spindrift.storage.scratch import scratch_folder
 
 
@@ -59,8 +60,12 @@ def load_snapshot_archive(snapshots: DataFrame, output_dir: str) -> JobOutput:
     """Write all stations' reports as the table reports, and what was left out as problems."""
     output = JobOutput(snapshots.sparkSession, output_dir)
     with output.publish() as draft:
-        tables = write_tables(draft, reports=parse_reports(snapshots), problems=feed_problems(snapshots))
-        write_report(draft, problems=count_by(tables["problems"], "problem"))
+        _, problems = run_concurrently(
+            snapshots.sparkSession,
+            lambda: write_table(draft, "reports", parse_reports(snapshots)),
+            lambda: write_table(draft, "problems", feed_problems(snapshots)),
+        )
+        write_report(draft, problems=count_by(problems, "problem"))
     return output
 
 

@@ -4,7 +4,7 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,15 +34,20 @@ MAX_ROWS_PER_PARTITION = 2_000_000
 
 
 def assembler(columns: tuple[str, ...] = FEATURES) -> VectorAssembler:
+    """The stage that gathers the columns, in their order, into the vector features."""
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
 def random_forest(trees: int = 40, depth: int = 3, seed: int = SEED) -> Pipeline:
-    forest = RandomForestClassifier(labelCol=LABEL_COLUMN, numTrees=trees, maxDepth=depth, seed=seed)
+    """Many shallow trees on bootstrap samples: the model that the live forecast uses."""
+    forest = RandomForestClassifier(
+        labelCol=LABEL_COLUMN, numTrees=trees, maxDepth=depth, seed=seed
+    )
     return Pipeline(stages=[assembler(), forest])
 
 
 def boosted_trees(trees: int = 50, depth: int = 5, rate: float = 0.1, seed: int = SEED) -> Pipeline:
+    """Gradient-boosted trees on the logistic loss."""
     return Pipeline(stages=[assembler(), _booster(trees, depth, rate, seed)])
 
 
@@ -73,11 +78,14 @@ def zero_missing_boosting(
     }
     columns = ", ".join(f"{value} AS {name}" for name, value in copies.items())
     move_zeros = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
-    return Pipeline(stages=[move_zeros, assembler(tuple(copies)), _booster(trees, depth, rate, seed)])
+    booster = _booster(trees, depth, rate, seed)
+    return Pipeline(stages=[move_zeros, assembler(tuple(copies)), booster])
 
 
 def _booster(trees: int, depth: int, rate: float, seed: int) -> GBTClassifier:
-    return GBTClassifier(labelCol=LABEL_COLUMN, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
+    return GBTClassifier(
+        labelCol=LABEL_COLUMN, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed
+    )
 
 
 FOREST = "random_forest"
@@ -105,7 +113,8 @@ def training_rows(split: Split) -> DataFrame:
         .sortWithinPartitions(*split.identity, "label")
     )
     coding = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
-    return checkpointed(laid_out.select(*FEATURES, label_index().alias(LABEL_COLUMN, metadata=coding)))
+    label = label_index().alias(LABEL_COLUMN, metadata=coding)
+    return checkpointed(laid_out.select(*FEATURES, label))
 
 
 @dataclass(frozen=True)
@@ -120,7 +129,7 @@ class StormModel:
         return cls(pipeline.fit(rows))
 
     @property
-    def classifier(self):
+    def classifier(self) -> Model:
         return self.pipeline.stages[-1]
 
     @property
@@ -147,7 +156,9 @@ class StormModel:
         return cls(PipelineModel.load(f"{folder.path}/pipeline"))
 
 
-def publish_model(spark: SparkSession, model: StormModel, model_dir: str, name: str = FOREST) -> None:
+def publish_model(
+    spark: SparkSession, model: StormModel, model_dir: str, name: str = FOREST
+) -> None:
     """Save a model in place of the current one. Scorers see either the old or the whole new one."""
     with JobOutput(spark, model_dir).publish() as draft:
         model.save(draft / name)

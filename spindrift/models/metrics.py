@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import ratio
@@ -11,8 +11,10 @@ from spindrift.operators.labels import is_yes
 from spindrift.operators.statistics import with_weight_below
 from spindrift.storage.scratch import checkpointed
 
-WEIGHTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "test_error")
-AUC_BINS = 2048
+WEIGHTED_METRICS = (
+    "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "test_error",
+)
+AUC_BINS = 65_536
 AUC_TOLERANCE = 0.005
 
 
@@ -66,8 +68,8 @@ def with_weighted_metrics(confusion: DataFrame) -> DataFrame:
 def area_under_roc(scored: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
     """Per group: yes_count, no_count and the exact auc of the score.
 
-    The area is the share of all pairs of a yes and a no example in which the yes scores higher.
-    Ties count half, and tied_share is their share.
+    The area is the share of all pairs of a yes and a no example in which the yes scores higher,
+    ties counting half. It is taken from the label counts of each distinct score, not from pairs.
     """
     return _ranked(scored, keys, score).groupBy(*keys).agg(*_roc_aggregates())
 
@@ -78,17 +80,26 @@ def approximate_area_under_roc(
     """Like area_under_roc of the probability, with a guaranteed error of at most tolerance.
 
     Probabilities are put in AUC_BINS bins, so little is shuffled however many distinct ones there
-    are. Only pairs within a bin can be misjudged, each by a half. Groups with too many such pairs
-    are computed again exactly.
+    are. Only pairs within a bin of unequal probabilities can be misjudged, each by a half. Groups
+    with too many such pairs are computed again exactly.
     """
-    probability = F.col("probability")
-    binned = checkpointed(area_under_roc(scored, keys, F.floor(probability * AUC_BINS)))
-    too_coarse = F.coalesce(F.col("tied_share") / 2 > tolerance, F.lit(False))
-    doubtful = binned.where(too_coarse).select(*keys)
+    probability, yes, no = F.col("probability"), F.col("yes").cast("double"), F.col("no")
+    mixed = (F.min(probability) < F.max(probability)).alias("mixed")
+    bins = _label_counts(scored, keys, F.floor(probability * AUC_BINS), mixed)
+    below = F.sum(no).over(Window.partitionBy(*keys).orderBy("score")) - no
+    doubtful_pairs = F.sum(F.when(F.col("mixed"), yes * no).otherwise(0))
+    too_coarse = doubtful_pairs / 2 > tolerance * F.sum(yes) * F.sum(no)
+    areas = checkpointed(
+        bins.withColumn("weight_below", below)
+        .groupBy(*keys)
+        .agg(*_roc_aggregates(), too_coarse.alias("too_coarse"))
+    )
+    good_enough = areas.where(~F.col("too_coarse")).drop("too_coarse")
+    doubtful = areas.where("too_coarse").select(*keys)
     if doubtful.isEmpty():
-        return binned
+        return good_enough
     exact = area_under_roc(scored, keys, probability).join(doubtful, list(keys), "left_semi")
-    return binned.where(~too_coarse).union(exact)
+    return good_enough.union(exact)
 
 
 def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,7 +128,7 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
 
     def above(threshold: Column, label: str) -> Column:
         passing = F.filter("levels", lambda entry: entry.score > threshold)
-        return F.aggregate(passing, F.lit(0).cast("bigint"), lambda sum_, entry: sum_ + entry[label])
+        return F.aggregate(passing, F.lit(0).cast("bigint"), lambda n, entry: n + entry[label])
 
     hits, false_alarms = above(F.col("threshold_pct"), "yes"), above(F.col("threshold_pct"), "no")
     return thresholds.select(
@@ -130,9 +141,11 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
-def _label_counts(scored: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
+def _label_counts(
+    scored: DataFrame, keys: Sequence[str], score: Column, *further: Column
+) -> DataFrame:
     return scored.groupBy(*keys, score.alias("score")).agg(
-        F.count_if(is_yes()).alias("yes"), F.count_if(~is_yes()).alias("no")
+        F.count_if(is_yes()).alias("yes"), F.count_if(~is_yes()).alias("no"), *further
     )
 
 
@@ -143,10 +156,9 @@ def _ranked(scored: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
 def _roc_aggregates() -> list[Column]:
     # Pairs are counted in floating point: a few billion examples overflow 64-bit integers.
     yes, no = F.col("yes").cast("double"), F.col("no")
-    pairs, tied = F.sum(yes) * F.sum(no), F.sum(yes * no)
+    won = F.sum(yes * (F.col("weight_below") + no / 2))
     return [
         F.sum("yes").alias("yes_count"),
         F.sum("no").alias("no_count"),
-        ratio(F.sum(yes * F.col("weight_below")) + tied / 2, pairs).alias("auc"),
-        ratio(tied, pairs).alias("tied_share"),
+        ratio(won, F.sum(yes) * F.sum(no)).alias("auc"),
     ]

@@ -37,7 +37,7 @@ class SavedForest:
         rows = nodes.take(MAX_NODES + 1)
         if not 0 < len(rows) <= MAX_NODES:
             raise ValueError(
-                f"a node table must have 1 to {MAX_NODES} rows; score larger forests as a StormModel"
+                f"a node table must have 1 to {MAX_NODES} rows; use a StormModel for more"
             )
         trees = defaultdict(dict)
         for node in rows:

@@ -38,7 +38,8 @@ TUNING_SCHEMA = (
     "mean_auc double, min_auc double, max_auc double, best boolean"
 )
 BACKTEST_SCHEMA = (
-    "test_year int, train_rows bigint, test_rows bigint, test_yes bigint, auc double, accuracy double"
+    "test_year int, train_rows bigint, test_rows bigint, test_yes bigint, "
+    "auc double, accuracy double"
 )
 CURVE_SCHEMA = (
     "round_no int, train_rows bigint, test_rows bigint, "
@@ -93,7 +94,7 @@ def cross_validate_forests(
 
 
 def backtest_by_year(examples: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Judge each year with a forest that has only seen the earlier ones, if they hold both labels."""
+    """Judge each year with a forest of the earlier years alone, if those hold both labels."""
     spark = examples.sparkSession
     examples = examples.withColumn("test_year", F.year("observed_at"))
     seen = examples.select("test_year", "label").distinct().collect()
@@ -123,7 +124,7 @@ def backtest_by_year(examples: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def boosting_curve(examples: DataFrame, identity: Sequence[str], trees: int = 50) -> DataFrame:
-    """The log loss on train and test after each boosted tree, with both classes weighing equally."""
+    """The log loss on train and test after each boosted tree, both classes weighing equally."""
     spark = examples.sparkSession
     split = hold_out_and_balance(examples, identity)
     train = training_rows(split)
@@ -175,7 +176,8 @@ def logistic_coefficients(examples: DataFrame, penalty: float = 0.005) -> DataFr
     standardised = []
     for name in FEATURES:
         mean, deviation = totals[name]
-        standardised.append(((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name))
+        value = (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        standardised.append(value.alias(name))
     weight = (totals.yes + totals.no) / 2 / F.when(is_yes(), totals.yes).otherwise(totals.no)
     rows = examples.select(*standardised, label_index().alias("label"), weight.alias("weight"))
     # MLlib's penalty is half of regParam times the sum of the squared coefficients.

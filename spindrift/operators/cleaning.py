@@ -1,7 +1,7 @@
 """Missing data: erasing codes, counting gaps, dropping sparse measures and filling medians."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,13 @@ from spindrift.functions.numbers import Codes, all_present, is_present, ratio, v
 from spindrift.measures import BLANKET_CODES
 from spindrift.operators.frames import aggregate_each
 
-# A measure is worth keeping if at least this share of all rows has it.
-MIN_PRESENT_SHARE = 0.6
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """The codes that mean "missing", and the share of all rows that a kept measure must fill."""
+
+    codes: Codes = field(default_factory=BLANKET_CODES.copy)
+    min_share: float = 0.6
 
 
 @dataclass(frozen=True)
@@ -33,21 +38,18 @@ def erase_codes(
 
 
 def missing_profile(
-    rows: DataFrame,
-    measures: Sequence[str],
-    min_share: float = MIN_PRESENT_SHARE,
-    codes: Codes = BLANKET_CODES,
+    rows: DataFrame, measures: Sequence[str], rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Per measure: how often it is missing and present, and whether that is enough to keep it."""
 
     def counts(measure: str) -> dict[str, Column]:
-        present, total = F.count_if(is_present(measure, codes)), F.count("*")
+        present, total = F.count_if(is_present(measure, rules.codes)), F.count("*")
         share = ratio(present, total)
         return {
             "missing_count": total - present,
             "present_count": present,
             "present_share": share,
-            "kept": (total == 0) | (share >= min_share),
+            "kept": (total == 0) | (share >= rules.min_share),
         }
 
     return aggregate_each(rows, [], measures, counts)
@@ -57,9 +59,8 @@ def keep_complete(
     rows: DataFrame,
     measures: Sequence[str],
     required: Sequence[str] = (),
+    rules: CleaningRules = CleaningRules(),
     eligible: Column | None = None,
-    min_share: float = MIN_PRESENT_SHARE,
-    codes: Codes = BLANKET_CODES,
 ) -> Cleaned:
     """Drop the sparse measures, then every row that lacks a remaining one.
 
@@ -70,6 +71,7 @@ def keep_complete(
     One pass counts the rows by their pattern of present measures. There are at most
     2 ** (measures + 1) patterns, and they give the choice and all counts before and after it.
     """
+    codes = rules.codes
     eligible = F.lit(True) if eligible is None else eligible
     bit = {measure: 1 << place for place, measure in enumerate(measures)}
     pattern = sum(F.when(is_present(name, codes), bit[name]).otherwise(0) for name in measures)
@@ -85,7 +87,7 @@ def keep_complete(
     kept = [
         name
         for name, gaps in missing(before).items()
-        if name in required or not total or (total - gaps) / total >= min_share
+        if name in required or not total or (total - gaps) / total >= rules.min_share
     ]
     dropped = [name for name in measures if name not in kept]
     after = [g for g in before if g.eligible and all(g.pattern & bit[name] for name in kept)]
@@ -113,4 +115,5 @@ def fill_with_medians(
     if measures is None:
         measures = [f.name for f in rows.schema if isinstance(f.dataType, FractionalType)]
     group = Window.partitionBy(*keys)
-    return rows.withColumns({name: F.coalesce(name, F.median(name).over(group)) for name in measures})
+    filled = {name: F.coalesce(name, F.median(name).over(group)) for name in measures}
+    return rows.withColumns(filled)

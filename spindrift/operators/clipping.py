@@ -1,28 +1,36 @@
 """Sigma clipping: removing a station's outliers again and again until none is left.
 
 Values are first counted per station and distinct value. At sensor resolution that leaves a few
-hundred rows per station, which are packed into one array and clipped to the end within the row.
-A station with too many distinct values for that is clipped by repeated distributed passes.
+hundred rows per station, however much it reports, and one task clips them to the end. A station
+with too many distinct values for that is clipped by repeated distributed passes.
 """
 
+import itertools
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import NOISE, ratio
-from spindrift.operators.frames import computed_once, without_noise
+from spindrift.operators.frames import arrow_schema, without_noise
 from spindrift.operators.joins import join_lookup
 from spindrift.operators.series import BAND_DEVIATIONS
 from spindrift.storage.scratch import checkpointed
 
-MAX_PACKED_VALUES = 10_000
+MAX_VALUES_IN_TASK = 100_000
 PARTS_PER_STATION = 1024
-COLUMNS = ("station_id", "value_count", "kept_count", "round_count", "baseline_mean", "baseline_std")
+BASELINE_SCHEMA = (
+    "station_id string, value_count bigint, kept_count bigint, round_count int, "
+    "baseline_mean double, baseline_std double"
+)
 
 
-def clipped_baseline(rows: DataFrame, value: str, max_packed: int = MAX_PACKED_VALUES) -> DataFrame:
+def clipped_baseline(
+    rows: DataFrame, value: str, max_in_task: int = MAX_VALUES_IN_TASK
+) -> DataFrame:
     """Per station: the counts before and after clipping, and the mean and deviation of the rest.
 
     round_count is the number of passes that removed something.
@@ -36,66 +44,34 @@ def clipped_baseline(rows: DataFrame, value: str, max_packed: int = MAX_PACKED_V
             total.alias("value_count"),
             (F.sum(F.col("value") * F.col("count")) / total).alias("baseline_mean"),
         )
-        .where(F.col("distinct_count") > max_packed)
+        .where(F.col("distinct_count") > max_in_task)
     )
     if wide.isEmpty():
-        return without_noise(_clip_packed(counts), "baseline_std")
-    narrow = _with_station(counts, wide, "left").where(F.col("distinct_count").isNull())
-    return without_noise(_clip_packed(narrow).union(_clip_in_passes(counts, wide)), "baseline_std")
+        baselines = _clip_in_tasks(counts)
+    else:
+        narrow = _with_station(counts, wide, "left").where(F.col("distinct_count").isNull())
+        baselines = _clip_in_tasks(narrow.select(*counts.columns))
+        baselines = baselines.union(_clip_in_passes(counts, wide).select(*baselines.columns))
+    return without_noise(baselines, "baseline_std")
 
 
-def _reach(deviation: Column) -> Column:
-    """How far from the mean a value may lie. A single value has no deviation and always stays."""
-    return F.coalesce(BAND_DEVIATIONS * deviation + NOISE, F.lit(math.inf))
+def _clip_in_tasks(counts: DataFrame) -> DataFrame:
+    schema = arrow_schema(BASELINE_SCHEMA)
 
+    def clip(station: pa.Table) -> pa.Table:
+        station = station.sort_by("value")
+        values, weights = station["value"].to_numpy(), station["count"].to_numpy()
+        total = weights.sum()
+        for passes in itertools.count():
+            kept, mean = weights.sum(), np.average(values, weights=weights)
+            deviation = np.sqrt(weights @ (values - mean) ** 2 / (kept - 1)) if kept > 1 else None
+            outlier = np.abs(values - mean) > BAND_DEVIATIONS * (deviation or 0.0) + NOISE
+            if not outlier.any():
+                row = (station["station_id"][0].as_py(), total, kept, passes, mean, deviation)
+                return pa.table([[item] for item in row], schema=schema)
+            values, weights = values[~outlier], weights[~outlier]
 
-def _deviation(squares: Column, count: Column) -> Column:
-    return F.sqrt(ratio(F.greatest(squares, F.lit(0.0)), count - 1))
-
-
-def _add_entry(moments: Column, entry: Column) -> Column:
-    """West's weighted update of a running count, mean and sum of squared distances."""
-    count = moments["count"] + entry["count"]
-    distance = entry.value - moments.mean
-    pull = distance * (entry["count"] / count)
-    return _moments(count, moments.mean + pull, moments.squares + moments["count"] * distance * pull)
-
-
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _clip_packed(counts: DataFrame) -> DataFrame:
-    nothing = _moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
-
-    def state(entries: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(entries.alias("entries"), size_before.alias("before"), passes.alias("passes"))
-
-    def clip(old: Column, _: Column) -> Column:
-        def ordinary(moments: Column) -> Column:
-            reach = _reach(_deviation(moments.squares, moments["count"]))
-            return F.filter(old.entries, lambda entry: F.abs(entry.value - moments.mean) <= reach)
-
-        size = F.size(old.entries)
-        new = state(F.aggregate(old.entries, nothing, _add_entry, ordinary), size, old.passes + 1)
-        return F.when(size == old.before, old).otherwise(new)
-
-    packed = counts.groupBy("station_id").agg(
-        F.sum("count").alias("value_count"),
-        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("entries"),
-    )
-    # Every pass but the last removes an entry, so one pass per entry is always enough.
-    settled = F.aggregate("entries", state(F.col("entries"), F.lit(-1), F.lit(0)), clip)
-    packed = computed_once(packed, "settled", settled)
-    packed = computed_once(packed, "rest", F.aggregate("settled.entries", nothing, _add_entry))
-    return packed.select(
-        "station_id",
-        "value_count",
-        "rest.count",
-        F.col("settled.passes") - 1,
-        "rest.mean",
-        _deviation(F.col("rest.squares"), F.col("rest.count")),
-    ).toDF(*COLUMNS)
+    return counts.groupBy("station_id").applyInArrow(clip, BASELINE_SCHEMA)
 
 
 def _with_station(counts: DataFrame, stations: DataFrame, how: str) -> DataFrame:
@@ -105,7 +81,8 @@ def _with_station(counts: DataFrame, stations: DataFrame, how: str) -> DataFrame
 
 def _clip_in_passes(counts: DataFrame, stations: DataFrame) -> DataFrame:
     """The kept values always form an interval, so a pass only narrows each station's bounds."""
-    mean, reach = F.col("baseline_mean"), _reach(F.col("baseline_std"))
+    # A single value has no deviation; greatest() and least() skip that null, and the value stays.
+    mean, reach = F.col("baseline_mean"), BAND_DEVIATIONS * F.col("baseline_std") + NOISE
     unsettled = stations.withColumns(
         {"low": F.lit(-math.inf), "high": F.lit(math.inf), "count_before": F.lit(-1)}
     )
@@ -113,8 +90,7 @@ def _clip_in_passes(counts: DataFrame, stations: DataFrame) -> DataFrame:
     while not unsettled.isEmpty():
         measured = checkpointed(_measure_within_bounds(counts, unsettled))
         unchanged = F.col("kept_count") == F.col("count_before")
-        finished = measured.where(unchanged).withColumn("round_count", F.lit(len(settled)))
-        settled.append(finished.select(*COLUMNS))
+        settled.append(measured.where(unchanged).withColumn("round_count", F.lit(len(settled))))
         unsettled = measured.where(~unchanged).withColumns(
             {
                 "low": F.greatest("low", mean - reach),
@@ -138,6 +114,6 @@ def _measure_within_bounds(counts: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             kept.alias("kept_count"),
             (F.max("baseline_mean") + drift).alias("baseline_mean"),
-            _deviation(squares, kept).alias("baseline_std"),
+            F.sqrt(ratio(F.greatest(squares, F.lit(0.0)), kept - 1)).alias("baseline_std"),
         )
     )

@@ -12,14 +12,19 @@ from pyspark.sql.types import StructType
 from spindrift.functions.numbers import denoised
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema text."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few values, such as a model's coefficients.
 
     Passed as an Arrow table they become part of the plan, and need no Python workers.
     """
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    columns = arrow_schema(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -47,9 +47,8 @@ def join_nearest(rows: DataFrame, at: str, marks: DataFrame, before: str, after:
     """
     marks = checkpointed(marks.toDF("_mark").dropna().distinct())
     year = F.year("_mark")
-    years = sorted(
-        marks.groupBy(year).agg(F.min("_mark").cast("string"), F.max("_mark").cast("string")).collect()
-    )
+    ends = F.min("_mark").cast("string"), F.max("_mark").cast("string")
+    years = sorted(marks.groupBy(year).agg(*ends).collect())
     if not years:
         return rows.withColumns({before: _time(None), after: _time(None)})
 

@@ -78,7 +78,7 @@ def label_per_match(observations: DataFrame, storms: DataFrame) -> DataFrame:
 
 
 def label_once(observations: DataFrame, storms: DataFrame, at: str = "observed_at") -> DataFrame:
-    """Add event_count, the distinct typed storms whose hour equals the column at, and the label."""
+    """Add the label, and event_count: the distinct typed storms whose hour equals the column at."""
     events = typed_storms(storms).groupBy("storm_hour").agg(
         F.count_distinct("event_id").alias("event_count")
     )

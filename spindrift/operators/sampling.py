@@ -2,9 +2,9 @@
 
 Each example's draw is a seeded 64-bit hash of its identity columns, and a label's examples are
 dealt out in the order of their draws. The draw at which one subset ends is found by counting:
-each pass counts ten more leading bits, only among the draws that can still be the cut. Ten million
-examples take two passes and ten trillion take four. The subset is then a comparison with constants,
-so it is the same after any retry, in any row order and with any partitioning.
+each pass counts ten more leading bits, only among the draws that can still be the cut. At any size
+only the first two passes read all examples. The subset is then a comparison with constants, so it
+is the same after any retry, in any row order and with any partitioning.
 
 Examples that share an identity share a draw and stay together, which makes sizes inexact by less
 than one such group.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.operators.labels import LABELS
+from spindrift.storage.scratch import checkpointed
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -137,7 +138,7 @@ class _CutFinder:
     def __init__(self, draws: DataFrame):
         self._draws = draws
         self._shift = 64 - BITS_PER_PASS
-        self._coarse = self._count(F.lit(True), self._shift)
+        self._coarse = _count_prefixes(draws, self._shift)
         self.totals = {label: sum(self._coarse[label].values()) for label in LABELS}
 
     def find(self, ranks: set[tuple[str, int]]) -> dict[tuple[str, int], _Bucket]:
@@ -147,30 +148,35 @@ class _CutFinder:
             for label, rank in ranks
             if rank < self.totals[label]
         }
-        shift = self._shift
+        candidates, shift = self._draws, self._shift
         while buckets and shift:
             few = all(bucket.size <= MAX_SINGLE_DRAWS for bucket in buckets.values())
             step = shift if few else min(shift, BITS_PER_PASS)
-            counts = self._count(self._inside(buckets, shift), shift - step)
+            candidates = candidates.where(_inside(buckets, shift))
+            shift -= step
+            if shift:
+                candidates = checkpointed(candidates.hint("rebalance"))
+            counts = _count_prefixes(candidates, shift)
             for (label, rank), bucket in buckets.items():
                 finer = {p: n for p, n in counts[label].items() if p >> step == bucket.prefix}
                 buckets[label, rank] = _bucket_at(finer, bucket.rank)
-            shift -= step
         return buckets
 
-    @staticmethod
-    def _inside(buckets: Mapping[tuple[str, int], _Bucket], shift: int) -> Column:
-        inside = F.lit(False)
-        for (label, _), bucket in buckets.items():
-            inside |= (F.shiftright("draw", shift) == bucket.prefix) & (F.col("label") == label)
-        return inside
-
-    def _count(self, among: Column, shift: int) -> Mapping[str, dict[int, int]]:
-        grouped = self._draws.where(among).groupBy("label", F.shiftright("draw", shift)).count()
-        counts = defaultdict(dict)
-        for label, prefix, count in grouped.where(F.col("label").isin(*LABELS)).collect():
-            counts[label][prefix] = count
-        return counts
+
+def _inside(buckets: Mapping[tuple[str, int], _Bucket], shift: int) -> Column:
+    inside = F.lit(False)
+    for (label, _), bucket in buckets.items():
+        inside |= (F.shiftright("draw", shift) == bucket.prefix) & (F.col("label") == label)
+    return inside
+
+
+def _count_prefixes(draws: DataFrame, shift: int) -> Mapping[str, dict[int, int]]:
+    """Per cut this fetches at most 2 ** BITS_PER_PASS or MAX_SINGLE_DRAWS counts."""
+    grouped = draws.groupBy("label", F.shiftright("draw", shift)).count()
+    counts = defaultdict(dict)
+    for label, prefix, count in grouped.where(F.col("label").isin(*LABELS)).collect():
+        counts[label][prefix] = count
+    return counts
 
 
 def _bucket_at(counts: Mapping[int, int], rank: int) -> _Bucket:

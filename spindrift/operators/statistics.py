@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import ratio
-from spindrift.operators.frames import no_rows
+from spindrift.operators.frames import literal_rows, no_rows
 from spindrift.storage.scratch import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -76,7 +76,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
         F.max(value).alias("max_value"),
     )
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(measures))).alias("measure"))
+    names = literal_rows(spark, [(measure,) for measure in measures], "measure string")
     return names.join(summary, "measure", "left").fillna(0, "value_count")
 
 

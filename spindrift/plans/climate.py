@@ -23,13 +23,13 @@ MAX_SILENCE_IN_SPELL = timedelta(hours=6)
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count, mean, deviation, extremes and quartiles of each measure of the cleaned history."""
+    """Exact count, mean, deviation, extremes and quartiles of each measure after cleaning."""
     cleaned = clean_readings(read_table(spark, data_dir, "readings"))
     return describe(cleaned.rows, cleaned.kept)
 
 
 def yearly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure's count, extremes and approximate quartiles per year, from one sketching pass."""
+    """Each measure's count, extremes and approximate quartiles per year, from one pass."""
 
     def statistics(measure: str) -> dict[str, Column]:
         return {
@@ -53,7 +53,6 @@ def station_extremes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     measures, keys = ["gst", "wvht"], ["station_id", "measure"]
     values = (
         read_observations(spark, data_dir, optional=measures)
-        .withColumn("obs_date", F.to_date("observed_at"))
         .unpivot(["station_id", "obs_date"], measures, "measure", "value")
         .dropna(subset="value")
     )
@@ -90,8 +89,7 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 
     measures = [measure for measure in MEASURES if measure not in DIRECTIONS]
     readings = read_observations(spark, data_dir, optional=measures, codes=OWN_CODES)
-    dated = readings.withColumn("obs_date", F.to_date("observed_at"))
-    days = aggregate_each(dated, ["station_id", "obs_date"], measures, of_the_day)
+    days = aggregate_each(readings, ["station_id", "obs_date"], measures, of_the_day)
     months = (
         days.where(F.col("mean").isNotNull())
         .groupBy("station_id", F.month("obs_date").alias("month_no"), "measure")
@@ -115,5 +113,6 @@ def high_wave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's ordinary wind: what is left when two-deviation outliers go until none remain."""
-    return clipped_baseline(read_table(spark, data_dir, "readings").where(is_present("wspd")), "wspd")
+    """Each station's ordinary wind: what is left once no two-deviation outlier remains."""
+    winds = read_table(spark, data_dir, "readings").where(is_present("wspd"))
+    return clipped_baseline(winds, "wspd")

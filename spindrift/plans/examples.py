@@ -45,8 +45,9 @@ def balanced_split(spark: SparkSession, data_dir: str) -> Split:
 
 def storm_label_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready examples: the five features as an array, the label and its index."""
+    features = F.array(*FEATURES).alias("features")
     return training_examples(spark, data_dir).select(
-        "reading_id", F.array(*FEATURES).alias("features"), "label", label_index().alias("label_index")
+        "reading_id", features, "label", label_index().alias("label_index")
     )
 
 

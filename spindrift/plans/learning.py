@@ -30,7 +30,7 @@ def boosted_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_missing_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from 100 boosted trees of depth 6 that treat readings of zero as unknown."""
+    """Every example's subset and storm probability from deeper trees to which zero is unknown."""
     return _fit_and_predict(spark, data_dir, classifiers.zero_missing_boosting())
 
 
@@ -95,6 +95,7 @@ def _fit_and_predict(spark: SparkSession, data_dir: str, pipeline: Pipeline) ->
     split = balanced_split(spark, data_dir)
     model = StormModel.fit(pipeline, training_rows(split))
     skill = evaluate(model.score(split.rows(TEST)), ["subset"]).select(*WEIGHTED_METRICS, "auc")
-    log.info("%s on the test examples: %s", model.learner, [row.asDict() for row in skill.collect()])
+    figures = skill.first()
+    log.info("%s on the test examples: %s", model.learner, figures and figures.asDict())
     scored = model.score(split.examples)
     return scored.select("reading_id", "label", "subset", "probability", "prediction")

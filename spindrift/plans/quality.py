@@ -17,12 +17,16 @@ from spindrift.measures import (
 from spindrift.operators.cleaning import erase_codes, missing_profile
 from spindrift.operators.frames import aggregate_each
 from spindrift.sources.readings import clean_readings, read_observations, with_time
-from spindrift.sources.station_files import delivery_report
+from spindrift.sources.station_files import delivery_report, parse_lines
 from spindrift.sources.tables import read_table
 
 PREVIEW_ROWS = 5
 # Sketches of 2 ** 14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
+# Measures that always move within a day, unlike wave periods or visibility.
+RESTLESS_MEASURES = ("wspd", "gst", "wvht", "pres", "atmp")
+MIN_STUCK_HOURS = 12
+MIN_STUCK_READINGS = 4
 
 
 def missing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,19 @@ def missing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_report(wanted, read_table(spark, data_dir, "history_lines"))
 
 
+def station_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station file that has lines: how many were accepted and rejected, and their period."""
+    accepted = F.col("reason").isNull()
+    time = F.when(accepted, F.col("observed_at"))
+    parsed = parse_lines(read_table(spark, data_dir, "history_lines"))
+    return parsed.groupBy("file_path").agg(
+        F.count_if(accepted).alias("accepted_count"),
+        F.count_if(~accepted).alias("rejected_count"),
+        F.min(time).alias("first_at"),
+        F.max(time).alias("last_at"),
+    )
+
+
 def readings_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with one timestamp, descriptive column names and nulls for missing codes."""
     readings = erase_codes(with_time(read_table(spark, data_dir, "readings")), MEASURES)
@@ -101,7 +118,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of days, between two active ones, on which a station sent nothing."""
     readings = read_observations(spark, data_dir)
-    days = readings.select("station_id", F.to_date("observed_at").alias("day")).distinct()
+    days = readings.select("station_id", F.col("obs_date").alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
     gaps = days.withColumn("next_day", next_day).select(
         "station_id",
@@ -112,6 +129,23 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.where(F.col("day_count") > 0)
 
 
+def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a sensor sent one unchanging value, four times or more over twelve hours.
+
+    Such days pass every missing-code rule, yet they narrow the anomaly bands of the days after.
+    """
+
+    def of_the_day(measure: str) -> dict[str, Column]:
+        hour = F.when(F.col(measure).isNotNull(), F.col("obs_hour"))
+        lasting = F.max(hour) - F.min(hour) >= MIN_STUCK_HOURS
+        stuck = lasting & (F.min(measure) == F.max(measure))
+        return {"stuck_value": F.when(stuck, F.max(measure)), "reading_count": F.count(measure)}
+
+    readings = read_observations(spark, data_dir, optional=RESTLESS_MEASURES, codes=OWN_CODES)
+    days = aggregate_each(readings, ["station_id", "obs_date"], RESTLESS_MEASURES, of_the_day)
+    return days.where(F.col("reading_count") >= MIN_STUCK_READINGS).dropna(subset="stuck_value")
+
+
 def network_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: the readings, and estimates of the reporting stations and their covered hours.
 
@@ -121,7 +155,7 @@ def network_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     def distinct_count(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS))
 
-    month = month_start(F.col("observed_at")).alias("month_start")
+    month = month_start(F.col("obs_date")).alias("month_start")
     return read_observations(spark, data_dir).groupBy(month).agg(
         F.count("*").alias("reading_count"),
         distinct_count("station_id").alias("station_count"),

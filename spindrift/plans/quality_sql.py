@@ -1,7 +1,15 @@
 """The results of the data-quality queries in DuckDB SQL."""
 
 from spindrift.measures import DESCRIPTIVE_NAMES, MEASURES, WAVE_MEASURES, WIND_MEASURES
-from spindrift.sources.tables_sql import READINGS, complete, each, has
+from spindrift.sources.tables_sql import (
+    READINGS,
+    STATION_LINES,
+    complete,
+    each,
+    fields,
+    has,
+    own_code_erased,
+)
 
 MISSING_FILE_REPORT = """
 WITH wanted AS (
@@ -15,6 +23,14 @@ SELECT station_id, file_name, file_year, count(DISTINCT file_path) AS deliveries
 FROM wanted LEFT JOIN history_lines ON string_split(file_path, '/')[-1] = file_name
 GROUP BY station_id, file_name, file_year"""
 
+STATION_FILE_QUALITY = f"""
+WITH {STATION_LINES}
+SELECT file_path, count(observed_at) AS accepted_count,
+    count(*) - count(observed_at) AS rejected_count,
+    min(observed_at) AS first_at, max(observed_at) AS last_at
+FROM history_lines LEFT JOIN data_lines USING (file_path, line_no)
+WHERE line_no > 2 AND len({fields("line_text")}) > 0 GROUP BY file_path"""
+
 READINGS_STANDARDIZE = f"""
 WITH {READINGS}
 SELECT reading_id, station_id, observed_at,
@@ -70,6 +86,15 @@ SELECT station_id, previous + 1 AS first_date, obs_date - 1 AS last_date,
     (obs_date - previous - 1)::INTEGER AS day_count
 FROM days WHERE obs_date - previous > 1"""
 
+STUCK_SENSOR_DAYS = f"""
+WITH {READINGS},
+cells AS (
+    UNPIVOT (SELECT station_id, obs_date, obs_hour, {own_code_erased(MEASURES)} FROM stamped)
+    ON wspd, gst, wvht, pres, atmp INTO NAME measure VALUE value)
+SELECT station_id, obs_date, measure, max(value) AS stuck_value, count(*) AS reading_count
+FROM cells WHERE obs_date IS NOT NULL GROUP BY station_id, obs_date, measure
+HAVING count(DISTINCT value) = 1 AND count(*) >= 4 AND max(obs_hour) - min(obs_hour) >= 12"""
+
 FIRST_READINGS = f"""
 WITH {READINGS}
 SELECT station_id,

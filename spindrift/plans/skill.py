@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import all_present, ratio
-from spindrift.functions.times import hour_start, month_start
+from spindrift.functions.times import hour_start, hours_between, month_start
 from spindrift.measures import FEATURES
 from spindrift.models import metrics
 from spindrift.models.saved_forest import SavedForest
 from spindrift.models.scoring import predicts_storm
 from spindrift.operators.frames import aggregate_each, literal_rows
+from spindrift.operators.joins import join_nearest
 from spindrift.operators.labels import typed_storms
 from spindrift.plans.examples import labelled_readings
 from spindrift.sources.messages import OK, decode_messages
@@ -37,7 +38,7 @@ def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved forest's hits, false alarms and misses at each station, with precision and recall."""
+    """The saved forest's hits, false alarms and misses per station, with precision and recall."""
     hits = F.col("true_yes")
     return metrics.confusion_counts(_scored(spark, data_dir), ["station_id"]).withColumns(
         {
@@ -48,9 +49,10 @@ def station_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the saved forest's accuracy, weighted precision, recall and F1, and test error."""
+    """The saved forest's accuracy, weighted precision, recall and F1, and test error."""
     confusion = metrics.confusion_counts(_scored(spark, data_dir))
-    return metrics.with_weighted_metrics(confusion).select("example_count", *metrics.WEIGHTED_METRICS)
+    weighted = metrics.with_weighted_metrics(confusion)
+    return weighted.select("example_count", *metrics.WEIGHTED_METRICS)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +70,23 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's area under the ROC curve in each month, to within 0.005."""
-    scored = _scored(spark, data_dir).withColumn("month_start", month_start(F.col("observed_at")))
+    scored = _scored(spark, data_dir).withColumn("month_start", month_start(F.col("obs_date")))
     areas = metrics.approximate_area_under_roc(scored, ["month_start"])
     return areas.select("month_start", "yes_count", "no_count", "auc")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved forest's ROC and precision-recall curves, at alert thresholds of 0 to 100 percent."""
+    """The saved forest's ROC and precision-recall curves, at thresholds of 0 to 100 percent."""
     return metrics.sweep_thresholds(_scored(spark, data_dir))
 
 
 def storm_detection_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per storm type: its events, those with readings in their hour, and those where most alerted."""
+    """Per storm type: its events, those observed in their hour, and those where most alerted."""
     storms = typed_storms(read_storms(spark, data_dir))
     events = storms.select("event_id", "event_type", "storm_hour").distinct()
     in_storm_hours = (
         read_observations(spark, data_dir, required=FEATURES)
-        .withColumn("storm_hour", hour_start(F.col("observed_at")))
+        .withColumn("storm_hour", hour_start())
         .join(storms, "storm_hour", "left_semi")
     )
     hours = (
@@ -102,6 +104,32 @@ def storm_detection_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def storm_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the saved forest warns: its share of alerts by the hours until the next storm.
+
+    Readings are first counted by clock hour, so the search for the next storm grows with the
+    calendar and not with the network. In a storm's own hour the lead is 0.
+    """
+    readings = read_observations(spark, data_dir, required=FEATURES)
+    scored = SavedForest.load(spark, data_dir).score(readings)
+    hours = scored.groupBy(hour_start().alias("hour")).agg(
+        F.count("*").alias("readings"), F.count_if(predicts_storm()).alias("alerts")
+    )
+    storm_hours = typed_storms(read_storms(spark, data_dir)).select("storm_hour")
+    hour = F.col("hour")
+    lead = F.when(F.col("previous") == hour, 0).otherwise(hours_between(hour, F.col("next")))
+    return (
+        join_nearest(hours, "hour", storm_hours, "previous", "next")
+        .where(lead.isNotNull())
+        .groupBy(lead.alias("lead_hours"))
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.sum("alerts").alias("alert_count"),
+            (F.sum("alerts") / F.sum("readings")).alias("alert_share"),
+        )
+    )
+
+
 def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature in the history and in the live messages, and the shift in history deviations.
 
@@ -128,5 +156,5 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = labelled_readings(spark, data_dir)
     return SavedForest.load(spark, data_dir).score(
-        examples.select("station_id", "observed_at", "label", *FEATURES)
+        examples.select("station_id", "obs_date", "label", *FEATURES)
     )

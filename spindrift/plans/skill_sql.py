@@ -62,7 +62,8 @@ UNION ALL SELECT unnest(['forest', 'gst']), NULL, NULL"""
 ROC_AUC = f"WITH {_JUDGED} {_rank_sum_auc('scorer', _BOTH_SCORES)}"
 
 _MONTHLY_SCORES = """
-SELECT date_trunc('month', obs_date)::DATE AS month_start, probability AS score, storm FROM judged"""
+SELECT date_trunc('month', obs_date)::DATE AS month_start, probability AS score, storm
+FROM judged"""
 
 # The true areas that monthly_auc_approx comes close to.
 EXACT_MONTHLY_AUC = f"WITH {_JUDGED} {_rank_sum_auc('month_start', _MONTHLY_SCORES)}"
@@ -87,6 +88,14 @@ SELECT event_type, count(*) AS event_count, count(alert_share) AS observed_count
     detected_count / nullif(observed_count, 0) AS detection_rate
 FROM events GROUP BY event_type"""
 
+STORM_WARNING_LEAD = f"""
+WITH {_JUDGED},
+hourly AS (SELECT date_trunc('hour', observed_at) AS hour_start, alert FROM judged)
+SELECT date_diff('hour', hour_start, storm_hour)::INTEGER AS lead_hours,
+    count(*) AS reading_count, count(*) FILTER (alert) AS alert_count,
+    avg(alert::INTEGER) AS alert_share
+FROM hourly ASOF JOIN typed ON hour_start <= storm_hour GROUP BY lead_hours"""
+
 _DRIFT = """
 SELECT '{name}' AS feature, *, (live_mean - history_mean) / nullif(history_std, 0) AS mean_shift
 FROM (

@@ -51,9 +51,9 @@ def reading_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_storm_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label per reading by its clock hour, which also reaches stations that report off the hour."""
+    """One label per reading by its clock hour, also for stations that report off the hour."""
     readings = read_observations(spark, data_dir)
-    hourly = readings.withColumn("hour_start", hour_start(F.col("observed_at")))
+    hourly = readings.withColumn("hour_start", hour_start())
     labelled = label_once(hourly, read_storms(spark, data_dir), at="hour_start")
     return labelled.select("reading_id", "station_id", "hour_start", "event_count", "label")
 

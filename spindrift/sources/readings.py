@@ -1,4 +1,8 @@
-"""The stored station history, whose five time fields become one timestamp."""
+"""The stored station history, whose five time fields become one timestamp.
+
+An observation is a row with a station_id, a valid time and measures. It has its time three ways:
+observed_at to the minute, the calendar day obs_date, and the hour of the day obs_hour.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -10,15 +14,17 @@ from pyspark.sql import functions as F
 from spindrift.functions.numbers import Codes, all_present
 from spindrift.functions.times import is_valid_time, time_from_parts
 from spindrift.measures import BLANKET_CODES, MEASURES
-from spindrift.operators.cleaning import Cleaned, erase_codes, keep_complete
+from spindrift.operators.cleaning import Cleaned, CleaningRules, erase_codes, keep_complete
 from spindrift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-TIME_FIELDS = ("obs_year", "obs_month", "obs_day", "obs_hour", "obs_minute")
+DATE_FIELDS = ("obs_year", "obs_month", "obs_day")
+TIME_FIELDS = (*DATE_FIELDS, "obs_hour", "obs_minute")
 
 
 def has_valid_time() -> Column:
+    """True if a reading's time fields form a real calendar minute; else false or null."""
     return is_valid_time(*map(F.col, TIME_FIELDS))
 
 
@@ -27,18 +33,23 @@ def with_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("observed_at", time_from_parts(*map(F.col, TIME_FIELDS)))
 
 
+def timeless(readings: DataFrame) -> DataFrame:
+    """The readings that have no valid time, as they are stored."""
+    return readings.where(~has_valid_time().eqNullSafe(True))
+
+
 def observations(
     readings: DataFrame,
     required: Sequence[str] = (),
     optional: Sequence[str] = (),
     codes: Codes = BLANKET_CODES,
 ) -> DataFrame:
-    """The readings that have a valid time and all required measures, with observed_at.
+    """The readings that have a valid time and all required measures.
 
     Optional measures are null where they are missing. Other measures are left as stored.
     """
-    usable = with_time(readings.where(has_valid_time() & all_present(required, codes)))
-    return erase_codes(usable, optional, codes)
+    usable = readings.where(has_valid_time() & all_present(required, codes))
+    return erase_codes(_dated(usable), optional, codes)
 
 
 def read_observations(
@@ -52,8 +63,15 @@ def read_observations(
     return observations(read_table(spark, data_dir, "readings"), required, optional, codes)
 
 
-def clean_readings(readings: DataFrame, required: Sequence[str] = ()) -> Cleaned:
+def clean_readings(
+    readings: DataFrame, required: Sequence[str] = (), rules: CleaningRules = CleaningRules()
+) -> Cleaned:
     """The observations that have the required measures and all that are not sparse."""
-    cleaned = keep_complete(readings, MEASURES, required, eligible=has_valid_time())
+    cleaned = keep_complete(readings, MEASURES, required, rules, eligible=has_valid_time())
     log.info("cleaned the readings: %s", cleaned.report)
-    return replace(cleaned, rows=with_time(cleaned.rows))
+    return replace(cleaned, rows=_dated(cleaned.rows))
+
+
+def _dated(valid_readings: DataFrame) -> DataFrame:
+    """The day comes straight from its fields, so daily queries never build the timestamp."""
+    return with_time(valid_readings).withColumn("obs_date", F.make_date(*DATE_FIELDS))

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.text import (
-    first_word,
-    has_more_words,
-    number_at,
-    number_fields,
-    whole_number_at,
-)
+from spindrift.functions import text
 from spindrift.functions.times import time_from_parts
 from spindrift.operators.frames import computed_once
 from spindrift.sources.tables import MAX_BATCH_BYTES
@@ -26,8 +20,8 @@ HTTP_OK = 200
 
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of snapshots from a folder into which a poller puts one text file per response."""
-    files = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, wholetext=True)
-    return files.select(
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("snapshot_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
@@ -49,17 +43,14 @@ def parse_reports(snapshots: DataFrame, stations: DataFrame | None = None) -> Da
     lines = _report_lines(snapshots)
     if stations is not None:
         lines = lines.join(stations, "station_id", "left_semi")
+    reports = _with_fields(lines).where(~_is_overlong())
     fields = F.col("fields")
-    time = time_from_parts(*[whole_number_at(fields, FIELDS.index(name)) for name in TIME_FIELDS])
-    reports = (
-        computed_once(lines, "fields", number_fields(F.col("line_text")))
-        .where(F.size(fields) <= len(FIELDS))
-    )
+    parts = [text.whole_number_at(fields, FIELDS.index(name)) for name in TIME_FIELDS]
 
     def numbers(names: tuple[str, ...]) -> list[Column]:
-        return [number_at(fields, FIELDS.index(name)).alias(name) for name in names]
+        return [text.number_at(fields, FIELDS.index(name)).alias(name) for name in names]
 
-    return computed_once(reports, "observed_at", time).select(
+    return computed_once(reports, "observed_at", time_from_parts(*parts)).select(
         "snapshot_id",
         "line_no",
         "fetched_at",
@@ -75,8 +66,8 @@ def feed_problems(snapshots: DataFrame) -> DataFrame:
     poll = ("snapshot_id", "fetched_at", "status_code")
     failed = snapshots.where(~poll_succeeded()).select(*poll, F.lit("failed poll").alias("problem"))
     overlong = (
-        _report_lines(snapshots)
-        .where(has_more_words(F.col("line_text"), len(FIELDS)))
+        _with_fields(_report_lines(snapshots))
+        .where(_is_overlong())
         .select(*poll, F.lit("too many fields").alias("problem"), "line_no", "line_text")
     )
     return overlong.unionByName(failed, allowMissingColumns=True)
@@ -90,7 +81,15 @@ def _report_lines(snapshots: DataFrame) -> DataFrame:
         "status_code",
         F.posexplode(F.split("body_text", "\n")).alias("index", "line"),
     )
-    text = F.substring_index("line", "#", 1)
-    lines = lines.withColumns({"line_no": F.col("index") + 1, "line_text": text})
-    lines = computed_once(lines, "station_id", first_word(F.col("line_text")))
+    uncommented = F.substring_index("line", "#", 1)
+    lines = lines.withColumns({"line_no": F.col("index") + 1, "line_text": uncommented})
+    lines = computed_once(lines, "station_id", text.first_word(F.col("line_text")))
     return lines.where(F.col("station_id") != "")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return computed_once(lines, "fields", text.number_fields(F.col("line_text")))
+
+
+def _is_overlong() -> Column:
+    return text.field_count(F.col("fields")) > len(FIELDS)

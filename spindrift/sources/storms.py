@@ -10,7 +10,7 @@ from spindrift.functions.times import listed_hour
 from spindrift.operators.frames import computed_once
 from spindrift.sources.tables import read_table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def with_storm_hour(storms: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ banded AS (
         RANGE BETWEEN INTERVAL {lag + 6} DAY PRECEDING AND INTERVAL {lag} DAY PRECEDING))"""
 
 
-def interpolated(source: str, value: str, keys: str = "station_id", column: str = "obs_date") -> str:
+def interpolated(
+    source: str, value: str, keys: str = "station_id", column: str = "obs_date"
+) -> str:
     """Defines interpolated: the source with filled, and the nearest values v0 and v1."""
     return f"""
 interpolated AS (
@@ -135,7 +137,8 @@ def around(aggregate: str, reach: int) -> str:
 def scored(source: str) -> str:
     """Defines scored: the source with the saved forest's scores. Needs WITH RECURSIVE."""
     features = ", ".join(FEATURES)
-    value = f"CASE feature {each("WHEN '{name}' THEN {name}::DOUBLE", FEATURES, ' ')} END"
+    cases = each("WHEN '{name}' THEN {name}::DOUBLE", FEATURES, " ")
+    value = f"CASE feature {cases} END"
     return f"""
 walk AS (
     SELECT {features}, tree_no, node_no
@@ -167,7 +170,8 @@ erased AS (SELECT * REPLACE ({blanket_erased(MEASURES)}) FROM stamped),
 timed AS (SELECT * FROM erased WHERE observed_at IS NOT NULL)"""
 
 STORMS = f"""
-storms AS (SELECT *, {listed_time("begin_date", "begin_time", "0")} AS storm_hour FROM storm_events),
+storms AS (
+    SELECT *, {listed_time("begin_date", "begin_time", "0")} AS storm_hour FROM storm_events),
 typed AS (SELECT * FROM storms WHERE event_type IS NOT NULL AND storm_hour IS NOT NULL)"""
 
 # The training examples of the clauses complete and storms.
@@ -187,12 +191,14 @@ def _under(heading: str) -> str:
 
 # data_lines has the missing codes still in it, and erased_lines has nulls for them.
 STATION_LINES = f"""
-headers AS (SELECT file_path, {fields("line_text")} AS headings FROM history_lines WHERE line_no = 1),
+headers AS (
+    SELECT file_path, {fields("line_text")} AS headings FROM history_lines WHERE line_no = 1),
 split_lines AS (SELECT *, {fields("line_text")} AS cells FROM history_lines WHERE line_no > 2),
 typed_lines AS (
     SELECT file_path, line_no,
         regexp_replace(string_split(file_path, '/')[-1], '(h[0-9]{{4}})?[.]txt$', '') AS station_id,
-        {valid_time(*(whole(_under(name)) for name in ("#YY", "MM", "DD", "hh", "mm")))} AS observed_at,
+        {valid_time(*(whole(_under(name)) for name in ("#YY", "MM", "DD", "hh", "mm")))}
+            AS observed_at,
         {", ".join(f"{decimal(_under(name.upper()))} AS {name}" for name in FILE_MEASURES)}
     FROM split_lines JOIN headers USING (file_path) WHERE len(cells) <= len(headings)),
 data_lines AS (SELECT * FROM typed_lines WHERE observed_at IS NOT NULL),
@@ -207,7 +213,8 @@ token_lists AS (
         regexp_extract_all(csv_text || chr(10), '(?:"(?:[^"]|"")*"|[^,\r\n]*)(?:,|\r?\n)') AS list
     FROM storm_exports),
 tokens AS (
-    SELECT file_name, unnest(list) AS token, generate_subscripts(list, 1) AS place FROM token_lists),
+    SELECT file_name, unnest(list) AS token, generate_subscripts(list, 1) AS place
+    FROM token_lists),
 csv_cells AS (
     SELECT file_name, place, regexp_replace(token, '(,|\r?\n)$', '') AS raw,
         nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '') AS cell,
@@ -228,9 +235,13 @@ storms AS (
     FROM headed)"""
 
 _FEED_MEASURES = "wdir wspd gst wvht dpd apd mwd pres ptdy atmp wtmp dewp vis tide".split()
+_FEED_NUMBERS = ", ".join(
+    f"{decimal(f'cells[{place}]')} AS {name}" for place, name in enumerate(_FEED_MEASURES, 9)
+)
 
 REPORTS = f"""
-bodies AS (SELECT *, string_split(body_text, chr(10)) AS list FROM feed_snapshots WHERE status_code = 200),
+bodies AS (
+    SELECT *, string_split(body_text, chr(10)) AS list FROM feed_snapshots WHERE status_code = 200),
 feed_lines AS (
     SELECT snapshot_id, generate_subscripts(list, 1)::INTEGER AS line_no, fetched_at,
         {fields("split_part(unnest(list), '#', 1)")} AS cells
@@ -239,7 +250,7 @@ reports AS (
     SELECT snapshot_id, line_no, fetched_at, cells[1] AS station_id,
         {decimal("cells[2]")} AS lat, {decimal("cells[3]")} AS lon,
         {valid_time(*(whole(f"cells[{place}]") for place in range(4, 9)))} AS observed_at,
-        {", ".join(f"{decimal(f'cells[{n}]')} AS {name}" for n, name in enumerate(_FEED_MEASURES, 9))}
+        {_FEED_NUMBERS}
     FROM feed_lines WHERE len(cells) BETWEEN 1 AND 22),
 watched AS (SELECT * FROM reports WHERE station_id IN (SELECT station_id FROM watch_stations))"""
 
@@ -247,7 +258,8 @@ watched AS (SELECT * FROM reports WHERE station_id IN (SELECT station_id FROM wa
 MESSAGES = f"""
 texts AS (SELECT message_id, sent_at, try(decode(payload)) AS text FROM feed_messages),
 objects AS (
-    SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS object
+    SELECT *,
+        CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS object
     FROM texts),
 members AS (
     SELECT message_id, member.key,
@@ -265,4 +277,5 @@ messages AS (
 usable AS (SELECT * FROM messages WHERE status = 'ok')"""
 
 PAYLOAD = """
-json_object('WDIR', wdir, 'WSPD', wspd, 'GST', gst, 'PRES', pres, 'ATMP', atmp)::VARCHAR AS payload"""
+json_object('WDIR', wdir, 'WSPD', wspd, 'GST', gst, 'PRES', pres, 'ATMP', atmp)::VARCHAR
+    AS payload"""

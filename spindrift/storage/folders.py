@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the file system that its path names."""
+    """A folder on the file system that its path names. It offers no way to remove anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,6 +35,7 @@ class Folder:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def write_json(self, name: str, document: Any) -> None:
+        """Write a new small file; an existing one is an error."""
         stream = self._files.create(self._location.suffix(f"/{name}"), False)
         try:
             stream.write(json.dumps(document, indent=2).encode())
@@ -48,28 +49,35 @@ class Folder:
         finally:
             stream.close()
 
-    def new_temporary(self, prefix: str) -> "Folder":
-        """Make a subfolder of a new, unique name that lasts until the application ends."""
-        folder = self._new_subfolder(prefix)
-        self._files.deleteOnExit(folder._location)
-        return folder
-
     @contextmanager
-    def new_atomically(self, name: str) -> Iterator["Folder"]:
+    def new_atomically(self, name: str) -> Iterator["OwnFolder"]:
         """Yield a hidden draft folder to fill, which then appears whole under the given name.
 
         If the block fails, the draft is discarded. An existing entry is never touched.
         """
-        draft, target = self._new_subfolder("_draft"), self / name
+        draft = OwnFolder(self, "_draft")
         try:
             yield draft
-            if target.exists() or not self._files.rename(draft._location, target._location):
-                raise FileExistsError(f"another writer has published {target.path}")
+            draft.move_to(self / name)
         except BaseException:
-            self._files.delete(draft._location, True)
+            draft.discard()
             raise
 
-    def _new_subfolder(self, prefix: str) -> "Folder":
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.create()
-        return folder
+
+class OwnFolder(Folder):
+    """A folder that is made here and now under a unique name: the only kind that is removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def move_to(self, target: Folder) -> None:
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise FileExistsError(f"another writer has published {target.path}")
+        self.path, self._location = target.path, target._location
+
+    def discard(self) -> None:
+        self._files.delete(self._location, True)
+
+    def discard_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)

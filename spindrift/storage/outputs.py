@@ -1,4 +1,4 @@
-"""Outputs as numbered folders that appear whole or not at all.
+"""Outputs as numbered folders of plain Parquet that appear whole or not at all.
 
 Nothing is overwritten in place. A run or micro-batch that is stopped leaves what was there
 before, a repeated micro-batch is recognised by its number, and readers never see half a write.
@@ -6,22 +6,25 @@ Each output has one writer at a time.
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spindrift.operators.frames import no_rows
-from spindrift.session import map_concurrently
-from spindrift.storage.folders import Folder
-from spindrift.storage.scratch import cached
+from spindrift.storage.folders import Folder, OwnFolder
+from spindrift.storage.scratch import cached, stored
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 PARTITION_INDEX_FILE = "_partitions.json"
+# A reader of an upserted table has this many further upserts to finish in.
+READABLE_VERSIONS = 12
+# A task may write to this many partitions before its files become slivers.
+MAX_FILES_PER_TASK = 8
 
 
 class Versions:
@@ -46,9 +49,10 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         return number
 
-    def publish(self, number: int | None = None) -> AbstractContextManager[Folder]:
+    def publish(self, number: int | None = None) -> AbstractContextManager[OwnFolder]:
         """Open a draft that becomes the given version, by default the next, when the block ends."""
-        return self.folder.new_atomically(self._name(self.next_number() if number is None else number))
+        number = self.next_number() if number is None else number
+        return self.folder.new_atomically(self._name(number))
 
     @staticmethod
     def _name(number: int) -> str:
@@ -56,7 +60,7 @@ class Versions:
 
 
 class JobOutput(Versions):
-    """The tables and the report of a batch job. Every run replaces them all together."""
+    """The tables and the report of a batch job. Every run supersedes them all together."""
 
     def latest(self) -> Folder:
         return self.version(self.latest_number())
@@ -69,16 +73,8 @@ class JobOutput(Versions):
 
 
 def write_table(draft: Folder, name: str, rows: DataFrame) -> DataFrame:
-    """Write a table of a job's run and return it as stored, so further steps do not recompute it."""
-    path = f"{draft.path}/{name}"
-    rows.write.parquet(path)
-    return draft.spark.read.schema(rows.schema).parquet(path)
-
-
-def write_tables(draft: Folder, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Like write_table for several tables, side by side."""
-    stored = map_concurrently(draft.spark, lambda table: write_table(draft, *table), tables.items())
-    return dict(zip(tables, stored))
+    """Write a table of a job's run and return it as stored, for the further steps of that run."""
+    return stored(rows, f"{draft.path}/{name}")
 
 
 def write_report(draft: Folder, **findings: Any) -> None:
@@ -105,15 +101,18 @@ class AppendTable(Versions):
 class UpsertTable(Versions):
     """A Parquet table, partitioned by a date or a bucket, that is revised partition by partition.
 
-    A version holds only the partitions that it changed, and an index that tells which version has
-    the current files of each partition. An upsert thus costs as much as the partitions that it
-    touches, however long the history is, and reading needs no shuffle.
+    Spark's own partition overwrite deletes the old files before it moves the new ones in, so a
+    stop in between loses rows. Here a version holds the partitions that it changed, and an index
+    of the version in which each partition is current. An upsert costs as much as the partitions
+    that it touches, however long the history is, and reading needs no shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         super().__init__(spark, path)
         self.schema = schema
         self.partition = partition.cast("string")
+        self._written: dict[int, OwnFolder] = {}
+        self._readable: deque[set[int]] = deque(maxlen=READABLE_VERSIONS)
 
     def partitions(self) -> Mapping[str, int]:
         """The table's partitions, each with the version that holds its rows."""
@@ -139,18 +138,21 @@ class UpsertTable(Versions):
         """Publish a version in which the given partitions hold exactly these rows."""
         index = {name: at for name, at in self.partitions().items() if name not in partitions}
         rows = rows.withColumn("part", self.partition)
-        if len(partitions) > 1:
-            # Keeps each task from writing a sliver of every partition; Spark splits large ones.
+        if len(partitions) > MAX_FILES_PER_TASK:
+            # Unlike repartition(), this hint lets Spark split a large partition among tasks.
             rows = rows.hint("rebalance", "part")
         with self.publish(number) as draft:
             rows.write.mode("append").partitionBy("part").parquet(draft.path)
             index.update(dict.fromkeys(draft.names("part="), number))
             draft.write_json(PARTITION_INDEX_FILE, index)
+        self._written[number] = draft
+        self._readable.append({number, *index.values()})
+        self._discard_superseded()
 
     def upsert(
         self, number: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge changes into the table, unless the version with this number exists already.
+        """Merge changes, one row per key, unless the version with this number exists already.
 
         combine receives the changes together with the stored rows of their partitions, and
         reduces them to one row per key. A key must always fall into the same partition.
@@ -159,5 +161,12 @@ class UpsertTable(Versions):
             return
         with cached(changes):
             touched = self.partitions_of(changes)
-            if touched:
+            if touched & self.partitions().keys():
                 self.replace(number, touched, combine(changes.unionByName(self.read(touched))))
+            elif touched:
+                self.replace(number, touched, changes)
+
+    def _discard_superseded(self) -> None:
+        """Remove the versions that this object wrote and that no recent index refers to."""
+        for number in self._written.keys() - set().union(*self._readable):
+            self._written.pop(number).discard()

@@ -2,13 +2,12 @@
 
 import logging
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindrift.storage.folders import Folder
+from spindrift.storage.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared folder, for results that end with the application."""
-    return Folder(spark, shared_folder(spark)).new_temporary(f"spindrift-{purpose}").path
+    folder = _new_folder(spark, purpose)
+    folder.discard_at_exit()
+    return folder.path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -40,12 +41,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet table and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute many rows once and keep them as Parquet, so later passes read only their columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+
+
+@contextmanager
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like staged, but the space is given back as soon as the block ends."""
+    folder = _new_folder(rows.sparkSession, "stage")
+    try:
+        yield stored(rows, f"{folder.path}/rows")
+    finally:
+        folder.discard()
 
 
 def set_aside(rows: DataFrame, title: str) -> str:
@@ -53,8 +67,7 @@ def set_aside(rows: DataFrame, title: str) -> str:
 
     The table outlasts the application, so that it can be looked at afterwards.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/spindrift-findings/{title.replace(' ', '-')}-{uuid.uuid4().hex}"
+    path = f"{_new_folder(rows.sparkSession, 'finding').path}/{title.replace(' ', '_')}"
     rows.write.parquet(path)
     log.info("%s: see %s", title, path)
     return path
@@ -68,3 +81,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(Folder(spark, shared_folder(spark)), f"spindrift-{purpose}")

@@ -32,11 +32,12 @@ def run_forecast(
 
     forest = LatestModel(spark, model_dir)
     start_scorer(folder.stream(spark), forest, scorer_dir, None).awaitTermination()
-    return with_report_origin(score_table(spark, scorer_dir).read(f"message_key string, {SCORE_SCHEMA}"))
+    scores = score_table(spark, scorer_dir).read(f"message_key string, {SCORE_SCHEMA}")
+    return with_report_origin(scores)
 
 
 def live_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system on the stored raw files and snapshots."""
+    """The whole system: the watched reports, published and scored by a newly trained forest."""
     return run_forecast(
         read_table(spark, data_dir, "history_lines"),
         read_table(spark, data_dir, "storm_exports"),

@@ -90,19 +90,30 @@ def _outcomes(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored snapshots to a folder and return the messages as a consumer finds them."""
-    output_dir = scratch_folder(spark, "publisher")
+def _publish_stored_snapshots(spark: SparkSession, data_dir: str, output_dir: str) -> MessageFolder:
     folder = MessageFolder(f"{output_dir}/messages")
     snapshots = stream_table(spark, data_dir, "feed_snapshots")
     stations = read_table(spark, data_dir, "watch_stations")
     start_publisher(snapshots, stations, folder, output_dir, None).awaitTermination()
+    return folder
+
+
+def snapshot_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the producer publishes for the stored snapshots, with their values."""
+    folder = _publish_stored_snapshots(spark, data_dir, scratch_folder(spark, "publisher"))
     messages = with_report_origin(folder.read(spark))
     return messages.withColumn("values", parse_features(F.col("payload"), "double")).select(
         "snapshot_id", "line_no", "values.*", "payload"
     )
 
 
+def snapshot_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's log of the stored snapshots: each poll as published, empty or failed."""
+    output_dir = scratch_folder(spark, "publisher")
+    _publish_stored_snapshots(spark, data_dir, output_dir)
+    return poll_log(spark, output_dir).read(POLL_LOG_SCHEMA).drop("sent_at")
+
+
 def snapshot_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and feature: the median that the publisher fills in, and for how many gaps."""
     stations = read_table(spark, data_dir, "watch_stations")

@@ -69,7 +69,7 @@ def _timed_reports(snapshots: DataFrame) -> DataFrame:
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
-    reports = sightings.groupBy("station_id", "observed_at").agg(
+    reports = sightings.groupBy("observed_at", "station_id").agg(
         F.min(F.struct(*SIGHTING, *FEATURES)).alias("first"),
         F.sum("sighting_count").alias("sighting_count"),
     )
@@ -77,8 +77,8 @@ def _first_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("observed_at", *SIGHTING, "lat", "lon", *FEATURES))
-    return reports.groupBy("station_id").agg(latest.alias("latest")).select("station_id", "latest.*")
+    latest = F.max(F.struct("observed_at", *SIGHTING, "lat", "lon", *FEATURES)).alias("latest")
+    return reports.groupBy("station_id").agg(latest).select("station_id", "latest.*")
 
 
 def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,9 @@ def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = stream_table(spark, data_dir, "feed_snapshots")
     start_report_history(snapshots, output_dir, None).awaitTermination()
     first_fetched_at = F.col("fetched_at").alias("first_fetched_at")
-    reports = report_table(spark, output_dir).read()
-    return reports.select("station_id", "observed_at", first_fetched_at, *FEATURES, "sighting_count")
+    return report_table(spark, output_dir).read().select(
+        "station_id", "observed_at", first_fetched_at, *FEATURES, "sighting_count"
+    )
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

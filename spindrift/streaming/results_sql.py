@@ -22,6 +22,15 @@ PUBLISHED_MESSAGES = f"""
 WITH {REPORTS}, {_FILLED}
 SELECT snapshot_id, line_no, wdir, wspd, gst, pres, atmp, {PAYLOAD} FROM filled"""
 
+POLL_LOG = f"""
+WITH {REPORTS}
+SELECT snapshot_id, fetched_at, status_code,
+    CASE WHEN count(line_no) > 0 THEN 'published'
+        WHEN status_code = 200 AND count(body_text) > 0 THEN 'empty' ELSE 'failed' END AS outcome,
+    count(line_no) AS message_count
+FROM feed_snapshots LEFT JOIN watched USING (snapshot_id, fetched_at)
+GROUP BY snapshot_id, fetched_at, status_code"""
+
 _MEDIAN = """
 SELECT snapshot_id, '{name}' AS feature, count({name}) AS present_count,
     count(*) - count({name}) AS gap_count, median({name}) AS median_value

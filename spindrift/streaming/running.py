@@ -8,6 +8,8 @@ every_seconds is the pause between batches of a stream that runs until it is sto
 the stream works through what has arrived so far and ends.
 """
 
+import signal
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def stream_writer(rows: DataFrame, output_dir: str, every_seconds: int | None) -> DataStreamWriter:
+    """A writer with its checkpoint in the output folder and the trigger for every_seconds."""
     writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
     if every_seconds is None:
         return writer.trigger(availableNow=True)
@@ -29,3 +32,19 @@ def start_batches(
 ) -> StreamingQuery:
     """Call handle with each micro-batch of the rows and its number."""
     return stream_writer(rows, output_dir, every_seconds).foreachBatch(handle).start()
+
+
+def run_until_stopped(stream: StreamingQuery) -> None:
+    """Wait until the stream ends or fails. Ctrl-C and SIGTERM stop it in good order."""
+    interrupted = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: interrupted.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not interrupted.is_set() and not stream.awaitTermination(timeout=1):
+            pass
+    finally:
+        stream.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
