@@ -90,7 +90,9 @@ def _clip_in_passes(counts: DataFrame, stations: DataFrame) -> DataFrame:
     while not unsettled.isEmpty():
         measured = checkpointed(_measure_within_bounds(counts, unsettled))
         unchanged = F.col("kept_count") == F.col("count_before")
-        settled.append(measured.where(unchanged).withColumn("round_count", F.lit(len(settled))))
+        # Of the passes before this one, the first only measured and the others removed something.
+        removals = F.lit(len(settled) - 1)
+        settled.append(measured.where(unchanged).withColumn("round_count", removals))
         unsettled = measured.where(~unchanged).withColumns(
             {
                 "low": F.greatest("low", mean - reach),

@@ -1,7 +1,7 @@
 """The labelled examples and their counts in DuckDB SQL."""
 
-from spindrift.measures import MEASURES
-from spindrift.sources.tables_sql import EXAMPLES, READINGS, STORMS, complete
+from spindrift.measures import FEATURES, MEASURES
+from spindrift.sources.tables_sql import EXAMPLES, READINGS, STORMS, complete, has
 
 _STORED_EXAMPLES = f"{READINGS}, {STORMS}, {complete('erased', MEASURES)}, {EXAMPLES}"
 
@@ -17,3 +17,10 @@ SELECT label, count(reading_id) AS example_count, count(DISTINCT reading_id) AS
     example_count / nullif(sum(example_count) OVER (), 0) AS example_share,
     row_number() OVER (ORDER BY example_count, label DESC) = 1 AS minority
 FROM (VALUES ('no'), ('yes')) AS labels(label) LEFT JOIN examples USING (label) GROUP BY label"""
+
+# What the model studies learn from and are judged on.
+LABELLED_READINGS = f"""
+WITH {READINGS}, {STORMS}
+SELECT reading_id, obs_year, wdir, wspd, gst, pres, atmp,
+    if(observed_at IN (SELECT storm_hour FROM typed), 'yes', 'no') AS label
+FROM timed WHERE {has(FEATURES)}"""

@@ -1,23 +1,27 @@
 """Helpers for building small tables and for holding results against SQL."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
+from spindrift.operators.frames import arrow_schema
+from spindrift.sources.snapshots import MEASURE_FIELDS
 from spindrift.sources.tables import SCHEMAS, table_path
 
 
 def sample_dir(scale: str) -> str:
+    """The folder of the sample tables at one scale, such as sf0.01."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -25,13 +29,21 @@ def deliver(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]]) -> No
     """Add one Parquet file with the rows to a table; columns that a row lacks are null."""
     folder = Path(table_path(str(data_dir), table))
     folder.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     name = f"part-{len(list(folder.iterdir())):04d}.parquet"
     # A running stream must not see the file before it is whole.
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"_{name}")
+    pq.write_table(_arrow(table, rows), folder / f"_{name}")
     (folder / f"_{name}").rename(folder / name)
 
 
+def table_of(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """The rows as a frame with the schema of a stored table."""
+    return spark.createDataFrame(_arrow(table, rows), SCHEMAS[table])
+
+
+def _arrow(table: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[table]))
+
+
 def reading(reading_id: int, station_id: str, at: datetime, **columns: Any) -> dict[str, Any]:
     """A row of the readings table; columns add measures or replace time fields."""
     return {
@@ -55,6 +67,36 @@ def file_lines(file_path: str, text: str) -> list[dict[str, Any]]:
     ]
 
 
+def report_line(station_id: str, at: datetime, **measures: Any) -> str:
+    """A line of the live feed; measures that are not given are MM."""
+    values = " ".join(str(measures.get(name, "MM")) for name in MEASURE_FIELDS)
+    return f"{station_id}  37.5 -122.25 {at:%Y %m %d %H %M} {values}"
+
+
+def snapshot(snapshot_id: int, fetched_at: datetime, *lines: str) -> dict[str, Any]:
+    """A row of feed_snapshots for a successful poll."""
+    return {
+        "snapshot_id": snapshot_id,
+        "fetched_at": fetched_at,
+        "status_code": 200,
+        "body_text": "".join(f"{line}\n" for line in lines),
+    }
+
+
+def pair_auc(is_storm: Iterable[bool], scores: Iterable[float]) -> float:
+    """The area under the ROC curve, by comparing each storm's score with every other score."""
+    storm, score = np.array(is_storm, bool), np.array(scores, float)
+    calm = score[~storm]
+    return float(np.mean([(calm < one).mean() + (calm == one).mean() / 2 for one in score[storm]]))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -67,6 +109,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
+    """All rows as plain Python values."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
