@@ -73,6 +73,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         learning.boosted_trees_predictions,
         learning.zero_missing_boosting_predictions,
         learning.model_save_reload,
+        learning.forest_node_export,
         learning.forest_tuning,
         learning.forest_feature_importance,
         learning.boosting_round_curve,

@@ -12,7 +12,8 @@ from spindrift.cli import options
 from spindrift.cli.options import Request
 from spindrift.jobs import analysis, loading, replay, training
 from spindrift.jobs.history import CurrentHistory
-from spindrift.models.classifiers import ENSEMBLES
+from spindrift.models.classifiers import ENSEMBLES, LatestModel
+from spindrift.models.export import node_table
 from spindrift.sources.storms import with_storm_hour
 from spindrift.streaming import alerts, daily_wind, forecast, publisher, reports, scorer
 from spindrift.streaming.running import run_until_stopped
@@ -79,6 +80,11 @@ def _ensembles(parser: ArgumentParser) -> None:
     )
 
 
+def _export_paths(parser: ArgumentParser) -> None:
+    parser.add_argument("models", help="the --output of train or refresh")
+    parser.add_argument("table", help="where to write the new Parquet table")
+
+
 def _print_scores(parser: ArgumentParser) -> None:
     parser.add_argument("--print", action="store_true", help="also print some rows of each batch")
 
@@ -170,6 +176,13 @@ def refresh(request: Request) -> None:
     training.refresh_forest(request.table("readings"), storms, request.output_dir)
 
 
+@command("export-forest", _export_paths)
+def export_forest(request: Request) -> None:
+    """Write the newest trained forest as a table of nodes, for use as forest_nodes."""
+    forest = LatestModel(request.spark, request.options.models).current()
+    node_table(request.spark, forest).write.parquet(request.options.table)
+
+
 @command("replay", options.data, options.channel)
 def replay_history(request: Request) -> None:
     """Send the stored readings as live messages."""

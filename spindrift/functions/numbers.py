@@ -1,9 +1,10 @@
-"""Missing codes, safe ratios and the removal of floating-point noise."""
+"""Missing codes, and the removal of floating-point noise.
+
+Expressions that are repeated for every measure are written as SQL text. Built operator by
+operator, a plan over all measures would take thousands of calls into the JVM.
+"""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,32 +17,32 @@ Codes = Mapping[str, Sequence[float]]
 NOISE = 1e-9
 
 
-def is_finite(value: Column) -> Column:
+def finite_sql(value: str) -> str:
     """True for ordinary numbers. Spark orders NaN above infinity, so NaN fails too."""
-    return F.abs(value) < math.inf
+    return f"abs({value}) < double('inf')"
 
 
-def is_present(measure: str, codes: Codes = BLANKET_CODES) -> Column:
+def present_sql(measure: str, codes: Codes = BLANKET_CODES) -> str:
     """True if the measure holds a finite number that is none of its missing codes."""
-    value = F.col(measure)
-    return is_finite(value) & ~value.isin(*codes[measure])
+    conditions = [finite_sql(measure), *(f"{measure} != {code}D" for code in codes[measure])]
+    return f"({' AND '.join(conditions)})"
 
 
 def all_present(measures: Iterable[str], codes: Codes = BLANKET_CODES) -> Column:
     """True if every one of the measures is present."""
-    return reduce(and_, (is_present(measure, codes) for measure in measures), F.lit(True))
+    return F.expr(" AND ".join(present_sql(measure, codes) for measure in measures) or "true")
 
 
 def value_or_null(measure: str, codes: Codes = BLANKET_CODES) -> Column:
     """The measure with null in place of non-finite values and missing codes."""
-    return F.when(is_present(measure, codes), F.col(measure))
+    return F.expr(f"if({present_sql(measure, codes)}, {measure}, NULL)")
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """part / whole, or null where whole is 0."""
-    return F.when(whole != 0, part / whole)
+def finite_or_null(value: str) -> Column:
+    """The value with null in place of NaN and the infinities."""
+    return F.expr(f"if({finite_sql(value)}, {value}, NULL)")
 
 
-def denoised(value: Column) -> Column:
+def denoised(value: str) -> Column:
     """The value with magnitudes below NOISE turned into exactly 0."""
-    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
+    return F.expr(f"if(abs({value}) < {NOISE}D, 0D, {value})")

@@ -13,24 +13,22 @@ LISTING_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 LAST_CLOCK_TIME = 2359
 
 
-def is_valid_time(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    """True if the five numbers form a real calendar minute in a four-digit year.
+def is_valid_time(year: str, month: str, day: str, hour: str, minute: str) -> Column:
+    """True if the five named columns form a real calendar minute in a four-digit year.
 
     As a filter this is cheaper than building the timestamp, and its ranges reach the scan.
     """
-    leap_year = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    month_length = (
-        F.when(month == 2, 28 + leap_year.cast("int"))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    return (
-        year.between(FIRST_YEAR, LAST_YEAR)
-        & month.between(1, 12)
-        & day.between(1, month_length)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-    )
+    return F.expr(f"""
+        {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+        AND {month} BETWEEN 1 AND 12
+        AND {day} BETWEEN 1 AND CASE
+            WHEN {month} IN (4, 6, 9, 11) THEN 30
+            WHEN {month} != 2 THEN 31
+            WHEN {year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0) THEN 29
+            ELSE 28 END
+        AND {hour} BETWEEN 0 AND 23
+        AND {minute} BETWEEN 0 AND 59
+    """)
 
 
 def time_from_parts(

@@ -8,7 +8,7 @@ year, as the station files are, and a merge rewrites only the years that it touc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import is_finite
+from spindrift.functions.numbers import finite_or_null
 from spindrift.measures import MEASURES
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
@@ -78,8 +78,9 @@ class CurrentHistory:
             F.bool_or("had_reading").alias("had_reading"),
         )
         current = winners.select(*KEY, "winner.*", "had_reading").drop("incoming_line")
-        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in MEASURES}
-        self._table.replace(self._table.next_number(), years, current.withColumns(finite))
+        finite = {name: finite_or_null(name) for name in MEASURES}
+        number = self._table.next_number()
+        self._table.replace(number, years, current.withColumns(finite), gather=False)
 
 
 def _write_rejects(output: JobOutput, rows: DataFrame) -> None:

@@ -176,10 +176,14 @@ class LatestModel:
         self._number: int | None = None
         self._model: StormModel | None = None
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def current(self) -> StormModel:
+        """The newest model, which is loaded only if it has changed."""
         number = self._models.latest_number()
         if number != self._number:
             self._model = StormModel.load(self._models.version(number) / self._name)
             self._number = number
-            log.info("scoring with version %d of %s", number, self._name)
-        return self._model.score(rows).withColumn("model_version", F.lit(number))
+            log.info("loaded version %d of %s", number, self._name)
+        return self._model
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self.current().score(rows).withColumn("model_version", F.lit(self._number))

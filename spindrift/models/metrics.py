@@ -1,11 +1,10 @@
 """Measures of skill, as aggregations over scored examples that have a label and a probability."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import ratio
 from spindrift.models.scoring import predicts_storm
 from spindrift.operators.labels import is_yes
 from spindrift.operators.statistics import with_weight_below
@@ -44,19 +43,20 @@ def with_weighted_metrics(confusion: DataFrame) -> DataFrame:
     )
     total = true_yes + false_yes + false_no + true_no
 
-    def weighted(metric) -> Column:
+    def weighted(metric: Callable[[Column, Column, Column], Column]) -> Column:
         """metric takes a label's right predictions, all its predictions and all its examples."""
         yes = (true_yes, true_yes + false_yes, true_yes + false_no)
         no = (true_no, true_no + false_no, true_no + false_yes)
-        return ratio(sum(F.coalesce(metric(*c), F.lit(0.0)) * c[2] for c in (yes, no)), total)
+        return F.try_divide(sum(F.zeroifnull(metric(*of)) * of[2] for of in (yes, no)), total)
 
-    accuracy = ratio(true_yes + true_no, total)
-    f1 = weighted(lambda right, predicted, actual: ratio(2 * right, predicted + actual))
+    accuracy = F.try_divide(true_yes + true_no, total)
+    precision = weighted(lambda right, predicted, actual: F.try_divide(right, predicted))
+    f1 = weighted(lambda right, predicted, actual: F.try_divide(2 * right, predicted + actual))
     return confusion.withColumns(
         {
             "example_count": total,
             "accuracy": accuracy,
-            "weighted_precision": weighted(lambda right, predicted, _: ratio(right, predicted)),
+            "weighted_precision": precision,
             # Weighted by the labels' sizes, the recalls add up to the share of right predictions.
             "weighted_recall": accuracy,
             "weighted_f1": f1,
@@ -135,9 +135,9 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
         "threshold_pct",
         hits.alias("true_yes"),
         false_alarms.alias("false_yes"),
-        ratio(hits, above(F.lit(-1), "yes")).alias("yes_recall"),
-        ratio(false_alarms, above(F.lit(-1), "no")).alias("false_alarm_rate"),
-        ratio(hits, hits + false_alarms).alias("yes_precision"),
+        F.try_divide(hits, above(F.lit(-1), "yes")).alias("yes_recall"),
+        F.try_divide(false_alarms, above(F.lit(-1), "no")).alias("false_alarm_rate"),
+        F.try_divide(hits, hits + false_alarms).alias("yes_precision"),
     )
 
 
@@ -160,5 +160,5 @@ def _roc_aggregates() -> list[Column]:
     return [
         F.sum("yes").alias("yes_count"),
         F.sum("no").alias("no_count"),
-        ratio(won, F.sum(yes) * F.sum(no)).alias("auc"),
+        F.try_divide(won, F.sum(yes) * F.sum(no)).alias("auc"),
     ]

@@ -4,6 +4,7 @@ Node 1 is a tree's root. A row goes from node n to 2n if its feature is at most
 to 2n + 1 otherwise. A node that lacks its feature or its threshold is a leaf.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -60,8 +61,12 @@ def _branch(tree: Mapping[int, Row], node_no: int) -> str:
         raise ValueError(f"a tree of the saved forest lacks its node {node_no}")
     node = tree[node_no]
     if node.feature is None or node.threshold is None:
-        return f"{node.yes_share!r}D"
+        return _literal(node.yes_share)
     if node.feature not in FEATURES:
         raise ValueError(f"the saved forest splits on the unknown feature {node.feature!r}")
     low, high = _branch(tree, 2 * node_no), _branch(tree, 2 * node_no + 1)
-    return f"if({node.feature} <= double('{node.threshold!r}'), {low}, {high})"
+    return f"if({node.feature} <= {_literal(node.threshold)}, {low}, {high})"
+
+
+def _literal(number: float) -> str:
+    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from spindrift.functions.numbers import Codes, all_present, is_present, ratio, value_or_null
+from spindrift.functions.numbers import Codes, all_present, present_sql, value_or_null
 from spindrift.measures import BLANKET_CODES
 from spindrift.operators.frames import aggregate_each
 
@@ -42,14 +42,14 @@ def missing_profile(
 ) -> DataFrame:
     """Per measure: how often it is missing and present, and whether that is enough to keep it."""
 
-    def counts(measure: str) -> dict[str, Column]:
-        present, total = F.count_if(is_present(measure, rules.codes)), F.count("*")
-        share = ratio(present, total)
+    def counts(measure: str) -> dict[str, str]:
+        present = f"count_if({present_sql(measure, rules.codes)})"
+        share = f"try_divide({present}, count(*))"
         return {
-            "missing_count": total - present,
+            "missing_count": f"count(*) - {present}",
             "present_count": present,
             "present_share": share,
-            "kept": (total == 0) | (share >= rules.min_share),
+            "kept": f"count(*) = 0 OR {share} >= {rules.min_share}D",
         }
 
     return aggregate_each(rows, [], measures, counts)
@@ -74,7 +74,7 @@ def keep_complete(
     codes = rules.codes
     eligible = F.lit(True) if eligible is None else eligible
     bit = {measure: 1 << place for place, measure in enumerate(measures)}
-    pattern = sum(F.when(is_present(name, codes), bit[name]).otherwise(0) for name in measures)
+    pattern = F.expr(" + ".join(f"if({present_sql(name, codes)}, {bit[name]}, 0)" for name in bit))
     before = rows.groupBy(pattern.alias("pattern"), eligible.alias("eligible")).count().collect()
 
     def size(groups: list) -> int:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import NOISE, ratio
+from spindrift.functions.numbers import NOISE
 from spindrift.operators.frames import arrow_schema, without_noise
 from spindrift.operators.joins import join_lookup
 from spindrift.operators.series import BAND_DEVIATIONS
@@ -116,6 +116,6 @@ def _measure_within_bounds(counts: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             kept.alias("kept_count"),
             (F.max("baseline_mean") + drift).alias("baseline_mean"),
-            F.sqrt(ratio(F.greatest(squares, F.lit(0.0)), kept - 1)).alias("baseline_std"),
+            F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), kept - 1)).alias("baseline_std"),
         )
     )

@@ -48,26 +48,24 @@ def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 
 def without_noise(rows: DataFrame, *names: str) -> DataFrame:
     """Turn rounding noise in the named columns into exact zeros."""
-    return rows.withColumns({name: denoised(F.col(name)) for name in names})
+    return rows.withColumns({name: denoised(name) for name in names})
 
 
 def aggregate_each(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
-    aggregates: Callable[[str], Mapping[str, Column]],
+    aggregates: Callable[[str], Mapping[str, str]],
     name: str = "measure",
 ) -> DataFrame:
-    """One row per group and measure, with the named aggregates of that measure.
+    """One row per group and measure, with the named SQL aggregates of that measure.
 
     All measures are aggregated side by side in one pass; only the result is turned into rows.
     """
-    entries = [
-        F.struct(
-            F.lit(measure).alias(name),
-            *[aggregate.alias(column) for column, aggregate in aggregates(measure).items()],
-        )
-        for measure in measures
-    ]
-    grouped = rows.groupBy(*keys).agg(F.array(*entries).alias("entries"))
+
+    def entry(measure: str) -> Column:
+        fields = (f"{aggregate} AS {column}" for column, aggregate in aggregates(measure).items())
+        return F.expr(f"struct('{measure}' AS {name}, {', '.join(fields)})")
+
+    grouped = rows.groupBy(*keys).agg(F.array(*map(entry, measures)).alias("entries"))
     return grouped.select(*keys, F.inline("entries"))

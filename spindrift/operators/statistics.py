@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import ratio
 from spindrift.operators.frames import literal_rows, no_rows
 from spindrift.storage.scratch import checkpointed
 
@@ -71,7 +70,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     summary = ranked.groupBy("measure").agg(
         F.sum(count).alias("value_count"),
         F.max(mean).alias("mean_value"),
-        F.sqrt(ratio(squares, F.sum(count) - 1)).alias("std_value"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_value"),
         F.min(value).alias("min_value"),
         *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
         F.max(value).alias("max_value"),

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import is_present
+from spindrift.functions.numbers import all_present
 from spindrift.measures import DIRECTIONS, MEASURES, OWN_CODES
 from spindrift.operators.clipping import clipped_baseline
 from spindrift.operators.frames import aggregate_each, without_noise
@@ -31,12 +31,13 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's count, extremes and approximate quartiles per year, from one pass."""
 
-    def statistics(measure: str) -> dict[str, Column]:
+    def statistics(measure: str) -> dict[str, str]:
+        shares = ", ".join(map(str, QUARTILES.values()))
         return {
-            "value_count": F.count(measure),
-            "min_value": F.min(measure),
-            "quartiles": F.percentile_approx(measure, list(QUARTILES.values()), QUANTILE_ACCURACY),
-            "max_value": F.max(measure),
+            "value_count": f"count({measure})",
+            "min_value": f"min({measure})",
+            "quartiles": f"percentile_approx({measure}, array({shares}), {QUANTILE_ACCURACY})",
+            "max_value": f"max({measure})",
         }
 
     readings = read_observations(spark, data_dir, optional=MEASURES)
@@ -84,8 +85,8 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     Only each measure's own missing code is erased, and directions, which do not average, are out.
     """
 
-    def of_the_day(measure: str) -> dict[str, Column]:
-        return {"mean": F.avg(measure), "lowest": F.min(measure), "highest": F.max(measure)}
+    def of_the_day(measure: str) -> dict[str, str]:
+        return {"mean": f"avg({measure})", "low": f"min({measure})", "high": f"max({measure})"}
 
     measures = [measure for measure in MEASURES if measure not in DIRECTIONS]
     readings = read_observations(spark, data_dir, optional=measures, codes=OWN_CODES)
@@ -96,8 +97,8 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("day_count"),
             F.avg("mean").alias("normal_value"),
-            F.min("lowest").alias("min_value"),
-            F.max("highest").alias("max_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
         )
     )
     return without_noise(months, "normal_value", "min_value", "max_value")
@@ -114,5 +115,5 @@ def high_wave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's ordinary wind: what is left once no two-deviation outlier remains."""
-    winds = read_table(spark, data_dir, "readings").where(is_present("wspd"))
+    winds = read_table(spark, data_dir, "readings").where(all_present(["wspd"]))
     return clipped_baseline(winds, "wspd")

@@ -1,9 +1,8 @@
 """Labelled examples from the stored history, and their splits for training and test."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import ratio
 from spindrift.measures import FEATURES
 from spindrift.operators.frames import aggregate_each
 from spindrift.operators.labels import (
@@ -53,15 +52,15 @@ def storm_label_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples and readings of each label, and which label is the minority (yes on a tie)."""
-    examples = {label: F.coalesce(F.sum(f"{label}_examples"), F.lit(0)) for label in LABELS}
-    minority = F.when(examples[YES] <= examples[NO], YES).otherwise(NO)
+    examples = {label: f"coalesce(sum({label}_examples), 0)" for label in LABELS}
+    minority = f"if({examples[YES]} <= {examples[NO]}, '{YES}', '{NO}')"
 
-    def counts(label: str) -> dict[str, Column]:
+    def counts(label: str) -> dict[str, str]:
         return {
             "example_count": examples[label],
-            "reading_count": F.count_if(F.col(f"{label}_examples") > 0),
-            "example_share": ratio(examples[label], examples[YES] + examples[NO]),
-            "minority": minority == label,
+            "reading_count": f"count_if({label}_examples > 0)",
+            "example_share": f"try_divide({examples[label]}, {examples[YES]} + {examples[NO]})",
+            "minority": f"{minority} = '{label}'",
         }
 
     readings = with_example_counts(_cleaned(spark, data_dir), read_storms(spark, data_dir))

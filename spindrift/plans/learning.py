@@ -6,10 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import is_present
+from spindrift.functions.numbers import all_present
 from spindrift.measures import FEATURES, OWN_CODES
 from spindrift.models import classifiers, studies
 from spindrift.models.classifiers import LatestModel, StormModel, publish_model, training_rows
+from spindrift.models.export import node_table
 from spindrift.models.metrics import WEIGHTED_METRICS, evaluate
 from spindrift.operators.sampling import TEST, balance
 from spindrift.plans.examples import READING, balanced_split, labelled_readings
@@ -57,6 +58,12 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest trained on the stored history, as the table of nodes that the scorers load."""
+    rows = training_rows(balance(_staged_readings(spark, data_dir), READING))
+    return node_table(spark, StormModel.fit(classifiers.random_forest(), rows))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forests with 20 or 40 trees and a depth of 3 or 5."""
     return studies.cross_validate_forests(_staged_readings(spark, data_dir), READING)
@@ -82,7 +89,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The missing code of pressure, which trees can split off, would bend a line and is left out.
     """
-    examples = labelled_readings(spark, data_dir).where(is_present("pres", OWN_CODES))
+    examples = labelled_readings(spark, data_dir).where(all_present(["pres"], OWN_CODES))
     return studies.logistic_coefficients(examples)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import all_present, is_finite
+from spindrift.functions.numbers import all_present, finite_sql
 from spindrift.functions.times import month_start
 from spindrift.measures import (
     BLANKET_CODES,
@@ -25,8 +25,8 @@ PREVIEW_ROWS = 5
 SKETCH_BITS = 14
 # Measures that always move within a day, unlike wave periods or visibility.
 RESTLESS_MEASURES = ("wspd", "gst", "wvht", "pres", "atmp")
-MIN_STUCK_HOURS = 12
-MIN_STUCK_READINGS = 4
+STUCK_HOURS = 12
+STUCK_READINGS = 4
 
 
 def missing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +61,19 @@ def missing_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A measure's own code is caught or leaked by the rule, and true values of 99 or 999 are erased.
     """
 
-    def counts(measure: str) -> dict[str, Column]:
-        value = F.col(measure)
+    def counts(measure: str) -> dict[str, str]:
         own, blanket = set(OWN_CODES[measure]), set(BLANKET_CODES[measure])
-        finite = F.count_if(is_finite(value))
+        finite = f"count_if({finite_sql(measure)})"
         caught, leaked, erased = (
-            F.count_if(value.isin(sorted(codes))) if codes else F.lit(0).cast("bigint")
+            f"count_if({measure} IN ({', '.join(map(str, sorted(codes)))}))" if codes else "0L"
             for codes in (own & blanket, own - blanket, blanket - own)
         )
         return {
-            "blank_count": F.count("*") - finite,
+            "blank_count": f"count(*) - {finite}",
             "caught_count": caught,
             "leaked_count": leaked,
             "erased_count": erased,
-            "good_count": finite - caught - leaked - erased,
+            "good_count": f"{finite} - {caught} - {leaked} - {erased}",
         }
 
     return aggregate_each(read_table(spark, data_dir, "readings"), ["station_id"], MEASURES, counts)
@@ -135,15 +134,17 @@ def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     Such days pass every missing-code rule, yet they narrow the anomaly bands of the days after.
     """
 
-    def of_the_day(measure: str) -> dict[str, Column]:
-        hour = F.when(F.col(measure).isNotNull(), F.col("obs_hour"))
-        lasting = F.max(hour) - F.min(hour) >= MIN_STUCK_HOURS
-        stuck = lasting & (F.min(measure) == F.max(measure))
-        return {"stuck_value": F.when(stuck, F.max(measure)), "reading_count": F.count(measure)}
+    def of_the_day(measure: str) -> dict[str, str]:
+        hour = f"if({measure} IS NULL, NULL, obs_hour)"
+        stuck = f"min({measure}) = max({measure}) AND max({hour}) - min({hour}) >= {STUCK_HOURS}"
+        return {
+            "stuck_value": f"if({stuck}, max({measure}), NULL)",
+            "reading_count": f"count({measure})",
+        }
 
     readings = read_observations(spark, data_dir, optional=RESTLESS_MEASURES, codes=OWN_CODES)
     days = aggregate_each(readings, ["station_id", "obs_date"], RESTLESS_MEASURES, of_the_day)
-    return days.where(F.col("reading_count") >= MIN_STUCK_READINGS).dropna(subset="stuck_value")
+    return days.where(F.col("reading_count") >= STUCK_READINGS).dropna(subset="stuck_value")
 
 
 def network_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:

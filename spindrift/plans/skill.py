@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import all_present, ratio
+from spindrift.functions.numbers import all_present
 from spindrift.functions.times import hour_start, hours_between, month_start
 from spindrift.measures import FEATURES
 from spindrift.models import metrics
@@ -42,8 +42,8 @@ def station_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = F.col("true_yes")
     return metrics.confusion_counts(_scored(spark, data_dir), ["station_id"]).withColumns(
         {
-            "yes_precision": ratio(hits, hits + F.col("false_yes")),
-            "yes_recall": ratio(hits, hits + F.col("false_no")),
+            "yes_precision": F.try_divide(hits, hits + F.col("false_yes")),
+            "yes_recall": F.try_divide(hits, hits + F.col("false_no")),
         }
     )
 
@@ -100,7 +100,7 @@ def storm_detection_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("event_count"),
         observed.alias("observed_count"),
         detected.alias("detected_count"),
-        ratio(detected, observed).alias("detection_rate"),
+        F.try_divide(detected, observed).alias("detection_rate"),
     )
 
 
@@ -137,11 +137,11 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def moments(rows: DataFrame, side: str) -> DataFrame:
-        def of(feature: str) -> dict[str, Column]:
+        def of(feature: str) -> dict[str, str]:
             return {
-                f"{side}_count": F.count("*"),
-                f"{side}_mean": F.avg(feature),
-                f"{side}_std": F.stddev_samp(feature),
+                f"{side}_count": "count(*)",
+                f"{side}_mean": f"avg({feature})",
+                f"{side}_std": f"stddev_samp({feature})",
             }
 
         return aggregate_each(rows, [], FEATURES, of, name="feature")
@@ -149,7 +149,7 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = moments(read_observations(spark, data_dir, required=FEATURES), "history")
     messages = decode_messages(read_table(spark, data_dir, "feed_messages"))
     live = moments(messages.where(F.col("status") == OK), "live")
-    shift = ratio(F.col("live_mean") - F.col("history_mean"), F.col("history_std"))
+    shift = F.try_divide(F.col("live_mean") - F.col("history_mean"), F.col("history_std"))
     return history.join(live, "feature").withColumn("mean_shift", shift)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindrift.functions.numbers import ratio
 from spindrift.functions.times import hour_start, listed_minute, minutes_between
 from spindrift.measures import OWN_CODES, WIND_MEASURES
 from spindrift.operators import series
@@ -100,7 +99,7 @@ def storm_peak_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("gst").alias("max_gst"),
         F.max("wvht").alias("max_wvht"),
         F.min("pres").alias("min_pres"),
-        ratio(F.sum("wspd_sum"), F.sum("wspd_count")).alias("mean_wspd"),
+        F.try_divide(F.sum("wspd_sum"), F.sum("wspd_count")).alias("mean_wspd"),
     )
 
 

@@ -25,7 +25,7 @@ TIME_FIELDS = (*DATE_FIELDS, "obs_hour", "obs_minute")
 
 def has_valid_time() -> Column:
     """True if a reading's time fields form a real calendar minute; else false or null."""
-    return is_valid_time(*map(F.col, TIME_FIELDS))
+    return is_valid_time(*TIME_FIELDS)
 
 
 def with_time(readings: DataFrame) -> DataFrame:

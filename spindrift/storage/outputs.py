@@ -23,8 +23,6 @@ REPORT_FILE = "report.json"
 PARTITION_INDEX_FILE = "_partitions.json"
 # A reader of an upserted table has this many further upserts to finish in.
 READABLE_VERSIONS = 12
-# A task may write to this many partitions before its files become slivers.
-MAX_FILES_PER_TASK = 8
 
 
 class Versions:
@@ -134,11 +132,16 @@ class UpsertTable(Versions):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def replace(self, number: int, partitions: Collection[str], rows: DataFrame) -> None:
-        """Publish a version in which the given partitions hold exactly these rows."""
+    def replace(
+        self, number: int, partitions: Collection[str], rows: DataFrame, gather: bool = True
+    ) -> None:
+        """Publish a version in which the given partitions hold exactly these rows.
+
+        gather keeps each task from writing a sliver of every partition, at the cost of a shuffle.
+        """
         index = {name: at for name, at in self.partitions().items() if name not in partitions}
         rows = rows.withColumn("part", self.partition)
-        if len(partitions) > MAX_FILES_PER_TASK:
+        if gather:
             # Unlike repartition(), this hint lets Spark split a large partition among tasks.
             rows = rows.hint("rebalance", "part")
         with self.publish(number) as draft:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -119,11 +119,11 @@ def snapshot_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "watch_stations")
     reports = parse_reports(read_table(spark, data_dir, "feed_snapshots"), stations)
 
-    def filling(feature: str) -> dict[str, Column]:
+    def filling(feature: str) -> dict[str, str]:
         return {
-            "present_count": F.count(feature),
-            "gap_count": F.count("*") - F.count(feature),
-            "median_value": F.median(feature),
+            "present_count": f"count({feature})",
+            "gap_count": f"count(*) - count({feature})",
+            "median_value": f"median({feature})",
         }
 
     return aggregate_each(reports, ["snapshot_id"], FEATURES, filling, name="feature")

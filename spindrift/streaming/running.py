@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def stream_writer(rows: DataFrame, output_dir: str, every_seconds: int | None) -> DataStreamWriter:
     """A writer with its checkpoint in the output folder and the trigger for every_seconds."""
@@ -31,7 +33,13 @@ def start_batches(
     every_seconds: int | None,
 ) -> StreamingQuery:
     """Call handle with each micro-batch of the rows and its number."""
-    return stream_writer(rows, output_dir, every_seconds).foreachBatch(handle).start()
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # In the stream's own session: a small batch is cached, and so written, in few partitions.
+        batch.sparkSession.conf.set(MERGE_CACHED_PARTITIONS, "true")
+        handle(batch, batch_id)
+
+    return stream_writer(rows, output_dir, every_seconds).foreachBatch(run).start()
 
 
 def run_until_stopped(stream: StreamingQuery) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from spindrift.measures import FEATURES
 from spindrift.models import classifiers, studies
 from spindrift.models.classifiers import LatestModel, StormModel, publish_model, training_rows
+from spindrift.models.export import node_table
+from spindrift.models.saved_forest import SavedForest
 from spindrift.operators.labels import label_index, label_where
 from spindrift.operators.sampling import balance, hold_out_and_balance
 from spindrift.sources.tables import stream_table
@@ -33,6 +35,13 @@ def test_the_same_examples_give_the_same_model_in_any_layout(spark):
     assert_rows(_forest(examples.repartition(3)).score(examples), scores)
 
 
+def test_an_exported_forest_scores_like_the_trained_one(spark):
+    examples = _examples(spark, "gst + wspd - pres > 6")
+    trained = _forest(examples)
+    exported = SavedForest.from_nodes(node_table(spark, trained))
+    assert_rows(exported.score(examples).drop("raw_score"), tuples(trained.score(examples)))
+
+
 def test_zeros_are_unknown_and_not_a_value_between_their_neighbours(spark):
     split = hold_out_and_balance(_examples(spark, "atmp = 0 OR atmp > 6"), ["id"])
     one_split = classifiers.zero_missing_boosting(trees=1, depth=1)

@@ -24,7 +24,7 @@ def test_only_real_calendar_minutes_are_times(spark):
     rows = [(*date, *clock) for *date, clock in product(years, months, days, clocks)]
     frame = literal_rows(spark, rows, "y int, mo int, d int, h int, mi int")
     parts = [F.col(name) for name in frame.columns]
-    found = tuples(frame.select(times.time_from_parts(*parts), times.is_valid_time(*parts)))
+    found = tuples(frame.select(times.time_from_parts(*parts), times.is_valid_time(*frame.columns)))
     for row, (time, valid) in zip(rows, found):
         assert (time, bool(valid)) == (_moment(*row), _moment(*row) is not None), row
 
