@@ -92,10 +92,10 @@ def _print_scores(parser: ArgumentParser) -> None:
 @command("list")
 def list_queries(request: Request) -> None:
     """List the queries by topic."""
+    lines = []
     for topic, queries in TOPICS.items():
-        print(topic)
-        for query in queries:
-            print(f"  {query.__name__:34} {summary(query)}")
+        lines += [topic, *(f"  {query.__name__:34} {summary(query)}" for query in queries)]
+    print("\n".join(lines))
 
 
 @command("query", _query_name, options.data, options.display)

@@ -74,7 +74,7 @@ def whole_number(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
 
 
-def index_of(names: Column, name: str) -> Column:
+def index_of(names: Column, name: Column | str) -> Column:
     """The zero-based place of a name in a header array; -1, which holds no field, if absent."""
     return (F.array_position(names, name) - 1).cast("int")
 

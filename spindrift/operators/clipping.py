@@ -21,7 +21,6 @@ from spindrift.operators.series import BAND_DEVIATIONS
 from spindrift.storage.scratch import checkpointed
 
 MAX_VALUES_IN_TASK = 100_000
-PARTS_PER_STATION = 1024
 BASELINE_SCHEMA = (
     "station_id string, value_count bigint, kept_count bigint, round_count int, "
     "baseline_mean double, baseline_std double"
@@ -75,8 +74,7 @@ def _clip_in_tasks(counts: DataFrame) -> DataFrame:
 
 
 def _with_station(counts: DataFrame, stations: DataFrame, how: str) -> DataFrame:
-    part = F.pmod(F.xxhash64("value"), F.lit(PARTS_PER_STATION))
-    return join_lookup(counts, stations, ["station_id"], part, how)
+    return join_lookup(counts, stations, ["station_id"], "value", how)
 
 
 def _clip_in_passes(counts: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,24 +8,41 @@ from pyspark.sql import functions as F
 from spindrift.storage.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# A key with more rows than this is hot, and is split into parts of about this size.
+ROWS_PER_PART = 1_000_000
+# Keys beyond the hottest so many hold too small a share of the rows to need splitting.
+MAX_SALTED_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup that has one row per key and grows with the data.
+    """Inner- or left-join rows to a lookup that has one row per key and grows with the data.
 
     The lookup is computed once and measured. If it is small it is broadcast, and the rows are not
-    shuffled. Otherwise each key's rows are split by the spread expression and the lookup row is
-    repeated for each part, so that no key, however frequent, falls to a single task.
+    shuffled. Otherwise the hot keys are salted by row_id, a column that tells a key's rows apart,
+    so that no key, however frequent, falls to a single task.
     """
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows = rows.withColumn("_part", spread)
-    repeated = rows.select(*keys, "_part").distinct().join(lookup, list(keys))
-    return rows.join(repeated, [*keys, "_part"], how).drop("_part")
+    return _join_salted(rows, lookup, list(keys), row_id, how)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str, how: str
+) -> DataFrame:
+    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
+    hot = checkpointed(sizes.where("_parts > 1").sort(F.desc("_parts")).limit(MAX_SALTED_KEYS))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(row_id), parts))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_within(periods: DataFrame, points: DataFrame, start: str, end: str, at: str) -> DataFrame:

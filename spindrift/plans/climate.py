@@ -54,27 +54,22 @@ def station_extremes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     measures, keys = ["gst", "wvht"], ["station_id", "measure"]
     values = (
         read_observations(spark, data_dir, optional=measures)
-        .unpivot(["station_id", "obs_date"], measures, "measure", "value")
+        .unpivot(["reading_id", "station_id", "obs_date"], measures, "measure", "value")
         .dropna(subset="value")
     )
     limits = values.groupBy(*keys).agg(
-        F.percentile_approx("value", EXTREME_SHARE, QUANTILE_ACCURACY).alias("p99"),
         F.count("*").alias("value_count"),
+        F.max("value").alias("max_value"),
+        F.percentile_approx("value", EXTREME_SHARE, QUANTILE_ACCURACY).alias("p99"),
     )
     # The limit is one of the values, so each station and measure keeps a row.
-    top = join_lookup(values, limits, keys, F.col("obs_date")).where(F.col("value") >= F.col("p99"))
-    days = top.groupBy(*keys, "value_count", "p99", "obs_date").agg(
-        F.max("value").alias("max_value"),
-        F.count_if(F.col("value") > F.col("p99")).alias("extremes"),
+    top = join_lookup(values, limits, keys, "reading_id").where(F.col("value") >= F.col("p99"))
+    days = top.groupBy(*limits.columns, "obs_date").agg(
+        F.count_if(F.col("value") > F.col("p99")).alias("extremes")
     )
-    return (
-        days.groupBy(*keys, "value_count", "p99")
-        .agg(
-            F.max("max_value").alias("max_value"),
-            F.sum("extremes").alias("extreme_count"),
-            F.count_if(F.col("extremes") > 0).alias("extreme_days"),
-        )
-        .select(*keys, "value_count", "max_value", "p99", "extreme_count", "extreme_days")
+    return days.groupBy(*limits.columns).agg(
+        F.sum("extremes").alias("extreme_count"),
+        F.count_if(F.col("extremes") > 0).alias("extreme_days"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindrift.functions import text
 from spindrift.functions.times import time_from_parts
 from spindrift.operators.frames import computed_once
-from spindrift.sources.tables import MAX_BATCH_BYTES
+from spindrift.sources.tables import file_stream
 
 # The fields of a report, in the feed's order.
 FIELDS = (
@@ -20,8 +20,7 @@ HTTP_OK = 200
 
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of snapshots from a folder into which a poller puts one text file per response."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.text(folder, wholetext=True).select(
+    return file_stream(spark).text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("snapshot_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),

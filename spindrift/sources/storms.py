@@ -39,7 +39,7 @@ def parse_storm_files(exports: DataFrame) -> DataFrame:
     Downloads differ in their columns and column order, which Spark's CSV source cannot follow
     within one scan, so fields are looked up by each file's own header.
     """
-    text = F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK))
+    text = F.regexp_replace("csv_text", rf"\A{BYTE_ORDER_MARK}", "")
     files = computed_once(exports, "records", csv_records(text))
     header = F.transform(csv_fields(F.get("records", 0)), csv_value)
     records = (

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spindrift.measures import MEASURES
 
@@ -36,9 +37,12 @@ SCHEMAS = {
 
 # A stream that starts on a large backlog works through it in batches of this size.
 MAX_BATCH_BYTES = 256 * 1024**3
+# By default Spark would skip, unannounced, a new file that is dated a week before the latest one.
+MAX_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -47,9 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file that appears, however late, in batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its present files and of those that are added later."""
     # The file source takes a single file only through a pattern; this one matches just the table.
     pattern = re.sub(r"t\Z", "[t]", table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(pattern)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(pattern)

@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,20 +20,22 @@ from spindrift.operators.frames import arrow_schema
 from spindrift.sources.snapshots import MEASURE_FIELDS
 from spindrift.sources.tables import SCHEMAS, table_path
 
+RELATIVE_ERROR, ABSOLUTE_ERROR = 1e-9, 1e-10
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as sf0.01."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def deliver(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]]) -> None:
+def deliver(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]]) -> Path:
     """Add one Parquet file with the rows to a table; columns that a row lacks are null."""
     folder = Path(table_path(str(data_dir), table))
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):04d}.parquet"
     # A running stream must not see the file before it is whole.
     pq.write_table(_arrow(table, rows), folder / f"_{name}")
-    (folder / f"_{name}").rename(folder / name)
+    return (folder / f"_{name}").rename(folder / name)
 
 
 def table_of(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -126,10 +129,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
     """The same column names, types and rows as the SQL gives. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
-    assert_rows(actual, tuples(expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(*pair), [tuples(table.slice(row, 1)) for table in (actual, expected)]
     return len(actual)
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    """Like sorting by _order, but fast enough for whole tables. Lists are no sort keys."""
+    plain = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in plain if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in plain if pa.types.is_floating(column.type)]
+    keys = pa.table({str(place): key for place, key in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
@@ -144,5 +161,5 @@ def _same(found: Any, wanted: Any) -> bool:
     if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(found) == len(wanted) and all(map(_same, found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-10)
+        return math.isclose(found, wanted, rel_tol=RELATIVE_ERROR, abs_tol=ABSOLUTE_ERROR)
     return found == wanted

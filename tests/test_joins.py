@@ -36,13 +36,15 @@ def test_a_lookup_is_broadcast_only_when_small_and_else_spreads_hot_keys(
     spark, monkeypatch, plain_shuffles, limit, broadcast
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 1)
     keys = ["hot"] * 900 + ["cold"] * 50 + ["unknown", None]
     values = {"hot": 1, "cold": 2, "unused": 3}
     rows = literal_rows(spark, list(zip(keys, range(len(keys)))), "key string, place int")
     lookup = literal_rows(spark, list(values.items()), "key string, value int")
 
-    joined = joins.join_lookup(rows, lookup, ["key"], F.floor(F.col("place") / 10), "left")
-    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    joined = joins.join_lookup(rows, lookup, ["key"], "place", "left")
+    assert ("hashpartitioning" not in plan_of(joined)) == broadcast
     assert_rows(joined, [(key, place, values.get(key)) for place, key in enumerate(keys)])
     if not broadcast:
         task_sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()

@@ -5,8 +5,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from spindrift.jobs.results_sql import HISTORY_FILE_LOAD
+from spindrift.operators import joins
 from spindrift.sources import snapshots, station_files, storms
-from tests.support import assert_rows, file_lines, report_line, snapshot, table_of
+from spindrift.sources.tables import read_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    file_lines,
+    report_line,
+    snapshot,
+    table_of,
+)
 
 NOON = datetime(2020, 1, 2, 12, 30)
 
@@ -45,6 +55,13 @@ def test_columns_follow_each_files_own_header(spark):
     assert_rows(found, [("0042", NOON, 99.0, None), ("ph2020a", NOON, None, 8.0)])
 
 
+def test_more_files_than_can_be_broadcast_give_the_same_lines(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 40)
+    parsed = station_files.parse_lines(read_table(spark, awkward_dir, "history_lines"))
+    assert_matches_sql(station_files.data_lines(parsed), HISTORY_FILE_LOAD, awkward_dir)
+
+
 def test_lines_that_are_no_observations_are_set_aside_with_a_reason(spark):
     header = "#YY MM DD hh mm WSPD"
     body = ["2020 01 02 12 30 5 6", "2020 02 30 12 30 5", header, " \r", "2020 01 02 12 30 MM"]
