@@ -39,6 +39,8 @@ CURRENT_TABLES = {
 
 @dataclass(frozen=True)
 class Command:
+    """What a command does, and the groups of options that it takes."""
+
     run: Run
     options: tuple[OptionGroup, ...]
 

@@ -2,7 +2,8 @@
 
 Each row remembers where it came from, so a merge is a choice of the newest source per key. It
 can be repeated, or resumed after a stop, without changing the table. The table is partitioned by
-year, as the station files are, and a merge rewrites only the years that it touches.
+year, as the station files are, and a merge rewrites only the years that it touches. Of these it
+shuffles only the stations that it has rows for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import finite_or_null
 from spindrift.measures import MEASURES
+from spindrift.operators.joins import split_by_keys
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
 from spindrift.sources.readings import observations, timeless
 from spindrift.sources.tables import doubles, read_table
 from spindrift.storage.outputs import JobOutput, UpsertTable, write_report, write_table
-from spindrift.storage.scratch import scratch_folder, staging
+from spindrift.storage.scratch import checkpointed, scratch_folder, staging
 
 KEY = ("station_id", "observed_at")
 STORED_SCHEMA = (
@@ -69,18 +71,24 @@ class CurrentHistory:
         return self._table.read().select(*KEY, *MEASURES, action.alias("action"))
 
     def _merge(self, rows: DataFrame) -> None:
-        """One shuffle, before which each task keeps only its best row of every key."""
-        years = self._table.partitions_of(rows)
-        candidates = self._table.read(years).unionByName(rows, allowMissingColumns=True)
-        # Spark sorts by the keys, and is much faster with the more varied one in front.
-        winners = candidates.groupBy("observed_at", "station_id").agg(
-            F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
-            F.bool_or("had_reading").alias("had_reading"),
-        )
-        current = winners.select(*KEY, "winner.*", "had_reading").drop("incoming_line")
-        finite = {name: finite_or_null(name) for name in MEASURES}
+        station_years = rows.groupBy("station_id", F.year("observed_at"))
+        touched = checkpointed(station_years.agg(F.min("observed_at").alias("observed_at")))
+        years = self._table.partitions_of(touched)
+        contested, untouched = split_by_keys(self._table.read(years), touched.select("station_id"))
+        winners = _winners(contested.unionByName(rows, allowMissingColumns=True))
         number = self._table.next_number()
-        self._table.replace(number, years, current.withColumns(finite), gather=False)
+        self._table.replace(number, years, untouched.unionByName(winners), gather=False)
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    """The best row of each key. Each task drops its own losers before the shuffle."""
+    # Spark sorts by the keys, and is much faster with the more varied one in front.
+    best = candidates.groupBy("observed_at", "station_id").agg(
+        F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
+        F.bool_or("had_reading").alias("had_reading"),
+    )
+    winners = best.select(*KEY, "winner.*", "had_reading").drop("incoming_line")
+    return winners.withColumns({name: finite_or_null(name) for name in MEASURES})
 
 
 def _write_rejects(output: JobOutput, rows: DataFrame) -> None:

@@ -130,6 +130,7 @@ class StormModel:
 
     @property
     def classifier(self) -> Model:
+        """The fitted ensemble: the pipeline's last stage."""
         return self.pipeline.stages[-1]
 
     @property
@@ -138,6 +139,7 @@ class StormModel:
         return f"{type(self.classifier).__module__}.{type(self.classifier).__name__}"
 
     def score(self, rows: DataFrame) -> DataFrame:
+        """Add probability and prediction to rows that have all five features."""
         yes = vector_to_array(F.col("probability"))[LABELS.index(YES)]
         scored = self.pipeline.transform(rows).select(*rows.columns, yes.alias("probability"))
         return with_prediction(scored)
@@ -150,6 +152,7 @@ class StormModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "StormModel":
+        """Load a saved model, provided that its features and labels are those used here."""
         card = folder.read_json(CARD_FILE)
         if (tuple(card["features"]), tuple(card["labels"])) != (FEATURES, LABELS):
             raise ValueError(f"the model in {folder.path} has other features or labels: {card}")

@@ -31,10 +31,12 @@ class SavedForest:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "SavedForest":
+        """The forest in the stored table forest_nodes."""
         return cls.from_nodes(read_table(spark, data_dir, "forest_nodes"))
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "SavedForest":
+        """The forest of a node table. A table that is empty, broken or too large is an error."""
         rows = nodes.take(MAX_NODES + 1)
         if not 0 < len(rows) <= MAX_NODES:
             raise ValueError(

@@ -9,11 +9,14 @@ ALERT_PROBABILITY = 0.5
 
 
 class Scorer(Protocol):
+    """A saved forest, a trained model, or the newest model of a folder."""
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add probability and prediction to rows that have all five features."""
 
 
 def predicts_storm(probability: str = "probability") -> Column:
+    """True if the named probability lies above ALERT_PROBABILITY."""
     return F.col(probability) > ALERT_PROBABILITY
 
 

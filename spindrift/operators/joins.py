@@ -24,12 +24,28 @@ def join_lookup(
     so that no key, however frequent, falls to a single task.
     """
     lookup = checkpointed(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _join_salted(rows, lookup, list(keys), row_id, how)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that surely do not, without a shuffle.
+
+    If the keys are too many to broadcast, every row may have one.
+    """
+    if not _fits_broadcast(keys):
+        return rows, rows.where(F.lit(False))
+    known = F.broadcast(keys)
+    return rows.join(known, keys.columns, "left_semi"), rows.join(known, keys.columns, "left_anti")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Measures the rows themselves, by their length as JSON, and trusts no estimate."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def _join_salted(
     rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str, how: str
 ) -> DataFrame:

@@ -22,10 +22,12 @@ def label_where(is_storm: Column) -> Column:
 
 
 def is_yes() -> Column:
+    """True for examples that are labelled as storms."""
     return F.col("label") == YES
 
 
 def label_index() -> Column:
+    """The label as the classifiers take it: 0 for no and 1 for yes."""
     return is_yes().cast("double")
 
 
@@ -35,6 +37,7 @@ def typed_storms(storms: DataFrame) -> DataFrame:
 
 
 def at_storm_hour() -> Column:
+    """The join condition of an observation and a storm."""
     return F.col("observed_at") == F.col("storm_hour")
 
 

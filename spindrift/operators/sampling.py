@@ -42,9 +42,11 @@ class Split:
     sizes: Mapping[str, LabelCounts]
 
     def rows(self, subset: str) -> DataFrame:
+        """The examples of one subset."""
         return self.examples.where(F.col("subset") == subset)
 
     def size(self, subset: str) -> int:
+        """The number of examples in one subset, known without counting."""
         return sum(self.sizes[subset].values())
 
 

@@ -15,14 +15,17 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def has(names: Iterable[str]) -> str:
+    """True if none of the columns is null."""
     return each("{name} IS NOT NULL", names, " AND ")
 
 
 def blanket_erased(names: Iterable[str]) -> str:
+    """The columns with null for non-finite values, 99 and 999."""
     return each("if(isfinite({name}) AND {name} NOT IN (99, 999), {name}, NULL) AS {name}", names)
 
 
 def own_code_erased(names: Iterable[str]) -> str:
+    """The columns with null for non-finite values and each one's own missing code."""
     return ", ".join(
         f"if(isfinite({name}) AND {name} <> {OWN_CODES[name][0]}, {name}, NULL) AS {name}"
         for name in names
@@ -30,10 +33,12 @@ def own_code_erased(names: Iterable[str]) -> str:
 
 
 def zeroed(*names: str) -> str:
+    """The columns with rounding noise turned into 0."""
     return each("if(abs({name}) < 1e-9, 0, {name}) AS {name}", names)
 
 
 def valid_time(year: str, month: str, day: str, hour: str, minute: str) -> str:
+    """The timestamp of five numbers, or null."""
     return (
         f"CASE WHEN {year} BETWEEN 1000 AND 9999 AND {hour} BETWEEN 0 AND 23 "
         f"AND {minute} BETWEEN 0 AND 59 "
@@ -42,6 +47,7 @@ def valid_time(year: str, month: str, day: str, hour: str, minute: str) -> str:
 
 
 def listed_time(date: str, clock: str, minute: str) -> str:
+    """The timestamp of an MM/dd/yyyy date, the hour of an HHMM number, and a minute; or null."""
     return (
         f"CASE WHEN regexp_full_match({date}, '[0-9]{{2}}/[0-9]{{2}}/[1-9][0-9]{{3}}') "
         f"AND {clock} BETWEEN 0 AND 2359 AND {minute} < 60 "
@@ -50,14 +56,17 @@ def listed_time(date: str, clock: str, minute: str) -> str:
 
 
 def decimal(field: str) -> str:
+    """The text's value if it is a plain decimal number."""
     return rf"if(regexp_full_match({field}, '[+-]?[0-9]+(\.[0-9]+)?'), try({field}::DOUBLE), NULL)"
 
 
 def whole(field: str, sql_type: str = "INTEGER") -> str:
+    """The text's value if it is a whole number."""
     return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS {sql_type}), NULL)"
 
 
 def fields(line: str) -> str:
+    """The list of a line's fields."""
     return rf"regexp_extract_all({line}, '[^ \t\r]+')"
 
 
@@ -131,6 +140,7 @@ decomposed AS (
 
 
 def around(aggregate: str, reach: int) -> str:
+    """An aggregate of filled over so many rows to either side."""
     return f"{aggregate}(filled) OVER (series ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
 
 

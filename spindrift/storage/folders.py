@@ -72,12 +72,15 @@ class OwnFolder(Folder):
         self.create()
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder, unless the target exists."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise FileExistsError(f"another writer has published {target.path}")
         self.path, self._location = target.path, target._location
 
     def discard(self) -> None:
+        """Remove the folder with all that is in it."""
         self._files.delete(self._location, True)
 
     def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._location)

@@ -39,9 +39,11 @@ class Versions:
         return self.version(number).exists()
 
     def next_number(self) -> int:
+        """One more than the highest published number; 0 at first."""
         return max(map(int, self.folder.names("version=")), default=-1) + 1
 
     def latest_number(self) -> int:
+        """The highest published number."""
         number = self.next_number() - 1
         if number < 0:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
@@ -61,12 +63,15 @@ class JobOutput(Versions):
     """The tables and the report of a batch job. Every run supersedes them all together."""
 
     def latest(self) -> Folder:
+        """The folder of the last complete run."""
         return self.version(self.latest_number())
 
     def table(self, name: str) -> DataFrame:
+        """A table of the last complete run."""
         return self.spark.read.parquet(f"{self.latest().path}/{name}")
 
     def report(self) -> dict[str, Any]:
+        """The findings of the last complete run."""
         return self.latest().read_json(REPORT_FILE)
 
 
@@ -86,11 +91,13 @@ class AppendTable(Versions):
     """A Parquet table to which each micro-batch is appended exactly once."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless that batch is in the table already."""
         if not self.has(batch_id):
             with self.publish(batch_id) as draft:
                 rows.write.mode("append").parquet(draft.path)
 
     def read(self, schema: str) -> DataFrame:
+        """The columns in the schema, of all batches so far."""
         if not self.folder.exists():
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.folder.path, recursiveFileLookup=True)

@@ -51,6 +51,16 @@ def test_a_lookup_is_broadcast_only_when_small_and_else_spreads_hot_keys(
         assert max(size for _, size in task_sizes) < len(keys) / 3
 
 
+@pytest.mark.parametrize("limit, surely_not", [(10_000, ["b", None]), (1, [])])
+def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, limit, surely_not):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = [("a",), ("a",), ("b",), (None,)]
+    keys = literal_rows(spark, [("a",), ("a",), ("c",)], "key string")
+    maybe, rest = joins.split_by_keys(literal_rows(spark, rows, "key string"), keys)
+    assert_rows(maybe, [row for row in rows if row[0] not in surely_not])
+    assert_rows(rest, [row for row in rows if row[0] in surely_not])
+
+
 def test_join_within_pairs_each_period_with_the_points_inside(spark):
     dice = random.Random(0)
     points = _times(dice, 60, 10)

@@ -9,8 +9,10 @@ from spindrift.jobs import training
 from spindrift.jobs.results_sql import TRAINING_SET
 from spindrift.measures import FEATURES
 from spindrift.models.classifiers import ENSEMBLES, LatestModel
+from spindrift.models.saved_forest import SavedForest
 from spindrift.operators.sampling import hold_out_and_balance
 from spindrift.plans import learning
+from spindrift.plans.examples import labelled_readings
 from spindrift.plans.examples_sql import LABELLED_READINGS, STORM_LABEL_SET
 from spindrift.sources.tables import read_table
 from spindrift.streaming import forecast
@@ -103,6 +105,13 @@ def test_a_loaded_forest_scores_exactly_as_the_fitted_one(run, readings):
     assert means["yes"] > means["no"]
 
 
+def test_the_exported_forest_finds_storms(spark, data_dir):
+    forest = SavedForest.from_nodes(learning.forest_node_export(spark, data_dir))
+    other_readings = labelled_readings(spark, sample_dir("sf0.001"))
+    scored = forest.score(other_readings).toArrow().to_pandas()
+    assert _auc(scored, "probability") >= _auc(scored, "gst") - AUC_MARGIN
+
+
 def test_tuning_marks_the_best_of_four_shapes(run, readings):
     shapes = run(learning.forest_tuning)
     assert sorted(zip(shapes.tree_count, shapes.max_depth)) == [(20, 3), (20, 5), (40, 3), (40, 5)]
