@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Fields are separated by runs of spaces, tabs or carriage returns, and by no other white space.
-_WORD = r"[^ \t\r]+"
+_BLANK, _PRINTED = r"[ \t\r]", r"[^ \t\r]"
 _OTHER_WHITE_SPACE = r"[\n\v\f]"
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -20,20 +20,25 @@ _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 def words(line: Column) -> Column:
     """All fields of a line."""
-    return F.regexp_extract_all(line, F.lit(_WORD), 0)
+    return F.array_remove(F.split(line, f"{_BLANK}+"), "")
 
 
 def first_word(line: Column) -> Column:
     """The first field of a line, or '' for a blank line."""
-    return F.regexp_extract(line, _WORD, 0)
+    return F.regexp_extract(line, f"{_PRINTED}+", 0)
+
+
+def has_more_words(line: Column, count: int) -> Column:
+    """True if the line has more than count fields. Cheaper than splitting it."""
+    return line.rlike(rf"\A(?:{_BLANK}*+{_PRINTED}++){{{count + 1}}}")
 
 
 def number_fields(line: Column) -> Column:
     """All fields of a line read as numbers, for field_count, number_at and whole_number_at.
 
-    This is the costliest step of loading, and the only one that runs outside the JVM. Stations
-    write the same few thousand values again and again, so reading each distinct field of an Arrow
-    batch once is several times faster than split() and cast() on every row.
+    Stations write the same few thousand values again and again, so reading each distinct field of
+    an Arrow batch once is several times faster than words and decimal_number on every field. That
+    pays for the start of the Python workers in a bulk load, but not in a small live batch.
     """
 
     # As a local function it is sent by value, so executors need PyArrow but not this package.
@@ -69,9 +74,14 @@ def whole_number_at(fields: Column, index: Column | int) -> Column:
     return F.get(fields.wholes, index)
 
 
+def decimal_number(text: Column) -> Column:
+    """The text as a double; null unless it is a plain decimal number."""
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+
+
 def whole_number(text: Column, data_type: str) -> Column:
     """The text as an integer type; null unless it is an optional sign and digits that fit."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text).try_cast(data_type)
 
 
 def index_of(names: Column, name: Column | str) -> Column:

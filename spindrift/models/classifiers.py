@@ -181,7 +181,7 @@ class LatestModel:
 
     def current(self) -> StormModel:
         """The newest model, which is loaded only if it has changed."""
-        number = self._models.latest_number()
+        number = self._newest_number()
         if number != self._number:
             self._model = StormModel.load(self._models.version(number) / self._name)
             self._number = number
@@ -190,3 +190,10 @@ class LatestModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         return self.current().score(rows).withColumn("model_version", F.lit(self._number))
+
+    def _newest_number(self) -> int:
+        """A run may have retrained only some of the ensembles."""
+        for number in self._models.numbers():
+            if (self._models.version(number) / self._name).exists():
+                return number
+        raise FileNotFoundError(f"no {self._name} has been saved in {self._models.folder.path}")

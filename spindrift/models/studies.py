@@ -71,13 +71,14 @@ def cross_validate_forests(
 
     training = dict(zip(split.sizes, map_concurrently(spark, rows_without, split.sizes)))
 
-    def judge(trial: tuple[str, tuple[int, int]]) -> DataFrame:
+    def fit_and_score(trial: tuple[str, tuple[int, int]]) -> DataFrame:
         fold, (trees, depth) = trial
         model = StormModel.fit(random_forest(trees, depth), training[fold])
         scored = model.score(split.rows(fold))
         return scored.withColumns({"trees": F.lit(trees), "depth": F.lit(depth)})
 
-    scored = reduce(DataFrame.union, map_concurrently(spark, judge, product(split.sizes, shapes)))
+    trials = product(split.sizes, shapes)
+    scored = reduce(DataFrame.union, map_concurrently(spark, fit_and_score, trials))
     areas = area_under_roc(scored, ["trees", "depth", "subset"], F.col("probability"))
     results = sorted(
         areas.groupBy("trees", "depth")
@@ -106,13 +107,13 @@ def backtest_by_year(examples: DataFrame, identity: Sequence[str]) -> DataFrame:
     if not years:
         return no_rows(spark, BACKTEST_SCHEMA)
 
-    def judge(year: int) -> DataFrame:
+    def fit_and_score(year: int) -> DataFrame:
         past = balance(examples.where(F.col("test_year") < year), identity)
         model = StormModel.fit(random_forest(), training_rows(past))
         scored = model.score(examples.where(F.col("test_year") == year))
         return scored.withColumn("train_rows", F.lit(past.size(TRAIN)).cast("bigint"))
 
-    scored = reduce(DataFrame.union, map_concurrently(spark, judge, years))
+    scored = reduce(DataFrame.union, map_concurrently(spark, fit_and_score, years))
     return evaluate(scored, ["test_year", "train_rows"]).select(
         "test_year",
         "train_rows",

@@ -28,7 +28,7 @@ TRAIN, TEST, UNUSED = "train", "test", "unused"
 
 BITS_PER_PASS = 10
 # Once no more draws than this can be the cut, they are counted one by one.
-MAX_SINGLE_DRAWS = 10_000
+MAX_SINGLE_DRAWS = 2**BITS_PER_PASS
 
 LabelCounts = Mapping[str, int]
 
@@ -173,7 +173,7 @@ def _inside(buckets: Mapping[tuple[str, int], _Bucket], shift: int) -> Column:
 
 
 def _count_prefixes(draws: DataFrame, shift: int) -> Mapping[str, dict[int, int]]:
-    """Per cut this fetches at most 2 ** BITS_PER_PASS or MAX_SINGLE_DRAWS counts."""
+    """Per cut this fetches at most 2 ** BITS_PER_PASS counts, however many draws there are."""
     grouped = draws.groupBy("label", F.shiftright("draw", shift)).count()
     counts = defaultdict(dict)
     for label, prefix, count in grouped.where(F.col("label").isin(*LABELS)).collect():

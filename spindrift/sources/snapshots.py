@@ -42,12 +42,13 @@ def parse_reports(snapshots: DataFrame, stations: DataFrame | None = None) -> Da
     lines = _report_lines(snapshots)
     if stations is not None:
         lines = lines.join(stations, "station_id", "left_semi")
-    reports = _with_fields(lines).where(~_is_overlong())
-    fields = F.col("fields")
-    parts = [text.whole_number_at(fields, FIELDS.index(name)) for name in TIME_FIELDS]
+    lines = computed_once(lines, "fields", text.words(F.col("line_text")))
+    reports = lines.where(F.size("fields") <= len(FIELDS))
+    field = {name: F.get("fields", place) for place, name in enumerate(FIELDS)}
+    parts = [text.whole_number(field[name], "int") for name in TIME_FIELDS]
 
     def numbers(names: tuple[str, ...]) -> list[Column]:
-        return [text.number_at(fields, FIELDS.index(name)).alias(name) for name in names]
+        return [text.decimal_number(field[name]).alias(name) for name in names]
 
     return computed_once(reports, "observed_at", time_from_parts(*parts)).select(
         "snapshot_id",
@@ -65,8 +66,8 @@ def feed_problems(snapshots: DataFrame) -> DataFrame:
     poll = ("snapshot_id", "fetched_at", "status_code")
     failed = snapshots.where(~poll_succeeded()).select(*poll, F.lit("failed poll").alias("problem"))
     overlong = (
-        _with_fields(_report_lines(snapshots))
-        .where(_is_overlong())
+        _report_lines(snapshots)
+        .where(text.has_more_words(F.col("line_text"), len(FIELDS)))
         .select(*poll, F.lit("too many fields").alias("problem"), "line_no", "line_text")
     )
     return overlong.unionByName(failed, allowMissingColumns=True)
@@ -84,11 +85,3 @@ def _report_lines(snapshots: DataFrame) -> DataFrame:
     lines = lines.withColumns({"line_no": F.col("index") + 1, "line_text": uncommented})
     lines = computed_once(lines, "station_id", text.first_word(F.col("line_text")))
     return lines.where(F.col("station_id") != "")
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return computed_once(lines, "fields", text.number_fields(F.col("line_text")))
-
-
-def _is_overlong() -> Column:
-    return text.field_count(F.col("fields")) > len(FIELDS)

@@ -38,9 +38,13 @@ class Versions:
     def has(self, number: int) -> bool:
         return self.version(number).exists()
 
+    def numbers(self) -> list[int]:
+        """The published numbers, highest first."""
+        return sorted(map(int, self.folder.names("version=")), reverse=True)
+
     def next_number(self) -> int:
         """One more than the highest published number; 0 at first."""
-        return max(map(int, self.folder.names("version=")), default=-1) + 1
+        return max(self.numbers(), default=-1) + 1
 
     def latest_number(self) -> int:
         """The highest published number."""

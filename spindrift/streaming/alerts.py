@@ -51,7 +51,7 @@ def start_alerts(
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, _alerts(filled_reports(batch, stations), scorer), _one_per_report)
 
-    return start_batches(snapshots, raise_alerts, output_dir, every_seconds)
+    return start_batches(snapshots, raise_alerts, "alerts", output_dir, every_seconds)
 
 
 def start_alert_periods(
@@ -74,7 +74,7 @@ def start_alert_periods(
             if days and not known.has(batch_id):
                 known.replace(batch_id, days, _one_per_report(alerts.union(known.read(days))))
 
-    return start_batches(snapshots, extend, output_dir, every_seconds)
+    return start_batches(snapshots, extend, "periods", output_dir, every_seconds)
 
 
 def _extend_periods(

@@ -15,7 +15,7 @@ from spindrift.sources.snapshots import parse_reports, poll_succeeded
 from spindrift.sources.tables import read_table, stream_table
 from spindrift.storage.outputs import AppendTable
 from spindrift.storage.scratch import cached, scratch_folder
-from spindrift.streaming.running import start_batches
+from spindrift.streaming.running import claim_output, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,7 @@ def start_publisher(
 ) -> StreamingQuery:
     """Publish the filled reports of a stream of snapshots, and log every poll."""
     polls = poll_log(snapshots.sparkSession, output_dir)
+    producer = claim_output(snapshots.sparkSession, "publish", output_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The log is written last, so a batch that is in it has been sent completely.
@@ -70,13 +71,13 @@ def start_publisher(
         with cached(messages), cached(_outcomes(batch, messages)) as outcomes:
             counts = count_by(outcomes, "outcome")
             if PUBLISHED in counts:
-                channel.publish(messages, batch_id)
+                channel.publish(messages, f"{producer}-{batch_id:010d}")
             sent_at = F.when(F.col("outcome") == PUBLISHED, F.current_timestamp())
             polls.append(batch_id, outcomes.withColumn("sent_at", sent_at))
         level = logging.WARNING if FAILED in counts else logging.INFO
         log.log(level, "polls in batch %d: %s", batch_id, counts)
 
-    return start_batches(snapshots, publish, output_dir, every_seconds)
+    return start_batches(snapshots, publish, "publish", output_dir, every_seconds)
 
 
 def _outcomes(snapshots: DataFrame, messages: DataFrame) -> DataFrame:

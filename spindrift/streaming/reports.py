@@ -41,7 +41,7 @@ def start_report_history(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, _first_sightings(batch), _first_sightings)
 
-    return start_batches(sightings, merge, output_dir, every_seconds)
+    return start_batches(sightings, merge, "reports", output_dir, every_seconds)
 
 
 def conditions_table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -60,7 +60,7 @@ def start_latest_conditions(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, _latest_reports(batch), _latest_reports)
 
-    return start_batches(_timed_reports(snapshots), merge, output_dir, every_seconds)
+    return start_batches(_timed_reports(snapshots), merge, "conditions", output_dir, every_seconds)
 
 
 def _timed_reports(snapshots: DataFrame) -> DataFrame:

@@ -4,22 +4,46 @@ A stream keeps its checkpoint in its output folder, beside its tables. After a s
 the unfinished batch under the same number, and the tables take each number once, so no row is
 lost or doubled. The checkpoint and the tables belong together: move or remove them only as one.
 
-every_seconds is the pause between batches of a stream that runs until it is stopped. With None
+every_seconds is the period of the batches of a stream that runs until it is stopped. With None
 the stream works through what has arrived so far and ends.
 """
 
 import signal
 import threading
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spindrift.storage.folders import Folder
+
+OWNER_FILE = "stream.json"
 MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def stream_writer(rows: DataFrame, output_dir: str, every_seconds: int | None) -> DataStreamWriter:
+def claim_output(spark: SparkSession, job: str, output_dir: str) -> str:
+    """Reserve the folder for one stream of the job, and return an id that restarts keep.
+
+    With a lost or a foreign checkpoint, new batches would pass for repeats and be dropped.
+    """
+    folder = Folder(spark, output_dir)
+    if not (folder / OWNER_FILE).exists():
+        (folder / "checkpoint").create()
+        folder.write_json(OWNER_FILE, {"job": job, "id": uuid.uuid4().hex})
+    owner = folder.read_json(OWNER_FILE)
+    if owner["job"] != job:
+        raise FileExistsError(f"{output_dir} belongs to the stream {owner['job']}, not to {job}")
+    if not (folder / "checkpoint").exists():
+        raise FileNotFoundError(f"{output_dir} has lost its checkpoint; start in a new folder")
+    return owner["id"]
+
+
+def stream_writer(
+    rows: DataFrame, job: str, output_dir: str, every_seconds: int | None
+) -> DataStreamWriter:
     """A writer with its checkpoint in the output folder and the trigger for every_seconds."""
+    claim_output(rows.sparkSession, job, output_dir)
     writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
     if every_seconds is None:
         return writer.trigger(availableNow=True)
@@ -29,6 +53,7 @@ def stream_writer(rows: DataFrame, output_dir: str, every_seconds: int | None) -
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    job: str,
     output_dir: str,
     every_seconds: int | None,
 ) -> StreamingQuery:
@@ -39,7 +64,7 @@ def start_batches(
         batch.sparkSession.conf.set(MERGE_CACHED_PARTITIONS, "true")
         handle(batch, batch_id)
 
-    return stream_writer(rows, output_dir, every_seconds).foreachBatch(run).start()
+    return stream_writer(rows, job, output_dir, every_seconds).foreachBatch(run).start()
 
 
 def run_until_stopped(stream: StreamingQuery) -> None:

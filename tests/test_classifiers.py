@@ -63,6 +63,16 @@ def test_a_model_with_another_feature_order_is_refused(spark, tmp_path):
         StormModel.load(folder)
 
 
+def test_retraining_one_ensemble_leaves_the_others_current(spark, tmp_path):
+    examples, model_dir = _examples(spark, "gst > 0"), str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no random_forest"):
+        LatestModel(spark, model_dir).current()
+    model = _forest(examples)
+    for name in (classifiers.FOREST, "boosted_trees"):
+        publish_model(spark, model, model_dir, name)
+    assert LatestModel(spark, model_dir).score(examples).first().model_version == 0
+
+
 def test_a_running_scorer_switches_to_a_new_model_between_batches(spark, tmp_path):
     data_dir, model_dir, output_dir = (tmp_path / name for name in ("data", "models", "output"))
     deliver(data_dir, "feed_messages", [])

@@ -23,7 +23,7 @@ def _read(field):
     return number, int(field) if whole else None
 
 
-def test_number_fields_agree_with_a_reading_field_by_field(spark):
+def test_both_ways_of_reading_numbers_agree_with_plain_python(spark):
     dice = random.Random(0)
     field_lists = [[], [], [], *(dice.choices(FIELDS, k=dice.randrange(30)) for _ in range(300))]
 
@@ -32,10 +32,18 @@ def test_number_fields_agree_with_a_reading_field_by_field(spark):
 
     lines = [gap(0) + gap(1).join(fields) + gap(0) for fields in field_lists]
     frame = literal_rows(spark, list(enumerate(lines)), "place int, line string")
-    parsed = dict(tuples(frame.select("place", text.number_fields(F.col("line")))))
-    for place, fields in enumerate(field_lists):
-        found = list(zip(parsed[place]["numbers"], parsed[place]["wholes"]))
-        assert found == [_read(field) for field in fields], repr(lines[place])
+    line = F.col("line")
+    parsed = frame.select(
+        "place",
+        text.number_fields(line),
+        F.transform(text.words(line), text.decimal_number),
+        text.has_more_words(line, 15),
+    )
+    for place, in_bulk, one_by_one, is_long in tuples(parsed):
+        expected = [_read(field) for field in field_lists[place]]
+        assert list(zip(in_bulk["numbers"], in_bulk["wholes"])) == expected, repr(lines[place])
+        assert one_by_one == in_bulk["numbers"]
+        assert is_long == (len(expected) > 15)
 
 
 def test_fields_outside_the_line_are_null(spark):
