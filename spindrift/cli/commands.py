@@ -264,6 +264,8 @@ def whole_forecast(request: Request) -> None:
 
 
 def _present(rows: DataFrame, request: Request) -> None:
+    if request.options.sort:
+        rows = rows.sort(*request.options.sort)
     if request.options.explain:
         rows.explain("formatted")
     elif request.options.save:

@@ -36,6 +36,7 @@ def output(parser: ArgumentParser) -> None:
 
 def display(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    parser.add_argument("--sort", nargs="+", metavar="COLUMN", help="order the rows by these")
     instead = parser.add_mutually_exclusive_group()
     instead.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet table")
     instead.add_argument("--explain", action="store_true", help="print the plan of the last step")

@@ -1,6 +1,7 @@
 """The full-size models on the sample tables, judged on held-out rows against gust speed alone."""
 
 import logging
+from logging.handlers import BufferingHandler
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from spindrift.operators.sampling import hold_out_and_balance
 from spindrift.plans import learning
 from spindrift.plans.examples import labelled_readings
 from spindrift.plans.examples_sql import LABELLED_READINGS, STORM_LABEL_SET
+from spindrift.session import map_concurrently
 from spindrift.sources.tables import read_table
 from spindrift.streaming import forecast
 from spindrift.streaming.results_sql import PUBLISHED_MESSAGES
@@ -24,6 +26,21 @@ pytestmark = pytest.mark.slow
 # A model may fall this far short of the area that gust speed alone reaches.
 AUC_MARGIN = 0.05
 
+PREDICTIONS = [
+    learning.zero_missing_boosting_predictions,
+    learning.boosted_trees_predictions,
+    learning.random_forest_predictions,
+]
+STUDIES = [
+    learning.boosting_round_curve,
+    learning.forest_tuning,
+    learning.model_save_reload,
+    learning.forest_feature_importance,
+    learning.yearly_backtest,
+    learning.logistic_baseline,
+    forecast.live_forecast_job,
+]
+
 
 @pytest.fixture(scope="module")
 def data_dir():
@@ -35,9 +52,29 @@ def readings(data_dir):
     return run_sql(LABELLED_READINGS, data_dir).to_pandas()
 
 
-@pytest.fixture
-def run(spark, data_dir):
-    return lambda query: query(spark, data_dir).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def skill_reports():
+    """Collects what the prediction queries log."""
+    logger, handler = logging.getLogger(learning.__name__), BufferingHandler(capacity=100)
+    logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
+    yield handler.buffer
+    logger.removeHandler(handler)
+    logger.setLevel(logging.NOTSET)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, skill_reports, tmp_path_factory):
+    """All fits side by side, since each of them leaves most cores idle."""
+
+    def run(query):
+        if query is training.train_models:
+            raw = (read_table(spark, data_dir, name) for name in ("history_lines", "storm_exports"))
+            return query(*raw, str(tmp_path_factory.mktemp("models")))
+        return query(spark, data_dir).toArrow().to_pandas()
+
+    queries = [training.train_models, *PREDICTIONS, *STUDIES]
+    return dict(zip(queries, map_concurrently(spark, run, queries)))
 
 
 def _auc(rows, score):
@@ -48,20 +85,11 @@ def _held_out(rows):
     return (rows.label.value_counts() * 0.2).round()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        learning.random_forest_predictions,
-        learning.boosted_trees_predictions,
-        learning.zero_missing_boosting_predictions,
-    ],
-    ids=lambda query: query.__name__,
-)
+@pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
 def test_every_example_is_scored_and_held_out_skill_is_reported(
-    run, data_dir, readings, caplog, query
+    results, data_dir, readings, skill_reports, query
 ):
-    with caplog.at_level(logging.INFO, "spindrift"):
-        scored = run(query).merge(readings.drop(columns="label"), on="reading_id")
+    scored = results[query].merge(readings.drop(columns="label"), on="reading_id")
     examples = run_sql(STORM_LABEL_SET, data_dir).to_pandas()
     identity = ["reading_id", "label"]
     assert sorted(scored[identity].values.tolist()) == sorted(examples[identity].values.tolist())
@@ -74,13 +102,13 @@ def test_every_example_is_scored_and_held_out_skill_is_reported(
     assert scored.groupby(list(FEATURES)).probability.nunique().max() == 1
     assert _auc(test, "probability") >= _auc(test, "gst") - AUC_MARGIN
 
-    learner, reported = caplog.records[-1].args
-    assert "Model" in learner and reported["auc"] == pytest.approx(_auc(test, "probability"))
+    area = pytest.approx(_auc(test, "probability"))
+    (learner,) = (report.args[0] for report in skill_reports if report.args[1]["auc"] == area)
+    assert "Model" in learner
 
 
-def test_the_training_run_saves_the_models_that_it_compared(spark, data_dir, tmp_path):
-    raw_files = (read_table(spark, data_dir, name) for name in ("history_lines", "storm_exports"))
-    output = training.train_models(*raw_files, str(tmp_path))
+def test_the_training_run_saves_the_models_that_it_compared(spark, data_dir, results):
+    output = results[training.train_models]
     examples, report = run_sql(TRAINING_SET, data_dir).to_pandas(), output.report()
     before = examples.label.value_counts() - _held_out(examples)
     assert report["train_labels_before_balancing"] == dict(before)
@@ -90,15 +118,16 @@ def test_the_training_run_saves_the_models_that_it_compared(spark, data_dir, tmp
     comparison = output.table("comparison").collect()
     assert {row.model for row in comparison} == set(ENSEMBLES)
     for row in comparison:
-        scored = LatestModel(spark, str(tmp_path), row.model).score(test).toArrow().to_pandas()
+        saved = LatestModel(spark, output.folder.path, row.model)
+        scored = saved.score(test).toArrow().to_pandas()
         assert (row.train_rows, row.test_rows) == (2 * before.min(), _held_out(examples).sum())
         assert row.accuracy == pytest.approx((scored.prediction == scored.label_index).mean())
         assert row.auc == pytest.approx(_auc(scored, "probability"))
         assert row.auc >= _auc(scored, "gst") - AUC_MARGIN
 
 
-def test_a_loaded_forest_scores_exactly_as_the_fitted_one(run, readings):
-    scored = run(learning.model_save_reload)
+def test_a_loaded_forest_scores_exactly_as_the_fitted_one(results, readings):
+    scored = results[learning.model_save_reload]
     assert sorted(scored.reading_id) == sorted(readings.reading_id)
     assert scored.same.all() and scored.fitted_probability.equals(scored.loaded_probability)
     means = scored.groupby("label").loaded_probability.mean()
@@ -112,8 +141,8 @@ def test_the_exported_forest_finds_storms(spark, data_dir):
     assert _auc(scored, "probability") >= _auc(scored, "gst") - AUC_MARGIN
 
 
-def test_tuning_marks_the_best_of_four_shapes(run, readings):
-    shapes = run(learning.forest_tuning)
+def test_tuning_marks_the_best_of_four_shapes(results, readings):
+    shapes = results[learning.forest_tuning]
     assert sorted(zip(shapes.tree_count, shapes.max_depth)) == [(20, 3), (20, 5), (40, 3), (40, 5)]
     assert (shapes.example_count == len(readings)).all()
     assert shapes.mean_auc.between(shapes.min_auc, shapes.max_auc).all()
@@ -121,24 +150,24 @@ def test_tuning_marks_the_best_of_four_shapes(run, readings):
     assert shapes.mean_auc.max() >= _auc(readings, "gst") - AUC_MARGIN
 
 
-def test_wind_and_pressure_matter_most(run, readings):
-    ranking = run(learning.forest_feature_importance).set_index("feature")
+def test_wind_and_pressure_matter_most(results, readings):
+    ranking = results[learning.forest_feature_importance].set_index("feature")
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking.importance[["wspd", "gst", "pres"]].sum() > 0.5
     assert ranking.sort_values("importance_rank").importance.is_monotonic_decreasing
     assert (ranking.train_rows == 2 * readings.label.value_counts().min()).all()
 
 
-def test_boosting_lowers_the_loss_from_below_that_of_a_coin(run, readings):
-    curve = run(learning.boosting_round_curve).set_index("round_no").sort_index()
+def test_boosting_lowers_the_loss_from_below_that_of_a_coin(results, readings):
+    curve = results[learning.boosting_round_curve].set_index("round_no").sort_index()
     assert list(curve.index) == list(range(1, 51))
     assert 0 < curve.train_loss[50] < curve.train_loss[1] < np.log(2)
     assert list(curve.index[curve.best]) == [curve.test_loss.idxmin()]
     assert (curve.test_rows == _held_out(readings).sum()).all()
 
 
-def test_the_backtest_trains_on_earlier_years_only(run, readings):
-    years = run(learning.yearly_backtest)
+def test_the_backtest_trains_on_earlier_years_only(results, readings):
+    years = results[learning.yearly_backtest]
     assert sorted(years.test_year) == sorted(set(readings.obs_year))[1:]
     for year in years.itertuples():
         past = readings[readings.obs_year < year.test_year]
@@ -148,7 +177,7 @@ def test_the_backtest_trains_on_earlier_years_only(run, readings):
         assert year.auc >= _auc(judged, "gst") - AUC_MARGIN
 
 
-def test_the_logistic_baseline_agrees_with_newtons_method(run, readings):
+def test_the_logistic_baseline_agrees_with_newtons_method(results, readings):
     rows = readings[readings.pres != 9999]
     values, storm = rows[list(FEATURES)], (rows.label == "yes").to_numpy()
     design = np.column_stack([np.ones(len(rows)), (values - values.mean()) / values.std()])
@@ -161,13 +190,13 @@ def test_the_logistic_baseline_agrees_with_newtons_method(run, readings):
         curvature = (design.T * weight * probability * (1 - probability)) @ design + penalty
         best -= np.linalg.solve(curvature, slope)
 
-    found = run(learning.logistic_baseline).set_index("term").coefficient
+    found = results[learning.logistic_baseline].set_index("term").coefficient
     np.testing.assert_allclose(found[["intercept", *FEATURES]], best, atol=1e-5)
 
 
-def test_the_live_forecast_scores_every_complete_message(run, data_dir):
+def test_the_live_forecast_scores_every_complete_message(results, data_dir):
     key, columns = ["snapshot_id", "line_no"], list(FEATURES)
-    scored = run(forecast.live_forecast_job).set_index(key).sort_index()
+    scored = results[forecast.live_forecast_job].set_index(key).sort_index()
     published = run_sql(PUBLISHED_MESSAGES, data_dir).to_pandas().set_index(key).sort_index()
     assert scored[columns].equals(published[columns].dropna().astype("float32"))
     assert (scored.prediction == (scored.probability > 0.5)).all()
