@@ -28,10 +28,11 @@ def claim_output(spark: SparkSession, job: str, output_dir: str) -> str:
     With a lost or a foreign checkpoint, new batches would pass for repeats and be dropped.
     """
     folder = Folder(spark, output_dir)
-    if not (folder / OWNER_FILE).exists():
+    if not (folder / "owner").exists():
         (folder / "checkpoint").create()
-        folder.write_json(OWNER_FILE, {"job": job, "id": uuid.uuid4().hex})
-    owner = folder.read_json(OWNER_FILE)
+        with folder.new_atomically("owner") as draft:
+            draft.write_json(OWNER_FILE, {"job": job, "id": uuid.uuid4().hex})
+    owner = (folder / "owner").read_json(OWNER_FILE)
     if owner["job"] != job:
         raise FileExistsError(f"{output_dir} belongs to the stream {owner['job']}, not to {job}")
     if not (folder / "checkpoint").exists():
