@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -34,14 +39,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def write_json(self, name: str, document: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file; an existing one is an error."""
         stream = self._files.create(self._location.suffix(f"/{name}"), False)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, document: Any) -> None:
+        self.write_bytes(name, json.dumps(document, indent=2).encode())
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._location.suffix(f"/{name}"))
         try:

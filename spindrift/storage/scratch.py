@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import itertools
 import logging
 import tempfile
 from collections.abc import Iterator
@@ -7,11 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindrift.session import session_setting
 from spindrift.storage.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +65,35 @@ def staging(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Workspace:
+    """The intermediate tables of a job with many steps, removed when its block ends.
+
+    Each step is written as Parquet, after which its shuffle files are dropped as well. The job
+    thus needs room for its largest shuffle only, and not for all of them together.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = _new_folder(spark, "work")
+        self._steps = itertools.count()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.discard()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute a step once and keep it until the block ends."""
+        with session_setting(self.spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            return stored(rows, f"{self.folder.path}/step-{next(self._steps)}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute a table that outlives the block and ends with the application."""
+        with session_setting(self.spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            return staged(rows)
+
+
 def set_aside(rows: DataFrame, title: str) -> str:
     """Keep a side finding of a query as a table in the shared folder, and log where it is.
 

@@ -103,11 +103,10 @@ def plan_of(rows: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(table_path(str(data_dir), table))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table)
+                database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
