@@ -19,8 +19,8 @@ from spindrift.storage.scratch import staging
 
 # Texts are compressed passage by passage. Otherwise a long text would soon be its own dictionary.
 PASSAGE_BYTES = 512
-# Each text is judged as if so many bytes of a typical text were added, which steadies short ones.
-PRIOR_BYTES = 100
+# A short text says little. At this length its evidence counts half against the share of good ones.
+HALF_WEIGHT_BYTES = 200
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 4
 
@@ -46,14 +46,15 @@ class QualityModel:
     """Two dictionaries of bounded size, and the calibration of their size difference."""
 
     dictionaries: Dictionaries
-    typical_saving: float
-    slope: float
-    intercept: float
+    base_log_odds: float
+    slope: float = 0.0
+    intercept: float = 0.0
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         lengths = _lengths(texts)
-        saving = _per_byte(self.dictionaries.savings(texts), lengths, self.typical_saving)
-        return np.where(lengths > 0, _logistic(self.slope * saving + self.intercept), 0.0)
+        evidence = _evidence(self.dictionaries.savings(texts), lengths)
+        log_odds = self.base_log_odds + (evidence * [self.slope, self.intercept]).sum(axis=1)
+        return np.where(lengths > 0, _logistic(log_odds), 0.0)
 
 
 def fit_quality_model(
@@ -74,19 +75,17 @@ def fit_quality_model(
     smoothed share of good ones, which is 0.5 if there are none at all.
     """
     texts, is_good = _sample(documents, labels, max_examples, max_sample_bytes, seed)
+    base = float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
     if is_good.all() or not is_good.any():
-        odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
-        return QualityModel(Dictionaries(b"", b""), 0.0, 0.0, float(np.log(odds)))
+        return QualityModel(Dictionaries(b"", b""), base)
 
     fold = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % CALIBRATION_FOLDS
-    savings, lengths = np.zeros(len(texts)), _lengths(texts)
+    savings = np.zeros(len(texts))
     for unseen in (fold == number for number in np.unique(fold)):
         others = Dictionaries.train(texts[~unseen], is_good[~unseen], dictionary_bytes)
         savings[unseen] = others.savings(texts[unseen])
-    typical = float(np.median(savings / lengths))
-    slope, intercept = _platt_scaling(_per_byte(savings, lengths, typical), is_good)
-    dictionaries = Dictionaries.train(texts, is_good, dictionary_bytes)
-    return QualityModel(dictionaries, typical, slope, intercept)
+    line = _platt_scaling(_evidence(savings, _lengths(texts)), is_good, base)
+    return QualityModel(Dictionaries.train(texts, is_good, dictionary_bytes), base, *line)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -159,29 +158,30 @@ def _lengths(texts: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def _per_byte(savings: np.ndarray, lengths: np.ndarray, typical: float) -> np.ndarray:
-    return (savings + PRIOR_BYTES * typical) / (lengths + PRIOR_BYTES)
+def _evidence(savings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Rows of (saving per byte, 1), each weighted by how much a text of its length says."""
+    return np.column_stack([savings, lengths]) / (lengths + HALF_WEIGHT_BYTES)[:, None]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _platt_scaling(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
+def _platt_scaling(design: np.ndarray, is_good: np.ndarray, base: float) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton's method with step halving.
 
     The targets stop short of 0 and 1, so that the slope is finite for separable labels too.
     """
     good, bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    design = np.column_stack([values, np.ones(len(values))])
 
     def loss(line: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
+        log_odds = base + design @ line
+        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds)
 
     line = np.zeros(2)
     for _ in range(100):
-        fitted = _logistic(design @ line)
+        fitted = _logistic(base + design @ line)
         curvature = (design.T * fitted * (1 - fitted)) @ design
         step = np.linalg.lstsq(curvature, design.T @ (targets - fitted), rcond=1e-12)[0]
         while loss(line + step) > loss(line):
