@@ -3,7 +3,7 @@
 1. Documents with the same shingle set become one class, named by its smallest doc_id.
 2. Partners share many of their smallest shingle hashes. Only these prefixes are counted over the
    corpus, and a class with too few shared ones is done.
-3. A shared shingle belongs to the group of one of its holders, so that the shingles of similar
+3. A shared shingle belongs to the group of its first holder, so that the shingles of similar
    texts lead to the same few groups. A class joins the groups of its rarest shared shingles:
    enough of them to meet every partner.
 4. Groups are cut into tiles and searched with DivideSkip over the whole sets.
@@ -62,8 +62,9 @@ def jaccard_components(
             sketches.groupBy("doc_id").agg(F.min(own).alias("own")).select("doc_id", "own.*")
         )
         classes = work.stage(_classes(rows))
-        members = memberships(join.with_shingles(join.with_groups(classes, sketches), texts))
-        summaries = join.search(members) if count_links else join.search_unconnected(members)
+        candidates = join.with_groups(classes, sketches)
+        search = join.search if count_links else join.search_unconnected
+        summaries = search(memberships(candidates.drop("version")), join.sets(candidates, texts))
         linked = with_links(classes, summaries, connected_components(work, summaries))
         result = rows.join(linked.select("digest", "component_id", "n_links"), "digest", "left")
         return work.result(
@@ -96,7 +97,7 @@ def without_near_duplicates(
 def _classes(rows: DataFrame) -> DataFrame:
     return (
         rows.where("n_shingles > 0")
-        .groupBy("digest", "prefix_overlap")
+        .groupBy("digest", "n_shingles", "prefix_overlap")
         .agg(
             F.min("doc_id").alias("node"),
             F.min_by("version", "doc_id").alias("version"),
@@ -114,7 +115,7 @@ class _Join:
 
     def __init__(self, work: Workspace, width: int, threshold: Threshold, part_documents: int):
         self.work, self.width, self.threshold = work, width, threshold
-        self.load = F.greatest(F.size("shingles") / PART_SHINGLES, F.lit(1 / part_documents))
+        self.load = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / part_documents))
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         width, threshold = self.width, self.threshold
@@ -134,17 +135,11 @@ class _Join:
         A class shares prefix_overlap shingles with each partner. If it passes over one less than
         that of its commonest shingles, the rarest of those in common remains on both sides.
         """
-        postings = sketches.select("doc_id", "digest", F.explode("prefix").alias("shingle"))
-        holder = F.xxhash64("digest")
+        postings = sketches.select("doc_id", F.explode("prefix").alias("shingle"))
         shared = self.work.stage(
             postings.groupBy("shingle")
-            .agg(
-                F.count("*").alias("holders"),
-                F.min(holder).alias("group"),
-                F.max(holder).alias("last_holder"),
-            )
-            .where("group < last_holder")
-            .drop("last_holder")
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("group"))
+            .where("holders > 1")
         )
         by_rarity = F.sort_array(F.collect_list(F.struct("holders", "group")))["group"]
         rarest = F.slice("shared", 1, F.size("shared") - F.col("prefix_overlap").cast("int") + 1)
@@ -155,29 +150,35 @@ class _Join:
             .agg(by_rarity.alias("shared"))
             .join(classes, "node")
             .where("size(shared) >= prefix_overlap")
-            .select("node", "version", "copies", F.array_distinct(rarest).alias("groups"))
+            .withColumn("groups", F.array_distinct(rarest))
+            .select("node", "version", "copies", "n_shingles", "groups")
         )
 
-    def with_shingles(self, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    def sets(self, classes: DataFrame, texts: DataFrame) -> DataFrame:
+        """All shingles of each class. A hash join fetches their texts without sorting the rest."""
         width, key = self.width, ["node", "version"]
 
         def whole_sets(batch: pa.Array) -> list:
             return [_as_lists(shingle_sets(batch, width))]
 
-        joined = classes.join(texts.withColumnRenamed("doc_id", "node"), key).dropDuplicates(key)
+        wanted = classes.select(key).hint("shuffle_hash")
+        joined = wanted.join(texts.withColumnRenamed("doc_id", "node"), key).dropDuplicates(key)
         with_sets = with_computed(joined, whole_sets, "shingles array<long>", F.col("text"))
         return self.work.stage(with_sets.drop("version", "text"))
 
-    def search(self, members: DataFrame, searching: Column | bool = True) -> DataFrame:
+    def search(
+        self, members: DataFrame, sets: DataFrame, searching: Column | bool = True
+    ) -> DataFrame:
+        """The link summaries of all tiles. Members get their sets only once they are dealt."""
         threshold = self.threshold
 
         def search_one(tile: pa.Table) -> pa.Table:
             return search_tile(tile, threshold)
 
-        dealt = dealt_into_parts(self.work, members, self.load, searching)
+        dealt = dealt_into_parts(self.work, members, self.load, searching).join(sets, "node")
         return self.work.stage(tiles(dealt).applyInArrow(search_one, LINK_SUMMARY))
 
-    def search_unconnected(self, members: DataFrame) -> DataFrame:
+    def search_unconnected(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Links enough for exact components, in linear time for a group that is one component.
 
         First one part's worth of each group searches the whole group. In the groups larger than
@@ -188,7 +189,7 @@ class _Join:
             members.groupBy("group").agg(F.ceil(F.sum(self.load)).alias("parts")).where("parts > 1")
         )
         drawn = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))) == 0
-        first = self.search(members.join(large, "group", "left"), drawn)
+        first = self.search(members.join(large, "group", "left"), sets, drawn)
         if large.isEmpty():
             return first
 
@@ -200,4 +201,4 @@ class _Join:
         sizes = placed.groupBy("group", "root").count()
         largest = stage(sizes.groupBy("group").agg(F.max_by("root", "count").alias("largest")))
         outside = F.col("root") != F.col("largest")
-        return first.union(self.search(placed.join(largest, "group"), outside))
+        return first.union(self.search(placed.join(largest, "group"), sets, outside))
