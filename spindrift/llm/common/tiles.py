@@ -41,7 +41,9 @@ def tiles(dealt: DataFrame) -> GroupedData:
     """The members by tile: by group, low_part and high_part."""
     met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts_to_meet") - 1)))
     pair = {"low_part": F.least("part", "met"), "high_part": F.greatest("part", "met")}
-    return met.withColumns(pair).drop("met", "parts_to_meet").groupBy("group", *pair)
+    # Rows that are partitioned by group would count as grouped by tile, and stay in one task.
+    spread = met.withColumns(pair).drop("met", "parts_to_meet").repartition("group", *pair)
+    return spread.groupBy("group", *pair)
 
 
 def memberships(nodes: DataFrame) -> DataFrame:
