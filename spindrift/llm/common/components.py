@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.llm.common.arrays import inverse
-from spindrift.storage.scratch import Workspace
 
 LINK_SUMMARY = "node long, n_links long, root long"
 
@@ -39,43 +38,6 @@ def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.n
     return root
 
 
-def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
-    """(node, root) for each linked node but the smallest of its component, which is the root.
-
-    links holds (node, root) with root <= node. Alternating the small-star and the large-star step
-    (Kiveris et al., 2014) takes a polylogarithmic number of rounds, also on long chains.
-    """
-    edges = work.stage(links.select("node", "root").where("root < node").distinct())
-    while not _are_stars(edges):
-        edges = work.stage(_small_star(work, edges))
-        edges = work.stage(_large_star(work, edges))
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, upward)")
-    degrees = ends.groupBy("node").agg(F.sum("upward").alias("upward"), F.count("*").alias("edges"))
-    return degrees.where("upward > 0 AND edges > 1").count() == 0
-
-
-def _lowest_roots(work: Workspace, edges: DataFrame) -> DataFrame:
-    # Spark splits the hot keys of a join only if neither side comes straight from an aggregation.
-    return work.stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _small_star(work: Workspace, edges: DataFrame) -> DataFrame:
-    """Hang each node, and all its other roots, below the lowest of its roots."""
-    joined = edges.join(_lowest_roots(work, edges), "node")
-    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
-
-
-def _large_star(work: Workspace, edges: DataFrame) -> DataFrame:
-    """Move each node from its root up to that one's lowest root."""
-    above = _lowest_roots(work, edges).withColumnRenamed("node", "root")
-    joined = edges.join(above, "root", "left")
-    return joined.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
-
-
 def with_links(classes: DataFrame, summaries: DataFrame, components: DataFrame) -> DataFrame:
     """Add n_links and component_id to classes (node, copies); copies link with each other."""
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -21,16 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.llm.common.arrays import flat_lists, lists, offsets_of, owners, run_offsets
-from spindrift.llm.common.components import (
-    LINK_SUMMARY,
-    connected_components,
-    summarise_links,
-    with_links,
-)
+from spindrift.llm.common.components import LINK_SUMMARY, summarise_links, with_links
 from spindrift.llm.common.tiles import dealt_into_parts, memberships, tiles
 from spindrift.llm.common.vectors import is_finite, matrix, one_per_id, shape_of
 from spindrift.llm.embedding_dedup import geometry
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
+from spindrift.operators.components import connected_components
 from spindrift.storage.scratch import Workspace
 from spindrift.storage.shipping import ship_package
 

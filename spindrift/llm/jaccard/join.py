@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from spindrift.llm.common.arrays import lists, offsets_of
 from spindrift.llm.common.columns import text_version, with_computed
-from spindrift.llm.common.components import LINK_SUMMARY, connected_components, with_links
+from spindrift.llm.common.components import LINK_SUMMARY, with_links
 from spindrift.llm.common.tiles import dealt_into_parts, memberships, tiles
 from spindrift.llm.jaccard.divide_skip import search_tile
 from spindrift.llm.jaccard.shingles import Threshold, shingle_sets
+from spindrift.operators.components import connected_components
 from spindrift.storage.scratch import Workspace
 
 # A part is full with part_documents documents, or with fewer that have so many shingles.

@@ -2,7 +2,7 @@
 
 import random
 
-from spindrift.llm.common.components import connected_components
+from spindrift.operators.components import connected_components
 from spindrift.operators.frames import literal_rows
 from spindrift.storage.scratch import Workspace
 from tests.llm.support import components_and_links
