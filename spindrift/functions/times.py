@@ -85,3 +85,8 @@ def hours_between(earlier: Column, later: Column) -> Column:
 def days_between(earlier: Column, later: Column) -> Column:
     """Days from one date to another."""
     return F.datediff(later, earlier)
+
+
+def hour_number(time: Column) -> Column:
+    """A count of clock hours, for windows and joins over neighbouring hours."""
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)

@@ -117,6 +117,13 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def skill_figures(scored: DataFrame) -> dict[str, float | None]:
+    """WEIGHTED_METRICS and the auc of all examples together; nothing if there are none."""
+    figures = evaluate(scored.withColumn("everyone", F.lit(True)), ["everyone"])
+    found = figures.select(*WEIGHTED_METRICS, "auc").collect()
+    return found[0].asDict() if found else {}
+
+
 def sweep_thresholds(scored: DataFrame) -> DataFrame:
     """Hits, false alarms and their rates if alerts began above each of 0 to 100 percent."""
     # An example alerts at all thresholds below its probability, in percent and rounded up.

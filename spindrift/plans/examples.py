@@ -31,6 +31,11 @@ def labelled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_once(readings, read_storms(spark, data_dir))
 
 
+def staged_readings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The labels and features of labelled_readings, stored for the passes of a split and a fit."""
+    return staged(labelled_readings(spark, data_dir).select(*READING, "label", *FEATURES, *extra))
+
+
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings, repeated for each storm at their time; see label_per_match."""
     return label_per_match(_cleaned(spark, data_dir), read_storms(spark, data_dir))
@@ -69,14 +74,13 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example as train or test, with exactly a fifth of each label drawn for test."""
-    split = hold_out(training_examples(spark, data_dir), EXAMPLE)
+    split = hold_out(staged(training_examples(spark, data_dir).select(*EXAMPLE, "label")), EXAMPLE)
     return split.examples.select("reading_id", "label", "subset")
 
 
 def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train examples, with the larger class undersampled to the size of the smaller."""
-    split = hold_out_and_balance(training_examples(spark, data_dir), EXAMPLE)
-    return split.rows(TRAIN).select("reading_id", "label", *FEATURES)
+    return balanced_split(spark, data_dir).rows(TRAIN).select("reading_id", "label", *FEATURES)
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,20 @@
 """Training and studying the storm classifiers on the stored history."""
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.functions.numbers import all_present
-from spindrift.measures import FEATURES, OWN_CODES
+from spindrift.measures import OWN_CODES
 from spindrift.models import classifiers, studies
 from spindrift.models.classifiers import LatestModel, StormModel, publish_model, training_rows
 from spindrift.models.export import node_table
-from spindrift.models.metrics import WEIGHTED_METRICS, evaluate
+from spindrift.models.metrics import skill_figures
 from spindrift.operators.sampling import TEST, balance
-from spindrift.plans.examples import READING, balanced_split, labelled_readings
+from spindrift.plans.examples import READING, balanced_split, labelled_readings, staged_readings
 from spindrift.session import map_concurrently
-from spindrift.storage.scratch import scratch_folder, staged
-
-log = logging.getLogger(__name__)
+from spindrift.storage.scratch import scratch_folder
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +37,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forest is saved over a one-split model, which would show if it were loaded instead.
     """
-    examples = _staged_readings(spark, data_dir)
+    examples = staged_readings(spark, data_dir)
     rows = training_rows(balance(examples, READING))
     pipelines = [classifiers.random_forest(trees=1, depth=1), classifiers.random_forest()]
     older, fitted = map_concurrently(spark, lambda each: StormModel.fit(each, rows), pipelines)
@@ -60,28 +57,28 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_node_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained on the stored history, as the table of nodes that the scorers load."""
-    rows = training_rows(balance(_staged_readings(spark, data_dir), READING))
+    rows = training_rows(balance(staged_readings(spark, data_dir), READING))
     return node_table(spark, StormModel.fit(classifiers.random_forest(), rows))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation of forests with 20 or 40 trees and a depth of 3 or 5."""
-    return studies.cross_validate_forests(_staged_readings(spark, data_dir), READING)
+    return studies.cross_validate_forests(staged_readings(spark, data_dir), READING)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features, ranked by what they contribute to the storm forest."""
-    return studies.feature_importances(labelled_readings(spark, data_dir), READING)
+    return studies.feature_importances(staged_readings(spark, data_dir), READING)
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out loss after each of 50 boosted trees, to see how many pay off."""
-    return studies.boosting_curve(_staged_readings(spark, data_dir), READING)
+    return studies.boosting_curve(staged_readings(spark, data_dir), READING)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest as a real forecast: each year judged by a model of the years before it."""
-    return studies.backtest_by_year(_staged_readings(spark, data_dir, "observed_at"), READING)
+    return studies.backtest_by_year(staged_readings(spark, data_dir, "observed_at"), READING)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +90,11 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.logistic_coefficients(examples)
 
 
-def _staged_readings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return staged(labelled_readings(spark, data_dir).select(*READING, "label", *FEATURES, *extra))
-
-
 def _fit_and_predict(spark: SparkSession, data_dir: str, pipeline: Pipeline) -> DataFrame:
-    """Fit on the balanced train subset, log the learner and its skill on test, and score all."""
+    """Fit on the balanced train subset and score all. The report has learner and skill on test."""
     split = balanced_split(spark, data_dir)
     model = StormModel.fit(pipeline, training_rows(split))
-    skill = evaluate(model.score(split.rows(TEST)), ["subset"]).select(*WEIGHTED_METRICS, "auc")
-    figures = skill.first()
-    log.info("%s on the test examples: %s", model.learner, figures and figures.asDict())
+    skill = skill_figures(model.score(split.rows(TEST)))
     scored = model.score(split.examples)
-    return scored.select("reading_id", "label", "subset", "probability", "prediction")
+    rows = scored.select("reading_id", "label", "subset", "probability", "prediction")
+    return with_report(rows, learner=model.learner, **skill)

@@ -29,6 +29,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, which may be a pattern, leads to any file or folder."""
+        return bool(self._files.globStatus(self._location))
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -58,15 +62,17 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def new_atomically(self, name: str) -> Iterator["OwnFolder"]:
+    def new_atomically(self, name: str, unwrap: bool = False) -> Iterator["OwnFolder"]:
         """Yield a hidden draft folder to fill, which then appears whole under the given name.
 
-        If the block fails, the draft is discarded. An existing entry is never touched.
+        If the block fails, the draft is discarded. An existing entry is never touched. With
+        unwrap, a draft into which Spark wrote a single file appears as that file.
         """
         draft = OwnFolder(self, "_draft")
         try:
             yield draft
-            draft.move_to(self / name)
+            parts = draft.names("part-") if unwrap else []
+            draft.move_to(self / name, f"part-{parts[0]}" if len(parts) == 1 else None)
         except BaseException:
             draft.discard()
             raise
@@ -79,10 +85,13 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self.create()
 
-    def move_to(self, target: Folder) -> None:
-        """Rename the folder, unless the target exists."""
-        if target.exists() or not self._files.rename(self._location, target._location):
+    def move_to(self, target: Folder, only_file: str | None = None) -> None:
+        """Rename the folder, or put one of its files in its stead, unless the target exists."""
+        source = self / only_file if only_file else self
+        if target.exists() or not self._files.rename(source._location, target._location):
             raise FileExistsError(f"another writer has published {target.path}")
+        if only_file:
+            self.discard()
         self.path, self._location = target.path, target._location
 
     def discard(self) -> None:

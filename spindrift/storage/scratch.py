@@ -1,18 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import itertools
-import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.session import session_setting
 from spindrift.storage.folders import Folder, OwnFolder
 
-log = logging.getLogger(__name__)
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,9 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spindrift-")
+        own = OwnFolder(Folder(spark, Path(tempfile.gettempdir()).as_uri()), "spindrift")
+        own.discard_at_exit()
+        folder = own.path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -94,17 +94,6 @@ class Workspace:
             return staged(rows)
 
 
-def set_aside(rows: DataFrame, title: str) -> str:
-    """Keep a side finding of a query as a table in the shared folder, and log where it is.
-
-    The table outlasts the application, so that it can be looked at afterwards.
-    """
-    path = f"{_new_folder(rows.sparkSession, 'finding').path}/{title.replace(' ', '_')}"
-    rows.write.parquet(path)
-    log.info("%s: see %s", title, path)
-    return path
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost partitions are recomputed from lineage."""
