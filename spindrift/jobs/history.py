@@ -2,21 +2,22 @@
 
 Each row remembers where it came from, so a merge is a choice of the newest source per key. It
 can be repeated, or resumed after a stop, without changing the table. The table is partitioned by
-year, as the station files are, and a merge rewrites only the years that it touches. Of these it
-shuffles only the stations that it has rows for.
+month and bucket of stations, and a merge rewrites only the partitions in which a row changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.functions.numbers import finite_or_null
+from spindrift.functions.times import month_start
 from spindrift.measures import MEASURES
 from spindrift.operators.joins import split_by_keys
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
 from spindrift.sources.readings import observations, timeless
 from spindrift.sources.tables import doubles, read_table
-from spindrift.storage.outputs import JobOutput, UpsertTable, write_report, write_table
+from spindrift.storage.outputs import JobOutput, StationTable, write_report, write_table
 from spindrift.storage.scratch import checkpointed, scratch_folder, staging
 
 KEY = ("station_id", "observed_at")
@@ -35,8 +36,8 @@ class CurrentHistory:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
-        year = F.year("observed_at")
-        self._table = UpsertTable(spark, f"{output_dir}/history", STORED_SCHEMA, year)
+        self._month = month_start(F.col("observed_at"))
+        self._table = StationTable(spark, f"{output_dir}/history", STORED_SCHEMA, self._month)
         self.rejected_readings = JobOutput(spark, f"{output_dir}/rejected_readings")
         self.rejected_lines = JobOutput(spark, f"{output_dir}/rejected_lines")
 
@@ -71,13 +72,15 @@ class CurrentHistory:
         return self._table.read().select(*KEY, *MEASURES, action.alias("action"))
 
     def _merge(self, rows: DataFrame) -> None:
-        station_years = rows.groupBy("station_id", F.year("observed_at"))
-        touched = checkpointed(station_years.agg(F.min("observed_at").alias("observed_at")))
-        years = self._table.partitions_of(touched)
-        contested, untouched = split_by_keys(self._table.read(years), touched.select("station_id"))
+        table, station_months = self._table, rows.groupBy("station_id", self._month)
+        delivered = checkpointed(station_months.agg(F.min("observed_at").alias("observed_at")))
+        touched = table.partitions_of(delivered)
+        contested, _ = split_by_keys(table.read(touched), delivered.select("station_id"))
         winners = _winners(contested.unionByName(rows, allowMissingColumns=True))
-        number = self._table.next_number()
-        self._table.replace(number, years, untouched.unionByName(winners), gather=False)
+        if touched & table.partitions().keys():
+            table.revise(table.next_number(), KEY, contested, winners)
+        elif touched:
+            table.replace(table.next_number(), touched, winners)
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
@@ -101,4 +104,8 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = CurrentHistory(spark, scratch_folder(spark, "history"))
     history.merge_readings(read_table(spark, data_dir, "readings"))
     history.merge_files(read_table(spark, data_dir, "history_lines"))
-    return history.read()
+    return with_report(
+        history.read(),
+        rejected_readings=history.rejected_readings.report()["rows_set_aside"],
+        rejected_lines=history.rejected_lines.report()["rows_set_aside"],
+    )

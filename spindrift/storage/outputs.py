@@ -6,23 +6,30 @@ Each output has one writer at a time.
 """
 
 import logging
-from collections import deque
-from collections.abc import Callable, Collection, Mapping
+import time
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.operators.frames import no_rows
 from spindrift.storage.folders import Folder, OwnFolder
-from spindrift.storage.scratch import cached, stored
+from spindrift.storage.scratch import cached, staging, stored
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 PARTITION_INDEX_FILE = "_partitions.json"
-# A reader of an upserted table has this many further upserts to finish in.
-READABLE_VERSIONS = 12
+# Superseded files of an upserted table stay this long, for the readers that began before.
+RETENTION = timedelta(hours=12)
+# Into how many buckets of stations a new table divides each period. Choose it so that a month of
+# one bucket is a few gigabytes at most.
+STATION_BUCKETS_SETTING = "spark.spindrift.stationBuckets"
+DEFAULT_STATION_BUCKETS = 4
 
 
 class Versions:
@@ -78,6 +85,10 @@ class JobOutput(Versions):
         """The findings of the last complete run."""
         return self.latest().read_json(REPORT_FILE)
 
+    def result(self, name: str) -> DataFrame:
+        """A table of the last complete run, with the run's findings attached for report_of."""
+        return with_report(self.table(name), **self.report())
+
 
 def write_table(draft: Folder, name: str, rows: DataFrame) -> DataFrame:
     """Write a table of a job's run and return it as stored, for the further steps of that run."""
@@ -121,7 +132,7 @@ class UpsertTable(Versions):
         self.schema = schema
         self.partition = partition.cast("string")
         self._written: dict[int, OwnFolder] = {}
-        self._readable: deque[set[int]] = deque(maxlen=READABLE_VERSIONS)
+        self._superseded_at: dict[int, float] = {}
 
     def partitions(self) -> Mapping[str, int]:
         """The table's partitions, each with the version that holds its rows."""
@@ -143,25 +154,18 @@ class UpsertTable(Versions):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def replace(
-        self, number: int, partitions: Collection[str], rows: DataFrame, gather: bool = True
-    ) -> None:
-        """Publish a version in which the given partitions hold exactly these rows.
-
-        gather keeps each task from writing a sliver of every partition, at the cost of a shuffle.
-        """
+    def replace(self, number: int, partitions: Collection[str], rows: DataFrame) -> None:
+        """Publish a version in which the given partitions hold exactly these rows."""
         index = {name: at for name, at in self.partitions().items() if name not in partitions}
-        rows = rows.withColumn("part", self.partition)
-        if gather:
-            # Unlike repartition(), this hint lets Spark split a large partition among tasks.
-            rows = rows.hint("rebalance", "part")
+        # The hint keeps each task from writing a sliver of every partition. Unlike repartition(),
+        # it lets Spark split a large partition among tasks.
+        rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
         with self.publish(number) as draft:
             rows.write.mode("append").partitionBy("part").parquet(draft.path)
             index.update(dict.fromkeys(draft.names("part="), number))
             draft.write_json(PARTITION_INDEX_FILE, index)
         self._written[number] = draft
-        self._readable.append({number, *index.values()})
-        self._discard_superseded()
+        self._discard_superseded({number, *index.values()})
 
     def upsert(
         self, number: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -180,7 +184,48 @@ class UpsertTable(Versions):
             elif touched:
                 self.replace(number, touched, changes)
 
-    def _discard_superseded(self) -> None:
-        """Remove the versions that this object wrote and that no recent index refers to."""
-        for number in self._written.keys() - set().union(*self._readable):
-            self._written.pop(number).discard()
+    def revise(self, number: int, key: Sequence[str], before: DataFrame, after: DataFrame) -> None:
+        """Put the rows after in place of the stored rows before; each has one row per key.
+
+        Only the partitions in which the two differ are rewritten, and if none, nothing is
+        published.
+        """
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        balances = signed.groupBy(before.columns).agg(F.sum("sign").alias("sign"))
+        with staging(balances.where("sign != 0")) as differences:
+            changed = self.partitions_of(differences)
+            if changed:
+                unchanged = self.read(changed).join(differences.where("sign < 0"), [*key], "anti")
+                added = differences.where("sign > 0").drop("sign")
+                self.replace(number, changed, unchanged.unionByName(added))
+
+    def _discard_superseded(self, current: set[int]) -> None:
+        """Remove the versions that this object wrote and that no index has needed for RETENTION."""
+        now = time.monotonic()
+        for number in self._written.keys() - current:
+            if now - self._superseded_at.setdefault(number, now) >= RETENTION.total_seconds():
+                del self._superseded_at[number]
+                self._written.pop(number).discard()
+
+
+class StationTable(UpsertTable):
+    """An UpsertTable whose partitions are a period and a bucket of stations, like 2020-01-01_3of4.
+
+    A table keeps the number of buckets that it was first written with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
+        super().__init__(spark, path, schema, period)
+        buckets = spark.conf.get(STATION_BUCKETS_SETTING, None) or DEFAULT_STATION_BUCKETS
+        if known := next(iter(self.partitions()), None):
+            _, bucketed, buckets = known.rpartition("of")
+            if not bucketed:
+                raise ValueError(f"{path} has no station buckets; start in a new folder")
+        bucket = F.pmod(F.xxhash64("station_id"), F.lit(int(buckets))).cast("string")
+        self.partition = F.concat(self.partition, F.lit("_"), bucket, F.lit(f"of{buckets}"))
+
+    def partitions_from(self, firsts: Collection[str]) -> set[str]:
+        """The stored partitions in the bucket of one of the given ones, and no earlier than it."""
+        earliest = {name.partition("_")[2]: name for name in sorted(firsts, reverse=True)}
+        stored_in = ((name, name.partition("_")[2]) for name in self.partitions())
+        return {name for name, bucket in stored_in if bucket in earliest and name >= earliest[bucket]}

@@ -1,6 +1,6 @@
 """Storm alerts from the live feed: one per station and report time, and joined into periods."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from spindrift.models.scoring import Scorer, predicts_storm
 from spindrift.operators.spans import join_spans, moments_as_spans
 from spindrift.sources.snapshots import parse_reports
 from spindrift.sources.tables import read_table, stream_table
-from spindrift.storage.outputs import UpsertTable
+from spindrift.storage.outputs import StationTable
 from spindrift.storage.scratch import cached, scratch_folder
 from spindrift.streaming.publisher import filled_reports
 from spindrift.streaming.running import start_batches
@@ -28,14 +28,14 @@ PERIOD_SCHEMA = (
 MAX_GAP_IN_PERIOD = timedelta(minutes=60)
 
 
-def alert_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+def alert_table(spark: SparkSession, output_dir: str) -> StationTable:
     """One row per station and report time that alerted: when it first did, and how strongly."""
-    return UpsertTable(spark, f"{output_dir}/alerts", ALERT_SCHEMA, F.to_date("observed_at"))
+    return StationTable(spark, f"{output_dir}/alerts", ALERT_SCHEMA, F.to_date("observed_at"))
 
 
-def period_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+def period_table(spark: SparkSession, output_dir: str) -> StationTable:
     """One span per storm period of a station, filed under the day on which it ends."""
-    return UpsertTable(spark, f"{output_dir}/periods", PERIOD_SCHEMA, F.to_date("ended_at"))
+    return StationTable(spark, f"{output_dir}/periods", PERIOD_SCHEMA, F.to_date("ended_at"))
 
 
 def start_alerts(
@@ -60,36 +60,47 @@ def start_alert_periods(
     """Keep period_table current with all stations' complete reports.
 
     A late report may lengthen a period or join two. alert_table is kept beside the periods, so
-    that a report that is polled again is not counted again.
+    that a report that is polled again is not counted again. Only the partitions in which an alert
+    or a period changes are rewritten.
     """
     known = alert_table(snapshots.sparkSession, output_dir)
     periods = period_table(snapshots.sparkSession, output_dir)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with cached(_alerts(parse_reports(batch), scorer)) as alerts:
-            days = known.partitions_of(alerts)
-            # The periods go first: if the batch is repeated, they still find its alerts unknown.
-            if days and not periods.has(batch_id):
-                _extend_periods(periods, batch_id, alerts, known.read(days), min(days))
-            if days and not known.has(batch_id):
-                known.replace(batch_id, days, _one_per_report(alerts.union(known.read(days))))
+            stored = known.read(known.partitions_of(alerts)).join(alerts, ALERT, "semi")
+            with cached(_news(alerts, stored)) as news:
+                if known.has(batch_id) or news.count() == 0:
+                    return
+                # The periods go first: if the batch is repeated, its alerts are still news.
+                if not periods.has(batch_id):
+                    _extend_periods(periods, batch_id, news)
+                known.revise(batch_id, ALERT, stored.join(news, ALERT, "semi"), news.drop("known"))
 
     return start_batches(snapshots, extend, "periods", output_dir, every_seconds)
 
 
-def _extend_periods(
-    periods: UpsertTable, batch_id: int, alerts: DataFrame, known: DataFrame, first_day: str
-) -> None:
-    """Join alerts to the periods that they can reach: those that end on the day before or later."""
-    horizon = str(date.fromisoformat(first_day) - timedelta(days=1))
-    reachable = [day for day in periods.partitions() if day >= horizon]
-    stored = periods.read(reachable)
-    marked = alerts.join(known.select(*ALERT, F.lit(True).alias("known")), ALERT, "left")
-    moments = moments_as_spans(marked, "max_probability").withColumn(
-        "time_count", F.col("known").isNull().cast("bigint")
+def _news(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The alerts as they are from now on, if that differs; known tells if one was there before."""
+    merged = _one_per_report(alerts.unionByName(stored)).join(stored, stored.columns, "anti")
+    marks = stored.select(*ALERT, F.lit(True).alias("known"))
+    return merged.join(marks, ALERT, "left").fillna(False, "known")
+
+
+def _extend_periods(periods: StationTable, batch_id: int, news: DataFrame) -> None:
+    """Join alerts to the periods of their stations that lie within the gap of them."""
+    time, gap = F.col("observed_at"), F.lit(MAX_GAP_IN_PERIOD)
+    reach = news.groupBy(F.col("station_id").alias("alerting"), F.to_date(time)).agg(
+        (F.min(time) - gap).alias("since"), (F.max(time) + gap).alias("until")
+    )
+    firsts = periods.partitions_of(reach.selectExpr("alerting AS station_id", "since AS ended_at"))
+    within = F.expr("station_id = alerting AND ended_at >= since AND started_at <= until")
+    reached = periods.read(periods.partitions_from(firsts)).join(reach, within, "semi")
+    moments = moments_as_spans(news, "max_probability").withColumn(
+        "time_count", (~F.col("known")).cast("bigint")
     )
-    spans = moments.select(*stored.columns).union(stored)
-    periods.replace(batch_id, reachable, join_spans(spans, MAX_GAP_IN_PERIOD))
+    joined = join_spans(moments.select(reached.columns).union(reached), MAX_GAP_IN_PERIOD)
+    periods.revise(batch_id, ["station_id", "started_at"], reached, joined)
 
 
 def _alerts(reports: DataFrame, scorer: Scorer) -> DataFrame:

@@ -86,6 +86,17 @@ def snapshot(snapshot_id: int, fetched_at: datetime, *lines: str) -> dict[str, A
     }
 
 
+def rows_written(table: Path) -> list[dict[str, int]]:
+    """For each version of an upserted table, the rows that it wrote to each partition."""
+    return [
+        {
+            part.name.removeprefix("part="): pq.read_table(part).num_rows
+            for part in version.glob("part=*")
+        }
+        for version in sorted(table.glob("version=*"))
+    ]
+
+
 def pair_auc(is_storm: Iterable[bool], scores: Iterable[float]) -> float:
     """The area under the ROC curve, by comparing each storm's score with every other score."""
     storm, score = np.array(is_storm, bool), np.array(scores, float)

@@ -1,5 +1,6 @@
 """Outputs appear whole or not at all, and only what the library made is ever removed."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -73,7 +74,8 @@ def test_an_upsert_counts_once_and_rewrites_only_what_it_touches(spark, tmp_path
 
 
 def test_a_writer_discards_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "READABLE_VERSIONS", 2)
+    clock = itertools.count(step=outputs.RETENTION.total_seconds())
+    monkeypatch.setattr(outputs, "time", SimpleNamespace(monotonic=lambda: next(clock)))
     _upsert(spark, UpsertTable(spark, str(tmp_path), SCHEMA, F.col("day")), 0, (2, 1))
     restarted = UpsertTable(spark, str(tmp_path), SCHEMA, F.col("day"))
     _upsert(spark, restarted, 1, (1, 10))
@@ -83,6 +85,22 @@ def test_a_writer_discards_only_its_own_superseded_versions(spark, tmp_path, mon
     assert_rows(restarted.read(), [(1, 10), (2, 4)])
 
 
+def test_a_reader_outlasts_many_quick_upserts(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, F.col("day"))
+    readers = []
+    for number in range(15):
+        table.replace(number, {"1"}, literal_rows(spark, [(1, number)], SCHEMA))
+        readers.append(table.read())
+    assert_rows(readers[0], [(1, 0)])
+
+
+def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
+    with scratch.Workspace(spark) as work:
+        result = work.result(work.stage(literal_rows(spark, [(1, 10)], SCHEMA)))
+    assert not work.folder.exists()
+    assert_rows(result, [(1, 10)])
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
     with scratch.staging(literal_rows(spark, [(1, 10)], SCHEMA)) as rows:
         assert_rows(rows, [(1, 10)])
