@@ -99,11 +99,11 @@ def wind_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of the wind analysis: means, anomalies, trend, season and residual."""
     lines = read_table(spark, data_dir, "history_lines")
     wanted = read_table(spark, data_dir, "wanted_files")
-    return analyse_wind(lines, wanted, scratch_folder(spark, "wind")).table("daily")
+    return analyse_wind(lines, wanted, scratch_folder(spark, "wind")).result("daily")
 
 
 def wave_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of the wave analysis: mean height and periods, and anomalous days."""
     lines = read_table(spark, data_dir, "history_lines")
     wanted = read_table(spark, data_dir, "wanted_files")
-    return analyse_waves(lines, wanted, scratch_folder(spark, "waves")).table("daily")
+    return analyse_waves(lines, wanted, scratch_folder(spark, "waves")).result("daily")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.operators.frames import count_by
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
@@ -72,16 +73,17 @@ def load_snapshot_archive(snapshots: DataFrame, output_dir: str) -> JobOutput:
 def history_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table of all station files; missing codes are still in it."""
     lines = read_table(spark, data_dir, "history_lines")
-    return loaded_observations(load_station_files(lines, scratch_folder(spark, "station-files")))
+    output = load_station_files(lines, scratch_folder(spark, "station-files"))
+    return with_report(loaded_observations(output), **output.report())
 
 
 def storm_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storm table of all CSV downloads, with each begin cut to the full hour."""
     exports = read_table(spark, data_dir, "storm_exports")
-    return load_storm_files(exports, scratch_folder(spark, "storm-files")).table("storms")
+    return load_storm_files(exports, scratch_folder(spark, "storm-files")).result("storms")
 
 
 def snapshot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed reports of all stations in the archive of polled snapshots."""
     snapshots = read_table(spark, data_dir, "feed_snapshots")
-    return load_snapshot_archive(snapshots, scratch_folder(spark, "snapshots")).table("reports")
+    return load_snapshot_archive(snapshots, scratch_folder(spark, "snapshots")).result("reports")

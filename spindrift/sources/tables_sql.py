@@ -202,7 +202,8 @@ def _under(heading: str) -> str:
 # data_lines has the missing codes still in it, and erased_lines has nulls for them.
 STATION_LINES = f"""
 headers AS (
-    SELECT file_path, {fields("line_text")} AS headings FROM history_lines WHERE line_no = 1),
+    SELECT file_path, {fields("ltrim(line_text, chr(65279))")} AS headings
+    FROM history_lines WHERE line_no = 1),
 split_lines AS (SELECT *, {fields("line_text")} AS cells FROM history_lines WHERE line_no > 2),
 typed_lines AS (
     SELECT file_path, line_no,

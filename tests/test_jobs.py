@@ -1,12 +1,12 @@
 """What the batch jobs write and report besides their main table, and what a rerun leaves."""
 
-import logging
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from spindrift.jobs import analysis, loading, training
+from spindrift.findings import report_of
+from spindrift.jobs import analysis, listed_files, loading, training
 from spindrift.jobs.history import CurrentHistory
 from spindrift.jobs.training import TrainingRules
 from spindrift.measures import OWN_CODES
@@ -14,7 +14,7 @@ from spindrift.operators.cleaning import CleaningRules
 from spindrift.plans import trends
 from spindrift.sources.tables import read_table
 from spindrift.storage.folders import OwnFolder
-from tests.support import assert_rows, file_lines, reading, table_of, tuples
+from tests.support import assert_rows, file_lines, reading, rows_written, table_of, tuples
 
 NEVER_CAME = [("Busy", "Busyh2020.txt"), ("42", "42h2019.txt"), ("never", "never.txt")]
 
@@ -71,10 +71,8 @@ def test_the_wave_analysis_drops_no_measure(stored, tmp_path):
     assert_rows(output.table("hour_by_day").select("measure").distinct(), [("wvht",)])
 
 
-def test_stations_too_short_to_decompose_are_reported(spark, awkward_dir, caplog):
-    with caplog.at_level(logging.INFO, "spindrift"):
-        trends.wind_seasonal_decomposition(spark, awkward_dir)
-    finding = spark.read.parquet(caplog.messages[-1].rpartition(" ")[2])
+def test_stations_too_short_to_decompose_are_reported(spark, awkward_dir):
+    finding = report_of(trends.wind_seasonal_decomposition(spark, awkward_dir))["short_stations"]
     assert_rows(finding, [("007", 13), ("bøje", 1), ("stuck", 9), ("faulty", 1)])
 
 
@@ -134,3 +132,46 @@ def test_a_merge_can_be_stopped_repeated_and_corrected(spark, tmp_path, monkeypa
 
     merge("d2/ah2020.txt", "2020 01 02 00 00 3")
     assert_rows(current(), [*merged, (newest, 3.0, None, "inserted")])
+
+
+def test_a_merge_rewrites_one_month_of_one_bucket_and_its_repeat_nothing(spark, tmp_path):
+    places = [(station, datetime(2020, month, 9)) for station in "abcdefghijkl" for month in (1, 2)]
+    history = CurrentHistory(spark, str(tmp_path))
+    readings = [reading(n, *place, wspd=1.0) for n, place in enumerate(places)]
+    history.merge_readings(table_of(spark, "readings", readings))
+    delivery = file_lines("ah2020.txt", "#YY MM DD hh mm WSPD\nunits\n2020 02 09 00 00 5")
+    for _ in range(2):
+        history.merge_files(table_of(spark, "history_lines", delivery))
+
+    loaded, merged = rows_written(tmp_path / "history")
+    ((partition, rows),) = merged.items()
+    assert partition.startswith("2020-02-01") and rows == loaded[partition] < 12
+    assert_rows(history.read().groupBy("wspd").count(), [(1.0, 23), (5.0, 1)])
+
+
+def test_only_the_latest_delivery_of_each_listed_file_is_loaded(spark, tmp_path):
+    head = "#YY MM DD hh mm WSPD\nunits\n"
+    texts = {
+        "d1/ah2020.txt": f"{head}2020 01 01 00 00 50",
+        "d2 [new]/ah2020.txt": f"\ufeff{head}2020 01 02 00 00 4\n2020 01 03 00 00 99\njunk\n",
+        "d1/a.txt": f"{head}2021 01 01 00 00 8",
+        "d1/b.txt": "",
+        "d1/bh2020.txt": head,
+        "d1/unlisted.txt": f"{head}2020 01 01 00 00 1",
+    }
+    for path, text in texts.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_bytes(text.encode())
+    wanted = [{"station_id": name, "file_year": year} for name in "aabA" for year in (2020, None)]
+    output = listed_files.load_listed_files(
+        table_of(spark, "wanted_files", wanted), f"{tmp_path}/in", f"{tmp_path}/out"
+    )
+    assert output.report() == {"files": {"empty": 2, "loaded": 2, "missing": 2}}
+    assert_rows(
+        output.table("stations"),
+        [
+            ("a", 2, 2, [], 3, datetime(2020, 1, 2), datetime(2021, 1, 1), 6.0),
+            ("b", 2, 2, [], 0, None, None, None),
+            ("A", 2, 0, ["A.txt", "Ah2020.txt"], 0, None, None, None),
+        ],
+    )

@@ -5,10 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from spindrift.findings import report_of
 from spindrift.jobs.results_sql import HISTORY_FILE_LOAD
 from spindrift.operators import joins
+from spindrift.operators.frames import literal_rows
 from spindrift.sources import snapshots, station_files, storms
-from spindrift.sources.tables import read_table
+from spindrift.sources.tables import SCHEMAS, read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -28,7 +30,7 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_lines_are_numbered_alike_in_whole_and_in_split_files(spark, tmp_path, tiny_splits):
+def test_lines_are_numbered_alike_in_short_and_in_split_files(spark, tmp_path, tiny_splits):
     texts = {
         "long.txt": [f"line {n}" + " x" * (n % 40) for n in range(100)] + ["", "y" * 2000, "z\r"],
         "a b+c%.txt": ["first\r", "", "last"],
@@ -38,13 +40,37 @@ def test_lines_are_numbered_alike_in_whole_and_in_split_files(spark, tmp_path, t
         (tmp_path / "delivery" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     (tmp_path / "delivery" / "notes.md").write_text("not a station file")
 
-    scanned = station_files.scan_station_files(spark, str(tmp_path), max_whole_bytes=100)
+    scanned = station_files.scan_station_files(spark, str(tmp_path))
     found = scanned.select(station_files.file_name(F.col("file_path")), "line_no", "line_text")
     assert_rows(
         found, [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
     )
 
 
+def test_a_byte_order_mark_changes_nothing_at_any_size(spark, tmp_path, tiny_splits):
+    head, line = "\ufeff#YY MM DD hh mm WSPD\nunits\n", "2020 01 02 12 30 5\n"
+    (tmp_path / "short.txt").write_bytes((head + line).encode())
+    (tmp_path / "long.txt").write_bytes((head + line * 60).encode())
+    stored = table_of(spark, "history_lines", file_lines("stored.txt", head + line))
+    lines = station_files.scan_station_files(spark, str(tmp_path)).union(stored)
+    found = station_files.data_lines(station_files.parse_lines(lines)).groupBy("station_id", "wspd")
+    assert_rows(found.count(), [("short", 5.0, 1), ("long", 5.0, 60), ("stored", 5.0, 1)])
+
+
+def test_an_absent_file_is_missing_and_one_without_a_byte_is_empty(spark, tmp_path):
+    (tmp_path / "full.txt").write_text("header\nunits\nline\n")
+    (tmp_path / "zero.txt").touch()
+    paths = [f"{tmp_path}/{name}.txt" for name in ("full", "zero", "nopeh2020")]
+    lines = station_files.scan_station_files(spark, paths)
+    assert report_of(lines) == {"absent_paths": paths[2:]}
+    wanted = literal_rows(spark, station_files.wanted_entries(paths), SCHEMAS["wanted_files"])
+    assert_rows(
+        station_files.delivery_report(wanted, lines).select("station_id", "file_year", "status"),
+        [("full", None, "loaded"), ("zero", None, "empty"), ("nope", 2020, "missing")],
+    )
+    assert station_files.scan_station_files(spark, paths[2:]).isEmpty()
+
+
 def test_columns_follow_each_files_own_header(spark):
     lines = [
         *file_lines("d/0042h2020.txt", "#YY MM DD hh mm WSPD GST\nunits\n2020 01 02 12 30 99.0"),
