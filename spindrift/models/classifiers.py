@@ -5,7 +5,11 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +42,14 @@ def assembler(columns: tuple[str, ...] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def random_forest(trees: int = 40, depth: int = 3, seed: int = SEED) -> Pipeline:
+def random_forest(
+    trees: int = 40, depth: int = 3, seed: int = SEED, features: tuple[str, ...] = FEATURES
+) -> Pipeline:
     """Many shallow trees on bootstrap samples: the model that the live forecast uses."""
     forest = RandomForestClassifier(
         labelCol=LABEL_COLUMN, numTrees=trees, maxDepth=depth, seed=seed
     )
-    return Pipeline(stages=[assembler(), forest])
+    return Pipeline(stages=[assembler(features), forest])
 
 
 def boosted_trees(trees: int = 50, depth: int = 5, rate: float = 0.1, seed: int = SEED) -> Pipeline:
@@ -96,7 +102,7 @@ ENSEMBLES = {
 }
 
 
-def training_rows(split: Split) -> DataFrame:
+def training_rows(split: Split, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """The train subset, laid out and checkpointed for the many passes of a fit.
 
     MLlib samples partition by partition, so a seed gives the same model only on the same layout.
@@ -114,19 +120,20 @@ def training_rows(split: Split) -> DataFrame:
     )
     coding = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
     label = label_index().alias(LABEL_COLUMN, metadata=coding)
-    return checkpointed(laid_out.select(*FEATURES, label))
+    return checkpointed(laid_out.select(*features, label))
 
 
 @dataclass(frozen=True)
 class StormModel:
-    """A fitted pipeline from the five features to the probability of a storm."""
+    """A fitted pipeline from the features to the probability of a storm."""
 
     pipeline: PipelineModel
+    features: tuple[str, ...] = FEATURES
 
     @classmethod
     def fit(cls, pipeline: Pipeline, rows: DataFrame) -> "StormModel":
         """Fit one of the ensembles on training_rows."""
-        return cls(pipeline.fit(rows))
+        return cls(pipeline.fit(rows), tuple(rows.drop(LABEL_COLUMN).columns))
 
     @property
     def classifier(self) -> Model:
@@ -139,7 +146,7 @@ class StormModel:
         return f"{type(self.classifier).__module__}.{type(self.classifier).__name__}"
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add probability and prediction to rows that have all five features."""
+        """Add probability and prediction to rows that have all the features."""
         yes = vector_to_array(F.col("probability"))[LABELS.index(YES)]
         scored = self.pipeline.transform(rows).select(*rows.columns, yes.alias("probability"))
         return with_prediction(scored)
@@ -147,16 +154,29 @@ class StormModel:
     def save(self, folder: Folder) -> None:
         """Save the pipeline in a new folder, with its feature order and label coding."""
         self.pipeline.save(f"{folder.path}/pipeline")
-        card = {"features": FEATURES, "labels": LABELS, "learner": self.learner}
+        card = {"features": self.features, "labels": LABELS, "learner": self.learner}
         folder.write_json(CARD_FILE, card)
 
     @classmethod
-    def load(cls, folder: Folder) -> "StormModel":
-        """Load a saved model, provided that its features and labels are those used here."""
+    def load(cls, folder: Folder, features: tuple[str, ...] = FEATURES) -> "StormModel":
+        """Load a saved model, provided that it has these features and the labels used here."""
         card = folder.read_json(CARD_FILE)
-        if (tuple(card["features"]), tuple(card["labels"])) != (FEATURES, LABELS):
+        if (tuple(card["features"]), tuple(card["labels"])) != (features, LABELS):
             raise ValueError(f"the model in {folder.path} has other features or labels: {card}")
-        return cls(PipelineModel.load(f"{folder.path}/pipeline"))
+        return cls(PipelineModel.load(f"{folder.path}/pipeline"), features)
+
+    @classmethod
+    def load_bare_forest(cls, path: str) -> "StormModel":
+        """Load a forest that any Spark program saved by itself; its folder is only read.
+
+        It is taken to have learnt from the five features in their order, with class 1 as yes.
+        """
+        forest = RandomForestClassificationModel.load(path)
+        if (forest.numFeatures, forest.numClasses) != (len(FEATURES), len(LABELS)):
+            raise ValueError(f"the forest in {path} does not have five features and two classes")
+        forest.setFeaturesCol("features").setProbabilityCol("probability")
+        forest.setRawPredictionCol("rawPrediction").setPredictionCol("prediction")
+        return cls(PipelineModel([assembler(), forest]))
 
 
 def publish_model(

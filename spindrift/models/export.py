@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.measures import FEATURES
 from spindrift.models.classifiers import StormModel
-from spindrift.models.saved_forest import MAX_NODES
 from spindrift.operators.frames import literal_rows
 from spindrift.operators.labels import LABELS, YES
 from spindrift.sources.tables import SCHEMAS
@@ -20,8 +19,8 @@ def node_table(spark: SparkSession, model: StormModel) -> DataFrame:
     PySpark shows the class counts of a tree's nodes only in the files of a saved model.
     """
     forest = model.classifier
-    if not isinstance(forest, RandomForestClassificationModel) or forest.totalNumNodes > MAX_NODES:
-        raise ValueError(f"only a random forest of up to {MAX_NODES} nodes fits a node table")
+    if not isinstance(forest, RandomForestClassificationModel) or model.features != FEATURES:
+        raise ValueError("only a random forest of the five features fits a node table")
     path = f"{scratch_folder(spark, 'export')}/forest"
     forest.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()

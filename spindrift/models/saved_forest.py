@@ -17,7 +17,6 @@ from spindrift.models.scoring import with_prediction
 from spindrift.operators.frames import computed_once
 from spindrift.sources.tables import read_table
 
-MAX_NODES = 20_000
 # The JVM does not compile methods above 8,000 bytes, and interprets them many times slower.
 # This many comparisons stay below that in Spark's generated code.
 SPLITS_PER_METHOD = 56
@@ -36,12 +35,10 @@ class SavedForest:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "SavedForest":
-        """The forest of a node table. A table that is empty, broken or too large is an error."""
-        rows = nodes.take(MAX_NODES + 1)
-        if not 0 < len(rows) <= MAX_NODES:
-            raise ValueError(
-                f"a node table must have 1 to {MAX_NODES} rows; use a StormModel for more"
-            )
+        """The forest of a node table, which does not grow with the data. It must not be broken."""
+        rows = nodes.collect()
+        if not rows:
+            raise ValueError("a node table must have at least one tree")
         trees = defaultdict(dict)
         for node in rows:
             trees[node.tree_no][node.node_no] = node

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spindrift.storage.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-# A key with more rows than this is hot, and is split into parts of about this size.
+# A key is hot if it has more rows than a part, and is then split into such parts. A part has
+# ROWS_PER_PART rows, or one MAX_SALTED_KEYS-th of all, so there can be no more hot keys than that.
 ROWS_PER_PART = 1_000_000
-# Keys beyond the hottest so many hold too small a share of the rows to need splitting.
-MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 100_000
 
 
 def join_lookup(
@@ -49,8 +49,9 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 def _join_salted(
     rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: str, how: str
 ) -> DataFrame:
-    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
-    hot = checkpointed(sizes.where("_parts > 1").sort(F.desc("_parts")).limit(MAX_SALTED_KEYS))
+    part_rows = max(ROWS_PER_PART, rows.count() / MAX_SALTED_KEYS)
+    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    hot = checkpointed(sizes.where("_parts > 1"))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

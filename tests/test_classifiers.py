@@ -1,6 +1,8 @@
 """Fitting, saving and switching models, on small examples with a known rule."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from spindrift.measures import FEATURES
@@ -42,6 +44,17 @@ def test_an_exported_forest_scores_like_the_trained_one(spark):
     assert_rows(exported.score(examples).drop("raw_score"), tuples(trained.score(examples)))
 
 
+def test_a_bare_forest_with_its_own_column_names_keeps_its_probabilities(spark, tmp_path):
+    examples = _examples(spark, "gst - atmp > 4")
+    theirs = classifiers.assembler().transform(examples).withColumnRenamed("features", "x")
+    learner = RandomForestClassifier(featuresCol="x", labelCol="y", probabilityCol="p", numTrees=3)
+    forest = learner.fit(theirs.withColumn("y", label_index()))
+    forest.save(f"{tmp_path}/forest")
+    expected = tuples(forest.transform(theirs).select("id", vector_to_array("p")[1]))
+    loaded = StormModel.load_bare_forest(f"{tmp_path}/forest")
+    assert_rows(loaded.score(examples).select("id", "probability"), expected)
+
+
 def test_zeros_are_unknown_and_not_a_value_between_their_neighbours(spark):
     split = hold_out_and_balance(_examples(spark, "atmp = 0 OR atmp > 6"), ["id"])
     one_split = classifiers.zero_missing_boosting(trees=1, depth=1)

@@ -37,7 +37,7 @@ def test_a_lookup_is_broadcast_only_when_small_and_else_spreads_hot_keys(
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 100)
     keys = ["hot"] * 900 + ["cold"] * 50 + ["unknown", None]
     values = {"hot": 1, "cold": 2, "unused": 3}
     rows = literal_rows(spark, list(zip(keys, range(len(keys)))), "key string, place int")
@@ -51,6 +51,18 @@ def test_a_lookup_is_broadcast_only_when_small_and_else_spreads_hot_keys(
         assert max(size for _, size in task_sizes) < len(keys) / 3
 
 
+def test_the_list_of_hot_keys_is_bounded_without_leaving_any_out(spark, monkeypatch):
+    for name, value in {"MAX_BROADCAST_BYTES": 0, "ROWS_PER_PART": 1, "MAX_SALTED_KEYS": 4}.items():
+        monkeypatch.setattr(joins, name, value)
+    kept = []
+    monkeypatch.setattr(joins, "checkpointed", lambda rows: kept.append(rows) or rows)
+    keys = "a" * 51 + "b" * 26 + "cdefg" * 4 + "hhh"
+    rows = literal_rows(spark, list(zip(keys, range(100))), "key string, place int")
+    lookup = literal_rows(spark, [(key,) for key in "abcdefgh"], "key string")
+    assert joins.join_lookup(rows, lookup, ["key"], "place").count() == 100
+    assert_rows(kept[-1], [("a", 3), ("b", 2)])
+
+
 @pytest.mark.parametrize("limit, surely_not", [(10_000, ["b", None]), (1, [])])
 def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, limit, surely_not):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)

@@ -112,7 +112,7 @@ def test_the_saved_forest_agrees_with_a_walk_down_each_tree(spark):
 @pytest.mark.parametrize(
     "nodes, complaint",
     [
-        ([], "must have 1 to"),
+        ([], "at least one tree"),
         ([(1, 1, "gst", 5.0, 0.5), (1, 2, None, None, 0.1)], "lacks its node 3"),
         ([(1, 1, "salt", 5.0, 0.5)], "unknown feature"),
     ],
@@ -120,3 +120,17 @@ def test_the_saved_forest_agrees_with_a_walk_down_each_tree(spark):
 def test_a_broken_forest_is_refused(spark, nodes, complaint):
     with pytest.raises(ValueError, match=complaint):
         SavedForest.from_nodes(literal_rows(spark, nodes, SCHEMAS["forest_nodes"]))
+
+
+def test_a_forest_of_more_than_twenty_thousand_nodes_scores(spark):
+    def node(number: int) -> tuple:
+        """Full trees of depth 8 that search for the gust among the numbers 0 to 255."""
+        depth = number.bit_length() - 1
+        if depth == 8:
+            return None, None, (number - 256) / 256
+        return "gst", (number - 2**depth + 0.5) * 2 ** (8 - depth) - 0.5, 0.5
+
+    nodes = [(tree, number, *node(number)) for tree in range(40) for number in range(1, 512)]
+    forest = SavedForest.from_nodes(literal_rows(spark, nodes, SCHEMAS["forest_nodes"]))
+    scored = forest.score(literal_rows(spark, [(0.0,), (64.0,), (192.0,)], "gst double"))
+    assert_rows(scored.select("gst", "probability"), [(0.0, 0.0), (64.0, 0.25), (192.0, 0.75)])
