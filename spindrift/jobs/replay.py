@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindrift.findings import report_of, with_report
 from spindrift.functions.payloads import encode_features
 from spindrift.measures import FEATURES
+from spindrift.models.saved_forest import SavedForest
 from spindrift.sources.messages import Channel, MessageFolder
 from spindrift.sources.readings import observations
 from spindrift.sources.tables import read_table
 from spindrift.storage.scratch import scratch_folder
+from spindrift.streaming.scorer import score_arrived
 
 
 def replay_readings(readings: DataFrame, channel: Channel) -> DataFrame:
@@ -22,5 +25,18 @@ def replay_readings(readings: DataFrame, channel: Channel) -> DataFrame:
 
 def readings_json_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored readings into a folder of JSON lines and return each with its payload."""
-    folder = MessageFolder(scratch_folder(spark, "replay"), keyed=False)
+    folder = MessageFolder(scratch_folder(spark, "replay"))
     return replay_readings(read_table(spark, data_dir, "readings"), folder)
+
+
+def replay_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored history as plain JSON lines, and score these as a stream.
+
+    The report counts the published, the scored and the rejected messages.
+    """
+    folder = MessageFolder(scratch_folder(spark, "replay"))
+    replay_readings(read_table(spark, data_dir, "readings"), folder)
+    forest = SavedForest.load(spark, data_dir)
+    scores = score_arrived(folder.stream(spark), forest, scratch_folder(spark, "scorer"))
+    counts = report_of(scores)
+    return with_report(scores, published_messages=lambda: folder.read(spark).count(), **counts)

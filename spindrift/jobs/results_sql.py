@@ -1,6 +1,6 @@
 """The main tables of the batch jobs in DuckDB SQL."""
 
-from spindrift.measures import FILE_MEASURES, MEASURES, WAVE_MEASURES, WIND_MEASURES
+from spindrift.measures import FEATURES, FILE_MEASURES, MEASURES, WAVE_MEASURES, WIND_MEASURES
 from spindrift.sources.tables_sql import (
     EXAMPLES,
     EXPORTED_STORMS,
@@ -15,6 +15,7 @@ from spindrift.sources.tables_sql import (
     each,
     has,
     interpolated,
+    scored,
     zeroed,
 )
 
@@ -72,3 +73,9 @@ FROM examples"""
 READINGS_JSON_REPLAY = f"""
 WITH {READINGS}
 SELECT reading_id, observed_at, wdir, wspd, gst, pres, atmp, {PAYLOAD} FROM timed"""
+
+REPLAY_SCORES = f"""
+WITH RECURSIVE {READINGS},
+sent AS (SELECT {each("{name}::FLOAT AS {name}", FEATURES)} FROM timed WHERE {has(FEATURES)}),
+{scored("sent")}
+SELECT wdir, wspd, gst, pres, atmp, probability, prediction FROM scored"""

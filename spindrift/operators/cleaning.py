@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import NumericType
 
 from spindrift.functions.numbers import Codes, all_present, present_sql, value_or_null
 from spindrift.measures import BLANKET_CODES
@@ -109,11 +109,13 @@ def fill_with_medians(
 ) -> DataFrame:
     """Fill each null with the exact median of its group; a group without values stays null.
 
-    By default all floating-point columns are filled. A group is held in memory, so this is for
-    groups of a bounded size, such as the lines of one snapshot.
+    By default all numeric columns that can hold nulls are filled, but for the keys; integers become
+    doubles. A group is held in memory, so this is for groups of a bounded size, such as the lines
+    of one snapshot.
     """
     if measures is None:
-        measures = [f.name for f in rows.schema if isinstance(f.dataType, FractionalType)]
+        numeric = (column for column in rows.schema if isinstance(column.dataType, NumericType))
+        measures = [column.name for column in numeric if column.nullable and column.name not in keys]
     group = Window.partitionBy(*keys)
     filled = {name: F.coalesce(name, F.median(name).over(group)) for name in measures}
     return rows.withColumns(filled)

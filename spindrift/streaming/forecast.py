@@ -1,14 +1,31 @@
 """The whole system: train a forest, publish the live snapshots, and score the messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spindrift.findings import report_of, with_report
 from spindrift.jobs.training import train_models
-from spindrift.models.classifiers import FOREST, LatestModel, random_forest
-from spindrift.sources.messages import MessageFolder
+from spindrift.measures import FEATURES
+from spindrift.models.classifiers import (
+    FOREST,
+    LatestModel,
+    StormModel,
+    random_forest,
+    training_rows,
+)
+from spindrift.operators.frames import no_rows
+from spindrift.operators.sampling import TRAIN, balance
+from spindrift.plans.examples import READING, staged_readings
+from spindrift.sources.messages import FEATURE_SCHEMA, MessageFolder
 from spindrift.sources.tables import read_table, stream_table
 from spindrift.storage.scratch import scratch_folder
 from spindrift.streaming.publisher import start_publisher, with_report_origin
-from spindrift.streaming.scorer import SCORE_SCHEMA, score_table, start_scorer
+from spindrift.streaming.scorer import score_arrived
+
+BOTH_SCORES_SCHEMA = (
+    f"message_id bigint, {FEATURE_SCHEMA}, "
+    "fitted_probability double, probability double, prediction double"
+)
 
 
 def run_forecast(
@@ -21,19 +38,18 @@ def run_forecast(
     """
     spark = snapshots.sparkSession
     model_dir, scorer_dir = f"{output_dir}/models", f"{output_dir}/scorer"
-    folder = MessageFolder(f"{output_dir}/messages")
+    folder = MessageFolder(f"{output_dir}/messages", keyed=True)
 
     publisher = start_publisher(snapshots, stations, folder, f"{output_dir}/publisher", None)
     try:
-        train_models(lines, exports, model_dir, {FOREST: random_forest})
+        train_models(lines, exports, model_dir, {FOREST: random_forest}, compare=False)
         publisher.awaitTermination()
     finally:
         publisher.stop()
 
     forest = LatestModel(spark, model_dir)
-    start_scorer(folder.stream(spark), forest, scorer_dir, None).awaitTermination()
-    scores = score_table(spark, scorer_dir).read(f"message_key string, {SCORE_SCHEMA}")
-    return with_report_origin(scores)
+    scores = score_arrived(folder.stream(spark), forest, scorer_dir, "message_key")
+    return with_report(with_report_origin(scores), **report_of(scores))
 
 
 def live_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +61,25 @@ def live_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "watch_stations"),
         scratch_folder(spark, "forecast"),
     )
+
+
+def plain_forest_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live messages scored by a forest that was saved bare, beside its scores before saving.
+
+    Without examples of both labels there is no forest, and there are no rows.
+    """
+    split = balance(staged_readings(spark, data_dir), READING)
+    if not split.size(TRAIN):
+        return no_rows(spark, BOTH_SCORES_SCHEMA)
+    folder = scratch_folder(spark, "plain-forest")
+    fitted = StormModel.fit(random_forest(), training_rows(split))
+    fitted.classifier.save(f"{folder}/forest")
+
+    loaded = StormModel.load_bare_forest(f"{folder}/forest")
+    messages = stream_table(spark, data_dir, "feed_messages")
+    scores = score_arrived(messages, loaded, f"{folder}/scorer", "message_id")
+    live = F.struct("probability", "prediction").alias("live")
+    both = fitted.score(scores.select("message_id", *FEATURES, live)).select(
+        "message_id", *FEATURES, F.col("probability").alias("fitted_probability"), "live.*"
+    )
+    return with_report(both, **report_of(scores))

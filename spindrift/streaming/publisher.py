@@ -28,11 +28,11 @@ PUBLISHED, EMPTY, FAILED = "published", "empty", "failed"
 
 
 def filled_reports(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
-    """The stations' reports, with gaps in the features filled by their snapshot's medians.
+    """The stations' reports, with gaps in their numbers filled by their snapshot's medians.
 
     A snapshot is one row, so it never straddles two batches and its size bounds its group.
     """
-    return fill_with_medians(parse_reports(snapshots, stations), ["snapshot_id"], FEATURES)
+    return fill_with_medians(parse_reports(snapshots, stations), ["snapshot_id"])
 
 
 def with_report_origin(messages: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _outcomes(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _publish_stored_snapshots(spark: SparkSession, data_dir: str, output_dir: str) -> MessageFolder:
-    folder = MessageFolder(f"{output_dir}/messages")
+    folder = MessageFolder(f"{output_dir}/messages", keyed=True)
     snapshots = stream_table(spark, data_dir, "feed_snapshots")
     stations = read_table(spark, data_dir, "watch_stations")
     start_publisher(snapshots, stations, folder, output_dir, None).awaitTermination()

@@ -84,3 +84,10 @@ def test_gaps_take_the_median_of_their_own_group(spark):
         cleaning.fill_with_medians(frame, ["poll"]),
         [*rows[:4], (1, 3.0), (2, 7.0), (2, 7.0), (3, None)],
     )
+
+
+def test_integer_columns_are_filled_too_but_not_texts_or_keys(spark):
+    rows = [(None, 1, "a"), (None, 2, None), (None, None, "b")]
+    frame = literal_rows(spark, rows, "poll int, wdir int, station string")
+    expected = [(None, 1.0, "a"), (None, 2.0, None), (None, 1.5, "b")]
+    assert_rows(cleaning.fill_with_medians(frame, ["poll"]), expected)
