@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.functions.numbers import all_present, finite_sql
 from spindrift.functions.times import month_start
 from spindrift.measures import (
@@ -36,16 +37,18 @@ def missing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station file that has lines: how many were accepted and rejected, and their period."""
+    """Each delivered station file, however empty: its accepted and rejected lines and period."""
     accepted = F.col("reason").isNull()
     time = F.when(accepted, F.col("observed_at"))
-    parsed = parse_lines(read_table(spark, data_dir, "history_lines"))
-    return parsed.groupBy("file_path").agg(
+    lines = read_table(spark, data_dir, "history_lines")
+    contents = parse_lines(lines).groupBy("file_path").agg(
         F.count_if(accepted).alias("accepted_count"),
         F.count_if(~accepted).alias("rejected_count"),
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
     )
+    files = lines.select("file_path").distinct().join(contents, "file_path", "left")
+    return files.fillna(0, ["accepted_count", "rejected_count"])
 
 
 def readings_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +90,11 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history: sparse measures are null throughout, and all others never are.
 
-    The dropped measures and the row counts before and after are logged.
+    The report has the dropped measures and the row counts before and after.
     """
     cleaned = clean_readings(read_table(spark, data_dir, "readings"))
-    return cleaned.rows.select("reading_id", "station_id", "observed_at", *MEASURES)
+    rows = cleaned.rows.select("reading_id", "station_id", "observed_at", *MEASURES)
+    return with_report(rows, **cleaned.report)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +136,13 @@ def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sensor sent one unchanging value, four times or more over twelve hours.
 
     Such days pass every missing-code rule, yet they narrow the anomaly bands of the days after.
+    The hours run to the minute from the first reading to the last, and repeated readings count.
     """
 
     def of_the_day(measure: str) -> dict[str, str]:
-        hour = f"if({measure} IS NULL, NULL, obs_hour)"
-        stuck = f"min({measure}) = max({measure}) AND max({hour}) - min({hour}) >= {STUCK_HOURS}"
+        minute = f"if({measure} IS NULL, NULL, 60 * obs_hour + obs_minute)"
+        long_enough = f"max({minute}) - min({minute}) >= {60 * STUCK_HOURS}"
+        stuck = f"min({measure}) = max({measure}) AND {long_enough}"
         return {
             "stuck_value": f"if({stuck}, max({measure}), NULL)",
             "reading_count": f"count({measure})",
@@ -179,10 +185,14 @@ def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watched_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of the watched stations that have wind speed, gust and pressure."""
+    """The readings of the watched stations that have wind speed, gust and pressure.
+
+    The watch list is kept by hand and small. As a filter it reaches the scan, which a join would not.
+    """
     measures = ("wspd", "gst", "pres")
+    watched = [row.station_id for row in read_table(spark, data_dir, "watch_stations").collect()]
     return (
         read_observations(spark, data_dir, required=measures)
-        .join(read_table(spark, data_dir, "watch_stations"), "station_id", "left_semi")
+        .where(F.col("station_id").isin(watched))
         .select("reading_id", "station_id", "observed_at", *measures)
     )

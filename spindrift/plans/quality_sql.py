@@ -26,10 +26,10 @@ GROUP BY station_id, file_name, file_year"""
 STATION_FILE_QUALITY = f"""
 WITH {STATION_LINES}
 SELECT file_path, count(observed_at) AS accepted_count,
-    count(*) - count(observed_at) AS rejected_count,
+    count(*) FILTER (line_no > 2 AND len({fields("line_text")}) > 0) - count(observed_at)
+        AS rejected_count,
     min(observed_at) AS first_at, max(observed_at) AS last_at
-FROM history_lines LEFT JOIN data_lines USING (file_path, line_no)
-WHERE line_no > 2 AND len({fields("line_text")}) > 0 GROUP BY file_path"""
+FROM history_lines LEFT JOIN data_lines USING (file_path, line_no) GROUP BY file_path"""
 
 READINGS_STANDARDIZE = f"""
 WITH {READINGS}
@@ -89,11 +89,12 @@ FROM days WHERE obs_date - previous > 1"""
 STUCK_SENSOR_DAYS = f"""
 WITH {READINGS},
 cells AS (
-    UNPIVOT (SELECT station_id, obs_date, obs_hour, {own_code_erased(MEASURES)} FROM stamped)
+    UNPIVOT (SELECT station_id, obs_date, observed_at, {own_code_erased(MEASURES)} FROM stamped)
     ON wspd, gst, wvht, pres, atmp INTO NAME measure VALUE value)
 SELECT station_id, obs_date, measure, max(value) AS stuck_value, count(*) AS reading_count
 FROM cells WHERE obs_date IS NOT NULL GROUP BY station_id, obs_date, measure
-HAVING count(DISTINCT value) = 1 AND count(*) >= 4 AND max(obs_hour) - min(obs_hour) >= 12"""
+HAVING count(DISTINCT value) = 1 AND count(*) >= 4
+    AND max(observed_at) >= min(observed_at) + INTERVAL 12 HOUR"""
 
 FIRST_READINGS = f"""
 WITH {READINGS}

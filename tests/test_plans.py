@@ -58,3 +58,14 @@ def test_the_scan_reads_only_the_needed_columns_and_filters_early(spark):
 
 def test_the_preview_is_cut_in_each_task_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in _plan(spark, quality.first_readings)
+
+
+def test_the_watch_list_reaches_the_scan(spark):
+    plan = _plan(spark, quality.watched_station_series)
+    assert re.search(r"PushedFilters: .*In\(station_id", plan)
+
+
+@pytest.mark.parametrize("query", [examples.stratified_split, examples.balanced_training_sample])
+def test_splits_go_over_staged_examples_and_not_over_the_readings_again(spark, query):
+    files = query(spark, sample_dir("sf0.001")).inputFiles()
+    assert files and not any("readings.parquet" in file for file in files)
