@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindrift.jobs import analysis, history, loading, replay, training
-from spindrift.plans import climate, examples, learning, quality, skill, storms, trends
+from spindrift.jobs import analysis, history, loading, replay, storm_ahead, training
+from spindrift.plans import climate, examples, feed, learning, quality, skill, storms, trends
 from spindrift.streaming import alerts, daily_wind, forecast, publisher, reports, scorer
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +50,8 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         climate.monthly_climatology,
         climate.high_wave_spells,
         climate.wind_clipped_baseline,
+        climate.wind_rose,
+        climate.measure_correlations,
     ),
     "Storms": (
         storms.storm_hours,
@@ -79,6 +81,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         learning.boosting_round_curve,
         learning.yearly_backtest,
         learning.logistic_baseline,
+        storm_ahead.storm_ahead_forecast_job,
     ),
     "Skill of the saved forest": (
         skill.saved_forest_scores,
@@ -87,6 +90,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         skill.roc_auc,
         skill.monthly_auc_approx,
         skill.threshold_sweep,
+        skill.forest_calibration,
         skill.storm_detection_by_type,
         skill.storm_warning_lead,
         skill.training_serving_drift,
@@ -105,6 +109,10 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         alerts.stream_alert_periods,
         daily_wind.stream_daily_wind_anomalies,
         forecast.live_forecast_job,
+        forecast.plain_forest_scoring_job,
+        replay.replay_scoring_job,
+        feed.regional_storm_systems,
+        feed.median_fill_validation,
     ),
 }
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from spindrift.catalog import QUERIES, TOPICS, summary
 from spindrift.cli import options
 from spindrift.cli.options import Request
-from spindrift.jobs import analysis, loading, replay, training
+from spindrift.findings import report_of
+from spindrift.jobs import analysis, listed_files, loading, replay, storm_ahead, training
 from spindrift.jobs.history import CurrentHistory
 from spindrift.models.classifiers import ENSEMBLES, LatestModel
 from spindrift.models.export import node_table
@@ -87,6 +88,10 @@ def _export_paths(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="where to write the new Parquet table")
 
 
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("landing", help="the folder in which the station files arrive")
+
+
 def _print_scores(parser: ArgumentParser) -> None:
     parser.add_argument("--print", action="store_true", help="also print some rows of each batch")
 
@@ -102,9 +107,16 @@ def list_queries(request: Request) -> None:
 
 @command("query", _query_name, options.data, options.display)
 def run_query(request: Request) -> None:
-    """Run one query on the stored tables, and print or save its rows."""
+    """Run one query on the stored tables, print or save its rows, and print its report."""
     data_dir = request.data_dir
-    _present(QUERIES[request.options.name](request.spark, data_dir), request)
+    result = QUERIES[request.options.name](request.spark, data_dir)
+    _present(result, request)
+    for name, finding in report_of(result).items():
+        if isinstance(finding, DataFrame):
+            print(f"{name}:")
+            finding.show(request.options.rows, truncate=False)
+        else:
+            print(f"{name}: {finding}")
 
 
 @command("show", _current_table, options.display)
@@ -120,6 +132,13 @@ def load_stations(request: Request) -> None:
     loading.load_station_files(request.station_lines(), request.output_dir)
 
 
+@job("load-listed", _landing, options.wanted_files)
+def load_listed(request: Request) -> None:
+    """Load the latest delivery of each listed station file, and tell which ones are absent."""
+    wanted = request.listed_files()
+    listed_files.load_listed_files(wanted, request.options.landing, request.output_dir)
+
+
 @job("load-storms", options.storm_files)
 def load_storms(request: Request) -> None:
     """Parse storm downloads into one typed table."""
@@ -178,6 +197,13 @@ def refresh(request: Request) -> None:
     training.refresh_forest(request.table("readings"), storms, request.output_dir)
 
 
+@job("storm-ahead")
+def forecast_ahead(request: Request) -> None:
+    """Train and test a forest that tells whether a storm begins within six hours."""
+    storms = with_storm_hour(request.table("storm_events"))
+    storm_ahead.train_storm_ahead(request.table("readings"), storms, request.output_dir)
+
+
 @command("export-forest", _export_paths)
 def export_forest(request: Request) -> None:
     """Write the newest trained forest as a table of nodes, for use as forest_nodes."""
@@ -185,17 +211,17 @@ def export_forest(request: Request) -> None:
     node_table(request.spark, forest).write.parquet(request.options.table)
 
 
-@command("replay", options.data, options.channel)
+@command("replay", options.data, options.channel, options.message_keys)
 def replay_history(request: Request) -> None:
     """Send the stored readings as live messages."""
-    channel = request.channel()
+    channel = request.channel(request.options.keyed)
     replay.replay_readings(request.table("readings"), channel)
 
 
-@job("publish", *WATCHED_FEED, options.channel, POLLING_PACE)
+@job("publish", *WATCHED_FEED, options.channel, options.message_keys, POLLING_PACE)
 def publish(request: Request) -> None:
     """Publish the watched stations' reports from polled snapshots as JSON messages."""
-    inputs = request.snapshots(), request.watched_stations(), request.channel()
+    inputs = request.snapshots(), request.watched_stations(), request.channel(request.options.keyed)
     run_until_stopped(publisher.start_publisher(*inputs, request.output_dir, request.every_seconds))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindrift.jobs.training import TrainingRules
 from spindrift.measures import BLANKET_CODES, OWN_CODES
-from spindrift.models.classifiers import ENSEMBLES, FOREST, LatestModel
+from spindrift.models.classifiers import ENSEMBLES, FOREST, LatestModel, StormModel
 from spindrift.models.saved_forest import SavedForest
 from spindrift.models.scoring import Scorer
 from spindrift.operators.cleaning import CleaningRules
@@ -15,7 +15,7 @@ from spindrift.operators.frames import literal_rows
 from spindrift.session import build_session
 from spindrift.sources.messages import Channel, KafkaTopic, MessageFolder
 from spindrift.sources.snapshots import stream_snapshot_files
-from spindrift.sources.station_files import scan_station_files
+from spindrift.sources.station_files import scan_station_files, wanted_entries
 from spindrift.sources.storms import scan_storm_files
 from spindrift.sources.tables import SCHEMAS, read_table, stream_table
 
@@ -83,10 +83,20 @@ def channel(parser: ArgumentParser) -> None:
     )
 
 
-def model(parser: ArgumentParser) -> None:
+def message_keys(parser: ArgumentParser) -> None:
     parser.add_argument(
+        "--keyed", action="store_true", help="write each message's key and a tab before its JSON"
+    )
+
+
+def model(parser: ArgumentParser) -> None:
+    saved = parser.add_mutually_exclusive_group()
+    saved.add_argument(
         "--models", metavar="DIR", help="output of train or refresh, in place of forest_nodes"
     )
+    saved.add_argument(
+        "--forest", metavar="DIR", help="a random forest that another Spark program saved"
+    )
     parser.add_argument("--model", choices=ENSEMBLES, default=FOREST, help="which one to use")
 
 
@@ -164,13 +174,18 @@ class Request:
         paths = self.options.station_files
         return scan_station_files(self.spark, paths) if paths else self.table("history_lines")
 
-    def wanted_files(self) -> DataFrame:
+    def listed_files(self) -> DataFrame:
         if self.options.data and not self.options.stations:
             return self.table("wanted_files")
         years = self.options.years or [None]
         files = [(station, year) for station in self.options.stations or () for year in years]
         return literal_rows(self.spark, files, SCHEMAS["wanted_files"])
 
+    def wanted_files(self) -> DataFrame:
+        """The listed files, and every file that --station-files names by itself."""
+        named = wanted_entries(self.options.station_files or ())
+        return self.listed_files().union(literal_rows(self.spark, named, SCHEMAS["wanted_files"]))
+
     def storm_exports(self) -> DataFrame:
         paths = self.options.storm_files
         return scan_storm_files(self.spark, paths) if paths else self.table("storm_exports")
@@ -186,11 +201,11 @@ class Request:
         stations = [(station,) for station in self.options.stations]
         return literal_rows(self.spark, stations, SCHEMAS["watch_stations"])
 
-    def channel(self) -> Channel:
+    def channel(self, keyed: bool = False) -> Channel:
         if self.options.kafka:
             return KafkaTopic(*self.options.kafka)
         if self.options.messages:
-            return MessageFolder(self.options.messages)
+            return MessageFolder(self.options.messages, keyed)
         raise UsageError("name a channel with --messages or --kafka")
 
     def messages(self) -> DataFrame:
@@ -201,6 +216,8 @@ class Request:
     def scorer(self) -> Scorer:
         if self.options.models:
             return LatestModel(self.spark, self.options.models, self.options.model)
+        if self.options.forest:
+            return StormModel.load_bare_forest(self.options.forest)
         return SavedForest.from_nodes(self.table("forest_nodes"))
 
     def cleaning_rules(self) -> CleaningRules:

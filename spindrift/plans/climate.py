@@ -1,18 +1,21 @@
 """What is normal and what is extreme: summaries, quantiles, baselines and dangerous spells."""
 
+import itertools
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindrift.functions.numbers import all_present
 from spindrift.measures import DIRECTIONS, MEASURES, OWN_CODES
 from spindrift.operators.clipping import clipped_baseline
-from spindrift.operators.frames import aggregate_each, without_noise
+from spindrift.operators.frames import aggregate_each, literal_rows, without_noise
 from spindrift.operators.joins import join_lookup
+from spindrift.operators.labels import label_index, label_once
 from spindrift.operators.spans import spells_above
 from spindrift.operators.statistics import QUARTILES, describe
 from spindrift.sources.readings import clean_readings, read_observations
+from spindrift.sources.storms import read_storms
 from spindrift.sources.tables import read_table
 
 # An approximate quantile's rank is off by at most the count divided by this.
@@ -20,6 +23,12 @@ QUANTILE_ACCURACY = 2000
 EXTREME_SHARE = 0.99
 DANGEROUS_WAVE_METRES = 4.0
 MAX_SILENCE_IN_SPELL = timedelta(hours=6)
+COMPASS_POINTS = (
+    "N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
+    "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW",
+)
+# The wind rose's classes of speed are this wide, up to an open one, in metres per second.
+SPEED_STEP, TOP_SPEED_CLASS = 5, 20
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +121,50 @@ def wind_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's ordinary wind: what is left once no two-deviation outlier remains."""
     winds = read_table(spark, data_dir, "readings").where(all_present(["wspd"]))
     return clipped_baseline(winds, "wspd")
+
+
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station's wind comes from each of 16 directions, by class of speed."""
+    points = len(COMPASS_POINTS)
+    nearest = (F.floor(F.col("wdir") / (360 / points) + 0.5) % points).cast("int")
+    sector = F.when(F.col("wspd") == 0, "calm").otherwise(F.lit(list(COMPASS_POINTS))[nearest])
+    speed = F.floor(F.least("wspd", F.lit(TOP_SPEED_CLASS)) / SPEED_STEP) * SPEED_STEP
+    total = F.sum("reading_count").over(Window.partitionBy("station_id"))
+    return (
+        read_observations(spark, data_dir, required=["wspd"])
+        .where("wdir BETWEEN 0 AND 360 AND wspd >= 0")
+        .groupBy("station_id", sector.alias("sector"), speed.cast("int").alias("speed_from"))
+        .agg(F.count("*").alias("reading_count"))
+        .withColumn("station_share", F.col("reading_count") / total)
+    )
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of each pair among the measures and storms, where both are present.
+
+    Only each measure's own missing code is erased, and directions are left out. Each task sends on
+    the moments of the 66 pairs and nothing else.
+    """
+    measures = [measure for measure in MEASURES if measure not in DIRECTIONS]
+    variables = sorted([*measures, "storm"])
+    readings = read_observations(spark, data_dir, optional=measures, codes=OWN_CODES)
+    labelled = label_once(readings, read_storms(spark, data_dir)).withColumn("storm", label_index())
+    pairs = (
+        labelled.select(F.array(*variables).alias("values"))
+        .select("values", F.posexplode("values").alias("first", "a"))
+        .where("a IS NOT NULL")
+        .select("first", "a", F.posexplode("values").alias("second", "b"))
+        .where("b IS NOT NULL AND first < second")
+    )
+    varying = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    found = pairs.groupBy("first", "second").agg(
+        F.count("*").alias("pair_count"), F.when(varying, pearson).alias("correlation")
+    )
+    names = literal_rows(
+        spark,
+        [(*a, *b) for a, b in itertools.combinations(enumerate(variables), 2)],
+        "first int, variable_a string, second int, variable_b string",
+    )
+    named = names.join(found, ["first", "second"], "left").drop("first", "second")
+    return without_noise(named.fillna(0, "pair_count"), "correlation")

@@ -1,7 +1,9 @@
 """The results of the climate queries in DuckDB SQL."""
 
+from itertools import combinations
+
 from spindrift.measures import DIRECTIONS, MEASURES
-from spindrift.sources.tables_sql import READINGS, complete, each, own_code_erased, zeroed
+from spindrift.sources.tables_sql import READINGS, STORMS, complete, each, own_code_erased, zeroed
 
 _SUMMARY = """
 SELECT '{name}' AS measure, count(*) AS value_count, avg({name}) AS mean_value,
@@ -62,6 +64,36 @@ SELECT station_id, value_count, len(kept) AS kept_count, round_count,
     if(list_stddev_samp(kept) < 1e-9, 0, list_stddev_samp(kept)) AS baseline_std
 FROM passes QUALIFY round_count = max(round_count) OVER (PARTITION BY station_id)"""
 
+WIND_ROSE = f"""
+WITH {READINGS},
+winds AS (
+    SELECT station_id,
+        if(wspd = 0, 'calm', string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW N',
+            ' ')[floor((wdir + 11.25) / 22.5)::INTEGER + 1]) AS sector,
+        list_max(list_filter([0, 5, 10, 15, 20], lambda low: low <= wspd)) AS speed_from
+    FROM stamped
+    WHERE observed_at IS NOT NULL AND wdir BETWEEN 0 AND 360
+        AND isfinite(wspd) AND wspd >= 0 AND wspd NOT IN (99, 999))
+SELECT station_id, sector, speed_from, count(*) AS reading_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS station_share
+FROM winds GROUP BY station_id, sector, speed_from"""
+
+_CORRELATIONS = " UNION ALL ".join(
+    f"""
+SELECT '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS pair_count,
+    if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation
+FROM variables WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a, b in combinations(sorted([*_SCALARS, "storm"]), 2)
+)
+
+MEASURE_CORRELATIONS = f"""
+WITH {READINGS}, {STORMS},
+variables AS MATERIALIZED (
+    SELECT {own_code_erased(_SCALARS)},
+        (observed_at IN (SELECT storm_hour FROM typed))::DOUBLE AS storm
+    FROM stamped WHERE observed_at IS NOT NULL)
+SELECT * REPLACE ({zeroed("correlation")}) FROM ({_CORRELATIONS})"""
+
 # The values that the approximate quantiles are taken from.
 TIMED_VALUES = f"""
 WITH {READINGS}

@@ -1,10 +1,10 @@
 """Scoring the stored history with the saved forest, and judging how well it finds storms."""
 
-import logging
-
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindrift.findings import with_report
 from spindrift.functions.numbers import all_present
 from spindrift.functions.times import hour_start, hours_between, month_start
 from spindrift.measures import FEATURES
@@ -13,28 +13,48 @@ from spindrift.models.saved_forest import SavedForest
 from spindrift.models.scoring import predicts_storm
 from spindrift.operators.frames import aggregate_each, literal_rows
 from spindrift.operators.joins import join_nearest
-from spindrift.operators.labels import typed_storms
+from spindrift.operators.labels import label_index, typed_storms
 from spindrift.plans.examples import labelled_readings
 from spindrift.sources.messages import OK, decode_messages
 from spindrift.sources.readings import has_valid_time, observations, read_observations
 from spindrift.sources.storms import read_storms
 from spindrift.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from spindrift.storage.scratch import staged
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's scores of every reading with a valid time and the five features.
 
-    The number of readings that cannot be scored is logged.
+    The report counts the readings that cannot be scored, when it is asked for.
     """
     readings = read_table(spark, data_dir, "readings")
     unscorable = F.count("*") - F.count_if(has_valid_time() & all_present(FEATURES))
-    log.info("readings that cannot be scored: %d", readings.agg(unscorable).first()[0])
     scored = SavedForest.load(spark, data_dir).score(observations(readings, required=FEATURES))
-    return scored.select(
+    rows = scored.select(
         "reading_id", "station_id", "observed_at", "raw_score", "probability", "prediction"
     )
+    return with_report(rows, unscorable_readings=lambda: readings.agg(unscorable).first()[0])
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each example's probability from the saved forest, and the storm frequency that it stands for.
+
+    The mapping is the rising one of least squared error. It is fitted on one weighted row per
+    distinct probability, range by range, so neither the examples nor their scores meet in one task.
+    """
+    scored = SavedForest.load(spark, data_dir).score(labelled_readings(spark, data_dir))
+    probability = (metrics.billionths(F.col("probability")) / 1e9).alias("probability")
+    examples = staged(scored.select("reading_id", "label", probability))
+    levels = examples.groupBy("probability").agg(
+        F.avg(label_index()).alias("frequency"), F.count("*").cast("double").alias("examples")
+    )
+    isotonic = IsotonicRegression(
+        featuresCol="probability",
+        labelCol="frequency",
+        weightCol="examples",
+        predictionCol="calibrated",
+    )
+    return isotonic.fit(levels).transform(examples)
 
 
 def station_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from spindrift.plans import (
     climate_sql,
     examples,
     examples_sql,
+    feed,
+    feed_sql,
     quality,
     quality_sql,
     skill,
@@ -27,11 +29,15 @@ SQL_OF = {
     loading.storm_export_load: jobs_sql.STORM_EXPORT_LOAD,
     loading.snapshot_reports: jobs_sql.SNAPSHOT_REPORTS,
     replay.readings_json_replay: jobs_sql.READINGS_JSON_REPLAY,
+    replay.replay_scoring_job: jobs_sql.REPLAY_SCORES,
     training.training_set_job: jobs_sql.TRAINING_SET,
     climate.summary_statistics: climate_sql.SUMMARY_STATISTICS,
     climate.monthly_climatology: climate_sql.MONTHLY_CLIMATOLOGY,
     climate.high_wave_spells: climate_sql.HIGH_WAVE_SPELLS,
     climate.wind_clipped_baseline: climate_sql.WIND_CLIPPED_BASELINE,
+    climate.wind_rose: climate_sql.WIND_ROSE,
+    climate.measure_correlations: climate_sql.MEASURE_CORRELATIONS,
+    feed.median_fill_validation: feed_sql.MEDIAN_FILL_VALIDATION,
     examples.storm_label_set: examples_sql.STORM_LABEL_SET,
     examples.label_balance: examples_sql.LABEL_BALANCE,
     quality.missing_file_report: quality_sql.MISSING_FILE_REPORT,

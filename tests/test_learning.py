@@ -1,12 +1,10 @@
 """The full-size models on the sample tables, judged on held-out rows against gust speed alone."""
 
-import logging
-from logging.handlers import BufferingHandler
-
 import numpy as np
 import pytest
 
-from spindrift.jobs import training
+from spindrift.findings import report_of
+from spindrift.jobs import storm_ahead, training
 from spindrift.jobs.results_sql import TRAINING_SET
 from spindrift.measures import FEATURES
 from spindrift.models.classifiers import ENSEMBLES, LatestModel
@@ -16,9 +14,11 @@ from spindrift.plans import learning
 from spindrift.plans.examples import labelled_readings
 from spindrift.plans.examples_sql import LABELLED_READINGS, STORM_LABEL_SET
 from spindrift.session import map_concurrently
+from spindrift.sources.storms import read_storms
 from spindrift.sources.tables import read_table
+from spindrift.storage.outputs import JobOutput
 from spindrift.streaming import forecast
-from spindrift.streaming.results_sql import PUBLISHED_MESSAGES
+from spindrift.streaming.results_sql import DECODED_MESSAGES, PUBLISHED_MESSAGES
 from tests.support import pair_auc, run_sql, sample_dir
 
 pytestmark = pytest.mark.slow
@@ -39,6 +39,8 @@ STUDIES = [
     learning.yearly_backtest,
     learning.logistic_baseline,
     forecast.live_forecast_job,
+    forecast.plain_forest_scoring_job,
+    storm_ahead.storm_ahead_forecast_job,
 ]
 
 
@@ -53,28 +55,23 @@ def readings(data_dir):
 
 
 @pytest.fixture(scope="module")
-def skill_reports():
-    """Collects what the prediction queries log."""
-    logger, handler = logging.getLogger(learning.__name__), BufferingHandler(capacity=100)
-    logger.addHandler(handler)
-    logger.setLevel(logging.INFO)
-    yield handler.buffer
-    logger.removeHandler(handler)
-    logger.setLevel(logging.NOTSET)
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, skill_reports, tmp_path_factory):
+def frames(spark, data_dir, model_dir):
     """All fits side by side, since each of them leaves most cores idle."""
+    queries = [training.model_training_job, *PREDICTIONS, *STUDIES]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "scratch_folder", lambda *_: model_dir)
+        returned = map_concurrently(spark, lambda query: query(spark, data_dir), queries)
+    return dict(zip(queries, returned))
 
-    def run(query):
-        if query is training.train_models:
-            raw = (read_table(spark, data_dir, name) for name in ("history_lines", "storm_exports"))
-            return query(*raw, str(tmp_path_factory.mktemp("models")))
-        return query(spark, data_dir).toArrow().to_pandas()
 
-    queries = [training.train_models, *PREDICTIONS, *STUDIES]
-    return dict(zip(queries, map_concurrently(spark, run, queries)))
+@pytest.fixture(scope="module")
+def results(frames):
+    return {query: rows.toArrow().to_pandas() for query, rows in frames.items()}
 
 
 def _auc(rows, score):
@@ -87,7 +84,7 @@ def _held_out(rows):
 
 @pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
 def test_every_example_is_scored_and_held_out_skill_is_reported(
-    results, data_dir, readings, skill_reports, query
+    results, data_dir, readings, frames, query
 ):
     scored = results[query].merge(readings.drop(columns="label"), on="reading_id")
     examples = run_sql(STORM_LABEL_SET, data_dir).to_pandas()
@@ -102,20 +99,21 @@ def test_every_example_is_scored_and_held_out_skill_is_reported(
     assert scored.groupby(list(FEATURES)).probability.nunique().max() == 1
     assert _auc(test, "probability") >= _auc(test, "gst") - AUC_MARGIN
 
-    area = pytest.approx(_auc(test, "probability"))
-    (learner,) = (report.args[0] for report in skill_reports if report.args[1]["auc"] == area)
-    assert "Model" in learner
+    report = report_of(frames[query])
+    assert report["auc"] == pytest.approx(_auc(test, "probability")) and "Model" in report["learner"]
+    right = test.prediction == (test.label == "yes")
+    assert report["weighted_recall"] == pytest.approx(right.mean())
 
 
-def test_the_training_run_saves_the_models_that_it_compared(spark, data_dir, results):
-    output = results[training.train_models]
-    examples, report = run_sql(TRAINING_SET, data_dir).to_pandas(), output.report()
+def test_the_training_run_saves_the_models_that_it_compared(spark, data_dir, model_dir, frames):
+    output, returned = JobOutput(spark, model_dir), frames[training.model_training_job]
+    examples, report = run_sql(TRAINING_SET, data_dir).to_pandas(), report_of(returned)
     before = examples.label.value_counts() - _held_out(examples)
     assert report["train_labels_before_balancing"] == dict(before)
     assert report["train_labels_after_balancing"] == {"no": before.min(), "yes": before.min()}
 
     test = hold_out_and_balance(output.table("examples"), training.EXAMPLE).rows("test")
-    comparison = output.table("comparison").collect()
+    comparison = returned.collect()
     assert {row.model for row in comparison} == set(ENSEMBLES)
     for row in comparison:
         saved = LatestModel(spark, output.folder.path, row.model)
@@ -201,3 +199,27 @@ def test_the_live_forecast_scores_every_complete_message(results, data_dir):
     assert scored[columns].equals(published[columns].dropna().astype("float32"))
     assert (scored.prediction == (scored.probability > 0.5)).all()
     assert scored[scored.gst > 15].probability.mean() > scored[scored.gst < 8].probability.mean()
+
+
+def test_a_bare_forest_scores_the_stream_as_it_did_before_saving(frames, results, data_dir):
+    scored = results[forecast.plain_forest_scoring_job]
+    messages = run_sql(DECODED_MESSAGES, data_dir).to_pandas()
+    assert sorted(scored.message_id) == sorted(messages.message_id[messages.status == "ok"])
+    assert scored.probability.equals(scored.fitted_probability)
+    assert scored[scored.gst > 15].probability.mean() > scored[scored.gst < 8].probability.mean()
+    report = report_of(frames[forecast.plain_forest_scoring_job])
+    assert report["rejected_messages"] == len(messages) - len(scored)
+
+
+def test_storms_are_forecast_for_the_latest_fifth_of_the_hours(spark, frames, results, data_dir):
+    inputs = read_table(spark, data_dir, "readings"), read_storms(spark, data_dir)
+    examples = storm_ahead.station_hours(*inputs).toArrow().to_pandas()
+    hours = np.unique(examples.hour_start)
+    first = hours[-round(len(hours) / 5)]
+    past = examples[examples.hour_start < first - np.timedelta64(6, "h")]
+
+    tested = results[storm_ahead.storm_ahead_forecast_job]
+    assert len(tested) == (examples.hour_start >= first).sum() and tested.hour_start.min() == first
+    assert (tested.train_rows == 2 * past.label.value_counts().min()).all()
+    area = report_of(frames[storm_ahead.storm_ahead_forecast_job])["auc"]
+    assert area == pytest.approx(_auc(tested, "probability")) and area >= _auc(tested, "gst") - 0.1
