@@ -28,9 +28,13 @@ def spans_by_text(spans: DataFrame) -> DataFrame:
 
 
 def with_spans(documents: DataFrame, found: DataFrame, name: str) -> DataFrame:
-    """Add the result of spans_by_text to the documents; those without spans get an empty array."""
+    """Add the result of spans_by_text to the documents; those without spans get an empty array.
+
+    The spans grow with the corpus and are never broadcast. A hash join spares sorting the texts.
+    """
+    found = found.alias("found").hint("shuffle_hash")
     same_text = F.expr("own.doc_id = found.doc_id AND xxhash64(own.text) = found.version")
-    joined = documents.drop(name).alias("own").join(found.alias("found"), same_text, "left")
+    joined = documents.drop(name).alias("own").join(found, same_text, "left")
     return joined.select("own.*", F.coalesce("found.spans", F.array()).alias(name))
 
 

@@ -47,7 +47,9 @@ def remove_repeated_lines(
             )
         )
         recurring = work.stage(positions.groupBy("fingerprint").count().where("count > 1"))
-        matches = work.stage(_extended(positions.join(recurring, "fingerprint", "left_semi"), runs))
+        # Fingerprints grow with the corpus, so no estimate of their size may get them broadcast.
+        shared = positions.join(recurring.hint("merge"), "fingerprint", "left_semi")
+        matches = work.stage(_extended(shared, runs))
         found = work.result(spans_by_text(_later_occurrences(work, matches)))
     marked = with_spans(documents, found, "removed_lines")
     return marked.withColumn("text", _without_lines(F.col("removed_lines")))
@@ -126,7 +128,7 @@ def _extended(positions: DataFrame, runs: _RunLength) -> DataFrame:
 def _later_occurrences(work: Workspace, matches: DataFrame) -> DataFrame:
     key, position = ["fingerprint", "extension"], F.struct("doc_id", "version", "start")
     earliest = work.stage(matches.groupBy(key).agg(F.min(position).alias("earliest")))
-    later = matches.join(earliest, key).where(position > F.col("earliest"))
+    later = matches.join(earliest.hint("merge"), key).where(position > F.col("earliest"))
     return later.select("doc_id", "version", "start", "end")
 
 
