@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.llm.common.arrays import slices_by_bytes
@@ -12,6 +12,17 @@ from spindrift.storage.shipping import ship_package
 
 # Array code needs a multiple of its input as working memory, so it gets the text in slices.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Send the package to the executors, and keep Arrow batches small unless their size was set.
+
+    By default a batch of texts takes up to 64 MB, several times over in the JVM and in Python.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def named(column: str) -> Column:
@@ -35,7 +46,7 @@ def with_computed(
     compute gets one Arrow array per input and returns one array per new column. The first input
     is a string or binary, by whose bytes the rows are sliced. Only the inputs go to Python.
     """
-    ship_package(rows.sparkSession)
+    prepare_text_tasks(rows.sparkSession)
     fields = list(arrow_schema(schema))
 
     def compute_in_slices(*columns: pa.Array) -> pa.Array:
