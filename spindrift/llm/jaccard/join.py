@@ -48,7 +48,8 @@ def jaccard_components(
 
     Null, empty and blank texts have no shingles and link with nothing. Rows without a doc_id are
     left out. A doc_id counts once, with the text of the smallest version if it has several. A
-    similarity equal to the threshold links. Other columns are ignored. An empty table gives no rows.
+    similarity equal to the threshold links. Other columns are ignored. An empty table gives no
+    rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

@@ -78,7 +78,11 @@ _MOZILLA_NOTICE = """
     at <<endOptional>>"""
 
 # The GNU licenses by short name: the word that sets each apart, and its versions.
-_GNU_FAMILY = {"gpl": ("", ("2", "3")), "lgpl": ("Lesser", ("2.1", "3")), "agpl": ("Affero", ("3",))}
+_GNU_FAMILY = {
+    "gpl": ("", ("2", "3")),
+    "lgpl": ("Lesser", ("2.1", "3")),
+    "agpl": ("Affero", ("3",)),
+}
 
 # The Creative Commons licenses, the spellings of their elements, and their versions.
 _CREATIVE_COMMONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")

@@ -60,9 +60,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth vec_id the 20 others of highest inner product, in steps of 1/64."""
     # A component too large for a long becomes null, and its vector then takes no part.
-    steps = F.transform(
-        "embedding", lambda value: F.when(F.abs(value) < 2.0**56, F.floor(value.cast("double") * 64))
-    )
+    doubles = F.col("embedding").cast("array<double>")
+    steps = F.transform(doubles, lambda value: F.when(F.abs(value) < 2.0**56, F.floor(value * 64)))
     vectors = read_corpus_table(spark, sf_dir, "embeddings").where(is_finite("embedding"))
     vectors = vectors.select("vec_id", steps.alias("embedding"))
     return top_k_by_inner_product(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -45,7 +45,8 @@ WITH RECURSIVE texts AS (
     FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w)
+            AS shingle
     FROM places
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 4, 0)

@@ -140,8 +140,8 @@ def _repeats(
     shards = max(1, math.ceil(total_bytes / settings.shard_bytes))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_shard = itertools.groupby(_split_by_shard(batches), lambda part: part["shard"][0].as_py())
-        for _, pieces in by_shard:
+        parts = _split_by_shard(batches)
+        for _, pieces in itertools.groupby(parts, lambda part: part["shard"][0].as_py()):
             with Spool(settings.spill_dir or shared_dir, settings.memory_bytes) as spool:
                 yield from repeats_in_shard(pieces, spool, length, settings.block_rows)
 

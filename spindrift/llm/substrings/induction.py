@@ -63,7 +63,8 @@ def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     table = np.zeros((level.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for row in range(len(table) - 1):
-        np.minimum(table[row, : -(1 << row)], table[row, 1 << row :], out=table[row + 1, : -(1 << row)])
+        half = 1 << row
+        np.minimum(table[row, :-half], table[row, half:], out=table[row + 1, :-half])
     table, row_start = table.ravel(), level * len(values)
     return np.minimum(table[row_start + starts], table[row_start + ends - (1 << level)])
 

@@ -161,7 +161,7 @@ def _routes(
 
 
 def _by_anchor(packets: list[np.ndarray], max_holders: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches sorted by anchor with all common ones marked, and the offsets of the anchors."""
+    """The stretches sorted by anchor with the common ones marked, and the anchors' offsets."""
     stretches = np.concatenate(packets).view(_STRETCH)
     stretches = stretches.take(_order_by(stretches["anchor"]))
     groups = run_offsets(stretches["anchor"])

@@ -88,7 +88,8 @@ class SuffixSorter:
         sample, random = [], np.random.default_rng(0)
         for block in range(-(-count // self._block_rows)):
             keys, bounds = alphabet.keys_of(table.peek(block)["substring"])
-            encoded = binaries(keys.astype(keys.dtype.newbyteorder(">")), bounds).dictionary_encode()
+            comparable_as_bytes = keys.astype(keys.dtype.newbyteorder(">"))
+            encoded = binaries(comparable_as_bytes, bounds).dictionary_encode()
             order = pc.sort_indices(encoded.dictionary).to_numpy()
             values, code = encoded.dictionary.take(order), inverse(order)[encoded.indices]
             codes.append(block, pa.record_batch({"code": code.astype(np.int32)}))
@@ -166,9 +167,8 @@ class SuffixSorter:
         requests, answers = PriorityQueue(self._spool), PriorityQueue(self._spool)
         for number, rows in enumerate(wanted):
             block, row = np.divmod(rows, self._block_rows)
-            columns = {"list": np.full(len(rows), number), "place": np.arange(len(rows)), "row": row}
-            narrow = {name: column.astype(np.int32) for name, column in columns.items()}
-            requests.push(block, pa.record_batch(narrow))
+            columns = np.array([np.full(len(rows), number), np.arange(len(rows)), row], np.int32)
+            requests.push(block, pa.record_batch(list(columns), names=["list", "place", "row"]))
         for block, rows in table.drain():
             while requests.lowest() == block:
                 asked = requests.pop(self._block_rows)

@@ -55,8 +55,9 @@ def test_pruning_keeps_one_neighbour_for_each_direction():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    copies = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1e300, 1e299]), (4, [1e-300])]
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [-1.0]]
+    copies = [(1, [1.0, 0.0])] * 2 + [(2, [1.0, -0.0]), (3, [1e300, 1e299]), (4, [1e-300])]
+    alone = [None, [], [0.0, 0.0], [0.0, 0.0]]
+    alone += [[1.0, None], [1.0, math.nan], [math.inf, 0.0], [-1.0]]
     rows = embeddings(spark, [*copies, (None, [1.0, 0.0]), *enumerate(alone, 5)])
     found = near_duplicate_vectors(with_clashing_columns(rows, "n_links", "kept"))
     expected = [(n, 3, 1, n == 1, 1.0) for n in range(1, 5)]

@@ -36,7 +36,7 @@ def by_all_pairs(rows: list[tuple], width: int, similarity: str) -> list[tuple]:
 
 
 def corpus() -> list[tuple]:
-    """A large loose group, exact copies, a chain, a shared passage, and texts of a tiny language."""
+    """A large loose group, exact copies, a chain, a shared passage, and two-word babble."""
     draw = random.Random(1)
     base, passage, chain = prose(draw, 120), prose(draw, 60), prose(draw, 400).split()
     texts = [edited(draw, base, draw.randrange(5)) for _ in range(90)] + [base.title()] * 3

@@ -48,7 +48,8 @@ def test_draws_fill_the_quotas_block_by_block(spark):
         own = [row for row in drawn if row.source == source]
         assert 0 <= 20_000 * weight - sum(row.n_tokens for row in own) < 31
         times, epochs = Counter(row.doc_id for row in own), 20_000 * weight // sizes[source]
-        assert {times[n] for n, name in enumerate(sources) if name == source} == {epochs, epochs + 1}
+        repeats = {times[n] for n, name in enumerate(sources) if name == source}
+        assert repeats == {epochs, epochs + 1}
     blocks = [key for key, _ in itertools.groupby((r.source, r.epoch, r.block) for r in drawn)]
     assert len(blocks) == len(set(blocks)) < 120
     assert_rows(mix_sources(corpus.repartition(3), **settings).documents, map(tuple, drawn))

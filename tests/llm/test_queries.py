@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from spindrift.llm import __main__ as command_line
 from spindrift.llm import queries, queries_sql
 from tests.llm.test_bpe import packed_by
 from tests.llm.test_line_dedup import by_trying_all_runs
@@ -41,7 +42,8 @@ def test_against_sql(spark, query, sql):
 
 def test_token_digests(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    coded = [(n, text, packed_by(library, text)) for n, text in stored("documents", "doc_id", "text")]
+    rows = stored("documents", "doc_id", "text")
+    coded = [(n, text, packed_by(library, text)) for n, text in rows]
     expected = [(n, len(ids) // 4, sha256(ids), sha256(text.encode())) for n, text, ids in coded]
     assert_rows(queries.token_digests(spark, sample_dir("sf0.001")), expected)
 
@@ -98,3 +100,10 @@ def test_source_mixture_keeps_the_budget(spark):
     drawn = queries.source_mixture(spark, sample_dir("sf0.001")).toPandas()
     assert 0.8 * total < drawn.n_tokens.sum() <= total
     assert not drawn.duplicated(["doc_id", "epoch"]).any()
+
+
+def test_the_command_line_saves_a_query(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    data_dir = sample_dir("sf0.001")
+    command_line.main(["url_verdicts", "--data", data_dir, "--save", f"{tmp_path}/urls"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/urls"), queries_sql.URL_VERDICTS, data_dir)

@@ -27,7 +27,8 @@ def by_remembering_windows(rows: list[tuple], length: int) -> list[tuple]:
             if first.setdefault(data[at : at + length], doc_id) < doc_id:
                 removed[at : at + length] = [True] * length
         runs = itertools.groupby(range(len(data)), removed.__getitem__)
-        spans = [{"start": run[0], "end": run[-1] + 1} for run in (list(r) for cut, r in runs if cut)]
+        cuts = [list(run) for is_cut, run in runs if is_cut]
+        spans = [{"start": run[0], "end": run[-1] + 1} for run in cuts]
         kept = bytes(byte for byte, cut in zip(data, removed) if not cut)
         results.append((doc_id, spans, kept, text and kept.decode(errors="replace")))
     return results

@@ -49,7 +49,8 @@ def test_bounds_and_a_shared_floor_spare_most_of_the_scoring():
     queries, exact = points[:50], np.sort(points[:50] @ points.T)[:, :-6:-1]
     work = []
     for floor in (np.full(50, -np.inf), exact[:, -1] - 1e-9):
-        tree, board = BallTree(points, np.arange(4000), 16), Leaderboard(floor, np.full(50, NO_ID), 5)
+        tree = BallTree(points, np.arange(4000), 16)
+        board = Leaderboard(floor, np.full(50, NO_ID), 5)
         tree.search(queries, board, None)
         np.testing.assert_allclose(board.scores, exact)
         work.append(tree.scored_pairs / (50 * 4000))

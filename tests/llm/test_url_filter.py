@@ -57,7 +57,8 @@ def test_the_trie_finds_the_longest_of_all_fitting_rules():
         for rule in rules:
             trie.add(rule)
         for host, path in itertools.product(hosts, paths):
-            fit = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+            fit = [r for r in rules if f".{host}".endswith(f".{r.host}")]
+            fit = [r for r in fit if path.startswith(r.path)]
             fit.sort(key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict == "allow"))
             assert trie.longest_match(host, path) == next(iter(fit), None)
 
