@@ -6,10 +6,12 @@ to 2n + 1 otherwise. A node that lacks its feature or its threshold is a leaf.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.measures import FEATURES
@@ -21,12 +23,14 @@ from spindrift.sources.tables import read_table
 # This many comparisons stay below that in Spark's generated code.
 SPLITS_PER_METHOD = 56
 
+Tree = Mapping[int, Row]
+
 
 @dataclass(frozen=True)
 class SavedForest:
-    """The trees as SQL expressions. Scoring needs no join, shuffle or UDF, also on a stream."""
+    """Each tree's nodes by their numbers. Scoring needs no join or shuffle, also on a stream."""
 
-    trees: Sequence[str]
+    trees: Sequence[Tree]
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "SavedForest":
@@ -42,30 +46,80 @@ class SavedForest:
         trees = defaultdict(dict)
         for node in rows:
             trees[node.tree_no][node.node_no] = node
-        return cls([_branch(trees[tree_no], 1) for tree_no in sorted(trees)])
+        return cls([dict(_reachable(trees[tree_no], 1)) for tree_no in sorted(trees)])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add raw_score, the sum of the reached leaves' shares, with probability and prediction."""
-        largest_tree = max(1, *(tree.count("if(") for tree in self.trees))
-        step = max(1, SPLITS_PER_METHOD // largest_tree)
-        rows = rows.withColumn("raw_score", F.lit(0.0))
-        for first in range(0, len(self.trees), step):
-            subtotal = " + ".join(["raw_score", *self.trees[first : first + step]])
-            rows = computed_once(rows, "raw_score", F.expr(subtotal))
+        """Add raw_score, the sum of the reached leaves' shares, with probability and prediction.
+
+        Trees that fit a generated method become SQL expressions. Larger ones are walked in NumPy,
+        which adds up the same shares in the same order.
+        """
+        step = SPLITS_PER_METHOD // max(1, *(len(tree) // 2 for tree in self.trees))
+        if step:
+            rows = rows.withColumn("raw_score", F.lit(0.0))
+            for first in range(0, len(self.trees), step):
+                branches = [_branch(tree, 1) for tree in self.trees[first : first + step]]
+                subtotal = F.expr(" + ".join(["raw_score", *branches]))
+                rows = computed_once(rows, "raw_score", subtotal)
+        else:
+            rows = computed_once(rows, "raw_score", _walked(self.trees))
         return with_prediction(rows.withColumn("probability", F.col("raw_score") / len(self.trees)))
 
 
-def _branch(tree: Mapping[int, Row], node_no: int) -> str:
+def _is_leaf(node: Row) -> bool:
+    return node.feature is None or node.threshold is None
+
+
+def _reachable(tree: Tree, node_no: int) -> Iterator[tuple[int, Row]]:
     if node_no not in tree:
         raise ValueError(f"a tree of the saved forest lacks its node {node_no}")
     node = tree[node_no]
-    if node.feature is None or node.threshold is None:
+    yield node_no, node
+    if not _is_leaf(node):
+        if node.feature not in FEATURES:
+            raise ValueError(f"the saved forest splits on the unknown feature {node.feature!r}")
+        yield from _reachable(tree, 2 * node_no)
+        yield from _reachable(tree, 2 * node_no + 1)
+
+
+def _branch(tree: Tree, node_no: int) -> str:
+    node = tree[node_no]
+    if _is_leaf(node):
         return _literal(node.yes_share)
-    if node.feature not in FEATURES:
-        raise ValueError(f"the saved forest splits on the unknown feature {node.feature!r}")
     low, high = _branch(tree, 2 * node_no), _branch(tree, 2 * node_no + 1)
     return f"if({node.feature} <= {_literal(node.threshold)}, {low}, {high})"
 
 
+def _walked(trees: Sequence[Tree]) -> Column:
+    """The sum of the leaves' shares, by moving a whole batch down each tree a level at a time."""
+    features = sorted({n.feature for tree in trees for n in tree.values() if not _is_leaf(n)})
+
+    def as_arrays(tree: Tree) -> list[np.ndarray]:
+        """Column, threshold, share and the places of both children; a leaf leads to itself."""
+        place = {node_no: at for at, node_no in enumerate(tree)}
+        nodes = [
+            (0, 0.0, node.yes_share, place[number], place[number])
+            if _is_leaf(node)
+            else (features.index(node.feature), node.threshold, node.yes_share)
+            + (place[2 * number], place[2 * number + 1])
+            for number, node in tree.items()
+        ]
+        return list(map(np.array, zip(*nodes)))
+
+    tables = [(max(tree).bit_length() - 1, *as_arrays(tree)) for tree in trees]
+
+    def walk(*columns: pa.Array) -> pa.Array:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+        rows, total = np.arange(values.shape[1]), np.zeros(values.shape[1])
+        for depth, column, threshold, share, low, high in tables:
+            at = np.zeros_like(rows)
+            for _ in range(depth):
+                at = np.where(values[column[at], rows] <= threshold[at], low[at], high[at])
+            total += share[at]
+        return pa.array(total)
+
+    return F.arrow_udf(walk, "double")(*features)
+
+
 def _literal(number: float) -> str:
     return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
