@@ -115,7 +115,7 @@ def fill_with_medians(
     """
     if measures is None:
         numeric = (column for column in rows.schema if isinstance(column.dataType, NumericType))
-        measures = [column.name for column in numeric if column.nullable and column.name not in keys]
+        measures = [each.name for each in numeric if each.nullable and each.name not in keys]
     group = Window.partitionBy(*keys)
     filled = {name: F.coalesce(name, F.median(name).over(group)) for name in measures}
     return rows.withColumns(filled)

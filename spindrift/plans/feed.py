@@ -44,8 +44,8 @@ def storm_systems(alerts: DataFrame) -> DataFrame:
             )
         )
         roots = connected_components(work, _links(distinct))
-        systems = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("id"))
-        summary = systems.agg(
+        systems = distinct.join(roots, "node", "left")
+        summary = systems.groupBy(F.coalesce("root", "node").alias("id")).agg(
             F.min("observed_at").alias("started_at"),
             F.min(F.struct("observed_at", "station_id"))["station_id"].alias("first_station"),
             F.max("observed_at").alias("ended_at"),
@@ -92,7 +92,8 @@ def median_fill_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = SavedForest.load(spark, data_dir)
     stations = read_table(spark, data_dir, "watch_stations")
     reports = parse_reports(read_table(spark, data_dir, "feed_snapshots"), stations)
-    peers = F.collect_list(F.struct("station_id", *FEATURES)).over(Window.partitionBy("snapshot_id"))
+    snapshot = Window.partitionBy("snapshot_id")
+    peers = F.collect_list(F.struct("station_id", *FEATURES)).over(snapshot)
     complete = reports.select("station_id", *FEATURES, peers.alias("peers")).dropna()
     others = F.filter("peers", lambda peer: peer.station_id != F.col("station_id"))
 

@@ -187,7 +187,7 @@ def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the watched stations that have wind speed, gust and pressure.
 
-    The watch list is kept by hand and small. As a filter it reaches the scan, which a join would not.
+    The watch list is kept by hand and small. As a filter it reaches the scan; a join would not.
     """
     measures = ("wspd", "gst", "pres")
     watched = [row.station_id for row in read_table(spark, data_dir, "watch_stations").collect()]

@@ -190,7 +190,8 @@ class UpsertTable(Versions):
         Only the partitions in which the two differ are rewritten, and if none, nothing is
         published.
         """
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        signed = before.selectExpr("*", "-1 AS sign")
+        signed = signed.unionByName(after.selectExpr("*", "1 AS sign"))
         balances = signed.groupBy(before.columns).agg(F.sum("sign").alias("sign"))
         with staging(balances.where("sign != 0")) as differences:
             changed = self.partitions_of(differences)
@@ -226,6 +227,6 @@ class StationTable(UpsertTable):
 
     def partitions_from(self, firsts: Collection[str]) -> set[str]:
         """The stored partitions in the bucket of one of the given ones, and no earlier than it."""
-        earliest = {name.partition("_")[2]: name for name in sorted(firsts, reverse=True)}
+        first = {name.partition("_")[2]: name for name in sorted(firsts, reverse=True)}
         stored_in = ((name, name.partition("_")[2]) for name in self.partitions())
-        return {name for name, bucket in stored_in if bucket in earliest and name >= earliest[bucket]}
+        return {name for name, bucket in stored_in if bucket in first and name >= first[bucket]}

@@ -75,7 +75,7 @@ def test_reports_need_no_logging(spark, tables):
 
 def test_a_normal_weighs_days_and_not_readings(spark, tables):
     times = [DAY, DAY + HOUR, DAY + 2 * HOUR, DAY.replace(year=2021), DAY]
-    rows = [reading(0, "a", at, wspd=speed) for at, speed in zip(times, (1.0, 2.0, 3.0, 10.0, 99.0))]
+    rows = [reading(0, "a", at, wspd=wspd) for at, wspd in zip(times, (1.0, 2.0, 3.0, 10.0, 99.0))]
     found = climate.monthly_climatology(spark, tables(readings=rows))
     assert_rows(found, [("a", 1, "wspd", 2, 6.0, 1.0, 10.0)])
 
@@ -153,6 +153,7 @@ def test_an_hour_is_labelled_by_the_storms_of_the_next_six(spark, tables):
         row["pres"] = float(pressure)
     data_dir = tables(readings=readings, storm_events=storms((10, "Gale"), (5, None)))
     inputs = read_table(spark, data_dir, "readings"), read_storms(spark, data_dir)
-    found = storm_ahead.station_hours(*inputs).selectExpr("hour(hour_start)", "pres_change", "label")
+    hours = storm_ahead.station_hours(*inputs)
+    found = hours.selectExpr("hour(hour_start)", "pres_change", "label")
     assert_rows(found, [(3, -9.0, "no"), (4, 0.0, "yes"), (7, 4.0, "yes"), (10, -3.0, "no")])
     assert storm_ahead.storm_ahead_forecast_job(spark, data_dir).isEmpty()

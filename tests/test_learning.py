@@ -100,7 +100,8 @@ def test_every_example_is_scored_and_held_out_skill_is_reported(
     assert _auc(test, "probability") >= _auc(test, "gst") - AUC_MARGIN
 
     report = report_of(frames[query])
-    assert report["auc"] == pytest.approx(_auc(test, "probability")) and "Model" in report["learner"]
+    assert report["auc"] == pytest.approx(_auc(test, "probability"))
+    assert "Model" in report["learner"]
     right = test.prediction == (test.label == "yes")
     assert report["weighted_recall"] == pytest.approx(right.mean())
 
