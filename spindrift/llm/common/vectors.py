@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from spindrift.llm.common.arrays import flat_lists
 
@@ -14,6 +15,11 @@ def is_finite(vector: str) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def component_type(vectors: DataFrame) -> DataType:
+    """The type of the numbers in the embeddings."""
+    return vectors.select("embedding").schema[0].dataType.elementType
+
+
 def one_per_id(vectors: DataFrame, usable: Column, element_type: str) -> DataFrame:
     """Each vec_id that is not null, with the smallest of its usable embeddings or else null."""
     embedding = F.when(usable, F.col("embedding").cast(f"array<{element_type}>"))
@@ -31,9 +37,11 @@ def shape_of(vectors: DataFrame) -> tuple[int, int]:
     return count, width or 0
 
 
-def matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row per vector; shorter vectors are filled up with zeros."""
+def matrix(
+    embeddings: pa.Array | pa.ChunkedArray, width: int, dtype: type | None = None
+) -> np.ndarray:
+    """One row per vector, by default in its own type; shorter ones are filled up with zeros."""
     values, offsets = flat_lists(embeddings)
-    rows = np.zeros((len(embeddings), width), values.dtype)
+    rows = np.zeros((len(embeddings), width), dtype or values.dtype)
     rows[np.arange(width) < np.diff(offsets)[:, None]] = values
     return rows

@@ -19,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from spindrift.llm.common.arrays import flat_lists, lists, offsets_of, owners, run_offsets
 from spindrift.llm.common.components import LINK_SUMMARY, summarise_links, with_links
 from spindrift.llm.common.tiles import dealt_into_parts, memberships, tiles
-from spindrift.llm.common.vectors import is_finite, matrix, one_per_id, shape_of
+from spindrift.llm.common.vectors import component_type, is_finite, matrix, one_per_id, shape_of
 from spindrift.llm.embedding_dedup import geometry
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
 from spindrift.operators.components import connected_components
@@ -75,8 +76,10 @@ def near_duplicate_vectors(
     """
     ship_package(vectors.sparkSession)
     usable = is_finite("embedding") & F.exists("embedding", lambda value: value != 0)
+    # Floats are stored and shuffled as they are, and become doubles only inside the tasks.
+    stored_as = "float" if component_type(vectors) == FloatType() else "double"
     with Workspace(vectors.sparkSession) as work:
-        rows = work.stage(one_per_id(vectors, usable, "double"))
+        rows = work.stage(one_per_id(vectors, usable, stored_as))
         nodes = work.stage(
             rows.dropna()
             .groupBy("embedding")
@@ -120,15 +123,14 @@ def _sample(nodes: DataFrame, count: int, purpose: str) -> DataFrame:
 
 def _true_link_count(nodes: DataFrame, audited: pa.Table, width: int, min_cosine: float) -> int:
     """The links of the audited nodes, by comparing them with every node."""
-    known = nodes.sparkSession.sparkContext.broadcast(
-        (np.asarray(audited["node"]), geometry.directions(matrix(audited["embedding"], width)))
-    )
+    points = geometry.directions(matrix(audited["embedding"], width, float))
+    known = nodes.sparkSession.sparkContext.broadcast((np.asarray(audited["node"]), points))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, queries = known.value
         for batch in batches:
             for rows in (batch[part] for part in geometry.chunks(len(batch), len(ids))):
-                cosines = geometry.directions(matrix(rows["embedding"], width)) @ queries.T
+                cosines = geometry.directions(matrix(rows["embedding"], width, float)) @ queries.T
                 linked = (cosines >= min_cosine) & (np.asarray(rows["node"])[:, None] != ids)
                 yield pa.record_batch({"links": [linked.sum(axis=1) @ np.asarray(rows["copies"])]})
 
@@ -142,19 +144,22 @@ class _Index:
     settings: GraphSettings
 
     def links(self, work: Workspace, nodes: DataFrame, count: int) -> DataFrame:
-        members = memberships(work.stage(self._with_clusters(nodes, count)))
+        """The link summaries of all tiles. Members get their vectors only once they are dealt."""
+        members = memberships(work.stage(self._clusters(nodes, count)))
         dealt = work.stage(dealt_into_parts(work, members, F.lit(1 / self.settings.shard_rows)))
-        edges = dealt.groupBy("group", "part").applyInArrow(
+        shards = dealt.join(nodes, "node").select("group", "part", "node", "embedding")
+        edges = shards.groupBy("group", "part").applyInArrow(
             lambda shard: self._build(shard), "node long, neighbours array<long>"
         )
         united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-        graph = dealt.join(work.stage(edges.groupBy("node").agg(united)), "node")
+        adjacency = work.stage(edges.groupBy("node").agg(united))
+        graph = dealt.join(nodes, "node").join(adjacency, "node")
         return work.stage(tiles(graph).applyInArrow(lambda tile: self._search(tile), LINK_SUMMARY))
 
     def _points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return geometry.directions(matrix(rows["embedding"], self.width)).astype(np.float32)
+        return geometry.directions(matrix(rows["embedding"], self.width, float)).astype(np.float32)
 
-    def _with_clusters(self, nodes: DataFrame, count: int) -> DataFrame:
+    def _clusters(self, nodes: DataFrame, count: int) -> DataFrame:
         settings = self.settings
         clusters = math.ceil(count * settings.overlap / (_CLUSTER_FILL * settings.shard_rows))
         sample_rows = min(settings.sample_rows, clusters * _SAMPLE_ROWS_PER_CLUSTER)
@@ -168,7 +173,8 @@ class _Index:
             found = geometry.nearest(points, centres.value, overlap)
             return lists(found.ravel(), np.arange(len(points) + 1) * overlap)
 
-        return nodes.withColumn("groups", F.arrow_udf(nearest_clusters, "array<long>")("embedding"))
+        groups = F.arrow_udf(nearest_clusters, "array<long>")("embedding")
+        return nodes.select("node", groups.alias("groups"))
 
     def _build(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -208,7 +214,7 @@ class _Index:
             found[np.ix_(met_before, met_before)] = False
 
         left, right = np.nonzero(np.triu(found | found.T, 1))
-        cosines = geometry.pair_cosines(matrix(tile["embedding"], self.width), left, right)
+        cosines = geometry.pair_cosines(matrix(tile["embedding"], self.width, float), left, right)
         linked = cosines >= self.min_cosine
         nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
         return summarise_links(nodes, copies, left[linked], right[linked])

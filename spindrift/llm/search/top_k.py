@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from spindrift.llm.common.vectors import is_finite, matrix, one_per_id, shape_of
+from spindrift.llm.common.vectors import component_type, is_finite, matrix, one_per_id, shape_of
 from spindrift.llm.search.ball_tree import NO_ID, BallTree, Leaderboard
 from spindrift.operators.frames import arrow_schema, no_rows
 from spindrift.storage.scratch import Workspace
@@ -76,7 +76,7 @@ def top_k_by_inner_product(
 
 
 def _holds_integers(table: DataFrame) -> bool:
-    return isinstance(table.select("embedding").schema[0].dataType.elementType, IntegralType)
+    return isinstance(component_type(table), IntegralType)
 
 
 def _usable(table: DataFrame, score_type: str) -> DataFrame:
