@@ -3,6 +3,9 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+
+from spindrift.llm.common.vectors import matrix
 
 _KMEANS_ROUNDS = 8
 # Large products are worked out in chunks of so many numbers.
@@ -26,6 +29,11 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def points_of(rows: pa.Table | pa.RecordBatch, width: int, dtype: type = np.float32) -> np.ndarray:
+    """The embeddings of the rows at length 1. Single precision is enough to find the way."""
+    return directions(matrix(rows["embedding"], width, float)).astype(dtype, copy=False)
+
+
 def pair_products(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:

@@ -11,7 +11,6 @@
 
 import math
 import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,6 +25,8 @@ from spindrift.llm.common.components import LINK_SUMMARY, summarise_links, with_
 from spindrift.llm.common.tiles import dealt_into_parts, memberships, tiles
 from spindrift.llm.common.vectors import component_type, is_finite, matrix, one_per_id, shape_of
 from spindrift.llm.embedding_dedup import geometry
+from spindrift.llm.embedding_dedup.audit import Recall, measure_recall, true_links
+from spindrift.llm.embedding_dedup.clusters import ClusterTree
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
 from spindrift.operators.components import connected_components
 from spindrift.storage.scratch import Workspace
@@ -36,14 +37,14 @@ _ATTEMPTS = 3
 _SEARCH_MARGIN = 0.03
 # Clusters aim at this share of a shard, so that those of ordinary size need no splitting.
 _CLUSTER_FILL = 0.6
-_SAMPLE_ROWS_PER_CLUSTER = 64
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """How the graph is built, searched and audited.
 
-    The clusters are fitted on at most sample_rows vectors, which also bounds their number.
+    The clusters are the leaves of a tree with at most branching children at each fork. These are
+    fitted on about 64 vectors each. The audit compares audit_rows vectors with all others.
     """
 
     overlap: int = 3
@@ -51,10 +52,14 @@ class GraphSettings:
     degree: int = 16
     alpha: float = 1.1
     search_steps: int = 12
-    sample_rows: int = 65_536
+    branching: int = 1024
     audit_rows: int = 1024
     min_recall: float = 0.95
 
+    def __post_init__(self) -> None:
+        if self.branching < 2 or min(self.overlap, self.shard_rows, self.audit_rows) < 1:
+            raise ValueError("branching is at least 2; overlap and numbers of rows are positive")
+
     def widened(self) -> "GraphSettings":
         return replace(self, overlap=2 * self.overlap, search_steps=2 * self.search_steps)
 
@@ -66,8 +71,9 @@ def near_duplicate_vectors(
 
     Returns one row per vec_id: n_links (the other vectors linked directly), component_id (the
     smallest vec_id that links lead to), kept (whether that is its own) and audited_recall (the
-    share of the audited vectors' true links that were found, the same in every row). If that stays
-    below min_recall after three attempts, there is a warning.
+    share of the audited vectors' true links that were found, the same in every row). If that, or
+    the share among vectors with few links, stays below min_recall after three attempts, there is a
+    warning.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with
     nothing. Rows without a vec_id are left out, and a repeated one counts once, with its smallest
@@ -90,53 +96,28 @@ def near_duplicate_vectors(
         columns = "vec_id", "n_links", "component_id"
         alone = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
         result = rows.join(linked, "embedding").select(*columns).union(alone)
-        return work.result(
-            result.withColumns(
-                {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)}
-            )
-        )
+        marks = {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall.overall)}
+        return work.result(result.withColumns(marks))
 
 
 def _audited_links(
     work: Workspace, nodes: DataFrame, min_cosine: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, Recall]:
     count, width = shape_of(nodes)
     if not count:
-        return nodes.selectExpr("node", "0L AS n_links", "node AS root"), 1.0
-    audited = work.stage(_sample(nodes, settings.audit_rows, "audit"))
-    expected = _true_link_count(nodes, audited.toArrow(), width, min_cosine)
+        return nodes.selectExpr("node", "0L AS n_links", "node AS root"), Recall()
+    expected = work.stage(true_links(nodes, settings.audit_rows, width, min_cosine))
     for _ in range(_ATTEMPTS):
         summaries = _Index(width, min_cosine, settings).links(work, nodes, count)
-        found = summaries.join(audited, "node", "left_semi").agg(F.sum("n_links")).first()[0]
-        recall = min(1.0, (found or 0) / expected) if expected else 1.0
-        if recall >= settings.min_recall:
+        recall = measure_recall(expected, summaries)
+        if recall.lowest >= settings.min_recall:
             break
         settings = settings.widened()
     else:
-        warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=3)
+        warnings.warn(f"too few of the audited links were found: {recall}", stacklevel=3)
     return summaries, recall
 
 
-def _sample(nodes: DataFrame, count: int, purpose: str) -> DataFrame:
-    return nodes.sort(F.xxhash64(F.lit(purpose), "node")).limit(count)
-
-
-def _true_link_count(nodes: DataFrame, audited: pa.Table, width: int, min_cosine: float) -> int:
-    """The links of the audited nodes, by comparing them with every node."""
-    points = geometry.directions(matrix(audited["embedding"], width, float))
-    known = nodes.sparkSession.sparkContext.broadcast((np.asarray(audited["node"]), points))
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries = known.value
-        for batch in batches:
-            for rows in (batch[part] for part in geometry.chunks(len(batch), len(ids))):
-                cosines = geometry.directions(matrix(rows["embedding"], width, float)) @ queries.T
-                linked = (cosines >= min_cosine) & (np.asarray(rows["node"])[:, None] != ids)
-                yield pa.record_batch({"links": [linked.sum(axis=1) @ np.asarray(rows["copies"])]})
-
-    return nodes.mapInArrow(count_links, "links long").agg(F.sum("links")).first()[0]
-
-
 @dataclass(frozen=True)
 class _Index:
     width: int
@@ -145,8 +126,11 @@ class _Index:
 
     def links(self, work: Workspace, nodes: DataFrame, count: int) -> DataFrame:
         """The link summaries of all tiles. Members get their vectors only once they are dealt."""
-        members = memberships(work.stage(self._clusters(nodes, count)))
-        dealt = work.stage(dealt_into_parts(work, members, F.lit(1 / self.settings.shard_rows)))
+        settings = self.settings
+        clusters = math.ceil(count * settings.overlap / (_CLUSTER_FILL * settings.shard_rows))
+        tree = ClusterTree(self.width, settings.branching, settings.overlap, self.min_cosine)
+        members = memberships(tree.groups(work, nodes, clusters))
+        dealt = work.stage(dealt_into_parts(work, members, F.lit(1 / settings.shard_rows)))
         shards = dealt.join(nodes, "node").select("group", "part", "node", "embedding")
         edges = shards.groupBy("group", "part").applyInArrow(
             lambda shard: self._build(shard), "node long, neighbours array<long>"
@@ -156,30 +140,10 @@ class _Index:
         graph = dealt.join(nodes, "node").join(adjacency, "node")
         return work.stage(tiles(graph).applyInArrow(lambda tile: self._search(tile), LINK_SUMMARY))
 
-    def _points(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return geometry.directions(matrix(rows["embedding"], self.width, float)).astype(np.float32)
-
-    def _clusters(self, nodes: DataFrame, count: int) -> DataFrame:
-        settings = self.settings
-        clusters = math.ceil(count * settings.overlap / (_CLUSTER_FILL * settings.shard_rows))
-        sample_rows = min(settings.sample_rows, clusters * _SAMPLE_ROWS_PER_CLUSTER)
-        sample = self._points(_sample(nodes, sample_rows, "clusters").toArrow())
-        fitted = geometry.centroids(sample, clusters, self.min_cosine)
-        centres = nodes.sparkSession.sparkContext.broadcast(fitted)
-        overlap = min(settings.overlap, len(fitted))
-
-        def nearest_clusters(embeddings: pa.Array) -> pa.Array:
-            points = self._points(pa.record_batch({"embedding": embeddings}))
-            found = geometry.nearest(points, centres.value, overlap)
-            return lists(found.ravel(), np.arange(len(points) + 1) * overlap)
-
-        groups = F.arrow_udf(nearest_clusters, "array<long>")("embedding")
-        return nodes.select("node", groups.alias("groups"))
-
     def _build(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        nodes = np.asarray(shard["node"])
-        chosen = robust_prune(self._points(shard), self.settings.degree, self.settings.alpha)
+        nodes, points = np.asarray(shard["node"]), geometry.points_of(shard, self.width)
+        chosen = robust_prune(points, self.settings.degree, self.settings.alpha)
         used = chosen >= 0
         neighbours = lists(nodes[chosen[used]], offsets_of(used.sum(axis=1)))
         return pa.table({"node": nodes, "neighbours": neighbours})
@@ -188,7 +152,7 @@ class _Index:
         """The part of the united graph that lies within a shard."""
         neighbours, offsets = flat_lists(shard["neighbours"])
         targets = np.asarray(pc.fill_null(pc.index_in(pa.array(neighbours), shard["node"]), -1))
-        inside, points = targets >= 0, self._points(shard)
+        inside, points = targets >= 0, geometry.points_of(shard, self.width)
         entries = medoids(points, self.min_cosine)
         return FlatGraph(points, owners(offsets)[inside], targets[inside], entries)
 
@@ -201,7 +165,7 @@ class _Index:
         found = np.zeros((len(tile), len(tile)), bool)
         for asking, searched in zip(shards, reversed(shards)):
             pairs = self._graph(tile[searched]).range_search(
-                self._points(tile[asking]),
+                geometry.points_of(tile[asking], self.width),
                 self.min_cosine - _SEARCH_MARGIN,
                 self.settings.search_steps,
                 homes,

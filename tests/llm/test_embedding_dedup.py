@@ -1,15 +1,19 @@
 """Graph-based near-duplicate detection against the cosines of all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from spindrift.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from spindrift.llm.embedding_dedup import GraphSettings, clusters, near_duplicate_vectors
+from spindrift.llm.embedding_dedup.audit import Recall, measure_recall
 from spindrift.llm.embedding_dedup.geometry import directions
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
+from spindrift.operators.frames import literal_rows
+from spindrift.storage.scratch import Workspace
 from tests.llm.support import components_and_links, embeddings, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 
 def near(generator: np.random.Generator, points: np.ndarray, low: float, high: float) -> np.ndarray:
@@ -20,14 +24,14 @@ def near(generator: np.random.Generator, points: np.ndarray, low: float, high: f
     return cosine * points + np.sqrt(1 - cosine**2) * aside
 
 
-@pytest.mark.parametrize("overlap", [3, 1])
-def test_recall_with_pairs_around_the_threshold_and_a_hot_group(spark, overlap):
+@pytest.mark.parametrize(("overlap", "branching"), [(3, 1024), (1, 1024), (3, 12)])
+def test_recall_with_pairs_around_the_threshold_and_a_hot_group(spark, overlap, branching):
     generator = np.random.default_rng(1)
     lone = directions(generator.normal(size=(900, 48)))
     hot = near(generator, lone[[899] * (500 if overlap > 1 else 1)], 0.97, 1.0)
     points = np.concatenate([lone, near(generator, lone[:400], 0.88, 0.94), lone[:20], hot])
     rows = enumerate((points * generator.choice([1, 1, 3.7], (len(points), 1))).tolist())
-    settings = GraphSettings(overlap=overlap, shard_rows=200)
+    settings = GraphSettings(overlap=overlap, shard_rows=200, branching=branching)
     found = near_duplicate_vectors(embeddings(spark, rows), 0.9, settings).sort("vec_id").toPandas()
 
     links = np.argwhere(np.triu(points @ points.T >= 0.9, 1)).tolist()
@@ -39,6 +43,33 @@ def test_recall_with_pairs_around_the_threshold_and_a_hot_group(spark, overlap):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_tree_has_more_clusters_than_any_task_fits(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "SLICE_ROWS", 300)
+    points = np.random.default_rng(3).normal(size=(3000, 8)).tolist()
+    nodes = embeddings(spark, enumerate(points), "float").toDF("node", "embedding")
+    tree = clusters.ClusterTree(width=8, branching=6, overlap=2, max_cosine=0.99)
+    with Workspace(spark) as work:
+        groups = dict(tuples(tree.groups(work, nodes, clusters=30)))
+    sizes = Counter(group for own in groups.values() for group in own)
+    assert len(groups) == 3000 and all(len(set(own)) == 2 for own in groups.values())
+    assert 25 <= len(sizes) <= 36 and max(sizes.values()) < 400
+
+
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    expected = literal_rows(spark, [(1, 996), (2, 2), (3, 2)], "node long, true_links long")
+    found = literal_rows(spark, [(1, 900), (1, 96), (2, 1), (9, 5)], "node long, n_links long")
+    assert measure_recall(expected, found) == Recall(overall=0.997, isolated=0.25)
+    assert measure_recall(expected.limit(0), found) == Recall(1.0, 1.0)
+
+
+def test_floats_are_compared_in_double_precision(spark):
+    side = float(np.float32(0.4843221))
+    cosine = 1 / math.hypot(1, side)
+    rows = embeddings(spark, [(1, [1.0, 0.0]), (2, [1.0, side])], "float")
+    for margin, links in (-1e-12, 1), (1e-12, 0):
+        assert_rows(near_duplicate_vectors(rows, cosine + margin).select("n_links"), [(links,)] * 2)
+
+
 def test_a_search_from_the_medoids_finds_points_that_it_is_not_told_of():
     generator = np.random.default_rng(2)
     points = directions(generator.normal(size=(1500, 32)))
