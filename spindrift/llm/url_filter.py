@@ -1,18 +1,22 @@
 """Allowing and blocking URLs by the longest matching rule, with a broadcast trie."""
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindrift.llm.common.columns import with_computed
+from spindrift.llm.common.columns import named, with_computed
+from spindrift.storage.scratch import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_BYTES = 16 * 1024 * 1024
 
+_ADDRESS = ["host", "path"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -94,7 +98,7 @@ def judge_urls(
     default: str = ALLOW,
     max_rule_bytes: int = MAX_RULE_BYTES,
 ) -> DataFrame:
-    """Add host, path, rule and verdict for the column url, without a shuffle.
+    """Add host, path, rule and verdict for the column url.
 
     The host runs from the first '://' to '/', '?', '#' or the end, with A-Z in lower case; a port
     or user name stays part of it. The path runs on to '?', '#' or the end and keeps its case. Both
@@ -102,26 +106,65 @@ def judge_urls(
     verdict is the default: 'allow' makes the rules a block list, 'block' an allow list.
 
     Each row is judged by itself, so repeated rows stay and an empty table stays empty. Columns
-    named like the results are replaced, all others kept. Every task holds all rules, so their
-    text may not exceed max_rule_bytes.
+    named like the results are replaced, all others kept.
+
+    A broadcast trie holds at most max_rule_bytes of rule text, and while one is enough nothing is
+    shuffled. A longer list becomes several tries that judge the distinct addresses in turn; the
+    longest of their matches is then joined to the pages, with the same result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default is 'allow' or 'block', not {default!r}")
+    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    pages = pages.drop(*_ADDRESS, "rule", "verdict").withColumns({"host": host, "path": path})
+
+    tries = _bounded_tries(rules, max_rule_bytes)
+    first, second = next(tries), next(tries, None)
+    if second is None:
+        matched = _with_longest_match(pages, first)
+    else:
+        matched = _with_longest_of_all(pages, itertools.chain([first, second], tries))
+    return matched.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _bounded_tries(rules: Iterable[UrlRule], max_bytes: int) -> Iterator[RuleTrie]:
+    """At least one trie. A rule that exceeds the bound by itself gets one of its own."""
     trie, size = RuleTrie(), 0
     for rule in rules:
-        size += len(rule.pattern.encode())
-        if size > max_rule_bytes:
-            raise ValueError(f"the rules exceed max_rule_bytes = {max_rule_bytes}")
+        length = len(rule.pattern.encode())
+        if size and size + length > max_bytes:
+            yield trie
+            trie, size = RuleTrie(), 0
         trie.add(rule)
-    shared_trie = pages.sparkSession.sparkContext.broadcast(trie)
+        size += length
+    yield trie
+
+
+def _with_longest_match(addresses: DataFrame, trie: RuleTrie) -> DataFrame:
+    """Add rule and verdict, which are null where no rule of this trie fits."""
+    shared_trie = addresses.sparkSession.sparkContext.broadcast(trie)
 
     def judge(paths: pa.Array, hosts: pa.Array) -> list:
         found = list(map(shared_trie.value.longest_match, hosts.to_pylist(), paths.to_pylist()))
         patterns = [rule.pattern if rule else None for rule in found]
-        return [hosts, paths, patterns, [rule.verdict if rule else default for rule in found]]
+        return [patterns, [rule.verdict if rule else None for rule in found]]
 
-    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    schema = "host string, path string, rule string, verdict string"
-    return with_computed(pages, judge, schema, path, host)
+    schema = "rule string, verdict string"
+    return with_computed(addresses, judge, schema, F.col("path"), F.col("host"))
+
+
+def _with_longest_of_all(pages: DataFrame, tries: Iterable[RuleTrie]) -> DataFrame:
+    with Workspace(pages.sparkSession) as work:
+        addresses = work.stage(pages.select(_ADDRESS).distinct())
+        matches = [work.stage(_with_longest_match(addresses, trie).dropna()) for trie in tries]
+        longest = F.max_by(F.struct("rule", "verdict"), _precedence()).alias("longest")
+        by_address = reduce(DataFrame.union, matches).groupBy(_ADDRESS).agg(longest)
+        best = work.result(by_address.select(*_ADDRESS, "longest.*"))
+    return pages.join(best, _ADDRESS, "left").select(*map(named, pages.columns), "rule", "verdict")
+
+
+def _precedence() -> Column:
+    """UrlRule.precedence, from the columns rule and verdict."""
+    host = F.substring_index("rule", "/", 1)
+    return F.struct(F.length("rule"), F.length(host), F.col("verdict") == BLOCK)

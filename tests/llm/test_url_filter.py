@@ -63,8 +63,24 @@ def test_the_trie_finds_the_longest_of_all_fitting_rules():
             assert trie.longest_match(host, path) == next(iter(fit), None)
 
 
-def test_bad_or_too_many_rules_are_refused(spark):
+def test_rules_that_need_several_tries_give_the_same_verdicts(spark):
+    pages = with_clashing_columns(literal_rows(spark, [row[:1] for row in JUDGED], "url string"))
+    # These two lose ties: to the longer host of example.com/de/, and to the block of net/.
+    rules = [UrlRule.parse("allow com/de/tie/tie/"), *RULES, UrlRule.parse("allow net/")]
+    judged = judge_urls(pages, rules, max_rule_bytes=12)
+    assert judged.columns == judge_urls(pages, rules).columns
+    assert_rows(judged.select("url", "host", "path", "rule", "verdict"), JUDGED)
+    assert_clashing_columns_kept(judged)
+
+    tied = literal_rows(spark, [["http://example.com/de/tie/tie/"]], "url string")
+    assert_rows(judge_urls(tied, rules, max_rule_bytes=35).select("verdict"), [("block",)])
+
+
+def test_without_rules_all_get_the_default(spark):
+    pages = literal_rows(spark, [["http://a.de/"]], "url string")
+    assert_rows(judge_urls(pages, []).select("rule", "verdict"), [(None, "allow")])
+
+
+def test_a_malformed_rule_is_refused():
     with pytest.raises(ValueError, match="'allow' or 'block'"):
         UrlRule.parse("deny example.com")
-    with pytest.raises(ValueError, match="max_rule_bytes"):
-        judge_urls(literal_rows(spark, [], "url string"), RULES, max_rule_bytes=10)
