@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from spindrift.llm.queries import (
     quality_model,
 )
 from spindrift.llm.tables import read_corpus_table
+from spindrift.session import build_session
 from spindrift.storage.scratch import Workspace
 
 
@@ -86,3 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole row, whose columns its results cannot replace."""
     return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, metavar="DIR", help="folder of the tables")
+    parser.add_argument("--save", required=True, metavar="PATH", help="a new Parquet table")
+    options = parser.parse_args(arguments)
+    run(build_session("spindrift corpus pipeline"), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
