@@ -6,10 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from spindrift.findings import report_of
-from spindrift.jobs import replay, storm_ahead
-from spindrift.plans import climate, feed, quality, skill
+from spindrift.jobs import loading, replay, storm_ahead
+from spindrift.plans import climate, examples, feed, quality, skill, trends
+from spindrift.plans import storms as storm_plans
 from spindrift.sources.storms import read_storms
 from spindrift.sources.tables import read_table
+from spindrift.streaming import publisher
 from tests.support import assert_rows, deliver, file_lines, reading, report_line, snapshot
 
 DAY = datetime(2020, 1, 2)
@@ -157,3 +159,140 @@ def test_an_hour_is_labelled_by_the_storms_of_the_next_six(spark, tables):
     found = hours.selectExpr("hour(hour_start)", "pres_change", "label")
     assert_rows(found, [(3, -9.0, "no"), (4, 0.0, "yes"), (7, 4.0, "yes"), (10, -3.0, "no")])
     assert storm_ahead.storm_ahead_forecast_job(spark, data_dir).isEmpty()
+
+
+def test_skill_figures_of_five_examples(spark, tables):
+    readings = gusts((1, 25.0), (1, 5.0), (2, 15.0), (2, 6.0), (2, 4.0), (2, 99.0))
+    data_dir = tables(readings=readings, storm_events=storms((1, "Gale"), (2, None)))
+    assert_rows(skill.station_confusion_counts(spark, data_dir), [("a", 1, 1, 1, 2, 0.5, 0.5)])
+    assert_rows(skill.weighted_metrics(spark, data_dir), [(5, 0.6, 0.6, 0.6, 0.6, 0.4)])
+    assert_rows(skill.roc_auc(spark, data_dir), [("forest", 2, 3, 4 / 6), ("gst", 2, 3, 4 / 6)])
+    sweep = skill.threshold_sweep(spark, data_dir)
+    assert sweep.count() == 101
+    assert_rows(
+        sweep.where("threshold_pct IN (9, 10, 60, 90)"),
+        [
+            (9, 2, 3, 1.0, 1.0, 0.4),
+            (10, 1, 1, 0.5, 1 / 3, 0.5),
+            (60, 1, 0, 0.5, 0.0, 1.0),
+            (90, 0, 0, 0.0, 0.0, None),
+        ],
+    )
+
+
+def test_readings_at_and_between_storm_hours(spark, tables):
+    data_dir = tables(
+        readings=gusts((1, 20.0), (1.5, 9.0), (3, 8.0), (6, 7.0)),
+        storm_events=storms((1, "Gale"), (1, "Hail"), (3, None), (5, "Gale")),
+    )
+    one, three, five = (DAY + hours * HOUR for hours in (1, 3, 5))
+    assert_rows(
+        storm_plans.storm_reading_matches(spark, data_dir),
+        [
+            (0, "Gale", one, 0, "a", 5.0, 20.0),
+            (1, "Hail", one, 0, "a", 5.0, 20.0),
+            (2, None, three, 2, "a", 5.0, 8.0),
+            (3, "Gale", five, None, None, None, None),
+        ],
+    )
+    assert_rows(
+        storm_plans.nearest_storm_hours(spark, data_dir).drop("observed_at"),
+        [(0, one, five, 0, 240), (1, one, five, 30, 210), (2, one, five, 120, 120)]
+        + [(3, five, None, 60, None)],
+    )
+    balance = examples.label_balance(spark, data_dir)
+    assert_rows(balance, [("yes", 4, 1, 4 / 7, False), ("no", 3, 3, 3 / 7, True)])
+
+
+def test_a_storm_includes_its_first_and_last_minute(spark, tables):
+    events = storms((1, "Gale"), (9, None), (5, "Hail"))
+    for event, end_time in zip(events, (230, 930, 400)):
+        event.update(end_date="01/02/2020", end_time=end_time)
+    readings = gusts((0.5, 40.0), (1, 12.0), (2, 99.0), (2.5, 18.0), (2.75, 50.0))
+    found = storm_plans.storm_peak_conditions(spark, tables(readings=readings, storm_events=events))
+    assert_rows(
+        found.drop("began_at", "ended_at"),
+        [(0, "Gale", 3, 18.0, None, 1000.0, 5.0), (1, None, 0, None, None, None, None)],
+    )
+
+
+def test_one_windy_day_after_six_even_ones(spark, tables):
+    speeds = [3.0] * 6 + [10.0, 3.0]
+    rows = [reading(n, "a", DAY + (n - 6) * 24 * HOUR, wspd=wspd) for n, wspd in enumerate(speeds)]
+    data_dir = tables(readings=rows, storm_events=storms((23, "Gale")))
+    anomalies = trends.daily_anomalies(spark, data_dir)
+    assert_rows(anomalies, [("a", "wspd", DAY.date(), 10.0, 4.0, math.sqrt(7), "high")])
+    assert_rows(storm_plans.anomaly_storm_agreement(spark, data_dir), [("a", 2, 1, 0, 0, 1)])
+
+
+def test_summaries_of_four_gusts_and_a_missing_one(spark, tables):
+    data_dir = tables(readings=gusts((0, 1.0), (0.5, 2.0), (2, 3.0), (24, 10.0), (25, 99.0)))
+
+    def of(measure: str, query):
+        return query(spark, data_dir).where(f"measure = '{measure}'").drop("measure", "station_id")
+
+    summary = 4, 4.0, math.sqrt(50 / 3), 1.0, 1.75, 2.5, 4.75, 10.0
+    assert_rows(of("gst", climate.summary_statistics), [summary])
+    first, second = date(2020, 1, 2), date(2020, 1, 3)
+    assert_rows(of("gst", trends.daily_station_means), [(first, 3, 2.0), (second, 1, 10.0)])
+    hours = of("wspd", trends.hour_day_matrix).select("obs_date", "h00", "h01", "h02")
+    assert_rows(hours, [(first, 5.0, None, 5.0), (second, 5.0, 5.0, None)])
+    assert_rows(of("gst", quality.missing_value_profile), [(1, 4, 0.8, True)])
+    assert_rows(of("tide", quality.missing_value_profile), [(5, 0, 0.0, False)])
+    coverage = quality.station_coverage(spark, data_dir)
+    assert_rows(coverage, [("a", 5, DAY, DAY + 25 * HOUR, 2, 4, 0)])
+
+
+def test_the_blanket_rule_erases_a_true_pressure_and_leaks_its_code(spark, tables):
+    values = [(None, math.nan), (999.0, 999.0), (9999.0, 99.0), (9999.0, 5.0), (1000.0, 6.0)]
+    rows = [reading(0, "a", DAY, pres=pres, wdir=wdir) for pres, wdir in values]
+    found = quality.missing_code_audit(spark, tables(readings=rows)).drop("station_id")
+    expected = [("pres", 1, 0, 2, 1, 1), ("wdir", 1, 1, 0, 1, 2)]
+    assert_rows(found.where("measure IN ('pres', 'wdir')"), expected)
+
+
+def test_a_spell_ends_at_a_low_wave_or_after_six_silent_hours(spark, tables):
+    waves = [(0, 4.0), (6, 5.0), (6, 1.0), (7, 5.0), (8, 3.9), (9, 4.5), (15.5, 6.0)]
+    rows = [reading(0, "a", DAY + hours * HOUR, wvht=wvht) for hours, wvht in waves]
+    spells = climate.high_wave_spells(spark, tables(readings=rows))
+    found = spells.selectExpr(
+        "hour(started_at)", "hour(ended_at)", "time_count", "peak_wvht", "hour(peak_at)"
+    )
+    assert_rows(found, [(0, 7, 3, 5.0, 6), (9, 9, 1, 4.5, 9), (15, 15, 1, 6.0, 15)])
+
+
+def test_a_large_outlier_hides_a_small_one_at_first(spark, tables):
+    rows = [reading(0, "a", DAY, wspd=wspd) for wspd in [2.0] * 8 + [6.0, 80.0]]
+    found = climate.wind_clipped_baseline(spark, tables(readings=rows))
+    assert_rows(found, [("a", 10, 8, 2, 2.0, 0.0)])
+
+
+def test_wanted_files_are_loaded_empty_or_missing(spark, tables):
+    head = "#YY MM DD hh mm\nunits"
+    lines = file_lines("x/ah2020.txt", f"{head}\njunk") + file_lines("y/ah2020.txt", head)
+    lines += file_lines("x/b.txt", head) + file_lines("x/C.txt", f"{head}\njunk")
+    entries = [("a", 2020), ("a", 2020), ("b", None), ("c", None)]
+    wanted = [{"station_id": name, "file_year": year} for name, year in entries]
+    assert_rows(
+        quality.missing_file_report(spark, tables(history_lines=lines, wanted_files=wanted)),
+        [
+            ("a", "ah2020.txt", 2020, 2, 1, "loaded"),
+            ("b", "b.txt", None, 1, 0, "empty"),
+            ("c", "c.txt", None, 0, 0, "missing"),
+        ],
+    )
+
+
+def test_a_full_an_empty_and_a_failed_poll(spark, tables):
+    lines = [report_line("a", DAY, gst=gust) for gust in (4, 99, "7,5")]
+    other = report_line("A", DAY, gst=1)
+    polls = [snapshot(1, DAY, "# head", *lines), snapshot(2, DAY, other), snapshot(3, DAY, *lines)]
+    polls[2]["status_code"] = 500
+    data_dir = tables(feed_snapshots=polls, watch_stations=[{"station_id": "a"}])
+    reports = loading.snapshot_reports(spark, data_dir).select("snapshot_id", "line_no", "gst")
+    assert_rows(reports, [(1, 2, 4.0), (1, 3, 99.0), (1, 4, None), (2, 1, 1.0)])
+    medians = publisher.snapshot_medians(spark, data_dir).where("feature IN ('gst', 'pres')")
+    assert_rows(medians, [(1, "gst", 2, 1, 51.5), (1, "pres", 0, 3, None)])
+    log = publisher.snapshot_poll_log(spark, data_dir)
+    outcomes = log.select("snapshot_id", "outcome", "message_count")
+    assert_rows(outcomes, [(1, "published", 3), (2, "empty", 0), (3, "failed", 0)])
