@@ -21,7 +21,7 @@ from spindrift.storage.scratch import staging
 PASSAGE_BYTES = 512
 # A short text says little. At this length its evidence counts half against the share of good ones.
 HALF_WEIGHT_BYTES = 200
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 6
 CALIBRATION_FOLDS = 4
 
 
@@ -62,7 +62,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_examples: int = 10_000,
     max_sample_bytes: int = 16 * 1024 * 1024,
-    dictionary_bytes: int = 112_640,
+    dictionary_bytes: int = 512 * 1024,
     seed: int = 42,
 ) -> QualityModel:
     """Fit on a random sample of the documents (doc_id, text) that have labels (doc_id, quality).
@@ -71,8 +71,10 @@ def fit_quality_model(
     calibration sees each example only through dictionaries that were trained without it.
 
     Labels other than 0 and 1 are ignored, as are null ids and null or empty texts. A doc_id counts
-    once, with the lowest of its labels. Without examples of both labels, every text gets the
-    smoothed share of good ones, which is 0.5 if there are none at all.
+    once, with the lowest of its labels. So do copies of a text that have the same label: a large
+    group would crowd out the other examples, and be known in every fold of the calibration.
+    Without examples of both labels, every text gets the smoothed share of good ones, which is 0.5
+    if there are none at all.
     """
     texts, is_good = _sample(documents, labels, max_examples, max_sample_bytes, seed)
     base = float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
@@ -118,6 +120,8 @@ def _sample(
         .where(F.length("text") > 0)
         .groupBy(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "quality")
         .agg(F.min("text").alias("text"))
+        .groupBy("text", "quality")
+        .agg(F.min("draw").alias("draw"))
     )
     with staging(examples) as examples:
         fitting, room = [], max_bytes

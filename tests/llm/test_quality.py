@@ -65,6 +65,13 @@ def test_labels_that_teach_nothing_give_their_share(spark, rows, score):
     assert model.scores([b"any text"]) == pytest.approx([score])
 
 
+def test_copies_of_a_text_are_one_example(spark):
+    rows = labelled(1, 20)
+    copies = [(100 + number, *rows[1][1:]) for number in range(50)]
+    texts, _ = quality._sample(*tables(spark, rows + copies), 100, 10**9, 1)
+    assert sorted(texts) == sorted(text.encode() for _, text, _ in rows)
+
+
 def test_the_sample_keeps_both_bounds(spark):
     texts, labels = tables(spark, labelled(1, 100))
     assert len(quality._sample(texts, labels, 30, 10**9, 1)[0]) == 30
