@@ -12,6 +12,7 @@ from spindrift.findings import with_report
 from spindrift.functions.numbers import finite_or_null
 from spindrift.functions.times import month_start
 from spindrift.measures import MEASURES
+from spindrift.operators.frames import computed_once
 from spindrift.operators.joins import split_by_keys
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
@@ -76,22 +77,37 @@ class CurrentHistory:
         delivered = checkpointed(station_months.agg(F.min("observed_at").alias("observed_at")))
         touched = table.partitions_of(delivered)
         contested, _ = split_by_keys(table.read(touched), delivered.select("station_id"))
-        winners = _winners(contested.unionByName(rows, allowMissingColumns=True))
+        changes = _changes(contested, rows)
         if touched & table.partitions().keys():
-            table.revise(table.next_number(), KEY, contested, winners)
+            table.put(table.next_number(), KEY, changes)
         elif touched:
-            table.replace(table.next_number(), touched, winners)
+            table.replace(table.next_number(), touched, changes)
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    """The best row of each key. Each task drops its own losers before the shuffle."""
+def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows that a delivery adds or alters. Each task drops its own losers before the shuffle.
+
+    The join reuses the partitions of that aggregation, so each side is shuffled once.
+    """
     # Spark sorts by the keys, and is much faster with the more varied one in front.
-    best = candidates.groupBy("observed_at", "station_id").agg(
-        F.max(F.struct(*PRECEDENCE, *MEASURES)).alias("winner"),
-        F.bool_or("had_reading").alias("had_reading"),
+    key, unmarked = ["observed_at", "station_id"], F.lit(None).cast("boolean")
+    ranked = F.struct(*PRECEDENCE, *MEASURES)
+    challengers = (
+        delivered.unionByName(stored.limit(0), allowMissingColumns=True)
+        .withColumns({name: finite_or_null(name) for name in MEASURES})
+        .groupBy(key)
+        .agg(F.max(ranked).alias("challenger"), F.bool_or("had_reading").alias("is_reading"))
+    )
+    holders = stored.withColumn("incoming_line", unmarked)
+    holders = holders.select(*key, ranked.alias("holder"), "had_reading")
+    winner = F.greatest("challenger", "holder").withField("incoming_line", unmarked)
+    had_reading = F.col("is_reading") | F.coalesce("had_reading", F.lit(False))
+    return (
+        computed_once(challengers.join(holders, key, "left"), "winner", winner)
+        .where(~F.col("winner").eqNullSafe(F.col("holder")) | (had_reading != F.col("had_reading")))
+        .select(*KEY, "winner.*", had_reading.alias("had_reading"))
+        .drop("incoming_line")
     )
-    winners = best.select(*KEY, "winner.*", "had_reading").drop("incoming_line")
-    return winners.withColumns({name: finite_or_null(name) for name in MEASURES})
 
 
 def _write_rejects(output: JobOutput, rows: DataFrame) -> None:

@@ -184,6 +184,13 @@ class UpsertTable(Versions):
             elif touched:
                 self.replace(number, touched, changes)
 
+    def put(self, number: int, key: Sequence[str], changes: DataFrame) -> None:
+        """Add rows, one per key, in place of any stored ones. Without rows nothing is published."""
+        with staging(changes) as changes:
+            if changed := self.partitions_of(changes):
+                unchanged = self.read(changed).join(changes, [*key], "anti")
+                self.replace(number, changed, unchanged.unionByName(changes))
+
     def revise(self, number: int, key: Sequence[str], before: DataFrame, after: DataFrame) -> None:
         """Put the rows after in place of the stored rows before; each has one row per key.
 
