@@ -1,6 +1,8 @@
 """A byte-level BPE vocabulary as arrays, and the merge rounds that apply it to many words."""
 
+import base64
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -45,19 +47,55 @@ class Vocabulary:
             merge.split(" ") if isinstance(merge, str) else merge
             for merge in tokenizer["model"]["merges"]
         ]
-        triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
-        left, right, merged = np.array(triples, np.int32).reshape(-1, 3).T
+        pairs = [(ids[left], ids[right], rank) for rank, (left, right) in enumerate(merges)]
+        by_byte = sorted(_BYTE_OF_CHARACTER, key=_BYTE_OF_CHARACTER.get)
+        id_of_byte = [ids[character] for character in by_byte]
+        id_of_rank = [ids[left + right] for left, right in merges]
+        return cls._of(tokens, added, pairs, id_of_byte, id_of_rank)
+
+    @classmethod
+    def load_ranks(
+        cls, path: str | Path, special_tokens: Mapping[str, int] | None = None
+    ) -> "Vocabulary":
+        """Read a rank file of the tiktoken library: per line a token in base 64, and its id.
+
+        Any two tokens merge if they spell a third, and its id is their rank. The file names no
+        split pattern; it must have been trained with the one of word_cuts.
+        """
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ids = {base64.b64decode(token): int(number) for token, number in filter(None, lines)}
+        added = {content.encode(): number for content, number in (special_tokens or {}).items()}
+        tokens = {number: token for token, number in [*ids.items(), *added.items()]}
+        pairs = [
+            (ids[token[:cut]], ids[token[cut:]], number)
+            for token, number in ids.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        ]
+        id_of_byte = [ids[bytes([byte])] for byte in range(256)]
+        return cls._of(tokens, added, pairs, id_of_byte, range(max(tokens) + 1))
+
+    @classmethod
+    def _of(
+        cls,
+        tokens: Mapping[int, bytes],
+        added_ids: dict[bytes, int],
+        pairs: Sequence[tuple[int, int, int]],
+        id_of_byte: Sequence[int],
+        id_of_rank: Sequence[int],
+    ) -> "Vocabulary":
+        """pairs holds the left id, the right id and the rank of each merge."""
+        left, right, ranks = np.array(pairs, np.int32).reshape(-1, 3).T
         # A last key above all others gives every search something to end on.
         keys = np.append(_pair_key(left, right), np.iinfo(np.int64).max)
-        ranks = np.argsort(keys, kind="stable")
-        by_byte = sorted(_BYTE_OF_CHARACTER, key=_BYTE_OF_CHARACTER.get)
+        order = np.argsort(keys, kind="stable")
         return cls(
             token_bytes=pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)]),
-            added_ids=added,
-            id_of_byte=np.array([ids[character] for character in by_byte], np.int32),
-            id_of_rank=merged,
-            pair_keys=keys[ranks],
-            pair_ranks=ranks.astype(np.int32),
+            added_ids=added_ids,
+            id_of_byte=np.array(id_of_byte, np.int32),
+            id_of_rank=np.array(id_of_rank, np.int32),
+            pair_keys=keys[order],
+            pair_ranks=np.append(ranks, _NO_MERGE).astype(np.int32)[order],
         )
 
     def merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,14 @@
-"""BPE against the tokenizers library, and by round trips."""
+"""BPE against the tokenizers and tiktoken libraries, and by round trips."""
 
+import base64
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -16,6 +19,7 @@ from spindrift.llm.queries import TOKENIZER_FILE, default_vocabulary
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'", "s", "ll", "re", "S", "a", "é", "7", "½"]
 FRAGMENTS += ["!", "😀", "\x00", "<|endoftext|>", "<|endof", "text|>"]
 
@@ -54,6 +58,22 @@ def test_runs_long_words_and_characters_from_all_over_unicode(vocabulary, librar
     assert_like_library([*runs, word, *in_context], vocabulary, library)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_like_tiktoken(name):
+    path, special = Path(os.environ["TOKENIZER_DIR"], name), {"<|endoftext|>": 50_256}
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    other = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    draw, words = random.Random(2), [token.decode(errors="ignore") for token in ranks]
+    texts = ["".join(draw.choices(parts, k=40)) for parts in (FRAGMENTS, words) * 1000]
+
+    vocabulary = Vocabulary.load_ranks(path, special)
+    packed = encode_batch(pa.array(texts), vocabulary)
+    found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in packed.to_pylist()]
+    assert found == [other.encode(text, allowed_special="all") for text in texts]
+    assert decode_batch(packed, vocabulary) == texts
+
+
 def test_any_ids_decode_like_the_library(vocabulary, library):
     ids = np.random.default_rng(1).choice([*range(90, 260), 50_256, 60_000], (200, 6))
     packed = pa.array([row.astype(TOKEN_ID).tobytes() for row in ids])
