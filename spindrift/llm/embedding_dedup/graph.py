@@ -6,6 +6,7 @@ from spindrift.llm.common.arrays import run_offsets
 from spindrift.llm.embedding_dedup.geometry import centroids, chunks, nearest, pair_products
 
 _MEDOIDS = 8
+_NEAR_CANDIDATES_PER_EDGE = 3
 
 
 def robust_prune(points: np.ndarray, degree: int, alpha: float) -> np.ndarray:
@@ -13,23 +14,35 @@ def robust_prune(points: np.ndarray, degree: int, alpha: float) -> np.ndarray:
 
     The nearest candidate becomes a neighbour, and all candidates that are alpha times nearer to it
     than to the point drop out. What stays points in other directions, and gives long edges too.
-    A shard is small, so all its points are candidates: that is cheaper than searching for some.
     """
+    # These distances are half the squares of the Euclidean ones.
     distances = np.maximum(1 - points @ points.T, 0)
+    np.fill_diagonal(distances, 0)
+    rows, candidates = np.arange(len(points)), _candidates(distances, degree)
+    remaining = np.take_along_axis(distances, candidates, axis=1)
+    remaining[candidates == rows[:, None]] = np.inf
     neighbours = np.full((len(points), degree), -1)
-    for part in chunks(len(points), 16 * len(points)):
-        candidates = distances[part].copy()
-        rows = np.arange(len(candidates))
-        candidates[rows, rows + part.start] = np.inf
-        for place in range(degree):
-            chosen = candidates.argmin(axis=1)
-            neighbours[part, place] = np.where(candidates[rows, chosen] < np.inf, chosen, -1)
-            # These distances are half the squares of the Euclidean ones.
-            np.putmask(candidates, alpha**2 * distances[chosen] <= candidates, np.inf)
-            candidates[rows, chosen] = np.inf
+    for place in range(degree):
+        best = remaining.argmin(axis=1)
+        chosen = candidates[rows, best]
+        neighbours[:, place] = np.where(remaining[rows, best] < np.inf, chosen, -1)
+        from_chosen = distances.take(chosen[:, None] * len(points) + candidates)
+        np.putmask(remaining, alpha**2 * from_chosen <= remaining, np.inf)
     return neighbours
 
 
+def _candidates(distances: np.ndarray, degree: int) -> np.ndarray:
+    """For each point its nearest ones, and some from all over the shard to lead out of a group."""
+    count = len(distances)
+    near = min(_NEAR_CANDIDATES_PER_EDGE * degree + 1, count)
+    candidates = np.empty((count, near + degree), np.int64)
+    for part in chunks(count, count):
+        candidates[part, :near] = np.argpartition(distances[part], near - 1, axis=1)[:, :near]
+    strides = np.arange(1, degree + 1) * count // (degree + 1)
+    candidates[:, near:] = (np.arange(count)[:, None] + strides) % count
+    return candidates
+
+
 def medoids(points: np.ndarray, max_cosine: float) -> np.ndarray:
     """The points nearest to the centres of a few clusters, where searches begin."""
     return np.unique(nearest(centroids(points, _MEDOIDS, max_cosine), points, 1))

@@ -85,6 +85,13 @@ def test_pruning_keeps_one_neighbour_for_each_direction():
     assert robust_prune(points, degree=3, alpha=1.1)[0].tolist() == [1, 4, -1]
 
 
+def test_edges_lead_out_of_a_group_that_outnumbers_the_near_candidates():
+    angles = np.concatenate([np.linspace(0, 0.01, 200), np.linspace(2, 2.01, 200)])
+    chosen = robust_prune(np.column_stack([np.cos(angles), np.sin(angles)]), degree=8, alpha=1.0)
+    assert (chosen[:200] >= 200).any() and (chosen != np.arange(400)[:, None]).all()
+    assert all(len(set(row[row >= 0])) == (row >= 0).sum() for row in chosen)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     copies = [(1, [1.0, 0.0])] * 2 + [(2, [1.0, -0.0]), (3, [1e300, 1e299]), (4, [1e-300])]
     alone = [None, [], [0.0, 0.0], [0.0, 0.0]]
