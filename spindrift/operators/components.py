@@ -12,10 +12,13 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     links holds (node, root) with root <= node. Alternating the small-star and the large-star step
     (Kiveris et al., 2014) takes a polylogarithmic number of rounds, also on long chains.
     """
-    edges = work.stage(links.select("node", "root").where("root < node").distinct())
+    stage_edges, stage_lowest = work.succession(), work.succession()
+    edges = stage_edges(links.select("node", "root").where("root < node").distinct())
     while not _are_stars(edges):
-        edges = work.stage(_small_star(work, edges))
-        edges = work.stage(_large_star(work, edges))
+        for step in (_small_star, _large_star):
+            # Spark splits a join's hot keys only if no side comes straight from an aggregation.
+            lowest = stage_lowest(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+            edges = stage_edges(step(edges, lowest))
     return edges
 
 
@@ -25,19 +28,13 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("upward > 0 AND edges > 1").count() == 0
 
 
-def _lowest_roots(work: Workspace, edges: DataFrame) -> DataFrame:
-    # Spark splits the hot keys of a join only if neither side comes straight from an aggregation.
-    return work.stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _small_star(work: Workspace, edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang each node, and all its other roots, below the lowest of its roots."""
-    joined = edges.join(_lowest_roots(work, edges), "node")
+    joined = edges.join(lowest, "node")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _large_star(work: Workspace, edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move each node from its root up to that one's lowest root."""
-    above = _lowest_roots(work, edges).withColumnRenamed("node", "root")
-    joined = edges.join(above, "root", "left")
+    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root").distinct()

@@ -2,7 +2,7 @@
 
 import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -85,13 +85,32 @@ class Workspace:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute a step once and keep it until the block ends."""
-        with session_setting(self.spark, SHUFFLE_CLEANUP_SETTING, "true"):
-            return stored(rows, f"{self.folder.path}/step-{next(self._steps)}")
+        return self._stored(rows, f"{self.folder.path}/step-{next(self._steps)}")
+
+    def succession(self) -> Callable[[DataFrame], DataFrame]:
+        """A stage function for the state of a loop, which needs room for two tables at most.
+
+        Once a table is written, the one before it is removed and must not be read again.
+        """
+        folders: list[OwnFolder] = []
+
+        def stage(rows: DataFrame) -> DataFrame:
+            folder = OwnFolder(self.folder, "state")
+            table = self._stored(rows, f"{folder.path}/rows")
+            if folders:
+                folders.pop().discard()
+            folders.append(folder)
+            return table
+
+        return stage
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute a table that outlives the block and ends with the application."""
+        return self._stored(rows, f"{scratch_folder(self.spark, 'stage')}/rows")
+
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
         with session_setting(self.spark, SHUFFLE_CLEANUP_SETTING, "true"):
-            return staged(rows)
+            return stored(rows, path)
 
 
 @contextmanager

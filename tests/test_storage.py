@@ -101,6 +101,18 @@ def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
     assert_rows(result, [(1, 10)])
 
 
+def test_a_succession_keeps_only_its_latest_table(spark):
+    with scratch.Workspace(spark) as work:
+        stage = work.succession()
+        unrelated = work.succession()(literal_rows(spark, [(2, 5)], SCHEMA))
+        state = stage(literal_rows(spark, [(1, 10)], SCHEMA))
+        for _ in range(2):
+            (before,) = state.inputFiles()
+            state = stage(state.withColumn("total", F.col("total") * 2))
+            assert not Folder(spark, before).exists()
+        assert_rows(state.union(unrelated), [(1, 40), (2, 5)])
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
     with scratch.staging(literal_rows(spark, [(1, 10)], SCHEMA)) as rows:
         assert_rows(rows, [(1, 10)])
