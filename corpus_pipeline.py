@@ -78,12 +78,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. Each is written as Parquet and read again."""
+    """Apply all stages to the stored documents. Each is written as Parquet and read again.
+
+    A stage's table is removed as soon as the next is written, so at most two of them take up room.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Workspace(spark) as work:
+        written = work.succession()
         for stage in earlier:
-            docs = work.stage(stage(spark, docs, sf_dir))
+            docs = written(stage(spark, docs, sf_dir))
         return work.result(last(spark, docs, sf_dir))
 
 
