@@ -1,6 +1,6 @@
 """NumPy helpers for many values of differing length that lie end to end in one flat array."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,13 @@ def lists(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
 
 
+def split_by(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches wherever one of the keys changes."""
+    for batch in batches:
+        cuts = run_offsets(*(np.asarray(batch[key]) for key in keys)).tolist()
+        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+
+
 def slices_by_bytes(values: pa.Array, size: int) -> Iterator[slice]:
     """Divides strings or binaries into runs of about so many bytes, or of one longer value."""
     starts = offsets_of(np.asarray(pc.fill_null(pc.binary_length(values), 0)))[:-1]

@@ -3,18 +3,24 @@
 Shards are searched in waves of growing size. After each wave the best k so far are merged, and the
 kth of them is the floor for all later shards. A shard reports only what beats the floor, so a query
 yields about k rows per wave and growth step, not k rows per shard.
+
+A tile is one shard with one block. Its task builds the shard's tree and lets the queries stream
+past, so blocks can be long and a shard is seldom sent twice. Waves stop growing when their copies
+of the queries are as many as the vectors, which keeps every shuffle in proportion to the input.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import FloatType, IntegralType
 
+from spindrift.llm.common.arrays import split_by
 from spindrift.llm.common.vectors import component_type, is_finite, matrix, one_per_id, shape_of
 from spindrift.llm.search.ball_tree import NO_ID, BallTree, Leaderboard
 from spindrift.operators.frames import arrow_schema, no_rows
@@ -22,10 +28,16 @@ from spindrift.storage.scratch import Workspace
 from spindrift.storage.shipping import ship_package
 
 WAVE_GROWTH = 8
+# By default a shard takes at most about so much memory, at 8 bytes a component.
+SHARD_BYTES = 32 * 1024 * 1024
+# Small tables are cut finer, to keep many tasks busy: into so many parts of at least so many rows.
+_WANTED_PARTS, _SMALLEST_PART = 64, 8192
+_QUERIES_AT_ONCE = 4096
 # By the type of the scores: a squared length up to which no inner product can overflow it, and a
 # score below all real ones.
 _MAX_SQUARED_LENGTH = {"long": 9.2e18, "double": 1e300}
-_NO_SCORE = {"long": -NO_ID, "double": -math.inf}
+_NO_SCORE = {"long": np.int64(-NO_ID), "double": np.float64(-math.inf)}
+_INTEGER_BITS = {"byte": 7, "short": 15, "int": 31, "long": 63}
 
 
 def top_k_by_inner_product(
@@ -33,50 +45,60 @@ def top_k_by_inner_product(
     vectors: DataFrame,
     k: int = 20,
     exclude_own_id: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 4096,
+    shard_rows: int | None = None,
+    block_rows: int = 262_144,
 ) -> DataFrame:
     """For each query the k vectors of highest inner product: query_id, rank, vec_id and score.
 
     Both tables have vec_id and embedding. Scores are exact longs if both hold integers, and doubles
-    otherwise. Ties go to the smaller vec_id. A task holds one shard and one block at a time.
+    otherwise. Ties go to the smaller vec_id. A task holds one shard of up to about shard_rows
+    vectors, by default as many as fit into SHARD_BYTES, and answers up to about block_rows queries.
+    The result depends on neither.
 
     A row takes no part if its id or its embedding is null, if a component is null or not finite,
     or if its squared length would overflow the type of the scores. A repeated id counts once, with
     its smallest embedding. Shorter vectors are filled up with zeros. Other columns are ignored.
     A query with fewer than k candidates gets them all, so an empty table gives no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if k < 1 or block_rows < 1 or (shard_rows is not None and shard_rows < 1):
+        raise ValueError("k, shard_rows and block_rows must be positive")
     spark = vectors.sparkSession
     ship_package(spark)
-    score_type = "long" if _holds_integers(queries) and _holds_integers(vectors) else "double"
+    types = {component_type(queries), component_type(vectors)}
+    score_type = "long" if all(isinstance(each, IntegralType) for each in types) else "double"
     with Workspace(spark) as work:
         queries, vectors = (work.stage(_usable(table, score_type)) for table in (queries, vectors))
         (query_count, query_width), (count, width) = shape_of(queries), shape_of(vectors)
-        blocks, shards = math.ceil(query_count / block_rows), math.ceil(count / shard_rows)
-        search = _TileSearch(k, max(width, query_width), score_type, exclude_own_id)
-        queries = queries.select(
-            F.col("vec_id").alias("query_id"),
-            "embedding",
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-        )
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-
+        search = _TileSearch(k, max(width, query_width, 1), score_type, exclude_own_id)
         best = _ranked(no_rows(spark, search.schema), k)
-        for first, last in _waves(shards if blocks else 0):
+        if not query_count:
+            return best
+
+        if score_type == "long":
+            sent_as = _narrowest_integers(queries.union(vectors))
+        else:
+            sent_as = "float" if types == {FloatType()} else "double"
+        shards = _part_count(count, shard_rows or math.ceil(SHARD_BYTES / (8 * search.width)))
+        blocks = _part_count(query_count, block_rows)
+        vectors = _dealt(vectors, sent_as, "shard", shards)
+        queries = _dealt(queries, sent_as, "block", blocks).withColumnRenamed("vec_id", "query_id")
+
+        stage_best = work.succession()
+        for first, last in waves(shards, longest=max(WAVE_GROWTH, count // query_count)):
             floors = best.where(F.col("rank") == k).drop("rank")
-            asked = _for_each(queries.join(floors, "query_id", "left"), "shard", first, last)
-            wave = vectors.withColumn("shard", shard).where(F.col("shard").between(first, last))
-            searched = _for_each(wave, "block", 0, blocks - 1)
-            tiles = asked.groupBy("shard", "block").cogroup(searched.groupBy("shard", "block"))
-            hits = tiles.applyInArrow(lambda block, rows: search.run(block, rows), search.schema)
-            best = work.stage(_ranked(best.drop("rank").unionByName(hits), k))
+            asked = queries.join(floors, "query_id", "left").withColumn("shard", _each(first, last))
+            wave = vectors.where(F.col("shard").between(first, last))
+            hits = search.hits(asked, wave.withColumn("block", _each(0, blocks - 1)))
+            best = stage_best(_ranked(best.drop("rank").unionByName(hits), k))
         return work.result(best)
 
 
-def _holds_integers(table: DataFrame) -> bool:
-    return isinstance(component_type(table), IntegralType)
+def waves(shards: int, longest: int) -> Iterator[tuple[int, int]]:
+    """The first and the last shard of each wave, none of which has more than longest."""
+    done = 0
+    while done < shards:
+        first, done = done, min(max(1, done * WAVE_GROWTH), done + longest, shards)
+        yield first, done - 1
 
 
 def _usable(table: DataFrame, score_type: str) -> DataFrame:
@@ -85,16 +107,24 @@ def _usable(table: DataFrame, score_type: str) -> DataFrame:
     return one_per_id(table, usable, score_type).dropna()
 
 
-def _waves(shards: int) -> Iterator[tuple[int, int]]:
-    """The first and the last shard of each wave."""
-    done = 0
-    while done < shards:
-        first, done = done, min(max(1, done * WAVE_GROWTH), shards)
-        yield first, done - 1
+def _narrowest_integers(table: DataFrame) -> str:
+    """The smallest type that holds every component. Quantised vectors mostly fit into bytes."""
+    magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding") - 1)
+    largest = table.agg(F.max(magnitude)).first()[0] or 0
+    return next(name for name, bits in _INTEGER_BITS.items() if largest < 2**bits)
 
 
-def _for_each(rows: DataFrame, name: str, first: int, last: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
+def _part_count(rows: int, most_rows: int) -> int:
+    return math.ceil(rows / min(most_rows, max(_SMALLEST_PART, rows / _WANTED_PARTS)))
+
+
+def _dealt(table: DataFrame, sent_as: str, part: str, parts: int) -> DataFrame:
+    embedding = F.col("embedding").cast(f"array<{sent_as}>")
+    return table.withColumns({"embedding": embedding, part: F.pmod(F.xxhash64("vec_id"), parts)})
+
+
+def _each(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -109,18 +139,43 @@ class _TileSearch:
         self.schema = f"query_id long, vec_id long, score {score_type}"
         self.columns = arrow_schema(self.schema)
 
-    def run(self, block: pa.Table, shard: pa.Table) -> pa.Table:
-        """What a shard adds to the best k of a block, whose score and vec_id are the floor."""
-        if not len(block) or not len(shard):
-            return self.columns.empty_table()
-        query_ids = np.asarray(block["query_id"])
+    def hits(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+        """What the vectors of each tile add for its queries, whose score and vec_id are a floor."""
+        return (
+            queries.unionByName(vectors, allowMissingColumns=True)
+            .repartition("shard", "block")
+            .withColumn("is_query", F.col("query_id").isNotNull())
+            .sortWithinPartitions("shard", "block", "is_query")
+            .mapInArrow(lambda batches: self._search_tiles(batches), self.schema)
+        )
+
+    def _search_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = split_by(batches, "shard", "block", "is_query")
+        for _, tile in itertools.groupby(runs, lambda run: (run["shard"][0], run["block"][0])):
+            tree = None
+            for is_query, side in itertools.groupby(tile, lambda run: run["is_query"][0].as_py()):
+                if not is_query:
+                    shard = pa.Table.from_batches(list(side))
+                    tree = BallTree(self._matrix(shard), np.asarray(shard["vec_id"]))
+                elif tree:
+                    yield from (self._search(tree, queries) for queries in _in_portions(side))
+
+    def _search(self, tree: BallTree, queries: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids = np.asarray(queries["query_id"])
         board = Leaderboard(
-            np.asarray(pc.fill_null(block["score"], self.no_score)),
-            np.asarray(pc.fill_null(block["vec_id"], NO_ID)),
+            np.asarray(pc.fill_null(queries["score"], self.no_score)),
+            np.asarray(pc.fill_null(queries["vec_id"], NO_ID)),
             self.k,
         )
-        tree = BallTree(matrix(shard["embedding"], self.width), np.asarray(shard["vec_id"]))
-        own_ids = query_ids if self.exclude_own_id else None
-        tree.search(matrix(block["embedding"], self.width), board, own_ids)
-        queries, scores, ids = board.entries()
-        return pa.table([query_ids[queries], ids, scores], self.columns)
+        tree.search(self._matrix(queries), board, query_ids if self.exclude_own_id else None)
+        rows, scores, ids = board.entries()
+        return pa.record_batch([query_ids[rows], ids, scores], self.columns)
+
+    def _matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return matrix(rows["embedding"], self.width, self.no_score.dtype.type)
+
+
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _QUERIES_AT_ONCE):
+            yield batch.slice(start, _QUERIES_AT_ONCE)

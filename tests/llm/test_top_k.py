@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 
 from spindrift.llm.search import top_k_by_inner_product
 from spindrift.llm.search.ball_tree import NO_ID, BallTree, Leaderboard
+from spindrift.llm.search.top_k import waves
+from spindrift.session import session_setting
 from tests.llm.support import embeddings, with_clashing_columns
 from tests.support import assert_rows
 
@@ -29,6 +32,29 @@ def test_many_ties_over_several_waves_of_shards(spark):
     assert_rows(found, by_sorting(vectors[:40], vectors, 7))
 
 
+def test_tiles_that_span_batches_and_shards_that_stay_empty(spark):
+    points = np.random.default_rng(3).integers(-8, 9, (30, 3)) / 4
+    vectors = list(enumerate(points.tolist()))
+    table = embeddings(spark, vectors, "float")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        found = top_k_by_inner_product(table, table, k=3, shard_rows=15, block_rows=15)
+        sparse = top_k_by_inner_product(table, table.where("vec_id < 8"), k=3, shard_rows=1)
+    assert_rows(found, by_sorting(vectors, vectors, 3))
+    assert_rows(sparse, by_sorting(vectors, vectors[:8], 3))
+
+
+@pytest.mark.parametrize("extreme", [-128, 128, -32_769, 2**31])
+def test_components_at_the_edge_of_an_integer_type_keep_their_value(spark, extreme):
+    queries, vectors = [(1, [extreme, 127])], [(2, [127, 127]), (3, [-128, 1])]
+    tables = embeddings(spark, queries, "long"), embeddings(spark, vectors, "long")
+    assert_rows(top_k_by_inner_product(*tables), by_sorting(queries, vectors, 20))
+
+
+def test_waves_grow_up_to_their_bound_and_cover_every_shard():
+    assert list(waves(60, longest=20)) == [(0, 0), (1, 7), (8, 27), (28, 47), (48, 59)]
+    assert list(waves(0, longest=20)) == []
+
+
 def test_odd_rows_and_scores_beyond_double_precision(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3]), (4, [-1]), (5, [])]
     odd = [(1, [2**30 + 1, 1]), (None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40, 0])]
