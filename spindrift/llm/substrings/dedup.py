@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindrift.llm.common.arrays import run_offsets
-from spindrift.llm.common.columns import evaluated_once, text_version
+from spindrift.llm.common.arrays import split_by
+from spindrift.llm.common.columns import evaluated_once, prepare_text_tasks, text_version
 from spindrift.llm.common.spans import between_spans, merged_spans, spans_by_text, with_spans
 from spindrift.llm.substrings.queues import Spool
 from spindrift.llm.substrings.routing import routed_windows
 from spindrift.llm.substrings.shards import REPEATS, repeats_in_shard
 from spindrift.storage.scratch import Workspace
-from spindrift.storage.shipping import ship_package
 
 # Longer stretches are cut into pieces of so many windows, which also bounds runs of one byte.
 PIECE_WINDOWS = 2048
@@ -64,7 +63,7 @@ def remove_repeated_substrings(
     """
     if length < 1:
         raise ValueError("the length must be positive")
-    ship_package(documents.sparkSession)
+    prepare_text_tasks(documents.sparkSession)
     texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with Workspace(documents.sparkSession) as work:
@@ -140,7 +139,7 @@ def _repeats(
     shards = max(1, math.ceil(total_bytes / settings.shard_bytes))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _split_by_shard(batches)
+        parts = split_by(batches, "shard")
         for _, pieces in itertools.groupby(parts, lambda part: part["shard"][0].as_py()):
             with Spool(settings.spill_dir or shared_dir, settings.memory_bytes) as spool:
                 yield from repeats_in_shard(pieces, spool, length, settings.block_rows)
@@ -154,12 +153,6 @@ def _repeats(
     )
 
 
-def _split_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = run_offsets(batch["shard"].to_numpy()).tolist()
-        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
-
-
 def _removed_spans(pieces: DataFrame, repeats: DataFrame) -> DataFrame:
     places = pieces.select(
         _digest(), "doc_id", "version", F.col("start").alias("at"), F.length("bytes").alias("size")

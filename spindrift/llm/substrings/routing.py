@@ -9,8 +9,9 @@ The stretches meet by anchor:
   one piece, together with its original.
 - A common anchor is a route of its own, since no single place could take all its holders.
 
-There is one stretch per 13 bytes or so of text. They are shuffled in packed arrays, which take
-less than half the room of rows.
+There is one stretch per 13 bytes or so of text. Those that a batch of texts sends to one bucket
+are shuffled as one packet, which takes less room than rows. The larger the corpus, the more buckets
+there are and the smaller the packets, so they are packed and unpacked a batch at a time.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindrift.llm.common.arrays import (
+    binaries,
     changes,
     flat_bytes,
     run_offsets,
@@ -56,8 +58,8 @@ def routed_windows(
                 yield _packets(batch[part], length, max_holders, buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = (packet.as_buffer() for batch in batches for packet in batch["packet"])
-        return _routes(map(_unpacked, packets), max_holders, bucket_stretches)
+        arrivals = (_unpacked(batch["packet"]) for batch in batches)
+        return _routes(arrivals, max_holders, bucket_stretches)
 
     return (
         texts.select("doc_id", "text")
@@ -123,25 +125,47 @@ def _packets(texts: pa.RecordBatch, length: int, max_holders: int, buckets: int)
     bucket = (anchor >> np.uint64(32)).astype(np.int64) % buckets
     order = _order_by(bucket)
     cuts = run_offsets(bucket[order])
-    # Bytes of equal significance lie together, where they compress well.
-    planes = stretches.take(order).view(np.uint8).reshape(-1, _STRETCH.itemsize).T
-    packets = pa.array([planes[:, at:end].tobytes() for at, end in zip(cuts, cuts[1:])], "binary")
+    packets = _packed(stretches.take(order), cuts)
     return pa.record_batch({"bucket": bucket[order[cuts[:-1]]], "packet": packets})
 
 
-def _unpacked(packet: pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(packet, np.uint8).reshape(_STRETCH.itemsize, -1)
-    return np.ascontiguousarray(planes.T).ravel()
+def _packed(stretches: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One packet for the stretches from each cut up to the next."""
+    planes = stretches.view(np.uint8).reshape(-1, _STRETCH.itemsize).T
+    data = np.empty(planes.size, np.uint8)
+    for plane, places in zip(planes, _plane_places(cuts)):
+        data[places] = plane
+    return binaries(data, cuts * _STRETCH.itemsize)
+
+
+def _unpacked(packets: pa.Array) -> np.ndarray:
+    """The bytes of the stretches in all these packets."""
+    data, offsets = flat_bytes(packets)
+    planes = [data.take(places) for places in _plane_places(offsets // _STRETCH.itemsize)]
+    return np.column_stack(planes).ravel()
+
+
+def _plane_places(cuts: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the first bytes of all stretches lie in their packets, then the second, and so on.
+
+    Within a packet, bytes of equal significance lie together, where they compress well.
+    """
+    sizes = np.diff(cuts)
+    places = (cuts[:-1] * (_STRETCH.itemsize - 1)).repeat(sizes) + np.arange(cuts[-1])
+    strides = sizes.repeat(sizes)
+    for _ in range(_STRETCH.itemsize):
+        yield places
+        places = places + strides
 
 
 def _routes(
-    packets: Iterable[np.ndarray], max_holders: int, capacity: int
+    arrivals: Iterable[np.ndarray], max_holders: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     """The routes of one bucket. Stretches of common anchors are passed on as they pile up."""
     held, size = [], 0
-    for packet in packets:
-        held.append(packet)
-        size += len(packet) // _STRETCH.itemsize
+    for arrival in arrivals:
+        held.append(arrival)
+        size += len(arrival) // _STRETCH.itemsize
         if size > 2 * capacity:
             stretches, groups = _by_anchor(held, max_holders)
             passed_on = stretches["common"] & ~changes(stretches["anchor"])
@@ -160,9 +184,9 @@ def _routes(
     yield _route_rows(stretches, np.where(stretches["common"], stretches["anchor"], place))
 
 
-def _by_anchor(packets: list[np.ndarray], max_holders: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_anchor(arrivals: list[np.ndarray], max_holders: int) -> tuple[np.ndarray, np.ndarray]:
     """The stretches sorted by anchor with the common ones marked, and the anchors' offsets."""
-    stretches = np.concatenate(packets).view(_STRETCH)
+    stretches = np.concatenate(arrivals).view(_STRETCH)
     stretches = stretches.take(_order_by(stretches["anchor"]))
     groups = run_offsets(stretches["anchor"])
     rare = _group_minima(~stretches["common"], groups)
