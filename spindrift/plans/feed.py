@@ -1,6 +1,5 @@
 """Studies of the archived live feed: regional storm systems, and the price of filling gaps."""
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +17,9 @@ from spindrift.storage.scratch import Workspace
 
 EARTH_RADIUS_KM = 6371.0
 SYSTEM_REACH_KM = 500.0
+SYSTEM_GAP_MINUTES = 60
+# As a share of the reach: a cube's diagonal is just within it, and two cubes side by side are not.
+_CUBE_SIDE = 0.57
 
 
 def regional_storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,28 +61,43 @@ def storm_systems(alerts: DataFrame) -> DataFrame:
 
 
 def _links(alerts: DataFrame) -> DataFrame:
-    """Nodes meet in a grid of cubes as wide as the reach, which knows no poles and no date line."""
+    """Links enough for exact systems, and only a bounded number for each place of a node."""
     chord = 2 * math.sin(SYSTEM_REACH_KM / EARTH_RADIUS_KM / 2)
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
     point = F.array(*(axis / chord for axis in axes)).alias("point")
-    places = (
-        alerts.groupBy("node", point)
-        .agg(F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at"))
-        .withColumn("cube", F.transform("point", lambda value: F.floor(value)))
-    )
-    later = places.withColumn("hour", F.col("node.hour")).alias("b")
-    earlier = places.withColumn("hour", F.expr("explode(array(node.hour, node.hour + 1))"))
-    steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=3)])
-    around = earlier.withColumn("step", F.explode(steps))
-    around = around.withColumn("cube", F.zip_with("cube", "step", lambda at, step: at + step))
-
-    within_reach = sum(F.pow(F.col("a.point")[n] - F.col("b.point")[n], 2) for n in range(3)) <= 1
-    near = around.alias("a").join(later, ["hour", "cube"]).where(within_reach)
-    same = earlier.alias("a").join(later, "hour").where("a.node.station_id = b.node.station_id")
-    in_time = minutes_between(F.col("a.last_at"), F.col("b.first_at")) <= 60
-    ends = "greatest(a.node, b.node) AS node", "least(a.node, b.node) AS root"
-    return near.where(in_time).selectExpr(*ends).union(same.where(in_time).selectExpr(*ends))
+    period = F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
+    in_time = minutes_between(F.col("last_at"), F.col("other_at")) <= SYSTEM_GAP_MINUTES
+
+    nodes = alerts.groupBy("node").agg(*period)
+    follows = F.expr("other.station_id = node.station_id AND other.hour = node.hour + 1")
+    same = nodes.join(nodes.selectExpr("node AS other", "first_at AS other_at"), follows & in_time)
+    near = _reached_cells(alerts.groupBy("node", point).agg(*period), in_time)
+    ends = "greatest(node, other) AS node", "least(node, other) AS root"
+    return near.selectExpr(*ends).union(same.selectExpr(*ends))
+
+
+def _reached_cells(places: DataFrame, in_time: Column) -> DataFrame:
+    """Each place with other, the smallest node of each cell in which it reaches some place.
+
+    A cell is a clock hour and a cube of a grid that knows no poles and no date line. All places in
+    it reach each other, so one link into it does for all, however many stations crowd there.
+    """
+    point, hour = F.col("point"), F.col("hour")
+    cube = {axis: F.floor(point[number] / _CUBE_SIDE) for number, axis in enumerate("xyz")}
+    cell = ["hour", *cube]
+    places = places.withColumns({"hour": F.col("node.hour"), **cube})
+
+    around = places.groupBy(cell).agg(F.min("node").alias("other"))
+    around = around.withColumn("wanted", F.struct(cell))
+    around = around.withColumn("hour", F.explode(F.array(hour - 1, hour)))
+    for axis in cube:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
+
+    inside = places.select(F.struct(cell), "point", "first_at").toDF("cell", "there", "other_at")
+    within_reach = sum(F.pow(point[n] - F.col("there")[n], 2) for n in range(3)) <= 1
+    reached = (F.col("wanted") == F.col("cell")) & within_reach & in_time
+    return places.join(around, cell).join(inside, reached, "left_semi")
 
 
 def median_fill_validation(spark: SparkSession, data_dir: str) -> DataFrame:
