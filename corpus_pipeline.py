@@ -18,6 +18,7 @@ from spindrift.llm.quality import score_quality
 from spindrift.llm.queries import (
     MAX_REPETITION,
     MIN_QUALITY,
+    MIN_RUN_LINES,
     TARGET_ENTROPY,
     default_vocabulary,
     quality_model,
@@ -34,11 +35,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents that this leaves blank.
+    """Delete later repeats of lines, and the documents that this leaves blank.
 
     n_chars follows the shortened text. Documents that lose nothing stay exactly as they are.
     """
-    cleaned = remove_repeated_lines(_wrapped(docs, "doc_id", "text"))
+    cleaned = remove_repeated_lines(_wrapped(docs, "doc_id", "text"), MIN_RUN_LINES)
     untouched = F.size("removed_lines") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)

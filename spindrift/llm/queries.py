@@ -24,6 +24,8 @@ MAX_REPETITION = 2.0
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
+# Headers and footers can be one line of a word or two, so any longer window would keep some.
+MIN_RUN_LINES = 1
 
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -123,8 +125,9 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of 3 lines or 200 characters that stand earlier too."""
-    return remove_repeated_lines(read_corpus_table(spark, sf_dir, "documents")).select(
+    """Each document without the lines that stand earlier too, however short they are."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return remove_repeated_lines(documents, MIN_RUN_LINES).select(
         "doc_id",
         "text",
         covered(F.col("removed_lines")).alias("n_removed_lines"),

@@ -50,7 +50,7 @@ def test_token_digests(spark):
 
 def test_texts_without_repeated_lines(spark):
     found = queries.texts_without_repeated_lines(spark, sample_dir("sf0.001"))
-    expected = by_trying_all_runs(stored("documents", "doc_id", "text"), 3, 200)
+    expected = by_trying_all_runs(stored("documents", "doc_id", "text"), 1, 1)
     assert_rows(found.select("doc_id", "text"), expected)
 
 
