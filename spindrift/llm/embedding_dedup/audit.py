@@ -5,13 +5,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindrift.llm.common.vectors import matrix, shape_of
 from spindrift.llm.embedding_dedup import geometry
+from spindrift.storage.scratch import Workspace
 
 # A node with at most so many links is no member of a large group.
 FEW_LINKS = 8
+# The audited vectors are broadcast in blocks of up to about so many numbers.
+_BLOCK_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -30,21 +35,50 @@ class Recall:
         return min(self.overall, self.isolated)
 
 
-def true_links(nodes: DataFrame, audit_rows: int, width: int, min_cosine: float) -> DataFrame:
-    """(node, true_links) for those among so many random nodes that have any link."""
-    audited = nodes.sort(F.xxhash64(F.lit("audit"), "node")).limit(audit_rows).toArrow()
-    known = nodes.sparkSession.sparkContext.broadcast(
-        (np.asarray(audited["node"]), geometry.points_of(audited, width, np.float64))
-    )
+def true_links(
+    work: Workspace, nodes: DataFrame, audit_rows: int, audit_links: int, min_cosine: float
+) -> DataFrame:
+    """(node, true_links) for those among the audited nodes that have any link.
 
+    Growing blocks of random nodes, the first of about audit_rows, are audited until those with few
+    links hold audit_links links, or no node is left. A recall thus either rests on that many
+    links or is exact, and an empty result proves that there is nothing to find.
+    """
+    count, width = shape_of(nodes)
+    draw = F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(count))
+    expected = nodes.selectExpr("node", "0L AS true_links").limit(0)
+    grown = work.succession()
+    drawn = evidence = 0
+    while drawn < count and evidence < audit_links:
+        rows = min(max(audit_rows, 3 * drawn), max(1, _BLOCK_CELLS // width))
+        block = nodes.where(draw.between(drawn, drawn + rows - 1)).toArrow()
+        drawn += rows
+        if not len(block):
+            continue
+        known = nodes.sparkSession.sparkContext.broadcast(
+            (np.asarray(block["node"]), matrix(block["embedding"], width))
+        )
+        expected = grown(expected.union(_links_of(known, nodes, width, min_cosine)))
+        known.destroy()
+        isolated = expected.where(F.col("true_links") <= FEW_LINKS)
+        evidence = isolated.agg(F.sum("true_links")).first()[0] or 0
+    return expected
+
+
+def _links_of(known: Broadcast, nodes: DataFrame, width: int, min_cosine: float) -> DataFrame:
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries = known.value
+        ids, audited = known.value
+        queries = geometry.directions(audited.astype(float)).astype(np.float32)
         links = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for rows in (batch[part] for part in geometry.chunks(len(batch), len(ids))):
-                cosines = geometry.points_of(rows, width, np.float64) @ queries.T
-                linked = (cosines >= min_cosine) & (np.asarray(rows["node"])[:, None] != ids)
-                links += np.asarray(rows["copies"]) @ linked
+            others, copies = np.asarray(batch["node"]), np.asarray(batch["copies"])
+            vectors = matrix(batch["embedding"], width, float)
+            points = geometry.directions(vectors).astype(np.float32)
+            for query, row in geometry.close_pairs(queries, points, min_cosine):
+                apart = ids[query] != others[row]
+                query, row = query[apart], row[apart]
+                linked = geometry.cross_cosines(audited, query, vectors, row) >= min_cosine
+                np.add.at(links, query[linked], copies[row[linked]])
         yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
     counts = nodes.mapInArrow(count_links, "node long, links long")
@@ -52,8 +86,8 @@ def true_links(nodes: DataFrame, audit_rows: int, width: int, min_cosine: float)
 
 
 def measure_recall(expected: DataFrame, summaries: DataFrame) -> Recall:
-    """Hold the link summaries of a search against true_links, which audit_rows bounds."""
-    audited = summaries.join(F.broadcast(expected), "node", "left_semi")
+    """Hold the link summaries of a search against true_links."""
+    audited = summaries.join(expected, "node", "left_semi")
     found = audited.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     def share(counted: Column) -> Column:

@@ -52,6 +52,26 @@ def pair_cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
     return pair_products(vectors, left, vectors, right) / (lengths[left] * lengths[right])
 
 
+def cross_cosines(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The pair_cosines of listed rows of two matrices, in double precision."""
+    lefts, left_places = np.unique(left_rows, return_inverse=True)
+    rights, right_places = np.unique(right_rows, return_inverse=True)
+    vectors = np.concatenate([left[lefts], right[rights]], dtype=float)
+    return pair_cosines(vectors, left_places, len(lefts) + right_places)
+
+
+def close_pairs(
+    left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, all pairs of unit vectors that have this cosine or may lack it only by rounding."""
+    lowest = min_cosine - (left.shape[1] + 2) * float(np.finfo(left.dtype).eps)
+    for part in chunks(len(left), len(right)):
+        rows, others = np.divmod(np.flatnonzero(left[part] @ right.T >= lowest), len(right))
+        yield rows + part.start, others
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """For each unit vector, the numbers of its nearest few centres in no order."""
     found = np.empty((len(points), count), np.int64)

@@ -5,8 +5,8 @@
 3. Each shard gets a robustly pruned graph, and a node's neighbours from all its shards are united.
 4. Each node searches the united graph within each shard of its clusters. What it finds is
    verified by its cosine in double precision.
-5. Some nodes are compared with all others. If too few of their links were found, all is done again
-   with more overlap and longer searches.
+5. Nodes are compared with all others until enough links are known, or all of them. If too few of
+   these links were found, all is done again with more overlap and longer searches.
 """
 
 import math
@@ -37,6 +37,8 @@ _ATTEMPTS = 3
 _SEARCH_MARGIN = 0.03
 # Clusters aim at this share of a shard, so that those of ordinary size need no splitting.
 _CLUSTER_FILL = 0.6
+# More clusters part more pairs, so the overlap rises by one for each doubling beyond so many.
+_FEW_CLUSTERS = 64
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,9 @@ class GraphSettings:
     """How the graph is built, searched and audited.
 
     The clusters are the leaves of a tree with at most branching children at each fork. These are
-    fitted on about 64 vectors each. The audit compares audit_rows vectors with all others.
+    fitted on about 64 vectors each. A vector joins overlap clusters, and more in a large table.
+    The audit compares about audit_rows vectors with all others, and goes on until it knows
+    audit_links links of vectors with few links.
     """
 
     overlap: int = 3
@@ -55,10 +59,19 @@ class GraphSettings:
     branching: int = 1024
     audit_rows: int = 1024
     min_recall: float = 0.95
+    audit_links: int = 400
 
     def __post_init__(self) -> None:
-        if self.branching < 2 or min(self.overlap, self.shard_rows, self.audit_rows) < 1:
-            raise ValueError("branching is at least 2; overlap and numbers of rows are positive")
+        counts = self.overlap, self.shard_rows, self.audit_rows, self.audit_links
+        if self.branching < 2 or min(counts) < 1:
+            raise ValueError("branching is at least 2; overlap, rows and links are positive")
+
+    def clusters(self, count: int) -> int:
+        return math.ceil(count * self.overlap / (_CLUSTER_FILL * self.shard_rows))
+
+    def scaled_to(self, count: int) -> "GraphSettings":
+        doublings = math.ceil(math.log2(self.clusters(count) / _FEW_CLUSTERS))
+        return replace(self, overlap=self.overlap + max(doublings, 0))
 
     def widened(self) -> "GraphSettings":
         return replace(self, overlap=2 * self.overlap, search_steps=2 * self.search_steps)
@@ -73,7 +86,7 @@ def near_duplicate_vectors(
     smallest vec_id that links lead to), kept (whether that is its own) and audited_recall (the
     share of the audited vectors' true links that were found, the same in every row). If that, or
     the share among vectors with few links, stays below min_recall after three attempts, there is a
-    warning.
+    warning. The fewer links a table has, the more vectors are audited, up to all pairs.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with
     nothing. Rows without a vec_id are left out, and a repeated one counts once, with its smallest
@@ -106,7 +119,8 @@ def _audited_links(
     count, width = shape_of(nodes)
     if not count:
         return nodes.selectExpr("node", "0L AS n_links", "node AS root"), Recall()
-    expected = work.stage(true_links(nodes, settings.audit_rows, width, min_cosine))
+    expected = true_links(work, nodes, settings.audit_rows, settings.audit_links, min_cosine)
+    settings = settings.scaled_to(count)
     for _ in range(_ATTEMPTS):
         summaries = _Index(width, min_cosine, settings).links(work, nodes, count)
         recall = measure_recall(expected, summaries)
@@ -127,9 +141,8 @@ class _Index:
     def links(self, work: Workspace, nodes: DataFrame, count: int) -> DataFrame:
         """The link summaries of all tiles. Members get their vectors only once they are dealt."""
         settings = self.settings
-        clusters = math.ceil(count * settings.overlap / (_CLUSTER_FILL * settings.shard_rows))
         tree = ClusterTree(self.width, settings.branching, settings.overlap, self.min_cosine)
-        members = memberships(tree.groups(work, nodes, clusters))
+        members = memberships(tree.groups(work, nodes, settings.clusters(count)))
         dealt = work.stage(dealt_into_parts(work, members, F.lit(1 / settings.shard_rows)))
         shards = dealt.join(nodes, "node").select("group", "part", "node", "embedding")
         edges = shards.groupBy("group", "part").applyInArrow(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spindrift.llm.embedding_dedup import GraphSettings, clusters, near_duplicate_vectors
-from spindrift.llm.embedding_dedup.audit import Recall, measure_recall
+from spindrift.llm.embedding_dedup.audit import Recall, measure_recall, true_links
 from spindrift.llm.embedding_dedup.geometry import directions
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
 from spindrift.operators.frames import literal_rows
@@ -62,6 +62,32 @@ def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark):
     assert measure_recall(expected.limit(0), found) == Recall(1.0, 1.0)
 
 
+def test_rare_pairs_are_audited_although_the_first_block_holds_none(spark):
+    generator = np.random.default_rng(4)
+    lone = directions(generator.normal(size=(2000, 64)))
+    points = np.concatenate([lone, near(generator, lone[:20], 0.901, 0.91)])
+    settings = GraphSettings(overlap=1, shard_rows=200, audit_rows=8)
+    rows = embeddings(spark, enumerate(points.tolist()))
+    found = near_duplicate_vectors(rows, 0.9, settings).toPandas()
+    assert found.audited_recall[0] == found.n_links.sum() / 40 >= 0.95
+
+
+def test_the_audit_ends_once_it_knows_enough_links(spark):
+    generator = np.random.default_rng(5)
+    lone = directions(generator.normal(size=(300, 32)))
+    points = np.concatenate([lone, near(generator, lone, 0.91, 0.95)])
+    rows = embeddings(spark, enumerate(points.tolist()))
+    nodes = rows.selectExpr("vec_id AS node", "embedding", "1L AS copies")
+    with Workspace(spark) as work:
+        links = dict(tuples(true_links(work, nodes, 32, 60, 0.9)))
+    assert 60 <= len(links) < 300 and set(links.values()) == {1}
+
+
+def test_the_overlap_grows_with_the_number_of_clusters():
+    counts = 1, 10_000, 400_000, 4_000_000
+    assert [GraphSettings().scaled_to(count).overlap for count in counts] == [3, 3, 7, 11]
+
+
 def test_floats_are_compared_in_double_precision(spark):
     side = float(np.float32(0.4843221))
     cosine = 1 / math.hypot(1, side)
