@@ -3,7 +3,8 @@
 1. Equal vectors become one node.
 2. Each node joins its nearest few clusters. Large clusters are dealt into shards of bounded size.
 3. Each shard gets a robustly pruned graph, and a node's neighbours from all its shards are united.
-4. Each node searches the united graph within each shard of its clusters. What it finds is
+4. Each node searches the united graph within each shard of its clusters. Pairs that share
+   several clusters are also compared directly in the first, where they count. What is found is
    verified by its cosine in double precision.
 5. Nodes are compared with all others until enough links are known, or all of them. If too few of
    these links were found, all is done again with more overlap and longer searches.
@@ -142,7 +143,10 @@ class _Index:
         """The link summaries of all tiles. Members get their vectors only once they are dealt."""
         settings = self.settings
         tree = ClusterTree(self.width, settings.branching, settings.overlap, self.min_cosine)
-        members = memberships(tree.groups(work, nodes, settings.clusters(count)))
+        placed = tree.groups(work, nodes, settings.clusters(count))
+        members = memberships(placed.withColumn("later_groups", F.col("groups"))).withColumn(
+            "later_groups", F.filter("later_groups", lambda other: other > F.col("group"))
+        )
         dealt = work.stage(dealt_into_parts(work, members, F.lit(1 / settings.shard_rows)))
         shards = dealt.join(nodes, "node").select("group", "part", "node", "embedding")
         edges = shards.groupBy("group", "part").applyInArrow(
@@ -174,24 +178,35 @@ class _Index:
         tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
         cuts = run_offsets(np.asarray(tile["part"])).tolist()
         shards = list(map(slice, cuts, cuts[1:]))
+        parts, nodes, copies = (np.asarray(tile[name]) for name in ("part", "node", "copies"))
+        one_part = tile["low_part"][0].as_py() == tile["high_part"][0].as_py()
         homes = np.arange(len(tile)) if len(shards) == 1 else None
+        points = geometry.points_of(tile, self.width)
         found = np.zeros((len(tile), len(tile)), bool)
         for asking, searched in zip(shards, reversed(shards)):
             pairs = self._graph(tile[searched]).range_search(
-                geometry.points_of(tile[asking], self.width),
-                self.min_cosine - _SEARCH_MARGIN,
-                self.settings.search_steps,
-                homes,
+                points[asking], self.min_cosine - _SEARCH_MARGIN, self.settings.search_steps, homes
             )
             found[asking, searched][pairs] = True
 
-        groups, offsets = flat_lists(tile["earlier_groups"])
-        members = owners(offsets)[np.argsort(groups)]
-        for met_before in np.split(members, run_offsets(np.sort(groups))[1:-1]):
+        # A pair counts only in its first common cluster, so what a later one could find must not
+        # be missed there.
+        for again in _rows_by_group(tile["later_groups"]):
+            for left, right in geometry.close_pairs(points[again], points[again], self.min_cosine):
+                found[again[left], again[right]] = True
+        for met_before in _rows_by_group(tile["earlier_groups"]):
             found[np.ix_(met_before, met_before)] = False
+        if not one_part:
+            found &= parts[:, None] != parts
 
         left, right = np.nonzero(np.triu(found | found.T, 1))
         cosines = geometry.pair_cosines(matrix(tile["embedding"], self.width, float), left, right)
         linked = cosines >= self.min_cosine
-        nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
         return summarise_links(nodes, copies, left[linked], right[linked])
+
+
+def _rows_by_group(group_lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """For each group that several rows list, those rows."""
+    groups, offsets = flat_lists(group_lists)
+    members = np.split(owners(offsets)[np.argsort(groups)], run_offsets(np.sort(groups))[1:-1])
+    return [rows for rows in members if len(rows) > 1]

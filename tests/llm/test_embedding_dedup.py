@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spindrift.llm.embedding_dedup import GraphSettings, clusters, near_duplicate_vectors
 from spindrift.llm.embedding_dedup.audit import Recall, measure_recall, true_links
 from spindrift.llm.embedding_dedup.geometry import directions
 from spindrift.llm.embedding_dedup.graph import FlatGraph, medoids, robust_prune
+from spindrift.llm.embedding_dedup.links import _Index
 from spindrift.operators.frames import literal_rows
 from spindrift.storage.scratch import Workspace
 from tests.llm.support import components_and_links, embeddings, with_clashing_columns
@@ -88,6 +90,23 @@ def test_the_overlap_grows_with_the_number_of_clusters():
     assert [GraphSettings().scaled_to(count).overlap for count in counts] == [3, 3, 7, 11]
 
 
+@pytest.mark.parametrize("parts", [[0, 0], [0, 1]])
+def test_a_link_that_the_search_of_its_first_cluster_misses_counts_once(monkeypatch, parts):
+    def links(parts: list[int], high_part: int, earlier: list[int], later: list[int]) -> Counter:
+        ids = pa.list_(pa.int64())
+        tile = {"node": [1, 2], "copies": [1, 1], "embedding": [[1.0, 0.0], [1.0, 0.1]]}
+        tile |= {"part": parts, "low_part": [0, 0], "high_part": [high_part] * 2}
+        listed = {"neighbours": [], "earlier_groups": earlier, "later_groups": later}
+        tile |= {name: pa.array([values] * 2, ids) for name, values in listed.items()}
+        summary = _Index(2, 0.9, GraphSettings())._search(pa.table(tile))
+        return Counter(dict(tuples(summary.select(["node", "n_links"]))))
+
+    in_second = links([0, 0], 0, earlier=[1], later=[])
+    monkeypatch.setattr(FlatGraph, "range_search", lambda *_: (np.empty(0, int),) * 2)
+    assert links(parts, max(parts), earlier=[], later=[2]) + in_second == {1: 1, 2: 1}
+    assert not links([0, 0], 1, earlier=[], later=[2])
+
+
 def test_floats_are_compared_in_double_precision(spark):
     side = float(np.float32(0.4843221))
     cosine = 1 / math.hypot(1, side)
