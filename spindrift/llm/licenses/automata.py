@@ -3,7 +3,8 @@
 The markup follows that of SPDX license templates, but counts in words:
 
     <<beginOptional>> ... <<endOptional>>      may be left out; may be nested
-    <<var;name="holder";match=".{1,12}">>      any 1 to 12 words
+    <<var;name="bullet";match=".{0,2}">>       any 0 to 2 words
+    <<var;name="holder";match=".+">>           one word or more, up to the wording that follows
     <<var;name="work";match="work|web page">>  one of these wordings
 
 Everything else is mandatory. Case, punctuation and line breaks never matter.
@@ -18,8 +19,8 @@ import numpy as np
 
 # Tokens that are no word of a template. Those have the numbers from FIRST_WORD on.
 END_OF_TEXT, OTHER_WORD, FIRST_WORD = range(3)
-# Edges that read any one word, or none.
-_ANY, _NOTHING = -1, -2
+# Edges that read any one word, or none, or all up to a wording.
+_ANY, _NOTHING, _UP_TO = -1, -2, -3
 
 # Turns A-Z into a-z, and all other ASCII but letters and digits into blanks.
 WORD_BYTES = bytes(
@@ -48,8 +49,9 @@ class Automaton:
         self.label = template.label
         self.mandatory: set[int] = set()
         self._edges: list[list[tuple[int, int]]] = [[]]
-        optional_since = []
-        for number, part in enumerate(_TAG.split(template.markup)):
+        self._awaited: dict[int, list[int]] = {}
+        optional_since, parts = [], _TAG.split(template.markup)
+        for number, part in enumerate(parts):
             if number % 2 == 0:
                 words = _tokens_of(part, tokens)
                 self._chain(self._last, words)
@@ -59,7 +61,7 @@ class Automaton:
             elif part == "endOptional" and optional_since:
                 self._join([optional_since.pop(), self._last])
             elif replaceable := _REPLACEABLE.match(part):
-                self._replaceable(replaceable[1], tokens)
+                self._replaceable(replaceable[1], parts[number + 1], tokens)
             else:
                 raise ValueError(f"{self.label}: unexpected markup <<{part}>>")
         if optional_since or not self.mandatory:
@@ -82,13 +84,19 @@ class Automaton:
             self._edges[state].append((_NOTHING, len(self._edges)))
         self._edges.append([])
 
-    def _replaceable(self, match: str, tokens: dict[bytes, int]) -> None:
+    def _replaceable(self, match: str, following: str, tokens: dict[bytes, int]) -> None:
         start = self._last
         if counts := _ANY_WORDS.fullmatch(match):
             fewest, most = sorted(map(int, counts.groups()))
             self._join(list(range(start + fewest, self._chain(start, [_ANY] * most) + 1)))
+        elif match == ".+":
+            state = self._chain(start, [_ANY])
+            self._awaited[state] = _tokens_of(following, tokens)
+            if not self._awaited[state]:
+                raise ValueError(f"{self.label}: plain words must follow .+")
+            self._chain(state, [_UP_TO])
         elif re.search(r"[*+?(){}\[\]\\]", match):
-            raise ValueError(f"{self.label}: match is .{{m,n}} or a list of wordings, not {match}")
+            raise ValueError(f"{self.label}: match is .+, .{{m,n}} or wordings, not {match}")
         else:
             wordings = [_tokens_of(wording, tokens) for wording in match.split("|")]
             self._join([self._chain(start, wording) for wording in wordings])
@@ -111,6 +119,8 @@ class Automaton:
             for label, target in edges:
                 if label == _NOTHING:
                     moved = attempts
+                elif label == _UP_TO:
+                    moved = _moved_up_to(self._awaited[state], tokens, attempts)
                 else:
                     moved = attempts[ahead != END_OF_TEXT if label == _ANY else ahead == label] + 1
                 if len(moved):
@@ -123,6 +133,22 @@ class Automaton:
         return spans[spans[:, 1] > reach[:-1]]
 
 
+def _moved_up_to(wording: list[int], tokens: np.ndarray, attempts: np.ndarray) -> np.ndarray:
+    """The attempts at the next place of the whole wording, or else at the end of their text.
+
+    Of those that reach one place only the nearest go on, so that a broken-off license does not
+    swallow a whole one further down.
+    """
+    places = np.flatnonzero(tokens == wording[0])
+    for offset, word in enumerate(wording[1:], 1):
+        places = places[tokens[places + offset] == word]
+    stops = np.union1d(places, np.flatnonzero(tokens == END_OF_TEXT))
+    at = attempts & 0xFFFFFFFF
+    stop, nearest = np.searchsorted(stops, at), np.zeros(len(stops), np.int64)
+    np.maximum.at(nearest, stop, at)
+    return (attempts - at + stops[stop])[at == nearest[stop]]
+
+
 def _tokens_of(wording: str, tokens: dict[bytes, int]) -> list[int]:
     words = wording.encode().translate(WORD_BYTES).split()
     return [tokens.setdefault(word, FIRST_WORD + len(tokens)) for word in words]

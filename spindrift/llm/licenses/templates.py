@@ -14,7 +14,7 @@ _UNDER = """
     <<var;name="grant";match="licensed|released|distributed|published|available">> under
     <<beginOptional>> the terms of <<endOptional>> <<var;name="article";match="the|a|an|">>"""
 _VERSION = '<<var;name="version";match="version {0}|v {0}|v{0}|{0}">>'
-_HOLDER = '<<var;name="holder";match=".{1,12}">>'
+_HOLDER = '<<var;name="holder";match=".+">>'
 
 _MIT = f"""
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software

@@ -54,6 +54,31 @@ def test_one_changed_mandatory_word_rejects_a_whole_license():
     assert labels_in(text.replace("sublicense, ", "")) == []
 
 
+@pytest.mark.parametrize("label", ["mit", "isc", "bsd-2-clause", "bsd-3-clause"])
+@pytest.mark.parametrize("count", [2, 500])
+def test_a_list_of_holders_may_have_any_length(label, count):
+    text = written_out(next(template for template in LICENSES if template.label == label))
+    holders = ", ".join(f"the Be Liable As Is Society {number}" for number in range(count))
+    named = re.sub(r"(of|BY|AND|SHALL)\s+Example", rf"\1 {holders}", text)
+    assert holders in named and labels_in(named) == [label]
+    assert labels_in(named.replace("LIABLE FOR ANY", "LIABLE FOR SOME")) == []
+
+
+def test_a_holder_ends_with_its_text_and_swallows_no_later_license():
+    whole = written_out(LICENSES[0])
+    head, tail = whole.split("Example")
+    texts = [f"{head} someone", f"else {tail}", head + tail, whole, head + whole, whole + whole]
+    n_words, found, _ = Scanner(LICENSES).scan(pa.array(texts))
+    size, end = n_words[3:5]
+    spans = [[(match["start"], match["end"]) for match in row] for row in found.to_pylist()]
+    assert spans == [[], [], [], [(0, size)], [(end - size, end)], [(0, size), (size, 2 * size)]]
+
+
+def test_a_region_of_any_length_needs_a_wording_to_end_at():
+    with pytest.raises(ValueError, match="broken"):
+        Scanner([Template("broken", 'a <<var;match=".+">>')])
+
+
 def test_an_automaton_accepts_what_the_equal_regular_expression_does():
     markup = """<<beginOptional>> c <<endOptional>> a <<var;name="x";match=".{0,2}">> b
         <<beginOptional>> <<var;name="y";match="a a|c">> <<beginOptional>> b <<endOptional>>
