@@ -97,10 +97,17 @@ class InvertedLists:
 def search_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
     """The link summary of a tile: of the pairs in its one part, or between its two."""
     tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
+    nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
+    nobody = np.empty(0, np.int64)
+    queries = int(run_offsets(np.asarray(tile["part"]))[1])
+    one_part = tile["low_part"][0].as_py() == tile["high_part"][0].as_py()
+    # Parts are dealt by hash, so one of two may be empty.
+    if not one_part and queries == len(tile):
+        return summarise_links(nodes, copies, nobody, nobody)
+
     shingles, offsets = flat_lists(tile["shingles"])
     index, sizes = InvertedLists(shingles, offsets), np.diff(offsets)
     earlier_groups = InvertedLists(*flat_lists(tile["earlier_groups"]))
-    nobody = np.empty(0, np.int64)
 
     def partners(query: int, start: int) -> np.ndarray:
         lists, needed = index.lists_of(query, start), int(threshold.overlap(sizes[query]))
@@ -118,9 +125,6 @@ def search_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
         candidates = candidates[hopeful]
         return candidates[index.probe(long, candidates) >= lacking[hopeful]]
 
-    queries = int(run_offsets(np.asarray(tile["part"]))[1])
-    one_part = queries == len(tile)
     found = [partners(query, query + 1 if one_part else queries) for query in range(queries)]
     left = np.repeat(np.arange(queries), [len(each) for each in found])
-    nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
     return summarise_links(nodes, copies, left, np.concatenate(found))

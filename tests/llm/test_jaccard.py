@@ -54,6 +54,15 @@ def test_components_and_link_counts_with_groups_cut_into_tiles(spark, width, sim
     assert_rows(found.drop("version"), by_all_pairs(rows, width, similarity))
 
 
+def test_a_link_counts_once_when_a_part_of_its_group_is_empty(spark):
+    draw = random.Random(3)
+    texts = [prose(draw, 100) for _ in range(20)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts]))
+    found = jaccard_components(documents(spark, rows), part_documents=1)
+    assert sum(row.n_links for row in found.collect()) == 40
+    assert_rows(found.drop("version"), by_all_pairs(rows, 5, "0.8"))
+
+
 def test_components_are_the_same_without_counting_links(spark):
     rows = corpus()
     found = jaccard_components(documents(spark, rows), count_links=False, part_documents=4)
