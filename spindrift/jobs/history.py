@@ -3,16 +3,20 @@
 Each row remembers where it came from, so a merge is a choice of the newest source per key. It
 can be repeated, or resumed after a stop, without changing the table. The table is partitioned by
 month and bucket of stations, and a merge rewrites only the partitions in which a row changes.
+Delivered rows are shuffled once, with the stored rows of the same station and month. All other
+stored rows of those partitions are copied from file to file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindrift.findings import with_report
 from spindrift.functions.numbers import finite_or_null
 from spindrift.functions.times import month_start
 from spindrift.measures import MEASURES
-from spindrift.operators.frames import computed_once
 from spindrift.operators.joins import split_by_keys
 from spindrift.session import run_concurrently
 from spindrift.sources import station_files
@@ -30,6 +34,11 @@ STORED_SCHEMA = (
 # The row that is greatest in these wins, and nulls are least: any file beats any reading, later
 # deliveries have greater paths, and a file delivered again under its old path beats its old rows.
 PRECEDENCE = ("file_path", "incoming_line", "line_no", "loaded_at", "reading_id")
+STATION_MONTH = ["station_id", "month"]
+# So many rows take about 100 MB while a task sorts them.
+ROWS_PER_TASK = 500_000
+# A station's month with more rows may have a minute that is too large for one task.
+CROWDED_MONTH_ROWS = 2_000_000
 
 
 class CurrentHistory:
@@ -73,41 +82,79 @@ class CurrentHistory:
         return self._table.read().select(*KEY, *MEASURES, action.alias("action"))
 
     def _merge(self, rows: DataFrame) -> None:
-        table, station_months = self._table, rows.groupBy("station_id", self._month)
-        delivered = checkpointed(station_months.agg(F.min("observed_at").alias("observed_at")))
-        touched = table.partitions_of(delivered)
-        contested, _ = split_by_keys(table.read(touched), delivered.select("station_id"))
-        changes = _changes(contested, rows)
+        table = self._table
+        rows = (
+            rows.unionByName(table.read(()), allowMissingColumns=True)
+            .withColumns({name: finite_or_null(name) for name in MEASURES})
+            .withColumns({"month": self._month, "is_stored": F.lit(False)})
+        )
+        delivered = checkpointed(rows.groupBy(STATION_MONTH).count())
+        first_minute = F.col("month").cast("timestamp_ntz")
+        touched = table.partitions_of(delivered.withColumn("observed_at", first_minute))
+        if not touched:
+            return
+        size, largest = delivered.agg(F.sum("count"), F.max("count")).first()
+        if largest > CROWDED_MONTH_ROWS:
+            rows = _thinned(rows, delivered.where(F.col("count") > CROWDED_MONTH_ROWS))
         if touched & table.partitions().keys():
-            table.put(table.next_number(), KEY, changes)
-        elif touched:
-            table.replace(table.next_number(), touched, changes)
-
-
-def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows that a delivery adds or alters. Each task drops its own losers before the shuffle.
-
-    The join reuses the partitions of that aggregation, so each side is shuffled once.
-    """
-    # Spark sorts by the keys, and is much faster with the more varied one in front.
-    key, unmarked = ["observed_at", "station_id"], F.lit(None).cast("boolean")
-    ranked = F.struct(*PRECEDENCE, *MEASURES)
-    challengers = (
-        delivered.unionByName(stored.limit(0), allowMissingColumns=True)
-        .withColumns({name: finite_or_null(name) for name in MEASURES})
-        .groupBy(key)
-        .agg(F.max(ranked).alias("challenger"), F.bool_or("had_reading").alias("is_reading"))
-    )
-    holders = stored.withColumn("incoming_line", unmarked)
-    holders = holders.select(*key, ranked.alias("holder"), "had_reading")
-    winner = F.greatest("challenger", "holder").withField("incoming_line", unmarked)
-    had_reading = F.col("is_reading") | F.coalesce("had_reading", F.lit(False))
-    return (
-        computed_once(challengers.join(holders, key, "left"), "winner", winner)
-        .where(~F.col("winner").eqNullSafe(F.col("holder")) | (had_reading != F.col("had_reading")))
-        .select(*KEY, "winner.*", had_reading.alias("had_reading"))
-        .drop("incoming_line")
-    )
+            self._revise(rows, size, delivered, touched)
+        else:
+            merged = self._winners(rows, size, len(touched)).drop("changed")
+            table.replace_clustered(table.next_number(), touched, merged)
+
+    def _revise(self, rows: DataFrame, size: int, months: DataFrame, touched: set[str]) -> None:
+        """Merge so many rows, of these months of stations, into partitions that may be stored."""
+        table = self._table
+        stored = table.read(touched).withColumns({"month": self._month, "is_stored": F.lit(True)})
+        known = stored.select(STATION_MONTH).distinct()
+        shared = checkpointed(known.join(months, STATION_MONTH, "left_semi"))
+        with ExitStack() as stages:
+            contested = stages.enter_context(staging(split_by_keys(stored, shared)[0]))
+            rivals = rows.unionByName(contested, allowMissingColumns=True)
+            winners = self._winners(rivals, size + contested.count(), len(touched))
+            merged = stages.enter_context(staging(winners))
+            if changed := table.partitions_of(merged.where("changed")):
+                before = table.read(changed).withColumn("month", self._month)
+                _, rest = split_by_keys(before, shared)
+                current = merged.where(table.partition.isin(changed)).drop("changed")
+                current = current.unionByName(rest.drop("month"))
+                table.replace_clustered(table.next_number(), changed, current)
+
+    def _winners(self, rivals: DataFrame, size: int, partitions: int) -> DataFrame:
+        """The newest of the rows of each key; changed tells if it differs from the stored one.
+
+        A task gets a stretch of time in a bucket. That one shuffle serves both the choice and the
+        writing of the table's partitions.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(size / ROWS_PER_TASK), min(cores, partitions))
+        rivals = rivals.drop("month").withColumn("bucket", self._table.bucket)
+        holder = F.struct(_ranked().alias("winner"), "had_reading")
+        chosen = (
+            rivals.repartitionByRange(tasks, "bucket", "observed_at", "station_id")
+            # Spark sorts by the keys, and is much faster with the most varied one in front.
+            .groupBy("observed_at", "station_id", "bucket")
+            .agg(*_newest(), F.max(F.when(F.col("is_stored"), holder)).alias("holder"))
+        )
+        winner = F.col("winner").withField("incoming_line", F.lit(None).cast("boolean"))
+        changed = ~F.struct(winner.alias("winner"), "had_reading").eqNullSafe(F.col("holder"))
+        merged = chosen.select(*KEY, "winner.*", "had_reading", changed.alias("changed"))
+        return merged.drop("incoming_line")
+
+
+def _ranked() -> Column:
+    return F.struct(*PRECEDENCE, *MEASURES)
+
+
+def _newest() -> list[Column]:
+    return [F.max(_ranked()).alias("winner"), F.bool_or("had_reading").alias("had_reading")]
+
+
+def _thinned(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Leave one row per key in the crowded months. Each task drops its own losers first."""
+    crowd, rest = split_by_keys(rows, crowded.select(STATION_MONTH))
+    newest = crowd.groupBy("observed_at", *STATION_MONTH, "is_stored").agg(*_newest())
+    return rest.unionByName(newest.select("*", "winner.*").drop("winner"))
 
 
 def _write_rejects(output: JobOutput, rows: DataFrame) -> None:

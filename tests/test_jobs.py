@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spindrift.findings import report_of
 from spindrift.jobs import analysis, listed_files, loading, training
@@ -12,9 +13,11 @@ from spindrift.jobs.training import TrainingRules
 from spindrift.measures import OWN_CODES
 from spindrift.operators.cleaning import CleaningRules
 from spindrift.plans import trends
+from spindrift.session import session_setting
 from spindrift.sources.tables import read_table
 from spindrift.storage.folders import OwnFolder
-from tests.support import assert_rows, file_lines, reading, rows_written, table_of, tuples
+from spindrift.storage.outputs import SPARE_FILES, STATION_BUCKETS_SETTING
+from tests.support import assert_rows, file_lines, plan_of, reading, rows_written, table_of, tuples
 
 NEVER_CAME = [("Busy", "Busyh2020.txt"), ("42", "42h2019.txt"), ("never", "never.txt")]
 
@@ -149,6 +152,53 @@ def test_a_merge_rewrites_one_month_of_one_bucket_and_its_repeat_nothing(spark,
     assert_rows(history.read().groupBy("wspd").count(), [(1.0, 23), (5.0, 1)])
 
 
+def test_a_merge_shuffles_rows_once_and_copies_those_without_a_rival(spark, tmp_path, monkeypatch):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        if path.startswith(f"{tmp_path}/history"):
+            shuffles.append(plan_of(writer._df).count(") Exchange"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    places = [(station, datetime(2020, 2, day)) for station in "abcdefghijkl" for day in (8, 9)]
+    history = CurrentHistory(spark, str(tmp_path))
+    readings = [reading(n, *place, wspd=1.0) for n, place in enumerate(places)]
+    history.merge_readings(table_of(spark, "readings", readings))
+    delivery = file_lines("ah2020.txt", "#YY MM DD hh mm WSPD\nunits\n2020 02 09 00 00 5")
+    history.merge_files(table_of(spark, "history_lines", delivery))
+    assert shuffles == [1, 0]
+    assert_rows(history.read().groupBy("wspd").count(), [(1.0, 23), (5.0, 1)])
+
+
+def test_readings_of_a_crowded_minute_are_merged_like_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spindrift.jobs.history.CROWDED_MONTH_ROWS", 10)
+    early, late = datetime(2020, 2, 8), datetime(2020, 2, 9)
+    history = CurrentHistory(spark, str(tmp_path))
+    delivery = file_lines("ah2020.txt", "#YY MM DD hh mm WSPD\nunits\n2020 02 09 00 00 0.5")
+    history.merge_files(table_of(spark, "history_lines", delivery))
+    places = [("a", early), ("a", late)] * 20 + [("b", early)] * 2
+    readings = [reading(n, *place, wspd=float(n)) for n, place in enumerate(places)]
+    history.merge_readings(table_of(spark, "readings", readings))
+    assert_rows(
+        history.read().select("station_id", "observed_at", "wspd", "action"),
+        [("a", early, 38.0, "kept"), ("a", late, 0.5, "updated"), ("b", early, 41.0, "kept")],
+    )
+
+
+def test_many_small_merges_do_not_pile_up_files(spark, tmp_path):
+    spark.conf.set(STATION_BUCKETS_SETTING, "1")
+    history = CurrentHistory(spark, str(tmp_path))
+    spark.conf.unset(STATION_BUCKETS_SETTING)
+    stations = [f"s{number}" for number in range(SPARE_FILES + 2)]
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "1g"):
+        for number, station in enumerate(stations):
+            row = reading(number, station, datetime(2020, 2, 8))
+            history.merge_readings(table_of(spark, "readings", [row]))
+    assert len(history.read().inputFiles()) == 1
+    assert_rows(history.read().select("station_id"), [(station,) for station in stations])
+
+
 def test_only_the_latest_delivery_of_each_listed_file_is_loaded(spark, tmp_path):
     head = "#YY MM DD hh mm WSPD\nunits\n"
     texts = {
