@@ -15,7 +15,7 @@ from spindrift.operators.sampling import balance, hold_out_and_balance
 from spindrift.sources.tables import stream_table
 from spindrift.storage.folders import Folder
 from spindrift.streaming.scorer import score_table, start_scorer
-from tests.support import assert_rows, deliver, tuples
+from tests.support import assert_rows, deliver, plan_of, tuples
 
 GUSTY = b'{"WDIR":1,"WSPD":1,"GST":9,"PRES":1,"ATMP":1}'
 
@@ -62,6 +62,19 @@ def test_zeros_are_unknown_and_not_a_value_between_their_neighbours(spark):
     assert scored.where(F.col("prediction") != label_index()).isEmpty()
 
 
+@pytest.mark.parametrize("depth, in_batches", [(0, True), (6, True), (9, False)])
+def test_boosted_trees_score_in_batches_with_mllibs_probabilities(spark, depth, in_batches):
+    examples = _examples(spark, "gst + pmod(xxhash64(id), 40) > 20")
+    booster = classifiers.boosted_trees(trees=3, depth=depth)
+    model = StormModel.fit(booster, training_rows(balance(examples, ["id"])))
+    # Thresholds lie halfway between the whole numbers, so these values fall on and beyond them.
+    rows = examples.withColumns({name: F.col(name) * 1.5 for name in FEATURES})
+    walked = model.pipeline.transform(rows).select("id", vector_to_array("probability")[1])
+    scored = model.score(rows)
+    assert_rows(scored.select("id", "probability"), tuples(walked))
+    assert plan_of(scored).count(") ArrowEvalPython") == in_batches
+
+
 def test_training_needs_both_labels(spark):
     calm = _examples(spark, "false")
     with pytest.raises(ValueError, match="both labels"):
